@@ -1,5 +1,7 @@
-"""Comparing a Spark result with the result of a SQL statement in DuckDB."""
+"""Looking at Spark results and plans, and comparing results with those of SQL in DuckDB."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,3 +39,15 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             pairs = zip(result.to_pylist(), expected.to_pylist(), strict=True)
             row, other = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
             raise AssertionError(f"{field.name} differs: {row} instead of {other}")
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of these columns, or of all, in ascending order."""
+    chosen = rows.select(*columns) if columns else rows
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

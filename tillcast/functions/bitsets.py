@@ -10,5 +10,6 @@ def word_number(value: Column) -> Column:
 
 
 def word_of(value: Column) -> Column:
-    """An aggregate: the word with one bit set for each distinct value. Count it by ``bit_count``."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int")))
+    """An aggregate: the word with one bit set for each distinct value."""
+    place = F.pmod(value, 64).cast("int")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))

@@ -31,7 +31,7 @@ INPUT_LIMIT = 1e30
 def tree_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``ENCODED``: the array of numbers that the trees see."""
     require_columns(rows, MODEL_INPUTS, "the model's input")
-    return encoder.encode(rows, ENCODED, INPUT_LIMIT)
+    return rows.withColumn(ENCODED, encoder.encoded(INPUT_LIMIT))
 
 
 def labelled_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ UNSEEN_CODE = -1
 ENCODED_ORDER = (*FILLED_INPUTS, *ONE_HOT_INPUTS, *ORDINAL_INPUTS, *LAG_INPUTS, *PASSTHROUGH_INPUTS)
 
 # Categories become part of the model. Beyond this many, a text input is free text and is refused.
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -73,37 +73,43 @@ class Encoder:
         place = F.array_position(literal_array(self.categories[name], "string"), self.filled(name))
         return F.coalesce(place.cast("int") - 1, F.lit(UNSEEN_CODE))
 
-    def bits(self, name: str) -> Column:
-        """A one-hot input for reading: one character per category, '1' for the row's own."""
-        code, width = self.code(name), len(self.categories[name])
-        through_own = F.when(code >= 0, F.lpad(F.lit("1"), code + 1, "0")).otherwise("")
-        return F.rpad(through_own, width, "0")
+    def width(self, name: str) -> int:
+        """How many numbers an input becomes."""
+        return len(self.categories[name]) if name in ONE_HOT_INPUTS else 1
+
+    def offset(self, name: str) -> int:
+        """How many numbers come before those of an input."""
+        return sum(map(self.width, ENCODED_ORDER[: ENCODED_ORDER.index(name)]))
 
     @property
     def slots(self) -> list[str]:
         """For each position of an encoded row, the input that it comes from."""
-        widths = {name: len(self.categories[name]) for name in ONE_HOT_INPUTS}
-        return [name for name in ENCODED_ORDER for _ in range(widths.get(name, 1))]
+        return [name for name in ENCODED_ORDER for _ in range(self.width(name))]
 
-    def encode(self, rows: DataFrame, output: str, limit: float | None = None) -> DataFrame:
-        """Add the array ``output`` with the numeric form of all inputs, laid out as ``slots``.
+    def encoded(self, limit: float | None = None) -> Column:
+        """The numeric form of a row's inputs: an array laid out as ``slots``.
 
         Inputs that pass through can still be null. With ``limit``, numbers are held within plus
         and minus that value, and nulls take the lower end.
         """
-        codes = {f"_code_{name}": self.code(name) for name in TEXT_INPUTS}
-        values = []
-        for name in ENCODED_ORDER:
-            if name in ONE_HOT_INPUTS:
-                values += [F.col(f"_code_{name}") == at for at in range(len(self.categories[name]))]
-            elif name in ORDINAL_INPUTS:
-                values.append(F.col(f"_code_{name}"))
-            elif limit is None:
-                values.append(self.filled(name))
-            else:
-                values.append(F.least(F.greatest(self.filled(name), F.lit(-limit)), F.lit(limit)))
-        encoded = F.array(*(value.cast("double") for value in values))
-        return rows.withColumns(codes).withColumn(output, encoded).drop(*codes)
+
+        def number(name: str) -> Column:
+            if name in ORDINAL_INPUTS:
+                return self.code(name).cast("double")
+            if limit is None:
+                return self.filled(name)
+            return F.least(F.greatest(self.filled(name), F.lit(-limit)), F.lit(limit))
+
+        parts = []
+        for is_one_hot, names in groupby(ENCODED_ORDER, key=ONE_HOT_INPUTS.__contains__):
+            parts += map(self._indicators, names) if is_one_hot else [F.array(*map(number, names))]
+        return F.concat(*parts)
+
+    def _indicators(self, name: str) -> Column:
+        """A window onto zeros with a single one, so the expression is small at any width."""
+        width = self.width(name)
+        strip = literal_array([0.0] * width + [1.0] + [0.0] * width, "double")
+        return F.slice(strip, width + 1 - self.code(name), width)
 
 
 def fit_encoders(rows: DataFrame, recipe: Recipe, periods: Sequence[Period]) -> list[Encoder]:

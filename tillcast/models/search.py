@@ -81,7 +81,7 @@ class SearchResult:
             (
                 index + 1,
                 fold.number,
-                *(str(value) if types[name] == "string" else value for name, value in chosen.items()),
+                *(str(chosen[name]) if types[name] == "string" else chosen[name] for name in types),
                 fold.fit.row_count,
                 fold.valid.row_count,
                 score,

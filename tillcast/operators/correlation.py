@@ -37,7 +37,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pool(partials: DataFrame) -> DataFrame:
-    """Combines the tasks' moments, allowing for how far each task's mean is from the overall one."""
+    """Combines the tasks' moments, allowing for the differences between their means."""
     count, pair = F.col("rows"), Window.partitionBy(*_PAIR)
 
     def offset(side: str) -> Column:

@@ -11,13 +11,12 @@ def stack(
     values: Mapping[str, Column],
     name: str,
     value: str = "value",
-    keep: Sequence[Column | str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and entry of ``values``: the ``keep`` columns, its name and its value.
 
     The expressions need a common type. Nulls are kept.
     """
-    kept = rows.select(*keep).columns
-    wide = rows.select(*keep, *(column.alias(f"_{at}") for at, column in enumerate(values.values())))
+    computed = [column.alias(f"_{at}") for at, column in enumerate(values.values())]
     labelled = [F.col(f"_{at}").alias(label) for at, label in enumerate(values)]
-    return wide.unpivot(kept, labelled, name, value)
+    return rows.select(*keep, *computed).unpivot(list(keep), labelled, name, value)

@@ -80,13 +80,15 @@ def merge_updates(history: VersionedTable, updates: DataFrame) -> None:
     _apply(history, winners, winners)
 
 
-def _apply(table: VersionedTable, changes: DataFrame, new_rows: DataFrame) -> None:
+def _apply(
+    table: VersionedTable, changes: DataFrame, new_rows: DataFrame, batch: int | None = None
+) -> None:
     """Takes out the rows that ``changes`` names and puts ``new_rows`` in, as one new version."""
     dates = changes.select(F.explode(F.array("sale_date", "stored_date")).alias("sale_date"))
     months = table.partitions_of(dates.dropna())
     if months:
         unchanged = table.read(months).join(changes.select("row_id"), "row_id", "left_anti")
-        table.replace(unchanged.unionByName(new_rows.select(*unchanged.columns)), months)
+        table.replace(unchanged.unionByName(new_rows.select(*unchanged.columns)), months, batch)
 
 
 def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -95,8 +97,22 @@ def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) ->
     return with_lag_inputs(series, SAME_DAY_DIFFERENCES).select("row_id", *FEATURE_VALUES)
 
 
+def follow_history(
+    features: VersionedTable, history: VersionedTable, rules: CleaningRules = CleaningRules()
+) -> None:
+    """Build the features of the stored history, or catch them up with the merges they missed."""
+    if features.last_batch is None:
+        features.replace(lag_features(history.read(), rules), batch=history.version)
+    elif features.last_batch < history.version:
+        reports = stage(history.written_since(features.last_batch), "changed-reports")
+        refresh_features(features, reports, rules, history.version)
+
+
 def refresh_features(
-    features: VersionedTable, reports: DataFrame, rules: CleaningRules = CleaningRules()
+    features: VersionedTable,
+    reports: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    history_version: int | None = None,
 ) -> DataFrame:
     """Bring the stored features in line with these current versions of some reports.
 
@@ -104,7 +120,7 @@ def refresh_features(
     Reports that are already reflected change nothing, so a rerun is harmless.
     """
     changes = stage(_feature_changes(features.read(), reports, rules), "feature-changes")
-    _apply(features, changes, changes.where(F.col("change_kind") != "removed"))
+    _apply(features, changes, changes.where(F.col("change_kind") != "removed"), history_version)
     return changes.drop("stored_date")
 
 

@@ -2,10 +2,11 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.recipes import (
+    ENCODED_ORDER,
     RECIPES,
     TEXT_FILL,
     UNSEEN_CODE,
@@ -17,35 +18,57 @@ from tillcast.models.recipes import (
 from tillcast.operators.reshape import stack
 from tillcast.operators.sequences import with_running_sums
 from tillcast.operators.splits import Period
-from tillcast.schemas import FILLED_INPUTS, LAG_INPUTS, ONE_HOT_INPUTS, ORDINAL_INPUTS, TEXT_INPUTS
+from tillcast.schemas import (
+    LAG_INPUTS,
+    ONE_HOT_INPUTS,
+    ORDINAL_INPUTS,
+    PASSTHROUGH_INPUTS,
+    TEXT_INPUTS,
+)
 from tillcast.sources.files import Folder
 from tillcast.sources.scratch import stage
+from tillcast.sources.tables import write_table
 
 _CATEGORY = ["input_name", "category"]
 
 
-def fit_recipe(features: DataFrame, training: Period, recipe: str, path: str) -> Encoder:
-    """Learn a recipe from the training rows and save it in the folder ``path``."""
+def write_encoded(features: DataFrame, training: Period, recipe: str, path: str) -> DataFrame:
+    """Learn a recipe from the training rows, save it under ``path`` and write all rows encoded.
+
+    The table has each row's id, whether it ``is_train``, and its full numeric ``inputs``.
+    """
+    spark = features.sparkSession
     (encoder,) = fit_encoders(training.select(features), recipe_named(recipe), [training])
-    Folder(features.sparkSession, path).write_json("recipe.json", asdict(encoder))
-    return encoder
+    Folder(spark, path).write_json("recipe.json", asdict(encoder))
+    encoded = features.select(
+        "row_id", training.holds().alias("is_train"), encoder.encoded().alias("inputs")
+    )
+    return write_table(encoded, f"{path}/rows")
 
 
 def load_recipe(spark: SparkSession, path: str) -> Encoder:
+    """The fitted recipe that :func:`write_encoded` saved, to apply to other rows."""
     return Encoder(**Folder(spark, path).read_json("recipe.json"))
 
 
-def encoded_table(features: DataFrame, encoder: Encoder, training: Period) -> DataFrame:
-    """Each row's filled and encoded inputs by name, then its whole numeric input as ``inputs``."""
-    return encoder.encode(features, "inputs").select(
-        "row_id",
-        training.holds().alias("is_train"),
-        *(encoder.filled(name).alias(name) for name in FILLED_INPUTS),
-        *(encoder.bits(name).alias(f"{name}_bits") for name in ONE_HOT_INPUTS),
-        *(encoder.code(name).alias(f"{name}_code") for name in ORDINAL_INPUTS),
-        *(encoder.filled(name).alias(name) for name in LAG_INPUTS),
-        "inputs",
-    )
+def by_input_name(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+    """An encoded table for reading: a column for each input that the recipe fills or encodes.
+
+    A one-hot input is shown as text with one character per category.
+    """
+
+    def shown(name: str) -> Column:
+        if name in ONE_HOT_INPUTS:
+            indicators = F.slice("inputs", encoder.offset(name) + 1, encoder.width(name))
+            through_own = F.lpad(F.lit("1"), F.array_position(indicators, 1.0).cast("int"), "0")
+            return F.rpad(through_own, encoder.width(name), "0").alias(f"{name}_bits")
+        value = F.col("inputs")[encoder.offset(name)]
+        if name in ORDINAL_INPUTS:
+            return value.cast("int").alias(f"{name}_code")
+        return value.alias(name)
+
+    changed = [name for name in ENCODED_ORDER if name not in PASSTHROUGH_INPUTS]
+    return encoded.select("row_id", "is_train", *map(shown, changed))
 
 
 def fold_fill_values(features: DataFrame, training: Period, folds: int) -> DataFrame:

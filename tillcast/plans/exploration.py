@@ -4,6 +4,7 @@ Most reports take ``reports``: the result of :func:`listed_reports`. Those that
 the two tables instead, and match stores only after aggregating.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +66,8 @@ def store_histograms(reports: DataFrame) -> DataFrame:
     """Histograms of customers and of sales per customer, over each store's own range."""
     measures = {"customers": F.col("customers"), "ratio": ratio()}
     bins = F.when(F.col("measure") == "ratio", COARSE_BINS).otherwise(FINE_BINS)
-    return histogram(stack(reports, measures, "measure", keep=["store"]), ["store", "measure"], bins)
+    values = stack(reports, measures, "measure", keep=["store"])
+    return histogram(values, ["store", "measure"], bins)
 
 
 def store_summaries(reports: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def missingness_grid(reports: DataFrame) -> DataFrame:
     calendar = small_table(reports.sparkSession, enumerate(dates), "day int, sale_date date")
     cells = (
         reports.groupBy("store", "sale_date")
-        .agg(F.count("*").alias("rows"), (F.count("sales") == 0).cast("int").alias("all_null"))
+        .agg(F.count("*").alias("rows"), _all_sales_null())
         .join(F.broadcast(calendar), "sale_date")
     )
     by_day = Window.partitionBy("store").orderBy("day")
@@ -164,6 +166,16 @@ def missingness_grid(reports: DataFrame) -> DataFrame:
     )
 
 
+def missingness_matrix(reports: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The codes of :func:`missingness_grid` for a heat map: a row per store, a column per date."""
+    cells = reports.groupBy("store", "sale_date").agg(_all_sales_null())
+    return cells.groupBy("store").pivot("sale_date", list(dates)).agg(F.max("all_null"))
+
+
+def _all_sales_null() -> Column:
+    return (F.count("sales") == 0).cast("int").alias("all_null")
+
+
 def closed_day_sales(reports: DataFrame) -> DataFrame:
     """One row that tells whether closed stores record any sales."""
     return reports.where(F.col("is_open") == 0).agg(
@@ -255,8 +267,9 @@ def suspect_stores(history: DataFrame, stores: DataFrame) -> dict[str, int]:
     return {why: store for why, store in leaders.asDict().items() if store is not None}
 
 
-def store_histories(history: DataFrame, chosen: dict[str, int]) -> DataFrame:
-    """All the reports of the chosen stores, once under each reason for which a store was chosen."""
+def store_histories(history: DataFrame, stores: DataFrame, store: int | None = None) -> DataFrame:
+    """All the reports of ``store``, or else of the suspect stores, once under each reason."""
+    chosen = suspect_stores(history, stores) if store is None else {"requested": store}
     reasons = small_table(history.sparkSession, chosen.items(), "reason string, store bigint")
     reports = history.where(F.col("store").isin(list(chosen.values())))
     return reports.join(F.broadcast(reasons), "store").select(

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.execution import cached
-from tillcast.operators.joins import lookup_join
+from tillcast.operators.joins import join_back, lookup_join
+from tillcast.operators.sequences import with_position
 from tillcast.operators.versions import latest_per_key
-from tillcast.schemas import STORES, Layout
+from tillcast.schemas import REPORT_COLUMNS, STORES, Layout
 from tillcast.sources.appended import AppendedTables
 from tillcast.sources.deliveries import is_data_line, parse_lines, summarise_files
 from tillcast.sources.versioned import VersionedTable
 
+LOADS = "loads"
+
 _ORIGIN_SCHEMA = "arrived_at timestamp, file_id bigint, line_no int"
 _QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_no int, line string, reason string"
 _LEDGER_SCHEMA = (
@@ -26,7 +29,7 @@ def open_loads(spark: SparkSession, root: str, layout: Layout) -> AppendedTables
         "quarantine": _QUARANTINE_SCHEMA,
         "files": _LEDGER_SCHEMA,
     }
-    return AppendedTables(spark, root, schemas)
+    return AppendedTables(spark, f"{root}/{LOADS}", schemas)
 
 
 def load_lines(lines: DataFrame, layout: Layout, root: str) -> AppendedTables:
@@ -54,18 +57,44 @@ def line_outcomes(loads: AppendedTables, layout: Layout) -> DataFrame:
     return lines.select("file_id", "line_no", "accepted", *layout.columns)
 
 
+def as_history(loads: AppendedTables) -> DataFrame:
+    """Loaded sales lines as reports, with row ids that follow the order of files and lines."""
+    files = loads.read("files").select("arrived_at", "file_name", "file_id")
+    numbered = with_position(files, "file_no", [], files.columns).select("file_id", "file_no")
+    return join_back(loads.read("rows"), numbered, ["file_id"]).select(
+        (F.shiftleft("file_no", 32) + F.col("line_no")).alias("row_id"),
+        *REPORT_COLUMNS,
+        F.col("arrived_at").alias("received_at"),
+    )
+
+
+def last_delivered(rows: DataFrame, key: str) -> DataFrame:
+    """Of each key's loaded lines, the last one in the file that arrived last. It wins whole."""
+    return latest_per_key(rows, [key], ["arrived_at", "file_id", "line_no"])
+
+
 def upsert_stores(lines: DataFrame, root: str) -> DataFrame:
-    """Load store files and return the table of current stores kept under ``root``.
+    """Load store files into the table of current stores kept under ``root``, and return it.
 
-    A store's latest line wins whole. The table remembers where each row came from, so files may
-    be loaded in any order, and which load it has seen last, so a stopped job catches up.
+    The table remembers where each row came from, so files may be loaded in any order, and which
+    load it has seen last, so a job that stopped after loading catches up the next time.
     """
-    loads = load_lines(lines, STORES, f"{root}/loads")
-    schema = f"{STORES.schema}, {_ORIGIN_SCHEMA}"
-    current = VersionedTable(lines.sparkSession, f"{root}/current", schema)
-    applied = current.last_batch or 0
-    if loads.version > applied:
-        versions = current.read().unionByName(loads.read("rows", after_version=applied))
-        winners = latest_per_key(versions, ["store"], ["arrived_at", "file_id", "line_no"])
-        current.replace(winners, batch=loads.version)
-    return current.read()
+    spark = lines.sparkSession
+    loads, table = load_lines(lines, STORES, root), _store_table(spark, root)
+    if loads.version > (table.last_batch or 0):
+        table.replace(current_stores(spark, root), batch=loads.version)
+    return table.read()
+
+
+def current_stores(spark: SparkSession, root: str) -> DataFrame:
+    """One row per store loaded under ``root``, including loads that its table has yet to see."""
+    loads, table = open_loads(spark, root, STORES), _store_table(spark, root)
+    applied = table.last_batch or 0
+    if loads.version <= applied:
+        return table.read()
+    pending = loads.read("rows", after_version=applied)
+    return last_delivered(table.read().unionByName(pending), "store")
+
+
+def _store_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/current", f"{STORES.schema}, {_ORIGIN_SCHEMA}")

@@ -1,0 +1,61 @@
+"""Opening a job's input wherever it lies: Parquet, CSV files, or a table that another job keeps."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.measures import total
+from tillcast.plans import corrections, ingest
+from tillcast.schemas import FUTURE_DAYS, HISTORY_FILE, STORE_DAYS, STORES, Layout
+from tillcast.sources.deliveries import lines_of_folder
+from tillcast.sources.files import Folder
+from tillcast.sources.scratch import new_folder
+from tillcast.sources.tables import read_checked
+
+log = logging.getLogger(__name__)
+
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+
+
+def open_history(spark: SparkSession, path: str) -> DataFrame:
+    """The sales history at ``path``, with the columns of ``STORE_DAYS``."""
+    if root := _loads_at(spark, path, HISTORY_FILE):
+        return ingest.as_history(ingest.open_loads(spark, root, HISTORY_FILE))
+    merged = corrections.open_history(spark, path)
+    if merged.version:
+        rows = merged.read().withColumnRenamed("version_at", "received_at")
+        return rows.select(*STORE_DAYS.columns)
+    return read_checked(spark, path, STORE_DAYS)
+
+
+def open_future(spark: SparkSession, path: str) -> DataFrame:
+    """The days to forecast at ``path``. An id that was delivered twice counts as last sent."""
+    if root := _loads_at(spark, path, FUTURE_DAYS):
+        rows = ingest.open_loads(spark, root, FUTURE_DAYS).read("rows")
+        return ingest.last_delivered(rows, "future_id").select(*FUTURE_DAYS.columns)
+    return read_checked(spark, path, FUTURE_DAYS)
+
+
+def open_stores(spark: SparkSession, path: str) -> DataFrame:
+    """The stores at ``path``, one row each."""
+    if root := _loads_at(spark, path, STORES):
+        return ingest.current_stores(spark, root).select(*STORES.columns)
+    return read_checked(spark, path, STORES)
+
+
+def _loads_at(spark: SparkSession, path: str, layout: Layout) -> str | None:
+    """The root of the loaded files behind ``path``, if any. CSV files are loaded on the spot."""
+    entries = Folder(spark, path).names()
+    if ingest.LOADS in entries:
+        return path
+    if not any(name.endswith(_CSV_ENDINGS) for name in (path, *entries)):
+        return None
+    root = new_folder(spark, f"{layout.name}-files")
+    files = ingest.load_lines(lines_of_folder(spark, path, layout), layout, root).read("files")
+    bad_lines, absent = files.agg(total("bad_lines"), F.max("absent_headers")).first()
+    if bad_lines:
+        log.warning("%d unreadable lines of %s are quarantined under %s", bad_lines, path, root)
+    if absent:
+        log.warning("some files at %s lack columns such as %s, which are left null", path, absent)
+    return root

@@ -24,7 +24,7 @@ def write_profile_report(history: DataFrame, stores: DataFrame, path: str) -> Da
         reports = stage(reports, "listed-reports")
     inputs = {"store_days": history, "stores": stores}
     tables = {
-        "column_summaries": partial(overview.column_summaries, inputs),
+        "describe_columns": partial(overview.column_summaries, inputs),
         "correlation_matrix": partial(exploration.correlations, reports),
         "missingness_grid": partial(exploration.missingness_grid, reports),
         "measure_histograms": partial(exploration.measure_histograms, reports),

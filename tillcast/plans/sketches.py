@@ -50,9 +50,9 @@ def reporting_counts(history: DataFrame) -> DataFrame:
         F.hll_sketch_agg("store", DISTINCT_SKETCH_BITS).alias("stores"),
         F.hll_sketch_agg(store_day, DISTINCT_SKETCH_BITS).alias("store_days"),
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
-        months.withColumn("period_name", F.explode(periods))
+        months.withColumn("period_name", F.explode(F.array(*periods)))
         .groupBy("period_name")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -37,6 +37,19 @@ class Run:
     def root(self) -> str:
         return self.path.rsplit("/", 1)[0]
 
+    @property
+    def learner(self) -> str:
+        return self.commit.details["learner"]
+
+    @property
+    def parameters(self) -> Parameters:
+        return self.commit.details["parameters"]
+
+    @property
+    def best_score(self) -> float | None:
+        """The mean validation R2 that won the search, if there was one."""
+        return self.commit.details["best_score"]
+
     @property
     def settings(self) -> Settings:
         return self.split.settings
@@ -55,7 +68,7 @@ class Run:
 
     def search_scores(self) -> DataFrame:
         """The score of every candidate on every fold, for a run that searched."""
-        if self.commit.details["best_score"] is None:
+        if self.best_score is None:
             raise ValueError(f"run {self.name!r} was trained without a search")
         return self.spark.read.parquet(f"{self.path}/search_scores")
 
@@ -65,6 +78,11 @@ def load_run(spark: SparkSession, root: str, name: str | None = None) -> Run:
     return Run(spark, CommitLog(spark, root, "model").find(name))
 
 
+def list_runs(spark: SparkSession, root: str) -> list[Run]:
+    """The finished runs under ``root``, newest first."""
+    return [Run(spark, commit) for commit in CommitLog(spark, root, "model").newest_first()]
+
+
 def train(
     history: DataFrame,
     stores: DataFrame,

@@ -3,111 +3,144 @@
 A store's sales on a date are modelled as a store factor times a date factor, fitted so that the
 reported days reproduce every store's and every date's total (iterative proportional fitting).
 Store factors follow from the date factors row by row, so each iteration is one pass over the
-stores, and only one number per calendar date leaves the cluster.
+stores, and what leaves the cluster is sized by the calendar alone.
 """
 
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.execution import task_function
 from tillcast.functions.literals import literal_array
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
-REMEMBERED_STEPS = 10
-MAX_LOG_JUMP = 5.0
+PLAIN_ITERATIONS = 4
+NEWTON_DAMPING = 0.01
+MAX_LOG_STEP = 2.0
+
+Measurement = Callable[[np.ndarray], np.ndarray]
 
 
 def estimate_unreported_sales(history: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Per date: reported sales, the stores that are in a gap, and what they would have sold."""
-    spark = history.sparkSession
     reports = history.where(F.col("sales") >= 0).select("store", "sale_date", "sales")
     totals = sorted(reports.groupBy("sale_date").agg(F.sum("sales")).collect())
     calendar = small_table(
-        spark,
+        history.sparkSession,
         ((day, *date_total) for day, date_total in enumerate(totals)),
         "day int, sale_date date, reported_sales bigint",
     )
-    patterns = stage(_reporting_patterns(reports, calendar), "reporting-patterns")
+    patterns = ReportingPatterns.of(reports.join(F.broadcast(calendar), "sale_date"))
     targets = np.array([sales for _, sales in totals], dtype=float)
-    factors = fit_date_factors(targets, lambda tried: _store_factor_sums(patterns, tried), tolerance)
-
-    span = F.sequence(F.array_min("days"), F.array_max("days"))
-    absences = (
-        patterns.withColumn("factor", _store_factor(factors))
-        .select("stores", "factor", F.explode(F.array_except(span, "days")).alias("day"))
-        .groupBy("day")
-        .agg(F.sum("stores").alias("absent_stores"), F.sum("factor").alias("absent_factor"))
-    )
+    factors = fit_date_factors(targets, patterns.store_factor_sums, patterns.overlaps, tolerance)
     date_factor = F.get(literal_array(factors.tolist(), "double"), "day")
     return (
-        calendar.join(F.broadcast(absences), "day", "left")
+        calendar.join(F.broadcast(patterns.absences(factors)), "day", "left")
         .fillna(0, ["absent_stores", "absent_factor"])
         .withColumn("estimated_sales", date_factor * F.col("absent_factor"))
         .select("sale_date", "reported_sales", "absent_stores", "estimated_sales")
     )
 
 
-def _reporting_patterns(reports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stores pooled by the set of days on which they reported, since their factors simply add."""
-    per_store = (
-        reports.join(F.broadcast(calendar), "sale_date")
-        .groupBy("store")
-        .agg(F.sort_array(F.collect_set("day")).alias("days"), F.sum("sales").alias("sales"))
-    )
-    return per_store.groupBy("days").agg(
-        F.count("*").alias("stores"), F.sum("sales").alias("sales")
-    )
-
-
-def _store_factor(date_factors: np.ndarray) -> Column:
-    """The factor with which a pattern's days add up to its sales."""
-    factors = literal_array(date_factors.tolist(), "double")
-    strength = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(factors, day))
-    return F.coalesce(F.try_divide("sales", strength), F.lit(0.0))
-
-
-def _store_factor_sums(patterns: DataFrame, date_factors: np.ndarray) -> np.ndarray:
-    """For each day, the summed factors of the stores that reported on it."""
-    per_day = (
-        patterns.withColumn("factor", _store_factor(date_factors))
-        .select("factor", F.explode("days").alias("day"))
-        .groupBy("day")
-        .sum("factor")
-    )
-    return np.array([factor for _, factor in sorted(per_day.collect())])
+@dataclass(frozen=True)
+class ReportingPatterns:
+    """Stores pooled by the ``days`` on which they reported, since their factors simply add."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, reports: DataFrame) -> "ReportingPatterns":
+        per_store = reports.groupBy("store").agg(
+            F.sort_array(F.collect_set("day")).alias("days"), F.sum("sales").alias("sales")
+        )
+        pooled = per_store.groupBy("days").agg(
+            F.count("*").alias("stores"), F.sum("sales").alias("sales")
+        )
+        return cls(stage(pooled, "reporting-patterns"))
+
+    def store_factor_sums(self, date_factors: np.ndarray) -> np.ndarray:
+        """For each day, the summed factors of the stores that reported on it."""
+        per_day = self._per_day(F.col("days"), date_factors).select("day", "factor")
+        return np.array([factor for _, factor in sorted(per_day.collect())])
+
+    def absences(self, date_factors: np.ndarray) -> DataFrame:
+        """For each day, the stores that reported before and after but not on it."""
+        skipped = F.array_except(F.sequence(F.array_min("days"), F.array_max("days")), "days")
+        return self._per_day(skipped, date_factors).toDF("day", "absent_stores", "absent_factor")
+
+    def _per_day(self, days: Column, date_factors: np.ndarray) -> DataFrame:
+        factors = literal_array(date_factors.tolist(), "double")
+        strength = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(factors, day))
+        return (
+            self.rows.withColumn("factor", F.coalesce(F.try_divide("sales", strength), F.lit(0.0)))
+            .select("stores", "factor", F.explode(days).alias("day"))
+            .groupBy("day")
+            .agg(F.sum("stores").alias("stores"), F.sum("factor").alias("factor"))
+        )
+
+    def overlaps(self, date_factors: np.ndarray) -> np.ndarray:
+        """A days-by-days matrix of how strongly the stores that reported on both tie two days."""
+        summed = (
+            self.rows.where(F.col("sales") > 0)
+            .mapInArrow(task_function(_overlaps, factors=date_factors), "cell bigint, tie double")
+            .groupBy("cell")
+            .agg(F.sum("tie").alias("tie"))
+            .toArrow()
+        )
+        matrix = np.zeros((len(date_factors), len(date_factors)))
+        matrix.flat[summed["cell"].to_numpy()] = summed["tie"].to_numpy()
+        return matrix
+
+
+def _overlaps(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's share of the overlaps, as a matrix product."""
+    matrix = np.zeros((len(factors), len(factors)))
+    for batch in batches:
+        reported = np.zeros((len(batch), len(factors)))
+        rows = np.repeat(np.arange(len(batch)), batch["days"].value_lengths().to_numpy())
+        reported[rows, batch["days"].flatten().to_numpy()] = 1.0
+        weights = batch["sales"].to_numpy() / (reported @ factors) ** 2
+        matrix += (reported.T * weights) @ reported
+    cells = np.flatnonzero(matrix)
+    yield pa.record_batch([cells, matrix.flat[cells]], names=["cell", "tie"])
 
 
 def fit_date_factors(
-    targets: np.ndarray, store_factor_sums: Callable[[np.ndarray], np.ndarray], tolerance: float
+    targets: np.ndarray, store_factor_sums: Measurement, overlaps: Measurement, tolerance: float
 ) -> np.ndarray:
     """Date factors that meet every date's target within a relative ``tolerance``.
 
-    Plain rescaling crawls when stores overlap on few dates, and every step costs a Spark job. So
-    steps are extrapolated from the last few, on the log scale (Anderson, 1965).
+    Rescaling each date to its target settles in a few passes on a well-filled panel, but crawls
+    where stores share few dates. Once it stops halving the error, Newton steps take over.
     """
     active = targets > 0
-    factors = np.zeros_like(targets)
-    logs = np.log(targets[active])
-    proposals, misses = deque(maxlen=REMEMBERED_STEPS), deque(maxlen=REMEMBERED_STEPS)
-    for _ in range(MAX_ITERATIONS):
-        factors[active] = np.exp(logs)
-        miss = np.log(targets[active] / (factors * store_factor_sums(factors))[active])
-        if np.abs(miss).max(initial=0.0) <= tolerance:
+    factors, last_error, crawling = targets.copy(), np.inf, False
+    for iteration in range(MAX_ITERATIONS):
+        fitted = (factors * store_factor_sums(factors))[active]
+        error = np.abs(targets[active] / fitted - 1).max(initial=0.0)
+        if error <= tolerance:
             return factors
-        if len(misses) > 1 and np.linalg.norm(miss) > 2 * np.linalg.norm(misses[-1]):
-            # The extrapolation overshot: go back to the last plain step, which always helps.
-            logs = proposals[-1]
-            proposals.clear()
-            misses.clear()
-            continue
-        proposals.append(logs + miss)
-        misses.append(miss)
-        weights = np.linalg.lstsq(np.diff(misses, axis=0).T, miss, rcond=1e-10)[0]
-        jump = weights @ np.diff(proposals, axis=0)
-        logs = proposals[-1] - jump / max(1.0, np.abs(jump).max() / MAX_LOG_JUMP)
+        crawling = crawling or (iteration >= PLAIN_ITERATIONS and error > last_error / 2)
+        last_error = error
+        if crawling:
+            ties = (overlaps(factors) * np.outer(factors, factors))[np.ix_(active, active)]
+            damping = NEWTON_DAMPING * min(error, 1.0) * targets[active]
+            factors[active] *= np.exp(_newton_step(ties, damping, targets[active] - fitted))
+        else:
+            factors[active] *= targets[active] / fitted
     raise RuntimeError(f"store and date factors did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _newton_step(ties: np.ndarray, damping: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
+    """The change in log factors that would close the shortfall, shortened to a safe length."""
+    between = ties - np.diag(np.diag(ties))
+    curvature = np.diag(between.sum(axis=1) + damping) - between
+    scale = np.diag(curvature) ** -0.5
+    step = scale * np.linalg.solve(curvature * np.outer(scale, scale), scale * shortfall)
+    return step / max(1.0, np.ptp(step) / MAX_LOG_STEP)

@@ -43,7 +43,8 @@ def _parsed_lines(kind: str) -> str:
     files AS (
         SELECT file_id, arrived_at, list_transform(
             list_filter(
-                regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n'),
+                regexp_split_to_array(
+                    regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n'),
                 lambda line: line <> ''),
             lambda line: {_FIELDS}) AS lines
         FROM csv_files WHERE kind = '{kind}'

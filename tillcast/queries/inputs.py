@@ -67,8 +67,8 @@ def saved_run(spark: SparkSession, data_dir: str) -> Run:
     Runs are kept per Spark application and per state of the input files, so changed data is never
     scored by an older model.
     """
-    files = [Folder(spark, table_path(data_dir, table)).signature() for table in (STORE_DAYS, STORES)]
-    root = f"{shared_folder(spark)}/runs-{digest(files)}"
+    tables = [Folder(spark, table_path(data_dir, layout)) for layout in (STORE_DAYS, STORES)]
+    root = f"{shared_folder(spark)}/runs-{digest([table.signature() for table in tables])}"
     try:
         return load_run(spark, root)
     except FileNotFoundError:

@@ -51,9 +51,8 @@ def save_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "splits")
     name = holdout.save_split(*inputs.checked_tables(spark, data_dir), root, DEFAULTS)
     rows = holdout.load_split(spark, root, name).rows()
-    return rows.select(
-        "row_id", "store", "sale_date", "split_name", "label", "store_type", "lag1", "diff1", "diff7"
-    )
+    some_inputs = ("store_type", "lag1", "diff1", "diff7")
+    return rows.select("row_id", "store", "sale_date", "split_name", "label", *some_inputs)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +90,8 @@ def unseen_upload_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encode(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
     rows, path = prepare_training_features(spark, data_dir), new_folder(spark, "recipe")
     training, _ = inputs.sides(spark, data_dir)
-    encoding.fit_recipe(rows, training, recipe, path)
-    return encoding.encoded_table(rows, encoding.load_recipe(spark, path), training).drop("inputs")
+    encoded = encoding.write_encoded(rows, training, recipe, path)
+    return encoding.by_input_name(encoded, encoding.load_recipe(spark, path))
 
 
 def encode_default_recipe(spark: SparkSession, data_dir: str) -> DataFrame:

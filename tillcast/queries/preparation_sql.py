@@ -81,11 +81,15 @@ fitting AS (
     FROM ({_NUMBERS}) JOIN dates USING (sale_date)
     JOIN (VALUES (1), (2), (3)) folds(fold) ON part < fold
 )
-SELECT fold, input_name, count(*) - count(amount) AS missing_rows,
+SELECT fold, input_name, count(alike) - count(amount) AS missing_rows,
     coalesce(CASE WHEN input_name IN {FILLED_INPUTS} THEN median(amount)
         ELSE first(amount ORDER BY alike DESC, amount) FILTER (amount IS NOT NULL) END, 0)
         AS fill_value
-FROM fitting GROUP BY fold, input_name
+FROM (
+    SELECT fold, unnest({[*FILLED_INPUTS, *LAG_INPUTS]}) AS input_name
+    FROM (VALUES (1), (2), (3)) folds(fold)
+)
+LEFT JOIN fitting USING (fold, input_name) GROUP BY fold, input_name
 """
 
 _CATEGORIES = f"""

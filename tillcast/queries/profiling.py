@@ -138,12 +138,7 @@ def suspect_store_history(
     spark: SparkSession, data_dir: str, store: int | None = None
 ) -> DataFrame:
     """Pull the full history of the most suspect stores, or of the given ``store``."""
-    rows = history(spark, data_dir)
-    if store is None:
-        chosen = exploration.suspect_stores(rows, stores(spark, data_dir))
-    else:
-        chosen = {"requested": store}
-    return exploration.store_histories(rows, chosen)
+    return exploration.store_histories(history(spark, data_dir), stores(spark, data_dir), store)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,4 +58,4 @@ def recursive_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     run = inputs.saved_run(spark, data_dir)
     forecasts = forecasting.recursive_forecast(run, *_horizon_tables(spark, data_dir))
     written = forecasting.export_forecasts(forecasts, new_folder(spark, "forecasts"))
-    return written.select("future_id", "store", "sale_date", "step", "lag1", "rolling_7", "prediction")
+    return written.drop("lag7", "rolling_3", "diff1", "diff7")

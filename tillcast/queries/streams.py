@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.queries.inputs import DEFAULTS, saved_run, stores
-from tillcast.schemas import STORE_DAYS, UPLOAD_ROWS, UPLOADS, Layout
+from tillcast.schemas import CSV_FILES, STORE_DAYS, UPLOAD_ROWS, UPLOADS, Layout
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, stream_files, table_path
 from tillcast.streaming.history import CleanHistory, DailyTotals, LatestReports, NextDayInputs
-from tillcast.streaming.scoring import UploadPredictions
+from tillcast.streaming.scoring import FilePredictions, UploadPredictions
 from tillcast.streaming.sinks import wait_for
 
 
@@ -62,3 +63,11 @@ def score_arriving_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     read_uploads = partial(read_table, spark, data_dir, UPLOADS)
     wait_for(output.follow(_arriving(spark, data_dir, UPLOAD_ROWS), read_uploads, model))
     return output.read()
+
+
+def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score CSV files of ready-made inputs as they arrive, and export each one's predictions."""
+    files = _arriving(spark, data_dir, CSV_FILES).where(F.col("kind") == "scoring")
+    output = FilePredictions(spark, new_folder(spark, "file-predictions"))
+    wait_for(output.follow(files, saved_run(spark, data_dir).model))
+    return output.read()

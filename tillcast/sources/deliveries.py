@@ -12,6 +12,7 @@ from tillcast.functions.csv_text import nonempty_lines, parse_value, split_field
 from tillcast.operators.joins import join_back
 from tillcast.schemas import COLUMN_TYPES, CSV_HEADERS, Layout
 from tillcast.session import shuffle_width
+from tillcast.sources.tables import file_stream
 
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 LINES_PER_CHUNK = 256
@@ -31,19 +32,12 @@ def lines_of_bodies(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def lines_of_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The lines of the files at ``path``. Large files are read in splits, by many tasks.
-
-    A file's id is a hash of its path, size and time of change, and that time is its arrival.
-    """
-    source = F.col("_metadata")
-    changed_at = source["file_modification_time"]
+    """The lines of the files at ``path``. Large files are read in splits, by many tasks."""
     text = (
         spark.read.text(path, lineSep="\n")
         .select(
-            F.xxhash64(source["file_path"], source["file_size"], changed_at).alias("file_id"),
-            source["file_name"].alias("file_name"),
-            changed_at.alias("arrived_at"),
-            source["file_block_start"].alias("_split"),
+            *_file_identity(),
+            F.col("_metadata.file_block_start").alias("_split"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.col("line") != "")
@@ -67,6 +61,23 @@ def lines_of_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame
     )
 
 
+def arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text files that arrive at ``path`` as a stream of rows, each with its whole ``body``."""
+    texts = file_stream(spark).text(path, wholetext=True)
+    return texts.select(*_file_identity(), F.col("value").alias("body"))
+
+
+def _file_identity() -> list[Column]:
+    """A file's id is a hash of its path, size and time of change; that time is its arrival."""
+    source = F.col("_metadata")
+    changed_at = source["file_modification_time"]
+    return [
+        F.xxhash64(source["file_path"], source["file_size"], changed_at).alias("file_id"),
+        source["file_name"].alias("file_name"),
+        changed_at.alias("arrived_at"),
+    ]
+
+
 def _bind_header(files: DataFrame, header_line: Column, layout: Layout) -> DataFrame:
     """Adds the header's field count, and each declared column's place in it or -1."""
     header = F.col("_header")

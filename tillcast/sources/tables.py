@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillcast.functions.measures import nan_to_null
@@ -36,6 +37,14 @@ def read_checked(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return _without_nans(typed, layout)
 
 
+def file_stream(
+    spark: SparkSession, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches and skips no file."""
+    # By default a file is skipped if its time of change is a week behind the newest one's.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_files(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
@@ -43,9 +52,8 @@ def stream_files(
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is skipped if its time of change is a week behind the newest one's.
-    return _without_nans(reader.option("maxFileAge", "36500d").parquet(path), layout)
+    arriving = file_stream(spark, files_per_batch).schema(layout.schema).parquet(path)
+    return _without_nans(arriving, layout)
 
 
 def _without_nans(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet table whose partitions can be replaced safely while others read it."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +39,20 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions only."""
-        paths = [
-            f"{self._log.root.path}/{folder}"
+        return self._read_folders(
+            folder
             for partition, folder in self._folders.items()
             if partitions is None or partition in partitions
-        ]
+        )
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that are new or different since an earlier version, from changed partitions."""
+        earlier = next(commit for commit in self._log.newest_first() if commit.number == version)
+        before, now = set(earlier.details["folders"].values()), set(self._folders.values())
+        return self._read_folders(now - before).exceptAll(self._read_folders(before - now))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._log.root.path}/{folder}" for folder in sorted(folders)]
         if not paths:
             return small_table(self._spark, [], self._schema.toDDL())
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)

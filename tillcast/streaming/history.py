@@ -34,11 +34,11 @@ class CleanHistory:
         every: str | None = None,
     ) -> list[StreamingQuery]:
         """Append to both tables through Spark's file sink, which writes each row exactly once."""
-        judged = with_store_attributes(cleaning.with_outcome(reports, rules), stores)
+        assessed = with_store_attributes(cleaning.with_outcome(reports, rules), stores)
         is_dropped = F.col("outcome").isin(cleaning.DROPPED_SALES, cleaning.DROPPED_CUSTOMERS)
         tables = {
-            "cleaned": cleaning.clean(judged, rules),
-            "dropped": cleaning.cast_category(judged.where(is_dropped), "state_holiday"),
+            "cleaned": cleaning.clean(assessed, rules),
+            "dropped": cleaning.cast_category(assessed.where(is_dropped), "state_holiday"),
         }
         return [
             start(

@@ -1,4 +1,4 @@
-"""Scoring uploads as they arrive, with a model that is loaded once."""
+"""Scoring uploads and CSV files as they arrive, with a model that is loaded once."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.models.forecaster import Forecaster
-from tillcast.plans.scoring import score_requested_uploads
+from tillcast.plans.scoring import read_scored_files, score_files, score_requested_uploads
+from tillcast.schemas import SCORING_FILE
 from tillcast.sources.appended import AppendedTables
+from tillcast.sources.commits import CommitLog
+from tillcast.sources.deliveries import lines_of_bodies
 from tillcast.streaming.sinks import is_applied, start
 
 _SCHEMAS = {
@@ -49,3 +52,30 @@ class UploadPredictions:
 
     def _output(self) -> AppendedTables:
         return AppendedTables(self._spark, f"{self._root}/output", _SCHEMAS)
+
+
+class FilePredictions:
+    """The scoring job's output for each micro-batch of CSV files, published under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
+        self._batches = CommitLog(spark, f"{root}/output", "batch")
+
+    def follow(
+        self, files: DataFrame, model: Forecaster, every: str | None = None
+    ) -> list[StreamingQuery]:
+        """Score a stream of files with their bodies. A refused file does not stop the others."""
+
+        def score_batch(arrived: DataFrame, number: int) -> None:
+            newest = next(self._batches.newest_first(), None)
+            if not is_applied(newest.details["batch"] if newest else None, number):
+                draft = self._batches.draft()
+                score_files(model, lines_of_bodies(arrived, SCORING_FILE), draft)
+                self._batches.publish(draft, {"batch": number})
+
+        writer = files.writeStream.foreachBatch(score_batch)
+        return [start(writer, f"{self._root}/checkpoint", every)]
+
+    def read(self) -> DataFrame:
+        outputs = [batch.path for batch in self._batches.newest_first()]
+        return read_scored_files(self._spark, outputs)
