@@ -1,11 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, physical_plan, run_sql
 from tests.sample_data import write_tables
 from tillcast.queries.catalog import TOPICS, find_query
 
@@ -39,7 +40,9 @@ EMPTY_INPUT_CASES = [
 
 
 def check(spark, name, folder):
-    assert_same_table(find_query(name)(spark, folder), run_sql(STATEMENTS[name], folder))
+    result = find_query(name)(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_table(result, run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

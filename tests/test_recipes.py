@@ -5,7 +5,7 @@ import pytest
 from tests.comparison import values
 from tests.sample_data import day, frame
 from tillcast.models import recipes
-from tillcast.models.forecaster import ENCODED, INPUT_LIMIT, tree_inputs
+from tillcast.models.forecaster import ENCODED, MISSING, tree_inputs
 from tillcast.models.recipes import RECIPES, fit_encoders
 from tillcast.operators.splits import Period
 from tillcast.plans.encoding import load_recipe, write_encoded
@@ -75,8 +75,8 @@ def test_trees_see_only_finite_numbers(spark, rows):
     (encoder,) = fit_encoders(rows, RECIPES["default"], [Period.of(rows)])
     odd = frame(spark, PREPARED, [{"competition_open": math.nan, "lag7": math.inf}])
     seen = dict(zip(encoder.slots, tree_inputs(odd, encoder).first()[ENCODED], strict=True))
-    assert seen["competition_open"] == seen["is_open"] == -INPUT_LIMIT
-    assert seen["lag7"] == INPUT_LIMIT
+    assert seen["competition_open"] == seen["is_open"] == MISSING
+    assert seen["lag7"] == encoder.fills["lag7"]
 
 
 def test_free_text_is_refused_as_a_category(rows, monkeypatch):

@@ -1,4 +1,4 @@
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -87,13 +87,19 @@ def test_a_checked_read_casts_by_name_and_names_missing_columns(spark, tmp_path)
         read_checked(spark, f"{tmp_path}/incomplete", STORES)
 
 
-def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
-    folders = {new_folder(spark, "notes") for _ in range(2)}
+def cluster_session(options):
+    context = Mock(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    return Mock(sparkContext=context, conf=options)
+
+
+def test_scratch_folders_and_checkpoints_go_where_the_cluster_says():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    folders = {new_folder(session, "notes") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(spark.sparkContext.getCheckpointDir()) for folder in folders)
+    assert all(folder.startswith("hdfs:///shared/tillcast-app-1/notes-") for folder in folders)
+    session.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared/")
 
 
 def test_a_cluster_has_to_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster_session({}))

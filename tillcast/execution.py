@@ -1,4 +1,4 @@
-"""Helpers for running Spark jobs: side by side, over cached rows, or with NumPy in the tasks."""
+"""Helpers for sizing Spark jobs, and for running them side by side, cached or with NumPy."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +15,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, which for a scan is based on the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], limit: int = 6
 ) -> list[Result]:

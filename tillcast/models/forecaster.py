@@ -23,15 +23,15 @@ from tillcast.sources.scratch import shared_folder
 
 ENCODED = "_encoded"
 
-# MLlib's trees take only finite numbers. A missing value becomes minus this, below any real one,
+# MLlib's trees take only finite numbers. An unfilled gap becomes this value, below any real one,
 # so that one split can set it apart; 0 would not do, being a valid duration or flag.
-INPUT_LIMIT = 1e30
+MISSING = -1e30
 
 
 def tree_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``ENCODED``: the array of numbers that the trees see."""
     require_columns(rows, MODEL_INPUTS, "the model's input")
-    return rows.withColumn(ENCODED, encoder.encoded(INPUT_LIMIT))
+    return rows.withColumn(ENCODED, encoder.encoded(MISSING))
 
 
 def labelled_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:
@@ -49,6 +49,8 @@ class TrainingSet:
     def fit(self, learner: Learner, parameters: Parameters, seed: int) -> "Forecaster":
         # With a checkpoint folder in place, MLlib cuts the lineage of long boosting runs there.
         shared_folder(self.vectors.sparkSession)
+        # MLlib first looks at a single row, which would fill the cache one partition at a time.
+        self.vectors.count()
         trees = learner.estimator(parameters, seed).fit(self.vectors)
         return Forecaster(learner, learner.complete(parameters), self.encoder, trees)
 

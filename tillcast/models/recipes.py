@@ -1,5 +1,6 @@
 """Recipes that fill and encode the model's inputs, learned from training rows only."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, product
@@ -86,19 +87,22 @@ class Encoder:
         """For each position of an encoded row, the input that it comes from."""
         return [name for name in ENCODED_ORDER for _ in range(self.width(name))]
 
-    def encoded(self, limit: float | None = None) -> Column:
+    def encoded(self, missing: float | None = None) -> Column:
         """The numeric form of a row's inputs: an array laid out as ``slots``.
 
-        Inputs that pass through can still be null. With ``limit``, numbers are held within plus
-        and minus that value, and nulls take the lower end.
+        Inputs that pass through can still be null. Given ``missing``, every number is finite:
+        infinity counts as a gap too, and gaps that the recipe leaves take that value.
         """
 
         def number(name: str) -> Column:
             if name in ORDINAL_INPUTS:
                 return self.code(name).cast("double")
-            if limit is None:
+            if missing is None:
                 return self.filled(name)
-            return F.least(F.greatest(self.filled(name), F.lit(-limit)), F.lit(limit))
+            # One test per input keeps the generated method short enough for the JVM to compile.
+            value, fill = F.col(name).cast("double"), self.fills.get(name, missing)
+            fallback = F.lit(fill if math.isfinite(fill) else missing)
+            return F.call_function("if", F.abs(value) < math.inf, value, fallback)
 
         parts = []
         for is_one_hot, names in groupby(ENCODED_ORDER, key=ONE_HOT_INPUTS.__contains__):

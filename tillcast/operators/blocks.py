@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import literal_array
-from tillcast.session import shuffle_width
 
 BLOCK = "_block"
 IS_COPY = "_is_copy"
 
 MIN_BLOCK_ROWS = 5_000
-MAX_BLOCKS = 20_000
-BLOCKS_PER_TASK = 2
-SAMPLES_PER_BLOCK = 80
+FULL_BLOCK_ROWS = 2_000_000
+MAX_BLOCKS = 50_000
+SAMPLES_PER_BLOCK = 60
+MIN_SAMPLES = 2_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Blocks:
 
     @classmethod
     def plan(cls, rows: DataFrame, order: Sequence[str], lookback: int = 0) -> "Blocks":
-        """Choose blocks for ``rows`` from a sample of at most about 1.6 million sort keys.
+        """Choose blocks for ``rows`` from a sample of at most about three million sort keys.
 
         The columns may be numbers other than NaN, dates or text. A lead-in begins ``lookback``
         sampled rows before its block, so it holds at least that many real rows, provided that
@@ -47,11 +47,10 @@ class Blocks:
         """
         keys = rows.select(*order)
         row_count = keys.count()
-        by_tasks = BLOCKS_PER_TASK * shuffle_width(rows.sparkSession)
-        wanted = max(1, min(by_tasks, row_count // MIN_BLOCK_ROWS, MAX_BLOCKS))
+        wanted = _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism)
         sample = []
         if wanted > 1:
-            share = min(1.0, wanted * SAMPLES_PER_BLOCK / row_count)
+            share = min(1.0, max(wanted * SAMPLES_PER_BLOCK, MIN_SAMPLES) / row_count)
             sample = sorted(set(keys.sample(share, seed=0).collect()), key=_nulls_first)
         step = max(-(-len(sample) // wanted), lookback, 1)
         cuts = range(step, len(sample), step)
@@ -89,9 +88,19 @@ class Blocks:
         copied = self.assign(rows).withColumn(IS_COPY, F.explode(roles))
         return copied.withColumn(BLOCK, block + F.col(IS_COPY).cast("int"))
 
+    def spread(self, assigned: DataFrame) -> DataFrame:
+        """Give each block a partition of its own, in order. Hashing would pile some up."""
+        return assigned.repartitionById(len(self), F.col(BLOCK))
+
     def _constant(self, keys: Sequence[Row]) -> Column:
         return literal_array([key.asDict() for key in keys], self.key_type)
 
 
+def _block_count(row_count: int, cores: int) -> int:
+    """One block per core, or more if they would be too large, or fewer if they would be tiny."""
+    enough = max(cores, row_count // FULL_BLOCK_ROWS)
+    return max(1, min(enough, row_count // MIN_BLOCK_ROWS, MAX_BLOCKS))
+
+
 def _nulls_first(key: Row) -> list[tuple]:
     return [(value is not None, value) for value in key]

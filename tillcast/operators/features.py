@@ -16,9 +16,11 @@ from tillcast.settings import FeatureSettings
 REPORT_ORDER = ("sale_date", "row_id")
 
 
-def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
+def with_store_attributes(
+    rows: DataFrame, stores: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of ``stores``; they are null for a store that is not listed."""
-    return lookup_join(rows, stores, ["store"], "left")
+    return lookup_join(rows, stores, ["store"], "left", keys_like)
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

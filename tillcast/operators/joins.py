@@ -6,25 +6,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.session import shuffle_width
+from tillcast.execution import fits_broadcast, shuffle_width
+from tillcast.schemas import ROW_IDENTIFIERS
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
 HOT_KEY_SAMPLE_SHARE = 0.02
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
 
 _SLICE = "_slice"
 _SLICES = "_slices"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key.
 
     The lookup table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Beyond that both sides are shuffled: each hot key is cut into slices in proportion to its
-    share of ``rows``, and its lookup row is repeated once per slice.
+    share of ``rows``, and its lookup row is repeated once per slice. Shares are estimated from a
+    sample; if ``rows`` is costly to compute, ``keys_like`` names a cheaper frame to sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -32,13 +38,15 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # A stream cannot be sampled; adaptive execution splits the hot keys of each micro-batch.
-    hot_keys = None if rows.isStreaming else _hot_keys(rows, keys)
+    sampled = rows if keys_like is None else keys_like
+    hot_keys = None if sampled.isStreaming else _hot_keys(sampled, keys)
     if hot_keys is None:
         return rows.join(lookup, keys, how)
     slices = F.coalesce(F.col(_SLICES), F.lit(1))
     # Hashing the row, unlike a random number, gives the same slice when a task is run again.
+    identity = [name for name in rows.columns if name in ROW_IDENTIFIERS] or rows.columns
     sliced = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), slices).alias(_SLICE)
+        *rows.columns, F.pmod(F.hash(*identity), slices).alias(_SLICE)
     )
     repeated = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(_SLICE)
@@ -53,13 +61,6 @@ def join_back(
     return lookup_join(rows, stage(summary, "summary"), keys, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that outgrow one slice and the slices each needs; fewer rows than slices in all."""
     all_slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)

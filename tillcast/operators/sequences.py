@@ -29,7 +29,7 @@ def with_earlier_values(
     ``order`` must be unique within a group. Read the added values with :func:`earlier`.
     """
     blocks = Blocks.plan(rows, [*group, *order], lookback=depth)
-    spread = _spread(blocks.assign_with_lead_ins(rows, group), group, blocks)
+    spread = blocks.spread(blocks.assign_with_lead_ins(rows, group))
     window = Window.partitionBy(*group, BLOCK).orderBy(*order)
     lagged = {
         _earlier_name(name, steps): F.lag(name, steps).over(window)
@@ -63,7 +63,7 @@ def with_running_sums(
         for name, amount in amounts.items()
         for suffix, frame in frames.items()
     }
-    local = _spread(assigned, group, blocks).withColumns(sums)
+    local = blocks.spread(assigned).withColumns(sums)
     if len(blocks) == 1:
         return local.drop(BLOCK)
     # Only a group that straddles a cut has other blocks, so this has at most two rows per cut.
@@ -127,8 +127,3 @@ def latest_values(
     last = first_rows(rows, count, "_age", group, [F.desc(column) for column in order])
     by_age = F.sort_array(F.collect_list(F.struct("_age", value)))
     return last.groupBy(*group).agg(by_age[value].alias(name))
-
-
-def _spread(assigned: DataFrame, group: Sequence[str], blocks: Blocks) -> DataFrame:
-    """Without a group there are too few window keys to hash evenly, so each block gets a task."""
-    return assigned if group else assigned.repartitionById(len(blocks), F.col(BLOCK))

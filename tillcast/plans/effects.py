@@ -121,7 +121,7 @@ def calendar_effects(history: DataFrame) -> DataFrame:
         "school_holiday": F.col("school_holiday"),
     }
     days = _trading_days(history).select(
-        "store", "sales", *(value.alias(name) for name, value in factors.items())
+        "row_id", "store", "sales", *(value.alias(name) for name, value in factors.items())
     )
     levels = days.groupBy("store").agg(F.avg("sales").alias("level"))
     kinds_of_day = (

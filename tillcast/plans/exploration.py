@@ -59,14 +59,14 @@ def measure_histograms(reports: DataFrame) -> DataFrame:
         "extreme_ratio": F.when(ratio() > EXTREME_RATIO, ratio()),
     }
     bins = F.when(F.col("measure") == "extreme_ratio", COARSE_BINS).otherwise(FINE_BINS)
-    return histogram(stack(reports, measures, "measure"), ["measure"], bins)
+    return histogram(stack(reports, measures, "measure", keep=["row_id"]), ["measure"], bins)
 
 
 def store_histograms(reports: DataFrame) -> DataFrame:
     """Histograms of customers and of sales per customer, over each store's own range."""
     measures = {"customers": F.col("customers"), "ratio": ratio()}
     bins = F.when(F.col("measure") == "ratio", COARSE_BINS).otherwise(FINE_BINS)
-    values = stack(reports, measures, "measure", keep=["store"])
+    values = stack(reports, measures, "measure", keep=["store", "row_id"])
     return histogram(values, ["store", "measure"], bins)
 
 

@@ -12,10 +12,11 @@ from tillcast.operators.distributions import describe
 from tillcast.operators.features import REPORT_ORDER
 from tillcast.operators.reshape import stack
 from tillcast.operators.sequences import with_position
+from tillcast.schemas import ROW_IDENTIFIERS
 from tillcast.sources.tables import small_table, write_table
 
 # These tell how a row was delivered, not what it says.
-DELIVERY_COLUMNS = ("row_id", "received_at", "future_id")
+DELIVERY_COLUMNS = (*ROW_IDENTIFIERS, "received_at")
 PREVIEW_ROWS = 5
 
 

@@ -31,7 +31,7 @@ def training_features(
     require_columns(history, _HISTORY_COLUMNS, "the history")
     require_columns(stores, STORES.columns, "the store table")
     lagged = with_lag_inputs(clean(history, rules).select(*_HISTORY_COLUMNS), features)
-    return with_store_inputs(lagged, stores).select(*FEATURE_COLUMNS)
+    return with_store_inputs(lagged, stores, keys_like=history).select(*FEATURE_COLUMNS)
 
 
 def horizon_features(
@@ -44,7 +44,8 @@ def horizon_features(
     require_columns(history, ("row_id", "store", "sale_date", "sales"), "the history")
     require_columns(stores, STORES.columns, "the store table")
     lagged = with_horizon_lags(planned_days(future), history, features)
-    return with_store_inputs(lagged, stores).select("future_id", "sale_date", *MODEL_INPUTS)
+    rows = with_store_inputs(lagged, stores, keys_like=future)
+    return rows.select("future_id", "sale_date", *MODEL_INPUTS)
 
 
 def planned_days(future: DataFrame) -> DataFrame:
@@ -53,6 +54,8 @@ def planned_days(future: DataFrame) -> DataFrame:
     return clean(future.select(*FUTURE_DAYS.columns))
 
 
-def with_store_inputs(days: DataFrame, stores: DataFrame) -> DataFrame:
+def with_store_inputs(
+    days: DataFrame, stores: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the inputs that follow from a row's store and date alone."""
-    return with_durations(with_store_attributes(days, stores.select(*STORES.columns)))
+    return with_durations(with_store_attributes(days, stores.select(*STORES.columns), keys_like))

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import concurrently
+from tillcast.execution import concurrently, fits_broadcast
 from tillcast.functions.measures import total
-from tillcast.operators.joins import fits_broadcast
 from tillcast.plans import exploration, overview
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import write_table

@@ -8,13 +8,14 @@ from tillcast.queries import inputs
 from tillcast.queries.inputs import DEFAULTS
 from tillcast.schemas import FUTURE_DAYS, REPORT_COLUMNS, UPLOAD_ROWS
 from tillcast.settings import SAME_DAY_DIFFERENCES
-from tillcast.sources.scratch import new_folder, stage
-from tillcast.sources.tables import read_table
+from tillcast.sources.scratch import new_folder
+from tillcast.sources.tables import read_table, write_table
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the cleaning rules to the history and write the cleaned table."""
-    return stage(inputs.cleaned(spark, data_dir).select("row_id", *REPORT_COLUMNS), "clean-history")
+    rows = inputs.cleaned(spark, data_dir).select("row_id", *REPORT_COLUMNS)
+    return write_table(rows, new_folder(spark, "clean-history"))
 
 
 def _described_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _described_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table of the history, with differences that end at each row's own sales."""
-    return stage(_described_history(spark, data_dir), "training-features")
+    return write_table(_described_history(spark, data_dir), new_folder(spark, "training-features"))
 
 
 def prepare_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def prepare_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     future = read_table(spark, data_dir, FUTURE_DAYS)
     history, stores = inputs.history(spark, data_dir), inputs.stores(spark, data_dir)
     rows = preparation.horizon_features(future, history, stores, SAME_DAY_DIFFERENCES)
-    return stage(rows, "horizon-features")
+    return write_table(rows, new_folder(spark, "horizon-features"))
 
 
 def cross_store_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def unseen_upload_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encode(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
-    rows, path = prepare_training_features(spark, data_dir), new_folder(spark, "recipe")
+    rows, path = _described_history(spark, data_dir), new_folder(spark, "recipe")
     training, _ = inputs.sides(spark, data_dir)
     encoded = encoding.write_encoded(rows, training, recipe, path)
     return encoding.by_input_name(encoded, encoding.load_recipe(spark, path))

@@ -86,6 +86,9 @@ CSV_HEADERS = {
     "diff7": "diff7",
 }
 
+# Columns that tell apart rows which are otherwise copies of each other.
+ROW_IDENTIFIERS = ("row_id", "future_id")
+
 REPORT_COLUMNS = (
     "store",
     "day_of_week",

@@ -1,4 +1,4 @@
-"""Building a Spark session, and reading its degree of parallelism."""
+"""Building a Spark session. The library gives the same results in any other session."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM never compiles a longer method, so Spark does better to split such code up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,9 +30,3 @@ def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)

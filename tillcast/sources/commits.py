@@ -37,9 +37,6 @@ class CommitLog:
         """An unused, timestamped folder to write into."""
         return f"{self.root.path}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
-    def newest_number(self) -> int:
-        return max(self._numbers(), default=0)
-
     def publish(
         self,
         draft: str,
@@ -50,13 +47,18 @@ class CommitLog:
         """Make a draft visible, under ``name`` or else under its timestamp.
 
         A job whose output builds on commit number ``after`` says so, and gets ``FileExistsError``
-        if another job has published since.
+        if another job has published since. Any other output simply takes the next free number.
         """
-        number = (self.newest_number() if after is None else after) + 1
         folder = draft.rsplit("/", 1)[-1]
         entry = {"name": name or folder, "folder": folder, "details": details}
-        self._entries.write_json(f"{number:010d}.json", entry)
-        return Commit(number, entry["name"], draft, details)
+        while True:
+            number = (max(self._numbers(), default=0) if after is None else after) + 1
+            try:
+                self._entries.write_json(f"{number:010d}.json", entry)
+                return Commit(number, entry["name"], draft, details)
+            except FileExistsError:
+                if after is not None or number not in self._numbers():
+                    raise
 
     def newest_first(self) -> Iterator[Commit]:
         for number in sorted(self._numbers(), reverse=True):

@@ -8,14 +8,16 @@ header bound to a layout. Line 0 stands for the header, and data lines count fro
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.execution import estimated_bytes, shuffle_width
 from tillcast.functions.csv_text import nonempty_lines, parse_value, split_fields, unless_missing
+from tillcast.functions.literals import literal_array
 from tillcast.operators.joins import join_back
 from tillcast.schemas import COLUMN_TYPES, CSV_HEADERS, Layout
-from tillcast.session import shuffle_width
 from tillcast.sources.tables import file_stream
 
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 LINES_PER_CHUNK = 256
+MIN_BYTES_PER_TASK = 200_000
 
 _BINDING = ("_field_count", "_positions")
 
@@ -28,7 +30,8 @@ def lines_of_bodies(files: DataFrame, layout: Layout) -> DataFrame:
         *FILE_COLUMNS, *_BINDING, F.posexplode_outer("_lines").alias("line_no", "line")
     ).fillna({"line_no": 0})
     chunk = F.floor(F.col("line_no") / LINES_PER_CHUNK)
-    return lines.repartition(shuffle_width(files.sparkSession), "file_id", chunk)
+    tasks = min(shuffle_width(files.sparkSession), 1 + estimated_bytes(files) // MIN_BYTES_PER_TASK)
+    return lines.repartition(tasks, "file_id", chunk)
 
 
 def lines_of_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -95,39 +98,32 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Columns that the file lacks are null, and line 0 lists their headers in ``absent_headers``.
     """
-    texts = {name: F.col(f"_text_{name}") for name in layout.columns}
-    picked = lines.withColumn("_fields", split_fields(F.col("line"))).withColumns(
-        {
-            f"_text_{name}": unless_missing(F.get("_fields", F.col("_positions")[at]))
-            for at, name in enumerate(layout.columns)
-        }
-    )
-    typed = picked.withColumns(
-        {name: parse_value(text, COLUMN_TYPES[name]) for name, text in texts.items()}
-    )
     found, expected = F.size("_fields"), F.col("_field_count")
-    faults = [
-        F.when(found != expected, F.format_string("%d fields instead of %d", found, expected)),
-        *(
-            F.when(text.isNotNull() & F.isnull(name), _mistyped(name))
-            for name, text in texts.items()
-        ),
-        *(F.when(F.isnull(name), f"{CSV_HEADERS[name]} is missing") for name in layout.keys),
-    ]
-    by_header = sorted((CSV_HEADERS[name], at) for at, name in enumerate(layout.columns))
-    absent = [F.when(F.col("_positions")[at] < 0, header) for header, at in by_header]
-    return typed.select(
+    miscounted = F.format_string("%d fields instead of %d", found, expected)
+    values, faults = {}, [F.when(found != expected, miscounted)]
+    for at, name in enumerate(layout.columns):
+        text = unless_missing(F.get("_fields", F.col("_positions")[at]))
+        values[name] = parse_value(text, COLUMN_TYPES[name])
+        mistyped = f"{CSV_HEADERS[name]} is not a valid {COLUMN_TYPES[name]}"
+        faults.append(F.when(values[name].isNull() & text.isNotNull(), mistyped))
+    for key in layout.keys:
+        faults.append(F.when(values[key].isNull(), f"{CSV_HEADERS[key]} is missing"))
+    return lines.withColumn("_fields", split_fields(F.col("line"))).select(
         *FILE_COLUMNS,
         "line_no",
         "line",
-        *layout.columns,
+        *(value.alias(name) for name, value in values.items()),
         F.when(is_data_line(), F.coalesce(*faults)).alias("reason"),
-        F.when(~is_data_line(), F.concat_ws(",", *absent)).alias("absent_headers"),
+        F.when(~is_data_line(), _absent_headers(layout)).alias("absent_headers"),
     )
 
 
-def _mistyped(name: str) -> str:
-    return f"{CSV_HEADERS[name]} is not a valid {COLUMN_TYPES[name]}"
+def _absent_headers(layout: Layout) -> Column:
+    # The lambda also keeps the whole projection out of whole-stage code generation. Fused, it
+    # would become one method too long for the JVM to compile, and parse three times slower.
+    headers = literal_array([CSV_HEADERS[name] for name in layout.columns], "string")
+    absent = F.filter(headers, lambda _, at: F.get("_positions", at) < 0)
+    return F.array_join(F.sort_array(absent), ",")
 
 
 def is_data_line() -> Column:

@@ -43,6 +43,10 @@ class Folder:
         size = self._system.getContentSummary(self._locate()).getLength()
         return status.getPath().toString(), size, status.getModificationTime()
 
+    def remove_on_exit(self) -> None:
+        """Have a folder that this application has just created removed when the JVM ends."""
+        self._system.deleteOnExit(self._locate())
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._locate(name))
         try:

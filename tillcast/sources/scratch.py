@@ -5,22 +5,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources.files import Folder
 from tillcast.sources.tables import write_table
 
+SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``.
+    """This application's own folder under ``spark.checkpoint.dir``, where Spark checkpoints too.
 
     A session on a single machine falls back to a temporary folder. A cluster has to name one,
     because its executors could not read each other's local files.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_OPTION, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            raise ValueError(f"set {SHARED_FOLDER_OPTION} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    parent = configured or context.getCheckpointDir()
+    return f"{parent.rstrip('/')}/tillcast-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,5 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and fixes their size."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and fixes their size.
+
+    The table, and nothing else, is removed when the application ends.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    staged = write_table(rows, path)
+    Folder(rows.sparkSession, path).remove_on_exit()
+    return staged

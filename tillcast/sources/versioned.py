@@ -71,6 +71,13 @@ class VersionedTable:
             return F.lit(_WHOLE_TABLE in partitions)
         return month_number(F.col(self._month_of)).isin([int(month) for month in partitions])
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that a small month gets one file, and a large one many tasks."""
+        if self._month_of is None:
+            return rows
+        by_month = rows.withColumn(_MONTH, month_number(F.col(self._month_of)))
+        return by_month.hint("rebalance", _MONTH).drop(_MONTH)
+
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
     ) -> None:
@@ -97,9 +104,8 @@ class VersionedTable:
         if self._month_of is None:
             rows.write.parquet(draft)
             return {_WHOLE_TABLE: folder}
-        # Rebalancing gives a small month one file and splits a large one among many tasks.
         by_month = rows.withColumn(_MONTH, month_number(F.col(self._month_of)))
-        by_month.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(draft)
+        by_month.write.partitionBy(_MONTH).parquet(draft)
         return {
             name.removeprefix(f"{_MONTH}="): f"{folder}/{name}"
             for name in Folder(self._spark, draft).names()

@@ -1,5 +1,7 @@
 """Tables kept current from a stream of daily reports. Each lives under one ``root`` folder."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,9 +58,10 @@ class CleanHistory:
         return self._spark.read.schema(self.SCHEMA).parquet(f"{self._root}/dropped")
 
 
-class FoldedTable:
-    """A table that each micro-batch of reports is merged into. Subclasses say how."""
+class FoldedTable(ABC):
+    """A table of ``SCHEMA`` into which the ``COLUMNS`` of each micro-batch are merged."""
 
+    COLUMNS: tuple[str, ...]
     SCHEMA: str
     MONTH_OF: str | None = None
 
@@ -66,11 +69,13 @@ class FoldedTable:
         self._spark, self._root = spark, root
 
     def follow(self, reports: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        writer = reports.writeStream.foreachBatch(self.add_batch)
+        """Start or resume the stream; see :func:`tillcast.streaming.sinks.start` for ``every``."""
+        writer = reports.select(*self.COLUMNS).writeStream.foreachBatch(self.add_batch)
         return [start(writer, f"{self._root}/checkpoint", every)]
 
+    @abstractmethod
     def add_batch(self, reports: DataFrame, number: int) -> None:
-        raise NotImplementedError
+        """Merge the micro-batch of this number, unless the table already holds it."""
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -103,6 +108,7 @@ class DailyTotals(FoldedTable):
     They merge exactly, and take a bit per store where a table of pairs would take a row.
     """
 
+    COLUMNS = ("store", "sale_date", "sales", "customers", "received_at")
     SCHEMA = (
         "sale_date date, row_count bigint, reporting_stores bigint, total_sales bigint, "
         "total_customers bigint, late_rows bigint"
@@ -127,8 +133,7 @@ class DailyTotals(FoldedTable):
         ranges = VersionedTable(
             self._spark, f"{self._root}/store_ranges", self._RANGES_SCHEMA, "sale_date"
         )
-        fold_batch(ranges, arrived, number, self._merge_ranges)
-        months = ranges.partitions_of(reports)
+        months = fold_batch(ranges, arrived, number, self._merge_ranges)
         recounted = (
             ranges.read(months)
             .groupBy("sale_date")
@@ -152,6 +157,7 @@ class NextDayInputs(FoldedTable):
     report can displace.
     """
 
+    COLUMNS = ("store", "sale_date", "row_id", "sales", "customers")
     SCHEMA = (
         f"store bigint, row_count bigint, last_date date, {ddl(LAG_INPUTS)}, "
         "recent array<struct<sale_date: date, row_id: bigint, sales: int>>"

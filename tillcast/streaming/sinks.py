@@ -27,18 +27,18 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 def fold_batch(
     table: VersionedTable, rows: DataFrame, number: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge a micro-batch into the partitions of ``table`` that it touches.
+) -> set[str]:
+    """Merge a micro-batch into the partitions of ``table`` that it touches, and name those.
 
     ``combine`` reduces the union of stored and new rows to the next content. The table is the
     stream's only state, so no report is ever too late and nothing grows in memory. It records the
     batch number together with the data, so a replayed batch is recognised and skipped.
     """
-    if is_applied(table.last_batch, number):
-        return
     touched = table.partitions_of(rows)
-    together = table.read(touched).unionByName(rows, allowMissingColumns=True)
-    table.replace(combine(together), touched, number)
+    if not is_applied(table.last_batch, number):
+        together = table.read(touched).unionByName(rows, allowMissingColumns=True)
+        table.replace(table.gathered(combine(together)), touched, number)
+    return touched
 
 
 def is_applied(last_batch: int | None, number: int) -> bool:
