@@ -96,7 +96,8 @@ def test_preparation_jobs_write_their_tables(tillcast, data_dir, tmp_path):
         "query busiest_days --data @ --out ~/busiest",
     ):
         assert tillcast(command) == 0, command
-    assert len({row_count(tmp_path / name) for name in ("cleaned", "features", "encoded/rows")}) == 1
+    kept = row_count(tmp_path / "cleaned")
+    assert row_count(tmp_path / "features") == row_count(tmp_path / "encoded/rows") == kept
     assert row_count(tmp_path / "horizon") == row_count(f"{data_dir}/future_days.parquet")
     assert row_count(tmp_path / "busiest") == 20
     assert set(pq.read_table(tmp_path / "store")["store"].to_pylist()) == {2}
@@ -113,16 +114,17 @@ def test_merged_history_can_be_used_as_an_input(spark, tillcast, tmp_path):
 def test_streams_catch_up_and_stop(spark, tillcast, run, tmp_path):
     reports = "--arriving @/store_days.parquet"
     uploads = "--arriving @/upload_rows.parquet --uploads @/uploads.parquet"
-    for command, read in {
-        f"stream-clean {reports} --stores @/stores.parquet": lambda *at: CleanHistory(*at).cleaned(),
-        f"stream-totals {reports}": lambda *at: DailyTotals(*at).read(),
-        f"stream-latest {reports}": lambda *at: LatestReports(*at).read(),
-        f"stream-next-day {reports}": lambda *at: NextDayInputs(*at).read(),
-        f"stream-uploads {uploads} --runs {run.root}": lambda *at: UploadPredictions(*at).read(),
-    }.items():
-        job = command.split()[0]
-        assert tillcast(f"{command} --table ~/{job}") == 0
-        assert not read(spark, f"{tmp_path}/{job}").isEmpty()
+    for command in (
+        f"stream-clean {reports} --stores @/stores.parquet --table ~/CleanHistory",
+        f"stream-totals {reports} --table ~/DailyTotals",
+        f"stream-latest {reports} --table ~/LatestReports",
+        f"stream-next-day {reports} --table ~/NextDayInputs",
+        f"stream-uploads {uploads} --runs {run.root} --table ~/UploadPredictions",
+    ):
+        assert tillcast(command) == 0, command
+    assert not CleanHistory(spark, f"{tmp_path}/CleanHistory").cleaned().isEmpty()
+    for kind in (DailyTotals, LatestReports, NextDayInputs, UploadPredictions):
+        assert not kind(spark, f"{tmp_path}/{kind.__name__}").read().isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -71,4 +71,5 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark, records, quote_all):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'so, "long" ' * 30_000 + "end"
     line = '1,"' + note.replace('"', '""') + '"'
-    assert evaluate(spark, csv_text.split_fields(F.col("a")), [(line,)], "a string") == [["1", note]]
+    (fields,) = evaluate(spark, csv_text.split_fields(F.col("a")), [(line,)], "a string")
+    assert fields == ["1", note]

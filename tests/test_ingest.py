@@ -49,7 +49,8 @@ def test_unreadable_lines_are_quarantined_with_their_text_and_reason(spark, tmp_
 
 def test_a_rerun_loads_no_file_twice(spark, tmp_path):
     def load(*files):
-        return ingest.load_lines(delivered(spark, HISTORY_FILE, *files), HISTORY_FILE, str(tmp_path))
+        lines = delivered(spark, HISTORY_FILE, *files)
+        return ingest.load_lines(lines, HISTORY_FILE, str(tmp_path))
 
     first, empty, again = (1, 1, SALES_FILE), (2, 1, None), (3, 2, SALES_FILE)
     assert load(first, empty).version == load(first, empty).version == 1

@@ -54,8 +54,8 @@ def test_nulls_are_equal_when_counting_repeats(spark):
 def test_correlations_are_pairwise_and_survive_large_offsets(spark, set_option):
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     rng = np.random.default_rng(0)
-    table = pd.DataFrame(rng.integers(0, 50, (900, 3)).cumsum(axis=1), columns=[*"abc"], dtype=float)
-    table = table.mask(rng.random(table.shape) < 0.2)
+    table = pd.DataFrame(rng.integers(0, 50, (900, 3)).cumsum(axis=1), columns=[*"abc"])
+    table = table.astype(float).mask(rng.random(table.shape) < 0.2)
     table["constant"] = 0.1
     table["constant_with_a"] = np.where(table["a"].isna(), rng.random(900), 0.7)
     table["empty"] = np.nan
@@ -82,7 +82,8 @@ def test_correlations_are_pairwise_and_survive_large_offsets(spark, set_option):
 def test_regression_metrics(spark, actual, predicted, expected):
     rows = small_table(spark, zip(actual, predicted, strict=True), "y double, guess double")
     pair = F.col("y"), F.col("guess")
-    assert tuple(rows.agg(*reported_errors(*pair), r_squared(*pair)).first()) == pytest.approx(expected)
+    metrics = rows.agg(*reported_errors(*pair), r_squared(*pair)).first()
+    assert tuple(metrics) == pytest.approx(expected)
 
 
 def test_the_first_of_equally_good_candidates_is_best(spark):

@@ -103,7 +103,8 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
 
 
 def test_a_stream_that_lost_its_checkpoint_is_stopped(spark, tmp_path):
-    table, reports = LatestReports(spark, str(tmp_path)), frame(spark, STORE_DAYS, [report(1, 1, 1, 5)])
+    table = LatestReports(spark, str(tmp_path))
+    reports = frame(spark, STORE_DAYS, [report(1, 1, 1, 5)])
     table.add_batch(reports, 4)
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         table.add_batch(reports, 0)

@@ -20,6 +20,7 @@ IS_COPY = "_is_copy"
 MIN_BLOCK_ROWS = 5_000
 FULL_BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 50_000
+BLOCKS_PER_CORE = 2
 SAMPLES_PER_BLOCK = 60
 MIN_SAMPLES = 2_000
 
@@ -97,8 +98,8 @@ class Blocks:
 
 
 def _block_count(row_count: int, cores: int) -> int:
-    """One block per core, or more if they would be too large, or fewer if they would be tiny."""
-    enough = max(cores, row_count // FULL_BLOCK_ROWS)
+    """Enough to keep all cores busy; more if they would be large, fewer if they would be tiny."""
+    enough = max(BLOCKS_PER_CORE * cores, row_count // FULL_BLOCK_ROWS)
     return max(1, min(enough, row_count // MIN_BLOCK_ROWS, MAX_BLOCKS))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import calendar_parts, competition_months, promo_months
 from tillcast.functions.lags import ROLLING_SPANS, lag_inputs, lookback
 from tillcast.functions.measures import mean_of_present
-from tillcast.operators.joins import lookup_join
-from tillcast.operators.sequences import earlier, with_earlier_values
+from tillcast.operators.joins import join_back, lookup_join
+from tillcast.operators.sequences import earlier, first_rows, with_earlier_values
 from tillcast.settings import FeatureSettings
+from tillcast.sources.scratch import stage
 
 REPORT_ORDER = ("sale_date", "row_id")
 
@@ -86,6 +87,21 @@ def _mean_across(measure: str, entity: str, span: int) -> Column:
     return mean_of_present([_same_entity(measure, entity, at + 1, at) for at in range(span)])
 
 
+def tails_with_lead_in(series: DataFrame, dates: DataFrame, depth: int) -> DataFrame:
+    """The part of each store's series that lags from its earliest date in ``dates`` on depend on.
+
+    That is the rows from this date on, marked ``in_tail``, and the ``depth`` rows before. They are
+    picked without shuffling the rest of the history, and staged.
+    """
+    starts = dates.groupBy("store").agg(F.min("sale_date").alias("_start"))
+    marked = join_back(series, starts, ["store"]).select(
+        *series.columns, (F.col("sale_date") >= F.col("_start")).alias("in_tail")
+    )
+    newest_first = [F.desc(name) for name in REPORT_ORDER]
+    lead_in = first_rows(marked.where(~F.col("in_tail")), depth, "_age", ["store"], newest_first)
+    return stage(marked.where("in_tail").unionByName(lead_in.drop("_age")), "series-tails")
+
+
 def union_history_future(history: DataFrame, future: DataFrame) -> DataFrame:
     """Both tables' rows by column name, flagged by ``is_future``; absent columns are null."""
     return history.withColumn("is_future", F.lit(False)).unionByName(
@@ -102,6 +118,8 @@ def with_horizon_lags(
     the horizon. On a shared date the history comes first.
     """
     known = history.select("row_id", "store", "sale_date", "sales")
+    if not settings.across_stores:
+        known = tails_with_lead_in(known, future, lookback(settings.diff_shift)).drop("in_tail")
     series = union_history_future(known, future.withColumnRenamed("future_id", "row_id"))
     lagged = with_lag_inputs(series, settings, order=("sale_date", "is_future", "row_id"))
     horizon = lagged.where("is_future").drop("is_future", "sales")

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.lags import lookback
 from tillcast.operators.cleaning import clean
-from tillcast.operators.features import REPORT_ORDER, with_lag_inputs
-from tillcast.operators.joins import lookup_join
-from tillcast.operators.sequences import first_rows
+from tillcast.operators.features import tails_with_lead_in, with_lag_inputs
 from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import REPORT_COLUMNS, ddl
 from tillcast.settings import SAME_DAY_DIFFERENCES, CleaningRules
@@ -88,7 +86,8 @@ def _apply(
     months = table.partitions_of(dates.dropna())
     if months:
         unchanged = table.read(months).join(changes.select("row_id"), "row_id", "left_anti")
-        table.replace(unchanged.unionByName(new_rows.select(*unchanged.columns)), months, batch)
+        added = table.gathered(new_rows.select(*unchanged.columns))
+        table.replace(unchanged.unionByName(added), months, batch)
 
 
 def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -130,10 +129,13 @@ def _feature_changes(stored: DataFrame, reports: DataFrame, rules: CleaningRules
     edits = stage(_edits(known, reports, rules), "feature-edits")
     untouched = known.join(edits.select("row_id"), "row_id", "left_anti")
     series = untouched.unionByName(edits.where("is_kept").select(*known.columns))
-    affected = stage(_from_first_edit(series, edits), "affected-series")
+    places = edits.select("store", "sale_date").union(
+        edits.select("before.store", "before.sale_date")
+    )
+    affected = tails_with_lead_in(series, places.dropna(), lookback(diff_shift=0))
     differing = (
         with_lag_inputs(affected, SAME_DAY_DIFFERENCES)
-        .where(F.col("is_affected") & ~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
+        .where(F.col("in_tail") & ~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
         .withColumn("change_kind", F.when(before.isNull(), "added").otherwise("changed"))
     )
     removed = edits.where(~F.col("is_kept") & before.isNotNull()).select(
@@ -151,19 +153,3 @@ def _edits(known: DataFrame, reports: DataFrame, rules: CleaningRules) -> DataFr
     stored = known.join(named, "row_id", "left_semi").select("row_id", "before")
     edits = named.join(kept, "row_id", "left").join(stored, "row_id", "left")
     return edits.withColumn("is_kept", F.col("store").isNotNull())
-
-
-def _from_first_edit(series: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each edited store's rows from its earliest edit on, and the few before that they look at."""
-    places = edits.select("store", "sale_date").union(
-        edits.select("before.store", "before.sale_date")
-    )
-    starts = places.dropna().groupBy("store").agg(F.min("sale_date").alias("first_edit"))
-    marked = lookup_join(series, starts, ["store"], "inner").select(
-        *series.columns, (F.col("sale_date") >= F.col("first_edit")).alias("is_affected")
-    )
-    newest_first = [F.desc(name) for name in REPORT_ORDER]
-    lead_in = first_rows(
-        marked.where(~F.col("is_affected")), lookback(diff_shift=0), "age", ["store"], newest_first
-    )
-    return marked.where("is_affected").unionByName(lead_in.drop("age"))
