@@ -62,6 +62,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
         f"--settings ~/settings.json train {tables} --runs ~/runs --name weekly",
         "runs --runs ~/runs",
         "evaluate --runs ~/runs --out ~/errors",
+        "backtest --runs ~/runs --stores ~/stores",
         "explain --runs ~/runs --name weekly --out ~/reasons",
         "score --runs ~/runs --files ~/inbox --out ~/scored",
         "stream-files --runs ~/runs --arriving ~/inbox --table ~/streamed",

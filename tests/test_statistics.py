@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, values
 from tests.sample_data import day
 from tillcast.operators import sampling
-from tillcast.operators.correlation import correlation_matrix
+from tillcast.operators.correlation import correlation_matrix, pearson
 from tillcast.operators.distributions import describe, histogram
 from tillcast.operators.metrics import mark_best, r_squared, reported_errors
 from tillcast.operators.profiling import distinct_count, duplicate_counts
@@ -159,3 +159,9 @@ def test_frequent_values_are_all_listed_and_rare_ones_never(history):
         for value, row in listed.items():
             assert row.value_count == exact.total()
             assert exact[value] >= slack >= abs(row.approx_count - exact[value])
+
+
+def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
+    rows = spark.range(0, 147, 1, 3).select("id", (F.signum(F.col("id") + 1) * 403).alias("same"))
+    found = rows.agg(pearson(F.col("id"), F.col("same")), pearson(F.col("id"), -F.col("id")))
+    assert tuple(found.first()) == (None, pytest.approx(-1))

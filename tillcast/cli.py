@@ -71,6 +71,7 @@ def build_parser() -> ArgumentParser:
     job(commands.runs, "runs")
     evaluate = job(commands.evaluate, "runs", name_help=to_load)
     evaluate.add_argument("--out", metavar="PATH", help="also write error diagnostics here")
+    job(commands.backtest, "runs", "stores", name_help=to_load)
     job(commands.explain, "runs", "out", name_help=to_load)
     job(commands.score, "runs", "files", "out", name_help=to_load)
     forecast = job(

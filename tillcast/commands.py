@@ -140,6 +140,12 @@ def evaluate(spark: SparkSession, settings: Settings, options: Namespace) -> Dat
     return evaluation.evaluate(run)
 
 
+def backtest(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Forecast a run's holdout as if it were the future, and show the error by weeks ahead."""
+    errors = forecasting.horizon_backtest(_run(spark, options), open_stores(spark, options.stores))
+    return errors.orderBy("weeks_ahead")
+
+
 def explain(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Write a saved model's Shapley contributions per holdout row, and rank its inputs."""
     run = _run(spark, options)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillcast.execution import concurrently
 from tillcast.functions.literals import literal_array
-from tillcast.functions.measures import nan_to_null, total
+from tillcast.functions.measures import finite, nan_to_null, total
 from tillcast.operators.distributions import describe_counts, most_frequent
-from tillcast.operators.reshape import stack
+from tillcast.operators.reshape import for_every_key, stack
 from tillcast.operators.splits import Period
 from tillcast.schemas import (
     FILLED_INPUTS,
@@ -23,7 +23,6 @@ from tillcast.schemas import (
     TEXT_INPUTS,
 )
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import small_table
 
 NUMBER_FILL = 0.0
 TEXT_FILL = "None"
@@ -99,10 +98,8 @@ class Encoder:
                 return self.code(name).cast("double")
             if missing is None:
                 return self.filled(name)
-            # One test per input keeps the generated method short enough for the JVM to compile.
-            value, fill = F.col(name).cast("double"), self.fills.get(name, missing)
-            fallback = F.lit(fill if math.isfinite(fill) else missing)
-            return F.call_function("if", F.abs(value) < math.inf, value, fallback)
+            value, fill = finite(F.col(name)), self.fills.get(name, missing)
+            return F.coalesce(value, F.lit(fill if math.isfinite(fill) else missing))
 
         parts = []
         for is_one_hot, names in groupby(ENCODED_ORDER, key=ONE_HOT_INPUTS.__contains__):
@@ -110,10 +107,10 @@ class Encoder:
         return F.concat(*parts)
 
     def _indicators(self, name: str) -> Column:
-        """A window onto zeros with a single one, so the expression is small at any width."""
-        width = self.width(name)
-        strip = literal_array([0.0] * width + [1.0] + [0.0] * width, "double")
-        return F.slice(strip, width + 1 - self.code(name), width)
+        # The lambda also keeps encoding out of whole-stage code generation, where it would make
+        # one very long method per query that the JVM compiles late or never.
+        repeated = F.array_repeat(self.code(name), self.width(name))
+        return F.transform(repeated, lambda code, at: (code == at).cast("double"))
 
 
 def fit_encoders(rows: DataFrame, recipe: Recipe, periods: Sequence[Period]) -> list[Encoder]:
@@ -175,15 +172,11 @@ def numeric_fills(
     if medians:
         ordered = counts.where(F.col("input_name").isin(*medians) & value.isNotNull())
         middles = describe_counts(ordered, group, {"median": 0.5}).select(*group, "median")
-        learned = learned.join(F.broadcast(middles), group, "left").select(
+        learned = learned.join(middles, group, "left").select(
             *group, "missing_rows", F.coalesce("median", "fill_value").alias("fill_value")
         )
-    listed = small_table(
-        rows.sparkSession, product(range(len(periods)), inputs), "period int, input_name string"
-    )
-    return listed.join(F.broadcast(learned), group, "left").fillna(
-        {"missing_rows": 0, "fill_value": NUMBER_FILL}
-    )
+    complete = for_every_key(learned, group, product(range(len(periods)), inputs))
+    return complete.fillna({"missing_rows": 0, "fill_value": NUMBER_FILL})
 
 
 def category_counts(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:

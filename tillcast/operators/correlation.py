@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.execution import task_function
-from tillcast.sources.tables import small_table
+from tillcast.operators.reshape import for_every_key
 
 _PAIR = ("column_a", "column_b")
 _PAIR_SCHEMA = "column_a string, column_b string"
@@ -17,8 +17,15 @@ _MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
 def pearson(left: Column, right: Column) -> Column:
     """An aggregate like ``corr`` that gives null, not an error, when a variable is constant."""
+
+    def varies(value: Column, other: Column) -> Column:
+        # Merging partial means can leave a constant with a tiny spread, so compare its extremes.
+        paired = F.when(other.isNotNull(), value)
+        return F.min(paired) < F.max(paired)
+
     spread = F.sqrt(F.regr_sxx(left, right)) * F.sqrt(F.regr_syy(left, right))
-    return F.try_divide(F.regr_sxy(left, right), spread)
+    is_defined = varies(left, right) & varies(right, left)
+    return F.when(is_defined, F.try_divide(F.regr_sxy(left, right), spread))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,8 +39,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema = ", ".join([_PAIR_SCHEMA, *(f"{moment} double" for moment in _MOMENTS)])
     partials = numbers.mapInArrow(task_function(_moments_of_task, columns=list(columns)), schema)
     pairs = [(later, other) for at, later in enumerate(columns) for other in columns[:at]]
-    listed = small_table(rows.sparkSession, pairs, _PAIR_SCHEMA)
-    return listed.join(F.broadcast(_pool(partials)), list(_PAIR), "left").fillna({"pair_rows": 0})
+    return for_every_key(_pool(partials), _PAIR, pairs).fillna({"pair_rows": 0})
 
 
 def _pool(partials: DataFrame) -> DataFrame:

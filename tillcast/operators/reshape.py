@@ -1,10 +1,12 @@
-"""Turning several expressions into rows, so that one aggregation serves them all."""
+"""Turning expressions into rows, so that one aggregation serves them all, and listing them all."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.sources.tables import small_table
+
 
 def stack(
     rows: DataFrame,
@@ -20,3 +22,12 @@ def stack(
     computed = [column.alias(f"_{at}") for at, column in enumerate(values.values())]
     labelled = [F.col(f"_{at}").alias(label) for at, label in enumerate(values)]
     return rows.select(*keep, *computed).unpivot(list(keep), labelled, name, value)
+
+
+def for_every_key(summary: DataFrame, keys: Sequence[str], expected: Iterable[tuple]) -> DataFrame:
+    """``summary`` with a row of nulls for each ``expected`` key on which there was no data.
+
+    The summary may hold only expected keys, once each, which bounds its size for the broadcast.
+    """
+    listed = small_table(summary.sparkSession, expected, summary.select(*keys).schema.toDDL())
+    return listed.coalesce(1).join(F.broadcast(summary), list(keys), "left")

@@ -104,4 +104,4 @@ def fold_report(cleaned: DataFrame, folds: list[Fold]) -> DataFrame:
     sales = cleaned.groupBy(validation_fold(folds).alias("fold")).agg(
         F.sum("sales").alias("valid_sales")
     )
-    return F.broadcast(bounds).join(sales, "fold")
+    return bounds.join(sales, "fold")

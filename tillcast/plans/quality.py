@@ -10,11 +10,11 @@ from tillcast.functions.measures import total
 from tillcast.operators import cleaning
 from tillcast.operators.correlation import pearson
 from tillcast.operators.joins import join_back, lookup_join
-from tillcast.operators.reshape import stack
+from tillcast.operators.reshape import for_every_key, stack
 from tillcast.schemas import LAG_INPUTS
 from tillcast.settings import CleaningRules
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import small_table, write_table
+from tillcast.sources.tables import write_table
 
 LEAK_TOLERANCE = 0.001
 
@@ -144,7 +144,6 @@ def leakage_audit(features: DataFrame, inputs: tuple[str, ...] = LAG_INPUTS) ->
             pearson(value, sales).alias("correlation"),
         )
     )
-    listed = small_table(features.sparkSession, ((term,) for term in terms), "term string")
-    every_term = listed.join(F.broadcast(audited), "term", "left")
+    every_term = for_every_key(audited, ["term"], zip(terms))
     leaks = (F.col("row_count") > 0) & (F.col("matching_rows") == F.col("row_count"))
     return every_term.fillna(0, ["row_count", "matching_rows"]).withColumn("leaks", leaks)
