@@ -83,7 +83,8 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
 ODD_SALES = [None, -(2**31), -2, -1, 0, 0, 6, 7, 402, 403, 2000, 40000, 40001, 2**31 - 1]
 ODD_CUSTOMERS = [None, -5, 0, 0, 1, 100, 6999, 7000, 2**31 - 1]
 ODD_FLAGS = [None, -1, 2]
-ODD_TEXT = [None, "", " a", "A", "0.0", "None", "nan", "it's \\ \"", "é", "é", "～", "🎉"]
+ODD_TEXT = [None, "", " a", "A", "0.0", "None", "nan", "it's \\ \""]
+ODD_TEXT += ["é", "e\u0301", "～", "🎉"]
 ODD_FIELDS = ["", "NA", " NaN ", "7.0", "7.5", "1e3", "0x1F", "-3", "99999999999", "2014-02-30"]
 ODD_FIELDS += ["2014-2-3", "1,5", 'say "hi", ok', "\t4", "٣"]
 HOT_STORE = 7
@@ -154,7 +155,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "kind": sometimes([None, "History"], kind),
             "file_name": f"{kind}.csv",
             "arrived_at": moment(rng.randrange(3)),
-            "body": sometimes([None, "", "﻿", "﻿" + body, end + body], body),
+            "body": sometimes([None, "", "\ufeff", "\ufeff" + body, end + body], body),
         }
 
     history = [anywhere(row_id, 1, 55, 20) for row_id in rng.sample(range(-50, 2000), 700)]

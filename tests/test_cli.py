@@ -9,12 +9,16 @@ import pytest
 
 from tests.comparison import assert_same_table, values
 from tillcast.cli import main
+from tillcast.locations import open_history
 from tillcast.plans import corrections
-from tillcast.plans.locations import open_history
-from tillcast.plans.scoring import read_scored_files
 from tillcast.plans.training import load_run
 from tillcast.schemas import CSV_HEADERS, FILE_LAYOUTS
-from tillcast.streaming.history import CleanHistory, DailyTotals, LatestReports, NextDayInputs
+from tillcast.streaming.history import (
+    DailyTotals,
+    LatestReports,
+    NextDayInputs,
+    open_cleaned_reports,
+)
 from tillcast.streaming.scoring import FilePredictions, UploadPredictions
 
 SETTINGS = {
@@ -77,7 +81,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
     assert "naive_rmse" in capsys.readouterr().out
     assert row_count(tmp_path / "errors/predictions") == run.split.holdout.row_count
     assert row_count(tmp_path / "reasons/attributions") == run.split.holdout.row_count
-    scored = read_scored_files(spark, [f"{tmp_path}/scored"])
+    scored = spark.read.parquet(f"{tmp_path}/scored/table")
     assert values(scored, "line_no") == list(zip(range(1, requests + 1)))
     assert_same_table(FilePredictions(spark, f"{tmp_path}/streamed").read(), scored)
     exported = pyarrow.concat_tables(map(pyarrow.csv.read_csv, tmp_path.glob("forecast/csv/*.csv")))
@@ -123,7 +127,8 @@ def test_streams_catch_up_and_stop(spark, tillcast, run, tmp_path):
         f"stream-uploads {uploads} --runs {run.root} --table ~/UploadPredictions",
     ):
         assert tillcast(command) == 0, command
-    assert not CleanHistory(spark, f"{tmp_path}/CleanHistory").cleaned().isEmpty()
+    cleaned = open_cleaned_reports(spark, f"{tmp_path}/CleanHistory").read("cleaned")
+    assert open_history(spark, f"{tmp_path}/CleanHistory").count() == cleaned.count() > 0
     for kind in (DailyTotals, LatestReports, NextDayInputs, UploadPredictions):
         assert not kind(spark, f"{tmp_path}/{kind.__name__}").read().isEmpty()
 

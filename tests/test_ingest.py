@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, values
 from tests.sample_data import day, frame, moment
+from tillcast.locations import open_future, open_history, open_stores
 from tillcast.plans import ingest
-from tillcast.plans.locations import open_future, open_history, open_stores
 from tillcast.schemas import CSV_FILES, HISTORY_FILE, STORES
 from tillcast.sources.deliveries import lines_of_bodies, lines_of_folder, parse_lines
 from tillcast.sources.versioned import VersionedTable
 
 SALES_FILE = (
-    '﻿Sales,Note,"Date",Store\r\n'
+    '\ufeffSales,Note,"Date",Store\r\n'
     '500.0,"a, ""b""",2014-12-01, 1 \r\n'
     "\r\n"
     "NA,,2014-12-02,1\r\n"

@@ -16,9 +16,14 @@ from tillcast.queries import inputs, scoring, streams, streams_sql
 from tillcast.schemas import STORE_DAYS, UPLOAD_ROWS, UPLOADS
 from tillcast.sources.commits import CommitLog
 from tillcast.sources.tables import read_table, stream_files, table_path
-from tillcast.streaming.history import CleanHistory, DailyTotals, LatestReports, NextDayInputs
+from tillcast.streaming.history import (
+    CleanHistory,
+    DailyTotals,
+    LatestReports,
+    NextDayInputs,
+    open_cleaned_reports,
+)
 from tillcast.streaming.scoring import UploadPredictions
-from tillcast.streaming.sinks import wait_for
 
 
 class Inbox:
@@ -64,35 +69,34 @@ def crash_after_first_commit(monkeypatch):
 def test_no_report_is_lost_or_counted_twice(spark, messy_dir, tmp_path, monkeypatch, kind, sql):
     inbox, table = Inbox(spark, messy_dir, STORE_DAYS, tmp_path), kind(spark, f"{tmp_path}/table")
     inbox.deliver(0)
-    wait_for(table.follow(inbox.stream))
+    table.follow(inbox.stream).awaitTermination()
     inbox.deliver(1, 2)
     with crash_after_first_commit(monkeypatch):
-        wait_for(table.follow(inbox.stream))
-    wait_for(table.follow(inbox.stream))
+        table.follow(inbox.stream).awaitTermination()
+    table.follow(inbox.stream).awaitTermination()
     expected = run_sql(sql, messy_dir)
     assert_same_table(table.read().select(*expected.column_names), expected)
 
 
-def test_cleaned_and_dropped_reports_are_each_written_once(spark, messy_dir, tmp_path):
-    inbox, stores = Inbox(spark, messy_dir, STORE_DAYS, tmp_path), inputs.stores(spark, messy_dir)
-    tables = CleanHistory(spark, f"{tmp_path}/tables")
+def test_cleaned_and_dropped_reports_are_each_written_once(spark, messy_dir, tmp_path, monkeypatch):
+    inbox = Inbox(spark, messy_dir, STORE_DAYS, tmp_path)
+    history = CleanHistory(spark, f"{tmp_path}/tables", inputs.stores(spark, messy_dir))
     inbox.deliver(0, 1)
-    wait_for(tables.follow(inbox.stream, stores))
-    # Without its record of the last batch, the stream behaves as if it had stopped just before it.
-    for record in tmp_path.glob("tables/checkpoints/cleaned/commits/*1*"):
-        record.unlink()
+    with crash_after_first_commit(monkeypatch):
+        history.follow(inbox.stream).awaitTermination()
     inbox.deliver(2)
-    wait_for(tables.follow(inbox.stream, stores))
-    for rows, condition in ((tables.cleaned(), "NOT LIKE"), (tables.dropped(), "LIKE")):
+    history.follow(inbox.stream).awaitTermination()
+    tables = open_cleaned_reports(spark, f"{tmp_path}/tables")
+    for name, condition in (("cleaned", "NOT LIKE"), ("dropped", "LIKE")):
         sql = f"FROM ({streams_sql.STREAM_CLEAN_HISTORY_SQL}) WHERE outcome {condition} 'dropped%'"
         expected = run_sql(sql, messy_dir)
-        assert_same_table(rows.select(*expected.column_names), expected)
+        assert_same_table(tables.read(name).select(*expected.column_names), expected)
 
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     table = DailyTotals(spark, f"{tmp_path}/table")
-    (query,) = table.follow(stream_files(spark, f"{tmp_path}/inbox", STORE_DAYS), every="1 second")
+    query = table.follow(stream_files(spark, f"{tmp_path}/inbox", STORE_DAYS), every="1 second")
     try:
         pq.write_table(as_arrow(STORE_DAYS, [report(1, 1, 1, 500)]), tmp_path / "draft")
         (tmp_path / "draft").rename(tmp_path / "inbox" / "night.parquet")
@@ -102,12 +106,14 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
     assert values(table.read()) == [(day(1), 1, 1, 500, 100, 0)]
 
 
-def test_a_stream_that_lost_its_checkpoint_is_stopped(spark, tmp_path):
+def test_a_stream_that_lost_its_checkpoint_is_stopped(spark, messy_dir, tmp_path):
     table = LatestReports(spark, str(tmp_path))
     reports = frame(spark, STORE_DAYS, [report(1, 1, 1, 5)])
     table.add_batch(reports, 4)
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         table.add_batch(reports, 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        table.follow(stream_files(spark, table_path(messy_dir, STORE_DAYS), STORE_DAYS))
 
 
 def test_streamed_uploads_are_scored_as_in_one_batch(spark, run, messy_dir, tmp_path, monkeypatch):
@@ -116,8 +122,8 @@ def test_streamed_uploads_are_scored_as_in_one_batch(spark, run, messy_dir, tmp_
     read_uploads = partial(read_table, spark, messy_dir, UPLOADS)
     inbox.deliver(0, 1, 2)
     with crash_after_first_commit(monkeypatch):
-        wait_for(output.follow(inbox.stream, read_uploads, run.model))
-    wait_for(output.follow(inbox.stream, read_uploads, run.model))
+        output.follow(inbox.stream, read_uploads, run.model).awaitTermination()
+    output.follow(inbox.stream, read_uploads, run.model).awaitTermination()
     rows = read_table(spark, messy_dir, UPLOAD_ROWS)
     assert_same_table(output.read(), score_requested_uploads(run.model, rows, read_uploads()))
     scored = output.read().groupBy("upload_id", "requested").count()
@@ -125,6 +131,6 @@ def test_streamed_uploads_are_scored_as_in_one_batch(spark, run, messy_dir, tmp_
 
 
 def test_streamed_files_are_scored_as_in_one_batch(spark, data_dir):
-    at_once = scoring.score_csv_files(spark, data_dir).drop("root_prediction")
+    at_once = scoring.score_csv_files(spark, data_dir)
     assert not at_once.isEmpty()
     assert_same_table(streams.score_arriving_files(spark, data_dir), at_once)

@@ -19,7 +19,7 @@ Command = Callable[[SparkSession, Settings, Namespace], DataFrame | None]
 SHOWN_ROWS = 25
 
 PATHS = {
-    "history": "the sales history: Parquet, CSV, or a table kept by 'load' or 'merge'",
+    "history": "the sales history: Parquet, CSV, or a table that another job keeps",
     "stores": "the stores: Parquet, CSV, or a table kept by 'load'",
     "future": "the days to forecast: Parquet, CSV, or a table kept by 'load'",
     "updates": "corrections and late additions, as Parquet",

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.locations import open_future, open_history, open_stores
 from tillcast.operators import cleaning
 from tillcast.plans import (
     corrections,
@@ -22,7 +23,6 @@ from tillcast.plans import (
     scoring,
     training,
 )
-from tillcast.plans.locations import open_future, open_history, open_stores
 from tillcast.plans.profile_report import write_profile_report
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import (
@@ -36,9 +36,14 @@ from tillcast.schemas import (
 from tillcast.settings import Settings
 from tillcast.sources import deliveries, tables
 from tillcast.sources.tables import read_checked, small_table, write_table
-from tillcast.streaming.history import CleanHistory, DailyTotals, LatestReports, NextDayInputs
+from tillcast.streaming.history import (
+    CleanHistory,
+    DailyTotals,
+    LatestReports,
+    NextDayInputs,
+    ReportSink,
+)
 from tillcast.streaming.scoring import FilePredictions, UploadPredictions
-from tillcast.streaming.sinks import wait_for
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +56,9 @@ def _run(spark: SparkSession, options: Namespace) -> training.Run:
     return training.load_run(spark, options.runs, options.name)
 
 
-def _reports(spark: SparkSession, options: Namespace) -> DataFrame:
-    return tables.stream_files(spark, options.arriving, STORE_DAYS)
+def _follow(spark: SparkSession, sink: ReportSink, options: Namespace) -> None:
+    reports = tables.stream_files(spark, options.arriving, STORE_DAYS)
+    sink.follow(reports, options.every).awaitTermination()
 
 
 def _listed(spark: SparkSession, saved: list[training.Run]) -> DataFrame:
@@ -183,25 +189,23 @@ def merge(spark: SparkSession, settings: Settings, options: Namespace) -> None:
 
 def stream_clean(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Clean arriving reports into a history table, and set dropped ones aside."""
-    reports, stores = _reports(spark, options), open_stores(spark, options.stores)
-    output = CleanHistory(spark, options.table)
-    wait_for(output.follow(reports, stores, settings.cleaning, options.every))
+    stores = open_stores(spark, options.stores)
+    _follow(spark, CleanHistory(spark, options.table, stores, settings.cleaning), options)
 
 
 def stream_totals(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep the chain's totals per trading day current."""
-    wait_for(DailyTotals(spark, options.table).follow(_reports(spark, options), options.every))
+    _follow(spark, DailyTotals(spark, options.table), options)
 
 
 def stream_latest(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep one current report per store and day."""
-    wait_for(LatestReports(spark, options.table).follow(_reports(spark, options), options.every))
+    _follow(spark, LatestReports(spark, options.table), options)
 
 
 def stream_next_day(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep each store's lag inputs for its next forecast current."""
-    table = NextDayInputs(spark, options.table, settings.cleaning)
-    wait_for(table.follow(_reports(spark, options), options.every))
+    _follow(spark, NextDayInputs(spark, options.table, settings.cleaning), options)
 
 
 def stream_uploads(spark: SparkSession, settings: Settings, options: Namespace) -> None:
@@ -209,14 +213,14 @@ def stream_uploads(spark: SparkSession, settings: Settings, options: Namespace)
     rows = tables.stream_files(spark, options.arriving, UPLOAD_ROWS)
     read_uploads = partial(read_checked, spark, options.uploads, UPLOADS)
     output = UploadPredictions(spark, options.table)
-    wait_for(output.follow(rows, read_uploads, _run(spark, options).model, options.every))
+    output.follow(rows, read_uploads, _run(spark, options).model, options.every).awaitTermination()
 
 
 def stream_files(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Score CSV files of ready-made inputs as they arrive."""
     files = deliveries.arriving_files(spark, options.arriving)
     output = FilePredictions(spark, options.table)
-    wait_for(output.follow(files, _run(spark, options).model, options.every))
+    output.follow(files, _run(spark, options).model, options.every).awaitTermination()
 
 
 def query(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:

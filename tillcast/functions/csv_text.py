@@ -23,7 +23,7 @@ _VALUE_PATTERNS = {
 
 def nonempty_lines(body: Column) -> Column:
     """The lines of a text, without a leading byte-order mark and without empty lines."""
-    return F.array_remove(F.split(F.regexp_replace(body, r"\A﻿", ""), r"\r?\n"), "")
+    return F.array_remove(F.split(F.regexp_replace(body, r"\A\ufeff", ""), r"\r?\n"), "")
 
 
 def split_fields(line: Column) -> Column:

@@ -12,6 +12,7 @@ from tillcast.sources.deliveries import lines_of_folder
 from tillcast.sources.files import Folder
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_checked
+from tillcast.streaming.history import open_cleaned_reports
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,9 @@ def open_history(spark: SparkSession, path: str) -> DataFrame:
     if merged.version:
         rows = merged.read().withColumnRenamed("version_at", "received_at")
         return rows.select(*STORE_DAYS.columns)
+    streamed = open_cleaned_reports(spark, path)
+    if streamed.version:
+        return streamed.read("cleaned").select(*STORE_DAYS.columns)
     return read_checked(spark, path, STORE_DAYS)
 
 

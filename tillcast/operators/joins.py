@@ -37,9 +37,7 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    # A stream cannot be sampled; adaptive execution splits the hot keys of each micro-batch.
-    sampled = rows if keys_like is None else keys_like
-    hot_keys = None if sampled.isStreaming else _hot_keys(sampled, keys)
+    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
     if hot_keys is None:
         return rows.join(lookup, keys, how)
     slices = F.coalesce(F.col(_SLICES), F.lit(1))

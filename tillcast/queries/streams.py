@@ -9,9 +9,14 @@ from tillcast.queries.inputs import DEFAULTS, saved_run, stores
 from tillcast.schemas import CSV_FILES, STORE_DAYS, UPLOAD_ROWS, UPLOADS, Layout
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, stream_files, table_path
-from tillcast.streaming.history import CleanHistory, DailyTotals, LatestReports, NextDayInputs
+from tillcast.streaming.history import (
+    CleanHistory,
+    DailyTotals,
+    LatestReports,
+    NextDayInputs,
+    open_cleaned_reports,
+)
 from tillcast.streaming.scoring import FilePredictions, UploadPredictions
-from tillcast.streaming.sinks import wait_for
 
 
 def _arriving(spark: SparkSession, data_dir: str, layout: Layout = STORE_DAYS) -> DataFrame:
@@ -20,9 +25,11 @@ def _arriving(spark: SparkSession, data_dir: str, layout: Layout = STORE_DAYS) -
 
 def stream_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports as they arrive and append them to the history, setting dropped ones aside."""
-    tables = CleanHistory(spark, new_folder(spark, "clean-history"))
-    wait_for(tables.follow(_arriving(spark, data_dir), stores(spark, data_dir), DEFAULTS.cleaning))
-    rows = tables.cleaned().unionByName(tables.dropped())
+    root = new_folder(spark, "clean-history")
+    history = CleanHistory(spark, root, stores(spark, data_dir), DEFAULTS.cleaning)
+    history.follow(_arriving(spark, data_dir)).awaitTermination()
+    tables = open_cleaned_reports(spark, root)
+    rows = tables.read("cleaned").unionByName(tables.read("dropped"))
     return rows.select(
         "row_id",
         "store",
@@ -38,21 +45,21 @@ def stream_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the chain's totals per trading day current as reports arrive, late ones included."""
     table = DailyTotals(spark, new_folder(spark, "daily-totals"))
-    wait_for(table.follow(_arriving(spark, data_dir)))
+    table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read()
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly one current report per store and day while reports are sent again."""
     table = LatestReports(spark, new_folder(spark, "latest-reports"))
-    wait_for(table.follow(_arriving(spark, data_dir)))
+    table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read().drop("received_at")
 
 
 def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's lag inputs for its next forecast current, in any order of arrival."""
     table = NextDayInputs(spark, new_folder(spark, "next-day-inputs"), DEFAULTS.cleaning)
-    wait_for(table.follow(_arriving(spark, data_dir)))
+    table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read().drop("recent")
 
 
@@ -61,7 +68,7 @@ def score_arriving_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_run(spark, data_dir).model
     output = UploadPredictions(spark, new_folder(spark, "upload-predictions"))
     read_uploads = partial(read_table, spark, data_dir, UPLOADS)
-    wait_for(output.follow(_arriving(spark, data_dir, UPLOAD_ROWS), read_uploads, model))
+    output.follow(_arriving(spark, data_dir, UPLOAD_ROWS), read_uploads, model).awaitTermination()
     return output.read()
 
 
@@ -69,5 +76,5 @@ def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score CSV files of ready-made inputs as they arrive, and export each one's predictions."""
     files = _arriving(spark, data_dir, CSV_FILES).where(F.col("kind") == "scoring")
     output = FilePredictions(spark, new_folder(spark, "file-predictions"))
-    wait_for(output.follow(files, saved_run(spark, data_dir).model))
+    output.follow(files, saved_run(spark, data_dir).model).awaitTermination()
     return output.read()

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.execution import concurrently
 from tillcast.sources.commits import CommitLog
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import read_folders
 
 
 class AppendedTables:
@@ -42,6 +42,4 @@ class AppendedTables:
         """A table's rows, or only those appended after a given version."""
         newer = takewhile(lambda commit: commit.number > after_version, self._log.newest_first())
         paths = [f"{commit.path}/{table}" for commit in newer if commit.number <= self.version]
-        if not paths:
-            return small_table(self._spark, [], self._schemas[table])
-        return self._spark.read.schema(self._schemas[table]).parquet(*paths)
+        return read_folders(self._spark, paths, self._schemas[table])

@@ -67,6 +67,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, none included. Folder names add no columns."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as fold bounds or scores, as a DataFrame that needs no Python worker."""
     declared = StructType.fromDDL(schema)

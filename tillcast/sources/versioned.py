@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.calendar import month_number
 from tillcast.sources.commits import CommitLog
 from tillcast.sources.files import Folder
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import read_folders
 
 _MONTH = "month"
 _WHOLE_TABLE = "all"
@@ -26,10 +26,10 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, month_of: str | None = None
+        self, spark: SparkSession, root: str, schema: str, month_of: str | None = None
     ) -> None:
         self._spark = spark
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = schema
         self._month_of = month_of
         self._log = CommitLog(spark, root, "table version")
         newest = next(self._log.newest_first(), None)
@@ -53,10 +53,7 @@ class VersionedTable:
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._log.root.path}/{folder}" for folder in sorted(folders)]
-        if not paths:
-            return small_table(self._spark, [], self._schema.toDDL())
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        return read_folders(self._spark, paths, self._schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong: at most one per calendar month."""
@@ -86,7 +83,7 @@ class VersionedTable:
         A stream passes the number of its micro-batch, which is recorded in the same step.
         """
         draft = self._log.draft()
-        written = self._write(rows.select(*self._schema.names), draft)
+        written = self._write(rows.select(*StructType.fromDDL(self._schema).names), draft)
         if partitions is None:
             kept = {}
         elif written.keys() <= set(partitions):

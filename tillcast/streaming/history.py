@@ -16,67 +16,68 @@ from tillcast.operators.sequences import first_rows
 from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import LAG_INPUTS, STORE_ATTRIBUTES, STORE_DAYS, ddl
 from tillcast.settings import CleaningRules
+from tillcast.sources.appended import AppendedTables
 from tillcast.sources.versioned import VersionedTable
 from tillcast.streaming.sinks import fold_batch, is_applied, start
 
 
-class CleanHistory:
-    """Cleaned reports with their stores' attributes, and the dropped reports beside them."""
+class ReportSink(ABC):
+    """Something under ``root`` that the ``COLUMNS`` of each micro-batch of reports are added to."""
 
-    SCHEMA = f"{ddl([*STORE_DAYS.columns, *STORE_ATTRIBUTES])}, outcome string"
+    COLUMNS: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark, self._root = spark, root
 
-    def follow(
+    def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; see :func:`tillcast.streaming.sinks.start` for ``every``."""
+        return start(reports.select(*self.COLUMNS), self.add_batch, self._root, every)
+
+    @abstractmethod
+    def add_batch(self, reports: DataFrame, number: int) -> None:
+        """Add the micro-batch of this number, unless it has been added already."""
+
+
+class CleanHistory(ReportSink):
+    """Cleaned reports with their stores' attributes, and the dropped reports beside them."""
+
+    COLUMNS = STORE_DAYS.columns
+
+    def __init__(
         self,
-        reports: DataFrame,
+        spark: SparkSession,
+        root: str,
         stores: DataFrame,
         rules: CleaningRules = CleaningRules(),
-        every: str | None = None,
-    ) -> list[StreamingQuery]:
-        """Append to both tables through Spark's file sink, which writes each row exactly once."""
-        assessed = with_store_attributes(cleaning.with_outcome(reports, rules), stores)
+    ) -> None:
+        super().__init__(spark, root)
+        self._stores, self._rules = stores, rules
+
+    def add_batch(self, reports: DataFrame, number: int) -> None:
+        tables = open_cleaned_reports(self._spark, self._root)
+        if is_applied(tables.last_batch, number):
+            return
+        assessed = with_store_attributes(cleaning.with_outcome(reports, self._rules), self._stores)
         is_dropped = F.col("outcome").isin(cleaning.DROPPED_SALES, cleaning.DROPPED_CUSTOMERS)
-        tables = {
-            "cleaned": cleaning.clean(assessed, rules),
+        parts = {
+            "cleaned": cleaning.clean(assessed, self._rules),
             "dropped": cleaning.cast_category(assessed.where(is_dropped), "state_holiday"),
         }
-        return [
-            start(
-                rows.writeStream.format("parquet").option("path", f"{self._root}/{name}"),
-                f"{self._root}/checkpoints/{name}",
-                every,
-            )
-            for name, rows in tables.items()
-        ]
+        tables.append(parts, number)
 
-    def cleaned(self) -> DataFrame:
-        return self._spark.read.schema(self.SCHEMA).parquet(f"{self._root}/cleaned")
 
-    def dropped(self) -> DataFrame:
-        return self._spark.read.schema(self.SCHEMA).parquet(f"{self._root}/dropped")
+def open_cleaned_reports(spark: SparkSession, root: str) -> AppendedTables:
+    """The tables ``cleaned`` and ``dropped`` that :class:`CleanHistory` keeps under ``root``."""
+    schema = f"{ddl([*STORE_DAYS.columns, *STORE_ATTRIBUTES])}, outcome string"
+    return AppendedTables(spark, f"{root}/reports", {"cleaned": schema, "dropped": schema})
 
 
-class FoldedTable(ABC):
-    """A table of ``SCHEMA`` into which the ``COLUMNS`` of each micro-batch are merged."""
+class FoldedTable(ReportSink):
+    """A table of ``SCHEMA`` into which each micro-batch is merged."""
 
-    COLUMNS: tuple[str, ...]
     SCHEMA: str
     MONTH_OF: str | None = None
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._root = spark, root
-
-    def follow(self, reports: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the stream; see :func:`tillcast.streaming.sinks.start` for ``every``."""
-        writer = reports.select(*self.COLUMNS).writeStream.foreachBatch(self.add_batch)
-        return [start(writer, f"{self._root}/checkpoint", every)]
-
-    @abstractmethod
-    def add_batch(self, reports: DataFrame, number: int) -> None:
-        """Merge the micro-batch of this number, unless the table already holds it."""
-
     def read(self) -> DataFrame:
         return self._table().read()
 

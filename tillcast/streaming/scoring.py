@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.models.forecaster import Forecaster
-from tillcast.plans.scoring import read_scored_files, score_files, score_requested_uploads
+from tillcast.plans.scoring import FILE_PREDICTIONS_SCHEMA, score_files, score_requested_uploads
 from tillcast.schemas import SCORING_FILE
 from tillcast.sources.appended import AppendedTables
 from tillcast.sources.commits import CommitLog
 from tillcast.sources.deliveries import lines_of_bodies
+from tillcast.sources.tables import read_folders
 from tillcast.streaming.sinks import is_applied, start
 
 _SCHEMAS = {
@@ -31,7 +32,7 @@ class UploadPredictions:
         read_uploads: Callable[[], DataFrame],
         model: Forecaster,
         every: str | None = None,
-    ) -> list[StreamingQuery]:
+    ) -> StreamingQuery:
         """Score a stream of uploaded rows.
 
         The table of requests keeps growing while the stream runs, so ``read_uploads`` is called
@@ -44,8 +45,7 @@ class UploadPredictions:
                 scored = score_requested_uploads(model, rows, read_uploads())
                 output.append({"predictions": scored}, number)
 
-        writer = upload_rows.writeStream.foreachBatch(score_batch)
-        return [start(writer, f"{self._root}/checkpoint", every)]
+        return start(upload_rows, score_batch, self._root, every)
 
     def read(self) -> DataFrame:
         return self._output().read("predictions")
@@ -63,7 +63,7 @@ class FilePredictions:
 
     def follow(
         self, files: DataFrame, model: Forecaster, every: str | None = None
-    ) -> list[StreamingQuery]:
+    ) -> StreamingQuery:
         """Score a stream of files with their bodies. A refused file does not stop the others."""
 
         def score_batch(arrived: DataFrame, number: int) -> None:
@@ -73,9 +73,8 @@ class FilePredictions:
                 score_files(model, lines_of_bodies(arrived, SCORING_FILE), draft)
                 self._batches.publish(draft, {"batch": number})
 
-        writer = files.writeStream.foreachBatch(score_batch)
-        return [start(writer, f"{self._root}/checkpoint", every)]
+        return start(files, score_batch, self._root, every)
 
     def read(self) -> DataFrame:
-        outputs = [batch.path for batch in self._batches.newest_first()]
-        return read_scored_files(self._spark, outputs)
+        tables = [f"{batch.path}/table" for batch in self._batches.newest_first()]
+        return read_folders(self._spark, tables, FILE_PREDICTIONS_SCHEMA)

@@ -1,28 +1,28 @@
 """Running streams so that every row takes effect exactly once, across stops and restarts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.sources.files import Folder
 from tillcast.sources.versioned import VersionedTable
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream that polls ``every`` interval, or else takes what has arrived and stops."""
+def start(
+    stream: DataFrame, add_batch: Callable[[DataFrame, int], None], root: str, every: str | None
+) -> StreamingQuery:
+    """Hand each micro-batch to ``add_batch``, resuming from the checkpoint under ``root``.
+
+    The stream polls ``every`` interval, such as '30 seconds'. Without one, it takes what has
+    arrived and stops.
+    """
+    entries = Folder(stream.sparkSession, root).names()
+    if entries and "checkpoint" not in entries:
+        raise ValueError(f"{root} has content but no checkpoint, so rows would be added twice")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in running:
-            query.stop()
+    writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
 def fold_batch(
