@@ -167,7 +167,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     ]
     return {
         "store_days": history,
-        "stores": [store_row(store) for store in [*STORE_NUMBERS[1:], 4, 5, 6, 99]],
+        "stores": [
+            *(store_row(store) for store in [*STORE_NUMBERS[1:], 5, 6, 99]),
+            {**store_row(4), "competition_distance": math.inf},
+        ],
         "future_days": [
             *({**anywhere(0, 53, 68, 58), "future_id": number} for number in range(150)),
             {**report(0, 1234, 60, None), "future_id": 1000},

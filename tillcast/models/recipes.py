@@ -3,7 +3,9 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,6 +189,7 @@ def category_counts(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
 
 def _counts_per_period(values: DataFrame, periods: Sequence[Period]) -> DataFrame:
     weights = F.array(*(F.count_if(period.holds()) for period in periods))
-    counts = values.groupBy("input_name", "value").agg(weights.alias("weights"))
+    in_some_period = values.where(reduce(or_, (period.holds() for period in periods)))
+    counts = in_some_period.groupBy("input_name", "value").agg(weights.alias("weights"))
     per_period = counts.select("*", F.posexplode("weights").alias("period", "weight"))
     return per_period.where(F.col("weight") > 0).drop("weights")

@@ -7,9 +7,11 @@ time series. Every fit here is a distributed MLlib job, and several run side by
 import logging
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
 from statistics import fmean
 from typing import Any
 
@@ -99,52 +101,65 @@ class SearchResult:
         return small_table(spark, rows, schema).coalesce(1)
 
 
+class FitJournal:
+    """The scores of finished fits on given rows, one small file each.
+
+    A file is named by a digest of the rows and of everything else that decides the score, so a
+    search that is started again finds its fits, and a search on other data finds none.
+    """
+
+    def __init__(self, path: str, rows: DataFrame) -> None:
+        self._folder = Folder(rows.sparkSession, path)
+        self._finished = set(self._folder.names())
+        self._checksum = rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+
+    def score(self, fit: Mapping[str, Any], compute: Callable[[], float]) -> float:
+        """The noted score of the described fit. If there is none, it is computed and noted."""
+        name = f"{digest([fit, self._checksum])}.json"
+        if name in self._finished:
+            return self._folder.read_json(name)["r2"]
+        r2 = compute()
+        self._folder.write_json(name, {**fit, "r2": r2})
+        log.info("R2 %.4f for %s", r2, fit)
+        return r2
+
+
 def run_search(
     rows: DataFrame, training: Period, settings: Settings, journal_path: str
 ) -> SearchResult:
     """Score each candidate on each fold of the prepared training ``rows``.
 
     Fills and encodings are learned anew from each fold's fitting rows. Every finished fit is
-    noted under ``journal_path`` at once, by a digest of its data and parameters, so a search that
-    is started again repeats none of them, and one on other data reuses none.
+    noted under ``journal_path`` at once, so a search that was stopped repeats none of them.
     """
-    spark, learner = rows.sparkSession, LEARNERS[settings.search.learner]
+    learner = LEARNERS[settings.search.learner]
     candidates = list_candidates(settings.search, settings.seed)
     folds = require_folds(training, settings.search.folds)
     encoders = fit_encoders(rows, recipe_named(settings.recipe), [fold.fit for fold in folds])
-    checksum = rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
-    journal = Folder(spark, journal_path)
-    finished = set(journal.names())
+    journal = FitJournal(journal_path, rows)
+    shared = {"learner": learner.name, "recipe": settings.recipe, "seed": settings.seed}
 
     with ExitStack() as open_sets:
         sets = {
-            fold.number: open_sets.enter_context(training_set(fold.fit.select(rows), encoder))
+            fold: open_sets.enter_context(training_set(fold.fit.select(rows), encoder))
             for fold, encoder in zip(folds, encoders, strict=True)
         }
 
-        def score(fit: tuple[int, Fold]) -> float:
-            chosen, fold = candidates[fit[0]], fit[1]
-            note = {
-                "learner": learner.name,
-                "parameters": chosen,
-                "seed": settings.seed,
-                "fit_last": str(fold.fit.last),
-                "valid_last": str(fold.valid.last),
-            }
-            name = f"{digest([note, asdict(sets[fold.number].encoder), checksum])}.json"
-            if name in finished:
-                return journal.read_json(name)["r2"]
-            model = sets[fold.number].fit(learner, chosen, settings.seed)
+        def validate(fold: Fold, chosen: Parameters) -> float:
+            model = sets[fold].fit(learner, chosen, settings.seed)
             predicted = model.predict(fold.valid.select(rows))
-            r2 = predicted.agg(r_squared(F.col("label"), F.col(ROOT_PREDICTION))).first()[0]
-            journal.write_json(name, {**note, "r2": r2})
-            log.info("fold %d: R2 %.4f with %s", fold.number, r2, chosen)
-            return r2
+            return predicted.agg(r_squared(F.col("label"), F.col(ROOT_PREDICTION))).first()[0]
+
+        def score(fit: tuple[Fold, int]) -> float:
+            fold, index = fit
+            dates = {"fit_last": str(fold.fit.last), "valid_last": str(fold.valid.last)}
+            described = {**shared, **dates, **candidates[index]}
+            return journal.score(described, partial(validate, fold, candidates[index]))
 
         # The largest folds go first, so that the last fits to finish are short ones.
-        fits = [(index, fold) for fold in reversed(folds) for index in range(len(candidates))]
-        results = concurrently(spark, score, fits, settings.search.concurrent_fits)
+        fits = list(product(reversed(folds), range(len(candidates))))
+        results = concurrently(rows.sparkSession, score, fits, settings.search.concurrent_fits)
 
     by_fit = dict(zip(fits, results, strict=True))
-    scores = [[by_fit[index, fold] for fold in folds] for index in range(len(candidates))]
+    scores = [[by_fit[fold, index] for fold in folds] for index in range(len(candidates))]
     return SearchResult(learner, candidates, folds, scores)

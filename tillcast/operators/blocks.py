@@ -6,14 +6,20 @@ decides the balance: any cut points give the same result. They become constants
 task that is run again after a lost executor assigns the same blocks.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import literal_array
 
+SortKey = Mapping[str, Any]
+
 BLOCK = "_block"
 IS_COPY = "_is_copy"
 
@@ -35,8 +41,8 @@ class Blocks:
 
     order: tuple[str, ...]
     key_type: str
-    starts: tuple[Row, ...]
-    lead_ins: tuple[Row, ...]
+    starts: Sequence[SortKey]
+    lead_ins: Sequence[SortKey]
 
     @classmethod
     def plan(cls, rows: DataFrame, order: Sequence[str], lookback: int = 0) -> "Blocks":
@@ -49,18 +55,14 @@ class Blocks:
         keys = rows.select(*order)
         row_count = keys.count()
         wanted = _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism)
-        sample = []
+        starts, lead_ins = [], []
         if wanted > 1:
-            share = min(1.0, max(wanted * SAMPLES_PER_BLOCK, MIN_SAMPLES) / row_count)
-            sample = sorted(set(keys.sample(share, seed=0).collect()), key=_nulls_first)
-        step = max(-(-len(sample) // wanted), lookback, 1)
-        cuts = range(step, len(sample), step)
-        return cls(
-            order=tuple(order),
-            key_type=keys.schema.simpleString(),
-            starts=tuple(sample[cut] for cut in cuts),
-            lead_ins=tuple(sample[cut - lookback] for cut in cuts),
-        )
+            sample = _sorted_sample(keys, max(wanted * SAMPLES_PER_BLOCK, MIN_SAMPLES) / row_count)
+            step = max(math.ceil(len(sample) / wanted), lookback, 1)
+            cuts = np.arange(step, len(sample), step)
+            starts = sample.take(cuts).to_pylist()
+            lead_ins = sample.take(cuts - lookback).to_pylist()
+        return cls(tuple(order), keys.schema.simpleString(), starts, lead_ins)
 
     def __len__(self) -> int:
         return len(self.starts) + 1
@@ -93,8 +95,8 @@ class Blocks:
         """Give each block a partition of its own, in order. Hashing would pile some up."""
         return assigned.repartitionById(len(self), F.col(BLOCK))
 
-    def _constant(self, keys: Sequence[Row]) -> Column:
-        return literal_array([key.asDict() for key in keys], self.key_type)
+    def _constant(self, keys: Sequence[SortKey]) -> Column:
+        return literal_array(keys, self.key_type)
 
 
 def _block_count(row_count: int, cores: int) -> int:
@@ -103,5 +105,9 @@ def _block_count(row_count: int, cores: int) -> int:
     return max(1, min(enough, row_count // MIN_BLOCK_ROWS, MAX_BLOCKS))
 
 
-def _nulls_first(key: Row) -> list[tuple]:
-    return [(value is not None, value) for value in key]
+def _sorted_sample(keys: DataFrame, share: float) -> pa.Table:
+    """Distinct sampled keys in Spark's order: nulls first, and text by its UTF-8 bytes."""
+    sample = keys.sample(min(share, 1.0), seed=0).toArrow()
+    distinct = sample.group_by(keys.columns).aggregate([])
+    ascending = [(name, "ascending") for name in keys.columns]
+    return distinct.sort_by(ascending, null_placement="at_start")

@@ -58,7 +58,8 @@ def _quantile(share: float) -> Column:
     position = (F.col("weight_total") - 1) * share
     below = F.min(F.when(F.col("weight_so_far") > F.floor(position), F.col("value")))
     above = F.min(F.when(F.col("weight_so_far") > F.ceil(position), F.col("value")))
-    return below + (above - below) * F.max(position - F.floor(position))
+    between = below + (above - below) * F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(between)
 
 
 def most_frequent(value: Column, weight: Column) -> Column:

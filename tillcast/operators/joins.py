@@ -1,7 +1,8 @@
 """Looking up one row per key for many rows, however large either side and however hot a key."""
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,18 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
+    all_slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys, all_slices)
     if hot_keys is None:
         return rows.join(lookup, keys, how)
     slices = F.coalesce(F.col(_SLICES), F.lit(1))
+    # Rows with a null key match nothing, so they may go anywhere rather than all to one task.
+    lacks_key = reduce(or_, map(F.isnull, keys))
+    places = F.when(lacks_key, all_slices).otherwise(slices)
     # Hashing the row, unlike a random number, gives the same slice when a task is run again.
     identity = [name for name in rows.columns if name in ROW_IDENTIFIERS] or rows.columns
     sliced = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.hash(*identity), slices).alias(_SLICE)
+        *rows.columns, F.pmod(F.hash(*identity), places).alias(_SLICE)
     )
     repeated = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(_SLICE)
@@ -59,20 +64,12 @@ def join_back(
     return lookup_join(rows, stage(summary, "summary"), keys, how)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str], all_slices: int) -> DataFrame | None:
     """The keys that outgrow one slice and the slices each needs; fewer rows than slices in all."""
-    all_slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
     sample = rows.select(*keys).sample(HOT_KEY_SAMPLE_SHARE, seed=0)
-    counts = sample.groupingSets([keys, []], *keys).agg(
-        F.count("*").alias("_rows"), F.grouping_id().alias("_is_total")
-    )
-    heaviest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(all_slices + 1).collect()
-    needs = [
-        (*key[: len(keys)], math.ceil(all_slices * key["_rows"] / heaviest[0]["_rows"]))
-        for key in heaviest[1:]
-    ]
-    hot = [need for need in needs if need[-1] > 1]
-    if not hot:
-        return None
-    schema = f"{sample.schema.toDDL()}, {_SLICES} int"
-    return F.broadcast(small_table(rows.sparkSession, hot, schema))
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    needs = counts.select(*keys, F.ceil(share * all_slices).cast("int").alias(_SLICES))
+    # Collected, so that both sides of the join see the same slices whatever is computed again.
+    hot = needs.where(F.col(_SLICES) > 1).collect()
+    return F.broadcast(small_table(rows.sparkSession, hot, needs.schema.toDDL())) if hot else None

@@ -99,12 +99,15 @@ def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) ->
 def follow_history(
     features: VersionedTable, history: VersionedTable, rules: CleaningRules = CleaningRules()
 ) -> None:
-    """Build the features of the stored history, or catch them up with the merges they missed."""
+    """Build the features of the stored history, or catch them up with the merges they missed.
+
+    Only changed reports are cleaned again, so other ``rules`` call for a new feature table.
+    """
     if features.last_batch is None:
         features.replace(lag_features(history.read(), rules), batch=history.version)
     elif features.last_batch < history.version:
-        reports = stage(history.written_since(features.last_batch), "changed-reports")
-        refresh_features(features, reports, rules, history.version)
+        merged = history.written_since(features.last_batch, among=F.col("update_id").isNotNull())
+        refresh_features(features, stage(merged, "changed-reports"), rules, history.version)
 
 
 def refresh_features(

@@ -38,7 +38,7 @@ def write_encoded(features: DataFrame, training: Period, recipe: str, path: str)
     The table has each row's id, whether it ``is_train``, and its full numeric ``inputs``.
     """
     spark = features.sparkSession
-    (encoder,) = fit_encoders(training.select(features), recipe_named(recipe), [training])
+    (encoder,) = fit_encoders(features, recipe_named(recipe), [training])
     Folder(spark, path).write_json("recipe.json", asdict(encoder))
     encoded = features.select(
         "row_id", training.holds().alias("is_train"), encoder.encoded().alias("inputs")
@@ -74,8 +74,7 @@ def by_input_name(encoded: DataFrame, encoder: Encoder) -> DataFrame:
 def fold_fill_values(features: DataFrame, training: Period, folds: int) -> DataFrame:
     """The medians and most frequent values that each fold's fitting rows would fill gaps with."""
     periods = [fold.fit for fold in training.expanding_folds(folds)] or [training[:0]] * folds
-    fitting = periods[-1].select(features)
-    fills = numeric_fills(fitting, periods, RECIPES["statistical"].median, LAG_INPUTS)
+    fills = numeric_fills(features, periods, RECIPES["statistical"].median, LAG_INPUTS)
     fold = (F.col("period") + 1).alias("fold")
     return fills.select(fold, "input_name", "missing_rows", "fill_value")
 

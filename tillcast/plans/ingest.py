@@ -58,7 +58,10 @@ def line_outcomes(loads: AppendedTables, layout: Layout) -> DataFrame:
 
 
 def as_history(loads: AppendedTables) -> DataFrame:
-    """Loaded sales lines as reports, with row ids that follow the order of files and lines."""
+    """Loaded sales lines as reports, with row ids that follow the order of files and lines.
+
+    The ids hold as long as no file is loaded that arrived before an already loaded one.
+    """
     files = loads.read("files").select("arrived_at", "file_name", "file_id")
     numbered = with_position(files, "file_no", [], files.columns).select("file_id", "file_no")
     return join_back(loads.read("rows"), numbered, ["file_id"]).select(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.execution import shuffle_width
+
 PER_MILLES = (1, 10, 250, 500, 750, 990, 999)
 
 # Ranks are off by at most one in this many rows.
@@ -14,6 +16,11 @@ QUANTILE_ACCURACY = 5_000
 DISTINCT_SKETCH_BITS = 14
 
 
+def _in_few_tasks(history: DataFrame) -> DataFrame:
+    """Every task's sketch is merged in one place, so their number must not grow with the files."""
+    return history.coalesce(shuffle_width(history.sparkSession))
+
+
 def measure_quantiles(history: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
     """Quartiles and tails of sales, customers and their ratio, to choose cleaning thresholds."""
     measures = {
@@ -30,7 +37,8 @@ def measure_quantiles(history: DataFrame, per_milles: Sequence[int] = PER_MILLES
         )
         for name, value in measures.items()
     ]
-    per_measure = history.agg(F.array(*sketches).alias("measures")).select(F.inline("measures"))
+    merged = _in_few_tasks(history).agg(F.array(*sketches).alias("measures"))
+    per_measure = merged.select(F.inline("measures"))
     return per_measure.select("*", F.posexplode("estimates").alias("at", "estimate")).select(
         "measure",
         F.get(F.lit(list(per_milles)), "at").alias("per_mille"),
@@ -45,7 +53,8 @@ def reporting_counts(history: DataFrame) -> DataFrame:
     Only the months are sketched from rows; years and the total merge the months' sketches.
     """
     store_day = F.xxhash64("store", "sale_date")
-    months = history.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
+    by_month = _in_few_tasks(history).groupBy(F.trunc("sale_date", "month").alias("month"))
+    months = by_month.agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg("store", DISTINCT_SKETCH_BITS).alias("stores"),
         F.hll_sketch_agg(store_day, DISTINCT_SKETCH_BITS).alias("store_days"),
@@ -70,8 +79,9 @@ def frequent_values(
     The sketch tracks 20 / share values, which keeps its counts within a fifth of ``share``.
     """
     listed, tracked = F.lit(round(2 / share)), F.lit(round(20 / share))
+    rows = _in_few_tasks(history)
     sketches = [
-        history.where(F.col(name).isNotNull()).agg(
+        rows.where(F.col(name).isNotNull()).agg(
             F.lit(name).alias("measure"),
             F.count("*").alias("value_count"),
             F.call_function("approx_top_k", F.col(name), listed, tracked).alias("leaders"),

@@ -138,7 +138,8 @@ def _mode(name: str) -> str:
 def _encoded_rows(fills: dict[str, str]) -> str:
     filled = ", ".join(f"coalesce({name}, {fill}) AS {name}" for name, fill in fills.items())
     known = ", ".join(
-        f"list_sort(list_distinct(list({name}))) AS known_{name}" for name in TEXT_INPUTS
+        f"coalesce(list_sort(list_distinct(list({name}))), []) AS known_{name}"
+        for name in TEXT_INPUTS
     )
     columns = [
         *(f"{name}::DOUBLE AS {name}" for name in FILLED_INPUTS),

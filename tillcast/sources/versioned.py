@@ -45,11 +45,15 @@ class VersionedTable:
             if partitions is None or partition in partitions
         )
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that are new or different since an earlier version, from changed partitions."""
+    def written_since(self, version: int, among: Column | str = "true") -> DataFrame:
+        """The rows that are new or different since an earlier version.
+
+        Only rows of changed partitions that meet the condition ``among`` are compared.
+        """
         earlier = next(commit for commit in self._log.newest_first() if commit.number == version)
         before, now = set(earlier.details["folders"].values()), set(self._folders.values())
-        return self._read_folders(now - before).exceptAll(self._read_folders(before - now))
+        new, old = self._read_folders(now - before), self._read_folders(before - now)
+        return new.where(among).exceptAll(old.where(among))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._log.root.path}/{folder}" for folder in sorted(folders)]
