@@ -1,11 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.options import paths_of_large_inputs, session_options
 from tests.sample_data import messy_tables, write_tables
-from tillcast.operators import blocks, joins
 from tillcast.plans.training import Run
 from tillcast.queries import inputs
 from tillcast.session import build_session
@@ -52,20 +53,11 @@ def run(spark: SparkSession, data_dir: str) -> Run:
 @pytest.fixture
 def set_option(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Sets session options for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_options(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch, set_option: Callable[[str, str], None]) -> None:
-    """Makes small inputs take the paths of large ones: many blocks, and sliced shuffle joins."""
-    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 4)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_SHARE", 0.5)
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with paths_of_large_inputs(spark):
+        yield

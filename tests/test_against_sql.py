@@ -1,12 +1,14 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tests.comparison import assert_same_table, physical_plan, run_sql
+from tests.options import paths_of_large_inputs, session_options
 from tests.sample_data import write_tables
 from tillcast.queries.catalog import TOPICS, find_query
 
@@ -45,17 +47,41 @@ def check(spark, name, folder):
     assert_same_table(result, run_sql(STATEMENTS[name], folder))
 
 
+def run_checks(spark, request, folder):
+    """Runs side by side the selected cases that use this fixture, and gives each one's outcome."""
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def shared_checks(spark, request, data_dir):
+    return run_checks(spark, request, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(spark, request, messy_dir):
+    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    with paths_of_large_inputs(spark), session_options(spark, far_from_utc):
+        return run_checks(spark, request, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, request, tmp_path_factory):
+    return run_checks(spark, request, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_shared_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_on_the_shared_tables(shared_checks, name):
+    shared_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_by_the_paths_of_large_tables(spark, messy_dir, as_if_large, set_option, name):
-    set_option("spark.sql.session.timeZone", "Pacific/Auckland")
-    check(spark, name, messy_dir)
+def test_on_odd_rows_by_the_paths_of_large_tables(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", EMPTY_INPUT_CASES)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, {}))
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

@@ -18,7 +18,7 @@ from tillcast.sources.tables import read_checked, read_table, table_path
 DEFAULTS = Settings()
 
 # Ready-to-run queries train this small model. The ``train`` command searches for a full-size one.
-TRIAL_MODEL = {"trees": 6, "learning_rate": 0.5, "max_depth": 6}
+TRIAL_MODEL = {"trees": 6, "learning_rate": 0.5, "max_depth": 6, "min_leaf_rows": 20}
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
