@@ -65,6 +65,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
         "load stores --files ~/shops --table ~/stores",
         f"--settings ~/settings.json train {tables} --runs ~/runs --name weekly",
         "runs --runs ~/runs",
+        "search-scores --runs ~/runs",
         "evaluate --runs ~/runs --out ~/errors",
         "backtest --runs ~/runs --stores ~/stores",
         "explain --runs ~/runs --name weekly --out ~/reasons",
@@ -91,7 +92,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
 def test_preparation_jobs_write_their_tables(tillcast, data_dir, tmp_path):
     tables = "--history @/store_days.parquet --stores @/stores.parquet"
     for command in (
-        f"check {tables} --out ~/failing",
+        f"check {tables} --out ~/quality",
         f"store-history {tables} --store 2 --out ~/store",
         "clean --history @/store_days.parquet --out ~/cleaned",
         f"prepare {tables} --out ~/features",
@@ -105,9 +106,28 @@ def test_preparation_jobs_write_their_tables(tillcast, data_dir, tmp_path):
     assert row_count(tmp_path / "features") == row_count(tmp_path / "encoded/rows") == kept
     assert row_count(tmp_path / "horizon") == row_count(f"{data_dir}/future_days.parquet")
     assert row_count(tmp_path / "busiest") == 20
+    assert row_count(tmp_path / "quality/failures") == 8
+    audit = pq.read_table(tmp_path / "quality/cleaning_audit").to_pandas()
+    assert audit["unchanged_rows"].sum() + audit["zeroed_rows"].sum() == kept
     assert set(pq.read_table(tmp_path / "store")["store"].to_pylist()) == {2}
 
 
+def test_experiments_run_with_the_given_settings(tillcast, messy_dir, tmp_path, capsys):
+    (tmp_path / "settings.json").write_text(json.dumps(SETTINGS))
+    tables = f"--history {messy_dir}/store_days.parquet --stores {messy_dir}/stores.parquet"
+    stump = '--parameters {"trees":1,"max_depth":1}'
+    for command, shown in {
+        f"split {tables} --splits ~/splits": "",
+        "demo-forest --splits ~/splits": "naive_rmse",
+        f"boosting-curve --splits ~/splits {stump}": "valid_rmse",
+        f"blend --splits ~/splits --out ~/blend {stump}": "weight",
+        f"ablate {tables} --out ~/ablation {stump}": "no_closed_days",
+    }.items():
+        assert tillcast(f"--settings ~/settings.json {command}") == 0, command
+        assert shown in capsys.readouterr().out
+    assert row_count(tmp_path / "ablation/scores") == 5
+
+
 def test_merged_history_can_be_used_as_an_input(spark, tillcast, tmp_path):
     merge = "merge --table ~/history --updates @/day_updates.parquet --features ~/features"
     assert tillcast(merge) == 1

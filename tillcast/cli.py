@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,14 @@ from tillcast.session import build_session, local_options
 from tillcast.settings import Settings
 
 Command = Callable[[SparkSession, Settings, Namespace], DataFrame | None]
+AddJob = Callable[..., ArgumentParser]
 
 SHOWN_ROWS = 25
 
+NEW_NAME = "save under this name, not a timestamp"
+SPLIT_NAME = "use this split, not the newest"
+RUN_NAME = "use this run, not the newest"
+
 PATHS = {
     "history": "the sales history: Parquet, CSV, or a table that another job keeps",
     "stores": "the stores: Parquet, CSV, or a table kept by 'load'",
@@ -36,49 +42,85 @@ PATHS = {
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillcast", description="Profile and forecast daily store sales.")
-    parser.add_argument("--settings", metavar="FILE", help="a JSON file that overrides defaults")
+    parser.add_argument(
+        "--settings",
+        metavar="FILE",
+        help="a JSON file that overrides defaults; saved splits and runs keep their own settings",
+    )
     parser.add_argument("--local", metavar="CORES", type=int, help="run on this machine alone")
-    jobs = parser.add_subparsers(required=True, metavar="JOB")
-
-    def job(command: Command, *paths: str, name_help: str | None = None) -> ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        options = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        for path in paths:
-            options.add_argument(f"--{path}", required=True, metavar="PATH", help=PATHS[path])
-        if name_help:
-            options.add_argument("--name", help=name_help)
-        if "arriving" in paths:
-            options.add_argument("--every", help="keep polling, such as every '30 seconds'")
-        return options
-
-    to_save, to_load = "save under this name, not a timestamp", "use this run, not the newest"
+    job = partial(_add_job, parser.add_subparsers(required=True, metavar="JOB").add_parser)
+    _add_data_jobs(job)
+    _add_training_jobs(job)
+    _add_model_jobs(job)
+    _add_upkeep_jobs(job)
+    query = job(commands.query, "data")
+    query.add_argument("name", help="the README lists the queries")
+    query.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
+    return parser
 
+
+def _add_job(
+    add_parser: AddJob, command: Command, *paths: str, name_help: str | None = None
+) -> ArgumentParser:
+    """A subcommand named after its function, with a required option for each of its paths."""
+    name = command.__name__.replace("_", "-")
+    options = add_parser(name, help=command.__doc__, description=command.__doc__)
+    options.set_defaults(command=command)
+    for path in paths:
+        options.add_argument(f"--{path}", required=True, metavar="PATH", help=PATHS[path])
+    if name_help:
+        options.add_argument("--name", help=name_help)
+    if "arriving" in paths:
+        options.add_argument("--every", help="keep polling, such as every '30 seconds'")
+    return options
+
+
+def _add_data_jobs(job: AddJob) -> None:
     load = job(commands.load, "files", "table")
     load.add_argument("kind", choices=[kind for kind in FILE_LAYOUTS if kind != "scoring"])
     job(commands.profile, "history", "stores", "out")
     job(commands.check, "history", "stores", "out")
+    store = job(commands.store_history, "history", "stores")
+    store.add_argument("--store", type=int, help="this store, not the most suspect ones")
+    store.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
     job(commands.clean, "history", "out")
     prepare = job(commands.prepare, "history", "stores", "out")
     prepare.add_argument("--future", metavar="PATH", help="prepare these days, not the history")
-    job(commands.split, "history", "stores", "splits", name_help=to_save)
-    job(commands.encode, "splits", "out", name_help="use this split, not the newest")
+    job(commands.split, "history", "stores", "splits", name_help=NEW_NAME)
+    job(commands.encode, "splits", "out", name_help=SPLIT_NAME)
+
 
-    train = job(commands.train, "history", "stores", "runs", name_help=to_save)
+def _add_training_jobs(job: AddJob) -> None:
+    train = job(commands.train, "history", "stores", "runs", name_help=NEW_NAME)
     size = train.add_mutually_exclusive_group()
     size.add_argument("--trial", action="store_true", help="search few and small models")
     size.add_argument("--parameters", type=json.loads, metavar="JSON", help="fit these; no search")
     job(commands.runs, "runs")
-    evaluate = job(commands.evaluate, "runs", name_help=to_load)
+    job(commands.search_scores, "runs", name_help=RUN_NAME)
+    job(commands.demo_forest, "splits", name_help=SPLIT_NAME)
+    for experiment in (
+        job(commands.boosting_curve, "splits", name_help=SPLIT_NAME),
+        job(commands.blend, "splits", "out", name_help=SPLIT_NAME),
+        job(commands.ablate, "history", "stores", "out"),
+    ):
+        experiment.add_argument(
+            "--parameters", type=json.loads, default={}, metavar="JSON", help="those of the model"
+        )
+
+
+def _add_model_jobs(job: AddJob) -> None:
+    evaluate = job(commands.evaluate, "runs", name_help=RUN_NAME)
     evaluate.add_argument("--out", metavar="PATH", help="also write error diagnostics here")
-    job(commands.backtest, "runs", "stores", name_help=to_load)
-    job(commands.explain, "runs", "out", name_help=to_load)
-    job(commands.score, "runs", "files", "out", name_help=to_load)
+    job(commands.backtest, "runs", "stores", name_help=RUN_NAME)
+    job(commands.explain, "runs", "out", name_help=RUN_NAME)
+    job(commands.score, "runs", "files", "out", name_help=RUN_NAME)
     forecast = job(
-        commands.forecast, "runs", "future", "history", "stores", "out", name_help=to_load
+        commands.forecast, "runs", "future", "history", "stores", "out", name_help=RUN_NAME
     )
     forecast.add_argument("--recursive", action="store_true", help="feed predictions back as lags")
 
+
+def _add_upkeep_jobs(job: AddJob) -> None:
     merge = job(commands.merge, "table", "updates")
     merge.add_argument("--history", metavar="PATH", help="what the table starts from, if it is new")
     merge.add_argument("--features", metavar="PATH", help="also keep lag features in this folder")
@@ -86,16 +128,8 @@ def build_parser() -> ArgumentParser:
     job(commands.stream_totals, "arriving", "table")
     job(commands.stream_latest, "arriving", "table")
     job(commands.stream_next_day, "arriving", "table")
-    job(commands.stream_uploads, "runs", "arriving", "uploads", "table", name_help=to_load)
-    job(commands.stream_files, "runs", "arriving", "table", name_help=to_load)
-
-    store = job(commands.store_history, "history", "stores")
-    store.add_argument("--store", type=int, help="this store, not the most suspect ones")
-    store.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
-    query = job(commands.query, "data")
-    query.add_argument("name", help="the README lists the queries")
-    query.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
-    return parser
+    job(commands.stream_uploads, "runs", "arriving", "uploads", "table", name_help=RUN_NAME)
+    job(commands.stream_files, "runs", "arriving", "table", name_help=RUN_NAME)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.locations import open_future, open_history, open_stores
 from tillcast.operators import cleaning
@@ -14,6 +15,7 @@ from tillcast.plans import (
     corrections,
     encoding,
     evaluation,
+    experiments,
     exploration,
     forecasting,
     holdout,
@@ -56,6 +58,10 @@ def _run(spark: SparkSession, options: Namespace) -> training.Run:
     return training.load_run(spark, options.runs, options.name)
 
 
+def _split(spark: SparkSession, options: Namespace) -> holdout.Split:
+    return holdout.load_split(spark, options.splits, options.name)
+
+
 def _follow(spark: SparkSession, sink: ReportSink, options: Namespace) -> None:
     reports = tables.stream_files(spark, options.arriving, STORE_DAYS)
     sink.follow(reports, options.every).awaitTermination()
@@ -84,8 +90,8 @@ def profile(spark: SparkSession, settings: Settings, options: Namespace) -> Data
 
 
 def check(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
-    """Count the reports that break each expectation, and write those reports."""
-    return quality.check_history(*_tables(spark, options), options.out)
+    """Write failing rows, gaps, outliers and the cost of cleaning; count the failures."""
+    return quality.write_quality_report(*_tables(spark, options), options.out, settings)
 
 
 def store_history(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
@@ -119,9 +125,9 @@ def split(spark: SparkSession, settings: Settings, options: Namespace) -> None:
 
 
 def encode(spark: SparkSession, settings: Settings, options: Namespace) -> None:
-    """Fit the recipe on a saved split, and write it with the numeric input of every row."""
-    saved = holdout.load_split(spark, options.splits, options.name)
-    encoding.write_encoded(saved.rows(), saved.training, settings.recipe, options.out)
+    """Fit a saved split's recipe, and write it with the numeric input of every row."""
+    saved = _split(spark, options)
+    encoding.write_encoded(saved.rows(), saved.training, saved.settings.recipe, options.out)
 
 
 def train(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
@@ -138,6 +144,33 @@ def runs(spark: SparkSession, settings: Settings, options: Namespace) -> DataFra
     return _listed(spark, training.list_runs(spark, options.runs))
 
 
+def search_scores(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Show how the candidates of a run's search did on each fold, best first."""
+    return _run(spark, options).search_scores().orderBy(F.desc("mean_r2"), "candidate", "fold")
+
+
+def demo_forest(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Fit the light random forest on a saved split and show its error on the root scale."""
+    return experiments.demo_forest_errors(_split(spark, options))
+
+
+def boosting_curve(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Show the error on a saved split after each boosted tree, up to the early stop."""
+    return experiments.boosting_curve(_split(spark, options), options.parameters)
+
+
+def blend(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Write holdout predictions of boosted trees blended with the light forest."""
+    blended = experiments.blended_forecast(_split(spark, options), options.parameters, forest={})
+    return write_table(blended, options.out)
+
+
+def ablate(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Cross-validate one model with each cleaning rule left out in turn."""
+    history, stores = _tables(spark, options)
+    return experiments.cleaning_ablation(history, stores, options.out, settings, options.parameters)
+
+
 def evaluate(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Measure a saved model on the holdout of its own run, and record the metrics there."""
     run = _run(spark, options)

@@ -9,10 +9,11 @@ from tillcast.functions.calendar import iso_weekday
 from tillcast.functions.measures import total
 from tillcast.operators import cleaning
 from tillcast.operators.correlation import pearson
+from tillcast.operators.features import with_lag_inputs
 from tillcast.operators.joins import join_back, lookup_join
 from tillcast.operators.reshape import for_every_key, stack
 from tillcast.schemas import LAG_INPUTS
-from tillcast.settings import CleaningRules
+from tillcast.settings import CleaningRules, Settings
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import write_table
 
@@ -147,3 +148,15 @@ def leakage_audit(features: DataFrame, inputs: tuple[str, ...] = LAG_INPUTS) ->
     every_term = for_every_key(audited, ["term"], zip(terms))
     leaks = (F.col("row_count") > 0) & (F.col("matching_rows") == F.col("row_count"))
     return every_term.fillna(0, ["row_count", "matching_rows"]).withColumn("leaks", leaks)
+
+
+def write_quality_report(
+    history: DataFrame, stores: DataFrame, path: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Write the table of every check here into the new folder ``path``; return the failures."""
+    features = with_lag_inputs(cleaning.clean(history, settings.cleaning), settings.features)
+    write_table(cleaning_audit(history, settings.cleaning), f"{path}/cleaning_audit")
+    write_table(reporting_gaps(history), f"{path}/reporting_gaps")
+    write_table(ratio_outliers(history), f"{path}/ratio_outliers")
+    write_table(leakage_audit(features), f"{path}/leakage_audit")
+    return write_table(check_history(history, stores, f"{path}/failing_rows"), f"{path}/failures")
