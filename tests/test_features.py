@@ -94,6 +94,14 @@ def test_the_layout_of_the_input_changes_no_feature(spark, messy_dir, as_if_larg
     assert_same_table(training_features(scattered, stores), training_features(history, stores))
 
 
+def test_features_are_the_same_after_their_shuffle_output_is_lost(spark, messy_dir, as_if_large):
+    features = training_features(*inputs.checked_tables(spark, messy_dir))
+    before = features.toArrow()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_table(features, before)
+
+
 def test_missing_columns_are_named(spark, history):
     stores = frame(spark, STORES, [])
     with pytest.raises(ValueError, match="the history lacks required columns: sales, promo"):
