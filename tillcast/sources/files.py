@@ -30,6 +30,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._locate())
 
+    def uri(self) -> str:
+        """The path with its scheme and host, as programs other than Spark need it."""
+        return self._system.makeQualified(self._locate()).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._locate())
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist yet."""
         if not self._system.exists(self._locate()):
@@ -47,6 +54,10 @@ class Folder:
         """Have a folder that this application has just created removed when the JVM ends."""
         self._system.deleteOnExit(self._locate())
 
+    def remove(self) -> None:
+        """Remove a folder that this application has created, with all that is in it."""
+        self._system.delete(self._locate(), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._locate(name))
         try:

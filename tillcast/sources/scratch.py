@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from tillcast.sources.tables import write_table
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, where Spark checkpoints too.
@@ -35,9 +41,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and fixes their size.
 
-    The table, and nothing else, is removed when the application ends.
+    The table, and nothing else, is removed at the end of the enclosing ``scratch_scope``, or
+    else when the application ends.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    staged = write_table(rows, path)
-    Folder(rows.sparkSession, path).remove_on_exit()
+    return _stage(rows, purpose, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that this thread stages inside the block as soon as the block ends.
+
+    Yields a form of ``stage`` for results, whose tables outlive the block.
+    """
+    outer = _scope.get()
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield partial(_stage, scope=outer)
+
+
+def _stage(rows: DataFrame, purpose: str, scope: ExitStack | None) -> DataFrame:
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
+    if scope is not None:
+        scope.callback(folder.remove)
+    staged = write_table(rows, folder.path)
+    if scope is None:
+        folder.remove_on_exit()
     return staged
