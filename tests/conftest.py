@@ -5,7 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.options import paths_of_large_inputs, session_options
+from tests.options import SMALL_MODEL, paths_of_large_inputs, session_options
 from tests.sample_data import messy_tables, write_tables
 from tillcast.plans.training import Run
 from tillcast.queries import inputs
@@ -36,6 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest of the shared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -47,7 +49,7 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def run(spark: SparkSession, data_dir: str) -> Run:
     """A small boosted model, trained once for all the tests that only need some model."""
-    return inputs.saved_run(spark, data_dir)
+    return inputs.saved_run(spark, data_dir, SMALL_MODEL)
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Temporary changes to the test session."""
+"""Settings for quick models, and temporary changes to the test session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,12 @@ from unittest.mock import patch
 from pyspark.sql import SparkSession
 
 from tillcast.operators import blocks, joins
+from tillcast.settings import Settings
+
+SMALL_MODEL = Settings(
+    parameters={"trees": 6, "learning_rate": 0.5, "max_depth": 6, "min_leaf_rows": 20}
+)
+TWO_TREES = Settings(parameters={"trees": 2, "max_depth": 5})
 
 
 @contextmanager

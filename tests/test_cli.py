@@ -122,6 +122,7 @@ def test_experiments_run_with_the_given_settings(tillcast, messy_dir, tmp_path,
         f"boosting-curve --splits ~/splits {stump}": "valid_rmse",
         f"blend --splits ~/splits --out ~/blend {stump}": "weight",
         f"ablate {tables} --out ~/ablation {stump}": "no_closed_days",
+        f"query grid_search_scores --data {messy_dir} --folder ~/search": "mean_r2",
     }.items():
         assert tillcast(f"--settings ~/settings.json {command}") == 0, command
         assert shown in capsys.readouterr().out
@@ -158,6 +159,7 @@ def test_streams_catch_up_and_stop(spark, tillcast, run, tmp_path):
     [
         ("evaluate --runs ~/nothing", "no finished model under"),
         ("query busy_days --data @", "busiest_days"),
+        ("query busiest_days --data @ --folder ~", "takes no folder"),
         ("clean --history @/stores.parquet --out ~/cleaned", "lacks required columns: row_id"),
         ("clean --history @/store_days.parquet --out ~", "already exists"),
     ],

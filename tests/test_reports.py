@@ -50,6 +50,19 @@ def test_the_history_of_a_given_store_can_be_pulled(spark, messy_dir):
     assert values(rows) == [("requested", 5000, 4, day(3), 700, 100, 7.0)]
 
 
+def test_a_store_that_is_not_listed_has_no_history(spark):
+    history = frame(spark, STORE_DAYS, [report(1, 7, 1, 500)])
+    assert exploration.store_histories(history, frame(spark, STORES, [{"store": 1}]), 7).isEmpty()
+
+
+def test_every_store_type_is_sampled_equally(spark, data_dir):
+    sample = profiling.store_type_sample(spark, data_dir).dropDuplicates(["row_id"])
+    typed = inputs.reports(spark, data_dir).dropna(subset=["sales", "store_type"])
+    assert values(sample.groupBy("store_type", "type_rows").count()) == [
+        (kind, size, min(size, 1000)) for kind, size in values(typed.groupBy("store_type").count())
+    ]
+
+
 def test_the_missingness_matrix_has_a_column_per_date(spark):
     reports = [report(1, 1, 1, 500), report(2, 1, 1, None), report(3, 2, 2, None)]
     matrix = exploration.missingness_matrix(frame(spark, STORE_DAYS, reports), [day(1), day(2)])

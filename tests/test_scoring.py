@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, values
+from tests.options import SMALL_MODEL, TWO_TREES
 from tests.sample_data import frame, moment
 from tillcast.operators.cleaning import clean
 from tillcast.plans import forecasting, scoring
@@ -92,16 +93,25 @@ def test_a_preview_shows_the_first_twenty_rows_and_counts_all(spark, run, messy_
     ]
 
 
+def test_every_upload_that_asks_for_a_preview_gets_one(spark, data_dir):
+    asking = read_table(spark, data_dir, UPLOADS).where("requested = 'preview'")
+    rows = read_table(spark, data_dir, UPLOAD_ROWS).join(asking, "upload_id")
+    previews = queries.preview_upload_predictions(spark, data_dir, SMALL_MODEL)
+    assert values(previews.groupBy("upload_id", "total_predictions").count()) == [
+        (upload, size, min(size, 20)) for upload, size in values(rows.groupBy("upload_id").count())
+    ]
+
+
 def test_predictions_for_uploads_are_plausible(spark, data_dir):
     rows = read_table(spark, data_dir, UPLOAD_ROWS)
-    both = queries.predict_with_saved_model(spark, data_dir)
+    both = queries.predict_with_saved_model(spark, data_dir, TWO_TREES)
     assert values(both.groupBy("newest_name").count()) == [("autumn", rows.count())]
     assert not both.where("newest_root <> named_root").isEmpty()
     usual = inputs.cleaned(spark, data_dir).where("is_open = 1").agg(F.avg("sales")).first()[0]
     for predicted in (
         both.withColumn("prediction", F.pow("newest_root", 2)),
         both.withColumn("prediction", F.pow("named_root", 2)),
-        streams.score_arriving_uploads(spark, data_dir),
+        streams.score_arriving_uploads(spark, data_dir, SMALL_MODEL),
     ):
         joined = predicted.join(rows, ["upload_id", "row_no"])
         assert_closed_days_sell_little(joined)
@@ -112,7 +122,8 @@ def test_predictions_for_uploads_are_plausible(spark, data_dir):
 
 @pytest.mark.parametrize("query", [queries.forecast_future_days, queries.recursive_model_forecast])
 def test_every_future_row_gets_a_plausible_forecast(spark, data_dir, query):
-    future, forecasts = read_table(spark, data_dir, FUTURE_DAYS), query(spark, data_dir)
+    future = read_table(spark, data_dir, FUTURE_DAYS)
+    forecasts = query(spark, data_dir, SMALL_MODEL)
     keys = ["future_id", "store", "sale_date"]
     assert_same_table(forecasts.where("prediction >= 0").select(*keys), future.select(*keys))
     assert_closed_days_sell_little(forecasts.join(future, keys))

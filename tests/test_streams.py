@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_table, run_sql, values
+from tests.options import SMALL_MODEL
 from tests.sample_data import as_arrow, day, frame, report
 from tillcast.plans.scoring import score_requested_uploads
 from tillcast.queries import inputs, scoring, streams, streams_sql
@@ -131,6 +132,6 @@ def test_streamed_uploads_are_scored_as_in_one_batch(spark, run, messy_dir, tmp_
 
 
 def test_streamed_files_are_scored_as_in_one_batch(spark, data_dir):
-    at_once = scoring.score_csv_files(spark, data_dir)
+    at_once = scoring.score_csv_files(spark, data_dir, SMALL_MODEL)
     assert not at_once.isEmpty()
-    assert_same_table(streams.score_arriving_files(spark, data_dir), at_once)
+    assert_same_table(streams.score_arriving_files(spark, data_dir, SMALL_MODEL), at_once)

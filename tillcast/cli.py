@@ -56,6 +56,7 @@ def build_parser() -> ArgumentParser:
     query = job(commands.query, "data")
     query.add_argument("name", help="the README lists the queries")
     query.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
+    query.add_argument("--folder", metavar="PATH", help="where a search saves and resumes its work")
     return parser
 
 

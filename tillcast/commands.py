@@ -5,11 +5,13 @@ import logging
 from argparse import Namespace
 from dataclasses import replace
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.locations import open_future, open_history, open_stores
+from tillcast.models.learners import Parameters
 from tillcast.operators import cleaning
 from tillcast.plans import (
     corrections,
@@ -62,6 +64,10 @@ def _split(spark: SparkSession, options: Namespace) -> holdout.Split:
     return holdout.load_split(spark, options.splits, options.name)
 
 
+def _model(settings: Settings, options: Namespace) -> Parameters:
+    return options.parameters or settings.parameters or {}
+
+
 def _follow(spark: SparkSession, sink: ReportSink, options: Namespace) -> None:
     reports = tables.stream_files(spark, options.arriving, STORE_DAYS)
     sink.follow(reports, options.every).awaitTermination()
@@ -156,19 +162,19 @@ def demo_forest(spark: SparkSession, settings: Settings, options: Namespace) ->
 
 def boosting_curve(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Show the error on a saved split after each boosted tree, up to the early stop."""
-    return experiments.boosting_curve(_split(spark, options), options.parameters)
+    return experiments.boosting_curve(_split(spark, options), _model(settings, options))
 
 
 def blend(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Write holdout predictions of boosted trees blended with the light forest."""
-    blended = experiments.blended_forecast(_split(spark, options), options.parameters, forest={})
-    return write_table(blended, options.out)
+    saved, boosted = _split(spark, options), _model(settings, options)
+    return write_table(experiments.blended_forecast(saved, boosted, forest={}), options.out)
 
 
 def ablate(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Cross-validate one model with each cleaning rule left out in turn."""
-    history, stores = _tables(spark, options)
-    return experiments.cleaning_ablation(history, stores, options.out, settings, options.parameters)
+    model = _model(settings, options)
+    return experiments.cleaning_ablation(*_tables(spark, options), options.out, settings, model)
 
 
 def evaluate(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
@@ -257,8 +263,11 @@ def stream_files(spark: SparkSession, settings: Settings, options: Namespace) ->
 
 
 def query(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
-    """Run one of the ready-made queries on a data folder, with default settings."""
-    if options.settings:
-        raise ValueError("ready-made queries take no settings; use the job of the same purpose")
-    rows = find_query(options.name)(spark, options.data)
+    """Run one of the ready-made queries on a data folder."""
+    function = find_query(options.name)
+    offered = {"settings": settings, "folder": options.folder}
+    given = {name: value for name, value in offered.items() if getattr(options, name)}
+    if refused := sorted(given.keys() - signature(function).parameters.keys()):
+        raise ValueError(f"{options.name} takes no {' or '.join(refused)}")
+    rows = function(spark, options.data, **given)
     return write_table(rows, options.out) if options.out else rows

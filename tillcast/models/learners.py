@@ -68,7 +68,10 @@ class Learner:
 def _boosted_trees(
     trees: int, learning_rate: float, subsample: float, min_gain: float, **shared: Any
 ) -> GBTRegressor:
-    """``min_gain`` is the least drop in variance, per row of the node, that earns a split."""
+    """``min_gain`` is the least drop in variance, per row of the node, that earns a split.
+
+    The first tree is the starting fit, at full weight; the learning rate applies from the second.
+    """
     return GBTRegressor(
         lossType="squared",
         maxIter=trees,

@@ -26,7 +26,7 @@ from tillcast.operators.metrics import r_squared
 from tillcast.operators.splits import Fold, Period, require_folds
 from tillcast.settings import SearchSettings, Settings
 from tillcast.sources.files import Folder, digest
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import checksum, small_table
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,7 @@ class FitJournal:
     def __init__(self, path: str, rows: DataFrame) -> None:
         self._folder = Folder(rows.sparkSession, path)
         self._finished = set(self._folder.names())
-        self._checksum = rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+        self._checksum = checksum(rows)
 
     def score(self, fit: Mapping[str, Any], compute: Callable[[], float]) -> float:
         """The noted score of the described fit. If there is none, it is computed and noted."""

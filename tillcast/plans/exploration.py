@@ -268,8 +268,14 @@ def suspect_stores(history: DataFrame, stores: DataFrame) -> dict[str, int]:
 
 
 def store_histories(history: DataFrame, stores: DataFrame, store: int | None = None) -> DataFrame:
-    """All the reports of ``store``, or else of the suspect stores, once under each reason."""
-    chosen = suspect_stores(history, stores) if store is None else {"requested": store}
+    """All the reports of ``store``, or else of the suspect stores, once under each reason.
+
+    A store that is not in ``stores`` has none.
+    """
+    if store is None:
+        chosen = suspect_stores(history, stores)
+    else:
+        chosen = {} if stores.where(F.col("store") == store).isEmpty() else {"requested": store}
     reasons = small_table(history.sparkSession, chosen.items(), "reason string, store bigint")
     reports = history.where(F.col("store").isin(list(chosen.values())))
     return reports.join(F.broadcast(reasons), "store").select(

@@ -13,8 +13,8 @@ from tillcast.plans.preparation import FEATURE_COLUMNS, training_features
 from tillcast.schemas import ddl
 from tillcast.settings import Settings
 from tillcast.sources.commits import CommitLog
-from tillcast.sources.files import Folder
-from tillcast.sources.tables import small_table
+from tillcast.sources.files import Folder, digest
+from tillcast.sources.tables import checksum, small_table
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -89,6 +89,17 @@ def load_split(spark: SparkSession, root: str, name: str | None = None) -> Split
     return Split.read(spark, CommitLog(spark, root, "split").find(name).path)
 
 
+def reusable_split(history: DataFrame, stores: DataFrame, root: str, settings: Settings) -> Split:
+    """The split of exactly these rows and settings under ``root``, saved first if there is none."""
+    name = digest([settings.to_dict(), checksum(history), checksum(stores)])
+    try:
+        saved = load_split(history.sparkSession, root, name)
+    except FileNotFoundError:
+        save_split(history, stores, root, settings, name)
+        saved = load_split(history.sparkSession, root, name)
+    return saved
+
+
 def fold_report(cleaned: DataFrame, folds: list[Fold]) -> DataFrame:
     """One row per fold with the dates and sizes of both sides and the sales it validates on."""
     bounds = small_table(

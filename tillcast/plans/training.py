@@ -11,7 +11,7 @@ from tillcast.models.learners import LEARNERS, Learner, Parameters
 from tillcast.models.recipes import fit_encoders, recipe_named
 from tillcast.models.search import list_candidates, run_search
 from tillcast.models.trees import Ensemble, read_ensemble
-from tillcast.plans.holdout import TRAIN, Split
+from tillcast.plans.holdout import TRAIN, Split, reusable_split
 from tillcast.settings import Settings
 from tillcast.sources.commits import Commit, CommitLog
 
@@ -93,10 +93,11 @@ def train(
 ) -> Run:
     """Prepare, split, search, refit the best on all training rows and save it under ``root``.
 
-    With ``parameters`` there is no search. The run is named by a timestamp unless ``name`` is
-    given, and cannot be loaded before all of it is written. If the job is stopped and started
-    again, the search resumes.
+    With ``parameters``, here or in the settings, there is no search. The run is named by a
+    timestamp unless ``name`` is given, and cannot be loaded before all of it is written. If a
+    search is stopped and started again, it resumes on the split that it had already written.
     """
+    parameters = settings.parameters if parameters is None else parameters
     # Mistakes in the settings should surface before any data is read.
     recipe_named(settings.recipe)
     if parameters is None:
@@ -105,7 +106,10 @@ def train(
         LEARNERS[settings.search.learner].complete(parameters)
     runs = CommitLog(history.sparkSession, root, "model")
     draft = runs.draft()
-    split = Split.write(history, stores, f"{draft}/split", settings)
+    if parameters is None:
+        split = reusable_split(history, stores, f"{runs.root.path}/splits", settings)
+    else:
+        split = Split.write(history, stores, f"{draft}/split", settings)
     return _finish_run(runs, draft, split, parameters, name)
 
 

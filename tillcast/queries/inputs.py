@@ -17,9 +17,6 @@ from tillcast.sources.tables import read_checked, read_table, table_path
 
 DEFAULTS = Settings()
 
-# Ready-to-run queries train this small model. The ``train`` command searches for a full-size one.
-TRIAL_MODEL = {"trees": 6, "learning_rate": 0.5, "max_depth": 6, "min_leaf_rows": 20}
-
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE_DAYS)
@@ -61,15 +58,16 @@ def new_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return Split.write(*checked_tables(spark, data_dir), new_folder(spark, "split"), settings)
 
 
-def saved_run(spark: SparkSession, data_dir: str) -> Run:
-    """The newest run saved for these tables; one is trained and saved first if there is none.
+def saved_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Run:
+    """The newest run saved for these tables and settings; it is trained first if there is none.
 
     Runs are kept per Spark application and per state of the input files, so changed data is never
     scored by an older model.
     """
     tables = [Folder(spark, table_path(data_dir, layout)) for layout in (STORE_DAYS, STORES)]
-    root = f"{shared_folder(spark)}/runs-{digest([table.signature() for table in tables])}"
+    state = digest([settings.to_dict(), *(table.signature() for table in tables)])
+    root = f"{shared_folder(spark)}/runs-{state}"
     try:
         return load_run(spark, root)
     except FileNotFoundError:
-        return train(*checked_tables(spark, data_dir), root, DEFAULTS, TRIAL_MODEL)
+        return train(*checked_tables(spark, data_dir), root, settings)

@@ -1,4 +1,4 @@
-"""Applying saved models to uploads, delivered files and the days to forecast."""
+"""Applying models saved with the given ``settings`` to uploads, files and the days to forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from tillcast.plans import forecasting, scoring
 from tillcast.plans.training import load_run, retrain, train
 from tillcast.queries import inputs
+from tillcast.queries.inputs import DEFAULTS
 from tillcast.schemas import FUTURE_DAYS, UPLOAD_ROWS, UPLOADS
+from tillcast.settings import Settings
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table
 
-SPRING_MODEL = {"trees": 2, "max_depth": 5}
-AUTUMN_MODEL = {"trees": 3, "max_depth": 6}
 
+def predict_with_saved_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save two models in turn, then apply the newest and a named one to all uploaded rows.
 
-def predict_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save two models in turn, then apply the newest and a named one to all uploaded rows."""
+    The second model is the first with twice the trees.
+    """
     root = new_folder(spark, "runs")
     history, stores = inputs.checked_tables(spark, data_dir)
-    spring = train(history, stores, root, inputs.DEFAULTS, SPRING_MODEL, "spring")
-    retrain(spring, AUTUMN_MODEL, "autumn")
+    spring = train(history, stores, root, settings, name="spring")
+    retrain(spring, {**spring.parameters, "trees": 2 * spring.parameters["trees"]}, "autumn")
 
     newest, named = load_run(spark, root), load_run(spark, root, "spring")
     rows = newest.model.predict(read_table(spark, data_dir, UPLOAD_ROWS), "newest_root")
@@ -28,17 +32,20 @@ def predict_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_csv_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the delivered files of ready-made inputs and write each one's predictions as CSV."""
-    model = inputs.saved_run(spark, data_dir).model
+    model = inputs.saved_run(spark, data_dir, settings).model
     lines = inputs.delivered_lines(spark, data_dir, "scoring")
     return scoring.score_files(model, lines, new_folder(spark, "scored-files"))
 
 
-def preview_upload_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_upload_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Return the first 20 predictions and the total count of each upload that asks for them."""
     rows, uploads = read_table(spark, data_dir, UPLOAD_ROWS), read_table(spark, data_dir, UPLOADS)
-    return scoring.preview_uploads(inputs.saved_run(spark, data_dir).model, rows, uploads)
+    model = inputs.saved_run(spark, data_dir, settings).model
+    return scoring.preview_uploads(model, rows, uploads)
 
 
 def _horizon_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -46,16 +53,20 @@ def _horizon_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return future, inputs.history(spark, data_dir), inputs.stores(spark, data_dir)
 
 
-def forecast_future_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_future_days(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast every requested future day from the raw tables and export the forecasts."""
-    run = inputs.saved_run(spark, data_dir)
+    run = inputs.saved_run(spark, data_dir, settings)
     forecasts = forecasting.direct_forecast(run, *_horizon_tables(spark, data_dir))
     return forecasting.export_forecasts(forecasts, new_folder(spark, "forecasts"))
 
 
-def recursive_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_model_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast the horizon date by date, feeding the model's predictions back as lags."""
-    run = inputs.saved_run(spark, data_dir)
+    run = inputs.saved_run(spark, data_dir, settings)
     forecasts = forecasting.recursive_forecast(run, *_horizon_tables(spark, data_dir))
     written = forecasting.export_forecasts(forecasts, new_folder(spark, "forecasts"))
     return written.drop("lag7", "rolling_3", "diff1", "diff7")

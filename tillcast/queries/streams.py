@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.queries.inputs import DEFAULTS, saved_run, stores
 from tillcast.schemas import CSV_FILES, STORE_DAYS, UPLOAD_ROWS, UPLOADS, Layout
+from tillcast.settings import Settings
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, stream_files, table_path
 from tillcast.streaming.history import (
@@ -63,18 +64,22 @@ def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("recent")
 
 
-def score_arriving_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_arriving_uploads(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score uploads as they arrive, with the newest saved model loaded once."""
-    model = saved_run(spark, data_dir).model
+    model = saved_run(spark, data_dir, settings).model
     output = UploadPredictions(spark, new_folder(spark, "upload-predictions"))
     read_uploads = partial(read_table, spark, data_dir, UPLOADS)
     output.follow(_arriving(spark, data_dir, UPLOAD_ROWS), read_uploads, model).awaitTermination()
     return output.read()
 
 
-def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_arriving_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score CSV files of ready-made inputs as they arrive, and export each one's predictions."""
     files = _arriving(spark, data_dir, CSV_FILES).where(F.col("kind") == "scoring")
     output = FilePredictions(spark, new_folder(spark, "file-predictions"))
-    output.follow(files, saved_run(spark, data_dir).model).awaitTermination()
+    output.follow(files, saved_run(spark, data_dir, settings).model).awaitTermination()
     return output.read()

@@ -112,7 +112,11 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that decides what a training run produces. It is saved with the run."""
+    """Everything that decides what a training run produces. It is saved with the run.
+
+    ``parameters`` fixes the model, so that training searches nothing. The experiments, which never
+    search, use it in place of their own choice.
+    """
 
     seed: int = 42
     holdout_share: float = 0.2
@@ -120,6 +124,7 @@ class Settings:
     cleaning: CleaningRules = field(default_factory=CleaningRules)
     features: FeatureSettings = field(default_factory=FeatureSettings)
     search: SearchSettings = field(default_factory=SearchSettings)
+    parameters: Mapping[str, Any] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.holdout_share < 1:

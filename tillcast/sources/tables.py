@@ -67,6 +67,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checksum(rows: DataFrame) -> int:
+    """A number that changes with any value or repeat of a row, but not with the order of rows."""
+    return int(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()[0] or 0)
+
+
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The rows of any number of Parquet folders, none included. Folder names add no columns."""
     if not paths:
