@@ -1,14 +1,16 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import values
 from tests.sample_data import day, frame
-from tillcast.models import recipes
-from tillcast.models.forecaster import ENCODED, MISSING, tree_inputs
-from tillcast.models.recipes import RECIPES, fit_encoders
+from tillcast.models.forecaster import ENCODED, MISSING, Forecaster, training_set, tree_inputs
+from tillcast.models.learners import BOOSTED_TREES
+from tillcast.models.recipes import ENCODED_ORDER, RECIPES, Encoder, fit_encoders
+from tillcast.models.trees import as_matrix, read_ensemble
 from tillcast.operators.splits import Period
-from tillcast.plans.encoding import load_recipe, write_encoded
+from tillcast.plans.encoding import write_encoded
 from tillcast.schemas import MODEL_INPUTS, PASSTHROUGH_INPUTS, Layout
 
 PREPARED = Layout("prepared", ("row_id", "sale_date", *MODEL_INPUTS))
@@ -35,8 +37,8 @@ def rows(spark):
 
 def encoded_as(rows, encoder, name):
     start, width = encoder.offset(name), encoder.width(name)
-    arrays = values(rows.withColumn("inputs", encoder.encoded()), "row_id", "inputs")
-    return [inputs[start : start + width] for _, inputs in arrays]
+    vectors = tree_inputs(rows, encoder).orderBy("row_id").select(encoder.vector(F.col(ENCODED)))
+    return [vector.toArray()[start : start + width].tolist() for (vector,) in vectors.collect()]
 
 
 def test_the_default_recipe(rows):
@@ -64,22 +66,46 @@ def test_the_statistical_recipe_learns_from_each_period_alone(rows):
 
 def test_a_saved_recipe_encodes_other_rows_and_passes_ten_inputs_through(spark, rows, tmp_path):
     written = write_encoded(rows, Period.of(rows)[:5], "default", str(tmp_path))
-    encoder = load_recipe(spark, str(tmp_path))
-    again = rows.select("row_id", encoder.encoded().alias("inputs"))
-    assert values(again) == values(written, "row_id", "inputs")
-    assert encoder.slots[-10:] == list(PASSTHROUGH_INPUTS)
-    assert again.first().inputs[-10:] == [5] + [None] * 9
+    encoder = Encoder.load(spark, str(tmp_path))
+    again = encoder.encode(rows, "encoded").withColumn("inputs", encoder.sparse(F.col("encoded")))
+    assert values(again, "row_id", "inputs") == values(written, "row_id", "inputs")
+    size, indices, numbers = again.first().inputs
+    assert indices[-10:] == [encoder.offset(name) for name in PASSTHROUGH_INPUTS]
+    assert (indices[-1], numbers[-10:]) == (size - 1, [5] + [None] * 9)
 
 
 def test_trees_see_only_finite_numbers(spark, rows):
     (encoder,) = fit_encoders(rows, RECIPES["default"], [Period.of(rows)])
     odd = frame(spark, PREPARED, [{"competition_open": math.nan, "lag7": math.inf}])
-    seen = dict(zip(encoder.slots, tree_inputs(odd, encoder).first()[ENCODED], strict=True))
+    seen = dict(zip(ENCODED_ORDER, tree_inputs(odd, encoder).first()[ENCODED], strict=True))
     assert seen["competition_open"] == seen["is_open"] == MISSING
     assert seen["lag7"] == encoder.fills["lag7"]
 
 
-def test_free_text_is_refused_as_a_category(rows, monkeypatch):
-    monkeypatch.setattr(recipes, "MAX_CATEGORIES", 5)
-    with pytest.raises(ValueError, match="too many to encode"):
-        fit_encoders(rows, RECIPES["default"], [Period.of(rows)])
+def test_twenty_thousand_categories_are_all_encoded_and_can_be_trained_on(
+    spark, tmp_path, as_if_large
+):
+    notes = [f"note {number:05d}" for number in range(20_000)] + ["note 12345"] * 2000
+    rows = frame(
+        spark,
+        PREPARED,
+        ({"row_id": at, "sale_date": day(1), "state_holiday": n} for at, n in enumerate(notes)),
+    ).withColumn("label", (F.col("state_holiday") == "note 12345").cast("double"))
+    written = write_encoded(rows, Period.of(rows), "default", f"{tmp_path}/recipe")
+    encoder = Encoder.load(spark, f"{tmp_path}/recipe")
+    slots = F.col("inputs.indices")
+    code = slots[ENCODED_ORDER.index("state_holiday")] - encoder.offset("state_holiday")
+    assert values(written.select("row_id", code.alias("code"), F.size(slots).alias("n"))) == [
+        (at, int(note[-5:]), len(MODEL_INPUTS)) for at, note in enumerate(notes)
+    ]
+
+    with training_set(rows.where("row_id % 200 = 0"), encoder) as vectors:
+        stump = vectors.fit(BOOSTED_TREES, {"trees": 1, "max_depth": 1}, seed=1)
+    stump.save(spark, f"{tmp_path}/model")
+    model = Forecaster.load(spark, f"{tmp_path}/model")
+    asked = frame(spark, PREPARED, ({"state_holiday": n} for n in ("note 12345", "new", None)))
+    scored = model.predict_encoded(tree_inputs(asked, model.encoder)).toArrow()
+    outputs = scored["root_prediction"].to_pylist()
+    assert outputs == [note == "note 12345" for note in scored["state_holiday"].to_pylist()]
+    trees = read_ensemble(spark, model, f"{tmp_path}/model")
+    assert trees.predict(as_matrix(scored[ENCODED])).tolist() == outputs

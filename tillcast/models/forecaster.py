@@ -2,10 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.execution import cached
 from tillcast.models.learners import (
@@ -29,14 +29,15 @@ MISSING = -1e30
 
 
 def tree_inputs(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``ENCODED``: the array of numbers that the trees see."""
+    """Add ``ENCODED``: one finite number for each input."""
     require_columns(rows, MODEL_INPUTS, "the model's input")
-    return rows.withColumn(ENCODED, encoder.encoded(MISSING))
+    return encoder.encode(rows, ENCODED, MISSING)
 
 
 def labelled_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Prepared rows in the form that MLlib fits on."""
-    return tree_inputs(rows, encoder).select("label", array_to_vector(ENCODED).alias(FEATURES))
+    vector = encoder.vector(F.col(ENCODED))
+    return tree_inputs(rows, encoder).select("label", vector.alias(FEATURES))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def training_set(rows: DataFrame, encoder: Encoder) -> Iterator[TrainingSet]:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """One model for all stores. Predicting is a projection, so it works on streams as well."""
+    """One model for all stores."""
 
     learner: Learner
     parameters: Parameters
@@ -77,16 +78,14 @@ class Forecaster:
 
     def predict_encoded(self, rows: DataFrame, output: str = ROOT_PREDICTION) -> DataFrame:
         """Add the output for rows that have ``ENCODED``."""
-        scored = self.trees.transform(rows.withColumn(FEATURES, array_to_vector(ENCODED)))
+        vector = self.encoder.vector(F.col(ENCODED))
+        scored = self.trees.transform(rows.withColumn(FEATURES, vector))
         return scored.drop(FEATURES).withColumnRenamed(ROOT_PREDICTION, output)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.write().session(spark).save(f"{path}/trees")
-        description = {
-            "learner": self.learner.name,
-            "parameters": self.parameters,
-            "encoder": asdict(self.encoder),
-        }
+        self.encoder.save(spark, path)
+        description = {"learner": self.learner.name, "parameters": self.parameters}
         Folder(spark, path).write_json("model.json", description)
 
     @classmethod
@@ -94,4 +93,4 @@ class Forecaster:
         saved = Folder(spark, path).read_json("model.json")
         learner = LEARNERS[saved["learner"]]
         trees = learner.model_class.read().session(spark).load(f"{path}/trees")
-        return cls(learner, saved["parameters"], Encoder(**saved["encoder"]), trees)
+        return cls(learner, saved["parameters"], Encoder.load(spark, path), trees)

@@ -2,19 +2,24 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import groupby, product
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.execution import concurrently
 from tillcast.functions.literals import literal_array
 from tillcast.functions.measures import finite, nan_to_null, total
 from tillcast.operators.distributions import describe_counts, most_frequent
+from tillcast.operators.joins import lookup_join
 from tillcast.operators.reshape import for_every_key, stack
+from tillcast.operators.sequences import first_rows, with_position
 from tillcast.operators.splits import Period
 from tillcast.schemas import (
     FILLED_INPUTS,
@@ -24,6 +29,7 @@ from tillcast.schemas import (
     PASSTHROUGH_INPUTS,
     TEXT_INPUTS,
 )
+from tillcast.sources.files import Folder
 from tillcast.sources.scratch import stage
 
 NUMBER_FILL = 0.0
@@ -33,8 +39,8 @@ UNSEEN_CODE = -1
 # The order of the inputs in an encoded row.
 ENCODED_ORDER = (*FILLED_INPUTS, *ONE_HOT_INPUTS, *ORDINAL_INPUTS, *LAG_INPUTS, *PASSTHROUGH_INPUTS)
 
-# Categories become part of the model. Beyond this many, a text input is free text and is refused.
-MAX_CATEGORIES = 10_000
+# Up to this many categories of an input are listed in the plan; more are joined from a table.
+LISTED_CATEGORIES = 64
 
 
 @dataclass(frozen=True)
@@ -60,99 +66,163 @@ def recipe_named(name: str) -> Recipe:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted recipe. It is plain data that saves as JSON and applies as column expressions."""
+    """A fitted recipe.
+
+    ``sizes`` counts the categories of every text input. Few are listed in ``categories``; many
+    are a table in ``vocabularies``, of each ``category`` and its ``code``.
+    """
 
     fills: Mapping[str, float | str]
+    sizes: Mapping[str, int]
     categories: Mapping[str, Sequence[str]]
-
-    def filled(self, name: str) -> Column:
-        """An input with its gaps filled, if the recipe fills it. NaN counts as missing."""
-        value = F.col(name) if name in TEXT_INPUTS else nan_to_null(F.col(name).cast("double"))
-        return F.coalesce(value, F.lit(self.fills[name])) if name in self.fills else value
-
-    def code(self, name: str) -> Column:
-        """A text input's place among its sorted categories; -1 if it is unseen or stays null."""
-        place = F.array_position(literal_array(self.categories[name], "string"), self.filled(name))
-        return F.coalesce(place.cast("int") - 1, F.lit(UNSEEN_CODE))
+    vocabularies: Mapping[str, DataFrame] = field(compare=False)
 
     def width(self, name: str) -> int:
-        """How many numbers an input becomes."""
-        return len(self.categories[name]) if name in ONE_HOT_INPUTS else 1
+        """How many slots of a vector an input takes."""
+        return self.sizes[name] if name in ONE_HOT_INPUTS else 1
 
     def offset(self, name: str) -> int:
-        """How many numbers come before those of an input."""
+        """How many slots of a vector come before those of an input."""
         return sum(map(self.width, ENCODED_ORDER[: ENCODED_ORDER.index(name)]))
 
-    @property
-    def slots(self) -> list[str]:
-        """For each position of an encoded row, the input that it comes from."""
-        return [name for name in ENCODED_ORDER for _ in range(self.width(name))]
-
-    def encoded(self, missing: float | None = None) -> Column:
-        """The numeric form of a row's inputs: an array laid out as ``slots``.
+    def encode(self, rows: DataFrame, output: str, missing: float | None = None) -> DataFrame:
+        """Add an array with one number per input, in ``ENCODED_ORDER``.
 
-        Inputs that pass through can still be null. Given ``missing``, every number is finite:
-        infinity counts as a gap too, and gaps that the recipe leaves take that value.
+        A text input is its place among its sorted categories, or -1 if it is unseen or stays
+        null. Inputs that pass through can still be null. Given ``missing``, every number is
+        finite: infinity counts as a gap too, and gaps that the recipe leaves take that value.
         """
 
         def number(name: str) -> Column:
-            if name in ORDINAL_INPUTS:
-                return self.code(name).cast("double")
+            if name in self.vocabularies:
+                return F.coalesce(f"_{name}_code", F.lit(UNSEEN_CODE))
+            if name in self.categories:
+                listed = literal_array(self.categories[name], "string")
+                place = F.array_position(listed, _filled(name, self.fills))
+                return F.coalesce(place - 1, F.lit(UNSEEN_CODE))
             if missing is None:
-                return self.filled(name)
+                return _filled(name, self.fills)
             value, fill = finite(F.col(name)), self.fills.get(name, missing)
             return F.coalesce(value, F.lit(fill if math.isfinite(fill) else missing))
 
+        coded = rows
+        for name, vocabulary in self.vocabularies.items():
+            keyed = coded.withColumn("_category", _filled(name, self.fills))
+            coded = lookup_join(keyed, vocabulary.toDF("_category", f"_{name}_code"), ["_category"])
+        # The lambda also keeps encoding out of whole-stage code generation, where it would make
+        # one very long method per query that the JVM compiles late or never.
+        numbers = F.transform(F.array(*map(number, ENCODED_ORDER)), lambda x: x.cast("double"))
+        return coded.select(*rows.columns, numbers.alias(output))
+
+    def sparse(self, encoded: Column) -> Column:
+        """An encoded row spread over its slots, as a struct of ``size``, ``indices`` and ``values``.
+
+        A one-hot input has a single entry: 1 in its category's slot, or 0 if it has no category.
+        """
+        indices, values = [], []
+        for name in filter(self.width, ENCODED_ORDER):
+            number = encoded[ENCODED_ORDER.index(name)]
+            within = F.greatest(number, F.lit(0)).cast("int") if name in ONE_HOT_INPUTS else 0
+            indices.append(F.lit(within + self.offset(name)))
+            values.append((number >= 0).cast("double") if name in ONE_HOT_INPUTS else number)
+        return F.struct(
+            F.lit(sum(map(self.width, ENCODED_ORDER))).alias("size"),
+            F.array(*indices).alias("indices"),
+            F.array(*values).alias("values"),
+        )
+
+    def vector(self, encoded: Column) -> Column:
+        """An encoded row without nulls as an MLlib vector, which is dense only if it is short."""
+        if self.vocabularies.keys() & set(ONE_HOT_INPUTS):
+            # Parsing is the only built-in way to make a sparse vector, whose type number is 0.
+            stored = F.struct(self.sparse(encoded).withField("type", F.lit(0)).alias("vector"))
+            return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+
+        def indicators(name: str) -> Column:
+            repeated = F.array_repeat(encoded[ENCODED_ORDER.index(name)], self.width(name))
+            return F.transform(repeated, lambda code, at: (code == at).cast("double"))
+
+        def as_they_are(names: Sequence[str]) -> Column:
+            return F.slice(encoded, ENCODED_ORDER.index(names[0]) + 1, len(names))
+
         parts = []
         for is_one_hot, names in groupby(ENCODED_ORDER, key=ONE_HOT_INPUTS.__contains__):
-            parts += map(self._indicators, names) if is_one_hot else [F.array(*map(number, names))]
-        return F.concat(*parts)
+            parts += map(indicators, names) if is_one_hot else [as_they_are(list(names))]
+        return array_to_vector(F.concat(*parts))
 
-    def _indicators(self, name: str) -> Column:
-        # The lambda also keeps encoding out of whole-stage code generation, where it would make
-        # one very long method per query that the JVM compiles late or never.
-        repeated = F.array_repeat(self.code(name), self.width(name))
-        return F.transform(repeated, lambda code, at: (code == at).cast("double"))
+    def save(self, spark: SparkSession, path: str) -> None:
+        for name, vocabulary in self.vocabularies.items():
+            vocabulary.write.parquet(f"{path}/vocabularies/{name}")
+        described = {"fills": self.fills, "sizes": self.sizes, "categories": self.categories}
+        Folder(spark, path).write_json("recipe.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        saved = Folder(spark, path).read_json("recipe.json")
+        vocabularies = {
+            name: spark.read.parquet(f"{path}/vocabularies/{name}")
+            for name in TEXT_INPUTS
+            if name not in saved["categories"]
+        }
+        return cls(**saved, vocabularies=vocabularies)
+
+
+def _filled(name: str, fills: Mapping[str, float | str]) -> Column:
+    """An input with its gaps filled, if the recipe fills it. NaN counts as missing."""
+    value = F.col(name) if name in TEXT_INPUTS else nan_to_null(F.col(name).cast("double"))
+    return F.coalesce(value, F.lit(fills[name])) if name in fills else value
 
 
 def fit_encoders(rows: DataFrame, recipe: Recipe, periods: Sequence[Period]) -> list[Encoder]:
     """One encoder per period, each from that period's rows alone, in passes that they share."""
     numeric_modes = [name for name in recipe.mode if name not in TEXT_INPUTS]
-    most_rows = len(periods) * MAX_CATEGORIES
+    commonest = first_rows(
+        category_counts(rows, periods),
+        LISTED_CATEGORIES + 1,
+        "rank",
+        ["period", "input_name"],
+        [F.desc("weight"), "value"],
+    )
     numbers, texts = concurrently(
         rows.sparkSession,
         lambda learned: learned.collect(),
-        [
-            numeric_fills(rows, periods, recipe.median, numeric_modes),
-            category_counts(rows, periods).limit(most_rows + 1),
-        ],
+        [numeric_fills(rows, periods, recipe.median, numeric_modes), commonest],
     )
-    if len(texts) > most_rows:
-        raise ValueError(f"the text inputs have over {MAX_CATEGORIES} values: too many to encode")
-    encoders = []
-    for period in range(len(periods)):
-        learned = {row.input_name: row.fill_value for row in numbers if row.period == period}
-        counts = {name: {} for name in TEXT_INPUTS}
-        for row in texts:
-            if row.period == period:
-                counts[row.input_name][row.value] = row.weight
-        encoders.append(_encoder(recipe, learned, counts))
-    return encoders
+    return [
+        _encoder(
+            period.select(rows),
+            recipe,
+            {row.input_name: row.fill_value for row in numbers if row.period == index},
+            sorted((row for row in texts if row.period == index), key=lambda row: row.rank),
+        )
+        for index, period in enumerate(periods)
+    ]
 
 
 def _encoder(
-    recipe: Recipe, learned: Mapping[str, float], counts: Mapping[str, Mapping[str | None, int]]
+    rows: DataFrame, recipe: Recipe, learned: Mapping[str, float], commonest: Sequence[Row]
 ) -> Encoder:
     fills = {name: TEXT_FILL if name in TEXT_INPUTS else NUMBER_FILL for name in recipe.constant}
     fills |= learned
-    categories = {}
-    for name, rows_per_value in counts.items():
-        seen = sorted(value for value in rows_per_value if value is not None)
+    sizes, categories, vocabularies = {}, {}, {}
+    for name in TEXT_INPUTS:
+        values = [row.value for row in commonest if row.input_name == name]
         if name in recipe.mode:
-            fills[name] = max(seen, key=rows_per_value.get, default=TEXT_FILL)
-        was_filled = name in fills and None in rows_per_value
-        categories[name] = sorted({*seen, fills[name]}) if was_filled else seen
-    return Encoder(dict(sorted(fills.items())), categories)
+            fills[name] = next((value for value in values if value is not None), TEXT_FILL)
+        if len(values) <= LISTED_CATEGORIES:
+            filled = {fills.get(name) if value is None else value for value in values}
+            categories[name] = sorted(filled - {None})
+            sizes[name] = len(categories[name])
+        else:
+            vocabularies[name] = _vocabulary(rows.select(_filled(name, fills).alias("category")))
+            sizes[name] = vocabularies[name].count()
+    return Encoder(dict(sorted(fills.items())), sizes, categories, vocabularies)
+
+
+def _vocabulary(categories: DataFrame) -> DataFrame:
+    distinct = stage(categories.dropna().distinct(), "categories")
+    numbered = with_position(distinct, "place", [], ["category"])
+    return stage(numbered.select("category", (F.col("place") - 1).alias("code")), "vocabulary")
 
 
 def numeric_fills(

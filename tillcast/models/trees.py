@@ -10,22 +10,33 @@ from pyspark.sql import functions as F
 
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.learners import RANDOM_FOREST
+from tillcast.models.recipes import ENCODED_ORDER
+from tillcast.schemas import ONE_HOT_INPUTS
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The nodes of all trees in one set of arrays. A row goes left if its slot is at most the
-    node's threshold. A leaf is its own child, and its ``value`` includes the tree's weight.
+    """The nodes of all trees in one set of arrays.
+
+    A node tests one ``input`` of an encoded row or, if its ``category`` is not negative, the
+    indicator of that category. A leaf is its own child, and its ``value`` includes the tree's
+    weight.
     """
 
     roots: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    slot: np.ndarray
+    input: np.ndarray
+    category: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
     training_rows: np.ndarray
 
+    def goes_left(self, node: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+        """Whether rows go left, given their ``numbers`` for the input that the node tests."""
+        tested = np.where(self.category[node] < 0, numbers, numbers == self.category[node])
+        return tested <= self.threshold[node]
+
     def predict(self, encoded: np.ndarray) -> np.ndarray:
         """The model's output for each row of a matrix of encoded inputs."""
         rows = np.arange(len(encoded))
@@ -33,7 +44,7 @@ class Ensemble:
         for root in self.roots:
             node = np.full(len(encoded), root)
             while (self.left[node] != node).any():
-                goes_left = encoded[rows, self.slot[node]] <= self.threshold[node]
+                goes_left = self.goes_left(node, encoded[rows, self.input[node]])
                 node = np.where(goes_left, self.left[node], self.right[node])
             output += self.value[node]
         return output
@@ -73,11 +84,15 @@ def read_ensemble(spark: SparkSession, model: Forecaster, path: str) -> Ensemble
     weights = np.array(model.trees.treeWeights)
     if model.learner is RANDOM_FOREST:
         weights /= len(weights)
+    offsets = np.array([model.encoder.offset(name) for name in ENCODED_ORDER])
+    inputs = np.searchsorted(offsets, slot, "right") - 1
+    is_one_hot = np.isin(ENCODED_ORDER, ONE_HOT_INPUTS)[inputs]
     return Ensemble(
         roots=index[number == 0],
         left=np.where(left < 0, index, index - number + left),
         right=np.where(right < 0, index, index - number + right),
-        slot=slot,
+        input=inputs,
+        category=np.where(is_one_hot, slot - offsets[inputs], -1),
         threshold=threshold,
         value=output * weights[tree],
         training_rows=rows,

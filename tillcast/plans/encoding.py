@@ -1,8 +1,6 @@
 """What the encoding recipes learn and produce, as tables that can be inspected."""
 
-from dataclasses import asdict
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.recipes import (
@@ -25,7 +23,6 @@ from tillcast.schemas import (
     PASSTHROUGH_INPUTS,
     TEXT_INPUTS,
 )
-from tillcast.sources.files import Folder
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import write_table
 
@@ -35,20 +32,17 @@ _CATEGORY = ["input_name", "category"]
 def write_encoded(features: DataFrame, training: Period, recipe: str, path: str) -> DataFrame:
     """Learn a recipe from the training rows, save it under ``path`` and write all rows encoded.
 
-    The table has each row's id, whether it ``is_train``, and its full numeric ``inputs``.
+    The table has each row's id, whether it ``is_train``, and its full numeric ``inputs`` as a
+    sparse vector. ``Encoder.load`` gives the recipe back, to apply to other rows. ``features`` is
+    read three times, so it should be a written table.
     """
-    spark = features.sparkSession
     (encoder,) = fit_encoders(features, recipe_named(recipe), [training])
-    Folder(spark, path).write_json("recipe.json", asdict(encoder))
-    encoded = features.select(
-        "row_id", training.holds().alias("is_train"), encoder.encoded().alias("inputs")
+    encoder.save(features.sparkSession, path)
+    inputs = encoder.sparse(F.col("encoded")).alias("inputs")
+    encoded = encoder.encode(features, "encoded")
+    return write_table(
+        encoded.select("row_id", training.holds().alias("is_train"), inputs), f"{path}/rows"
     )
-    return write_table(encoded, f"{path}/rows")
-
-
-def load_recipe(spark: SparkSession, path: str) -> Encoder:
-    """The fitted recipe that :func:`write_encoded` saved, to apply to other rows."""
-    return Encoder(**Folder(spark, path).read_json("recipe.json"))
 
 
 def by_input_name(encoded: DataFrame, encoder: Encoder) -> DataFrame:
@@ -56,13 +50,16 @@ def by_input_name(encoded: DataFrame, encoder: Encoder) -> DataFrame:
 
     A one-hot input is shown as text with one character per category.
     """
+    entries = {name: at for at, name in enumerate(filter(encoder.width, ENCODED_ORDER))}
 
     def shown(name: str) -> Column:
+        if name not in entries:
+            return F.lit("").alias(f"{name}_bits")
+        value = F.col("inputs.values")[entries[name]]
         if name in ONE_HOT_INPUTS:
-            indicators = F.slice("inputs", encoder.offset(name) + 1, encoder.width(name))
-            through_own = F.lpad(F.lit("1"), F.array_position(indicators, 1.0).cast("int"), "0")
+            place = F.col("inputs.indices")[entries[name]] - encoder.offset(name) + 1
+            through_own = F.lpad(value.cast("int").cast("string"), place, "0")
             return F.rpad(through_own, encoder.width(name), "0").alias(f"{name}_bits")
-        value = F.col("inputs")[encoder.offset(name)]
         if name in ORDINAL_INPUTS:
             return value.cast("int").alias(f"{name}_code")
         return value.alias(name)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models.recipes import Encoder
 from tillcast.operators import features
+from tillcast.operators.splits import Period
 from tillcast.plans import encoding, holdout, preparation
 from tillcast.queries import inputs
 from tillcast.queries.inputs import DEFAULTS
 from tillcast.schemas import FUTURE_DAYS, REPORT_COLUMNS, UPLOAD_ROWS
 from tillcast.settings import SAME_DAY_DIFFERENCES
-from tillcast.sources.scratch import new_folder
+from tillcast.sources.scratch import new_folder, stage
 from tillcast.sources.tables import read_table, write_table
 
 
@@ -89,10 +91,10 @@ def unseen_upload_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encode(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
-    rows, path = _described_history(spark, data_dir), new_folder(spark, "recipe")
-    training, _ = inputs.sides(spark, data_dir)
+    rows, path = stage(_described_history(spark, data_dir), "features"), new_folder(spark, "recipe")
+    training, _ = Period.of(rows).split(DEFAULTS.holdout_share)
     encoded = encoding.write_encoded(rows, training, recipe, path)
-    return encoding.by_input_name(encoded, encoding.load_recipe(spark, path))
+    return encoding.by_input_name(encoded, Encoder.load(spark, path))
 
 
 def encode_default_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
