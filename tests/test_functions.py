@@ -44,7 +44,7 @@ def test_literal_arrays_keep_awkward_values_exactly(spark):
     ("data_type", "accepted", "refused"),
     [
         ("int", {"7": 7, "-7.0": -7, "007": 7}, ["7.5", "1e3", "2147483648", "7 7", "٣", "\t7"]),
-        ("bigint", {"9007199254740993.0": 2**53 + 1}, ["9223372036854775808", "0x1F"]),
+        ("bigint", {"9007199254740993.0": 2**53 + 1}, ["9223372036854775808", "0x1F", "5.00"]),
         ("double", {"-2.25": -2.25, "3": 3.0}, ["1e3", "inf", "1,5", "1d", "."]),
         ("date", {"2016-02-29": date(2016, 2, 29)}, ["2015-02-29", "2016-2-9", "2016-02-29T00"]),
     ],

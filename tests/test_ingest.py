@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, values
-from tests.sample_data import day, frame, moment
+from tests.sample_data import day, frame, moment, report
 from tillcast.locations import open_future, open_history, open_stores
-from tillcast.plans import ingest
-from tillcast.schemas import CSV_FILES, HISTORY_FILE, STORES
+from tillcast.plans import corrections, ingest
+from tillcast.schemas import CSV_FILES, DAY_UPDATES, HISTORY_FILE, STORES
 from tillcast.sources.deliveries import lines_of_bodies, lines_of_folder, parse_lines
 from tillcast.sources.versioned import VersionedTable
 
@@ -60,6 +60,22 @@ def test_a_rerun_loads_no_file_twice(spark, tmp_path):
     assert ledger == [(1, 5, 3), (2, 0, 0), (3, 5, 3)]
 
 
+def test_row_ids_hold_when_an_earlier_file_is_loaded_later(spark, tmp_path):
+    def load(store, arrival):
+        lines = delivered(spark, HISTORY_FILE, (store, arrival, f"Store,Date\n{store},2014-12-01"))
+        return ingest.as_history(ingest.load_lines(lines, HISTORY_FILE, f"{tmp_path}/loaded"))
+
+    [(row_id,)] = values(load(store=1, arrival=9), "row_id")
+    stored = corrections.open_history(spark, f"{tmp_path}/history")
+    stored.replace(corrections.as_originals(load(store=2, arrival=3)))
+    fix = {**report(row_id, 1, 1, 777), "update_id": 1, "updated_at": moment(20)}
+    corrections.merge_updates(stored, frame(spark, DAY_UPDATES, [fix]))
+    assert values(stored.read(), "row_id", "store", "sales") == [
+        (row_id, 1, 777),
+        (row_id + 2**32, 2, None),
+    ]
+
+
 def test_an_older_store_file_that_is_loaded_later_does_not_win(spark, tmp_path):
     newer = (1, 5, "Store,StoreType\n1,x\n1,\n")
     older = (2, 4, "Store,StoreType\n1,a\n2,b\n")

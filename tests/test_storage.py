@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +11,8 @@ from tests.comparison import values
 from tests.sample_data import day, frame
 from tillcast.schemas import STORES
 from tillcast.sources.appended import AppendedTables
-from tillcast.sources.scratch import new_folder, shared_folder
+from tillcast.sources.files import Folder
+from tillcast.sources.scratch import new_folder, scratch_scope, shared_folder, stage
 from tillcast.sources.tables import read_checked, small_table, write_table
 from tillcast.sources.versioned import VersionedTable
 
@@ -70,6 +74,25 @@ def test_appended_tables_grow_together_or_not_at_all(spark, tmp_path):
     assert reopen().read("good").count() == reopen().read("bad").count() == 1
 
 
+def test_of_writers_that_publish_at_the_same_moment_exactly_one_wins(spark, tmp_path, monkeypatch):
+    write, drafted = Folder._write, Barrier(6, timeout=60)
+    monkeypatch.setattr(Folder, "_write", lambda *given: (write(*given), drafted.wait()))
+    folder = Folder(spark, str(tmp_path))
+    with ThreadPoolExecutor(6) as pool:
+        attempts = [pool.submit(folder.write_json, "1.json", writer) for writer in range(6)]
+    refused = [isinstance(attempt.exception(), FileExistsError) for attempt in attempts]
+    assert (sum(refused), folder.read_json("1.json")) == (5, refused.index(False))
+    assert [path.name for path in tmp_path.iterdir()] == ["1.json"]
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_its_results(spark):
+    with scratch_scope() as stage_result:
+        scratch = stage(spark.range(3), "scratch")
+        result = stage_result(scratch, "result")
+    assert not any(Path(file.removeprefix("file:")).exists() for file in scratch.inputFiles())
+    assert result.count() == 3
+
+
 def test_an_existing_path_is_never_overwritten(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -12,7 +12,7 @@ MISSING_MARKERS = ("", "NA", "NaN")
 # One field and the comma after it. A quoted field is a run of quoted pieces, since "" escapes ".
 _FIELD = r'( *(?:"[^"]*+")++ *|[^,]*+),'
 _QUOTED = r'(?s)\A *"(.*)" *\z'
-_INTEGER = r"\A([+-]?[0-9]+)(?:\.0+)?\z"
+_INTEGER = r"\A([+-]?[0-9]+)(?:\.0)?\z"
 _VALUE_PATTERNS = {
     "int": _INTEGER,
     "bigint": _INTEGER,

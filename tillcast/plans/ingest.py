@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.execution import cached
-from tillcast.operators.joins import join_back, lookup_join
+from tillcast.operators.joins import lookup_join
 from tillcast.operators.sequences import with_position
 from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import REPORT_COLUMNS, STORES, Layout
 from tillcast.sources.appended import AppendedTables
 from tillcast.sources.deliveries import is_data_line, parse_lines, summarise_files
+from tillcast.sources.scratch import scratch_scope, stage
 from tillcast.sources.versioned import VersionedTable
 
 LOADS = "loads"
@@ -18,7 +19,7 @@ _ORIGIN_SCHEMA = "arrived_at timestamp, file_id bigint, line_no int"
 _QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_no int, line string, reason string"
 _LEDGER_SCHEMA = (
     "file_id bigint, file_name string, arrived_at timestamp, absent_headers string, "
-    "data_lines bigint, bad_lines bigint"
+    "data_lines bigint, bad_lines bigint, file_no bigint"
 )
 
 
@@ -37,18 +38,26 @@ def load_lines(lines: DataFrame, layout: Layout, root: str) -> AppendedTables:
     loads = open_loads(lines.sparkSession, root, layout)
     if loads.version:
         lines = lookup_join(lines, loads.read("files").select("file_id"), ["file_id"], "left_anti")
-    with cached(parse_lines(lines, layout)) as parsed:
+    with scratch_scope(), cached(parse_lines(lines, layout)) as parsed:
         if parsed.count():
             loads.append(
                 {
                     "rows": parsed.where(is_data_line() & F.col("reason").isNull()),
                     "quarantine": parsed.where(F.col("reason").isNotNull()),
-                    "files": summarise_files(parsed),
+                    "files": _numbered(summarise_files(parsed), loads),
                 }
             )
     return loads
 
 
+def _numbered(files: DataFrame, loads: AppendedTables) -> DataFrame:
+    """New files in their order of arrival, numbered on from those that are already loaded."""
+    taken = loads.read("files").count() if loads.version else 0
+    arrival = ["arrived_at", "file_name", "file_id"]
+    placed = with_position(stage(files, "new-files"), "file_no", [], arrival)
+    return placed.withColumn("file_no", F.col("file_no") + taken)
+
+
 def line_outcomes(loads: AppendedTables, layout: Layout) -> DataFrame:
     """Every loaded data line with whether it was accepted and, if so, its values."""
     accepted = loads.read("rows").withColumn("accepted", F.lit(True))
@@ -58,13 +67,12 @@ def line_outcomes(loads: AppendedTables, layout: Layout) -> DataFrame:
 
 
 def as_history(loads: AppendedTables) -> DataFrame:
-    """Loaded sales lines as reports, with row ids that follow the order of files and lines.
+    """Loaded sales lines as reports, with row ids in the order of loads, files and lines.
 
-    The ids hold as long as no file is loaded that arrived before an already loaded one.
+    A file is numbered once, when it is loaded, so no later load changes an id.
     """
-    files = loads.read("files").select("arrived_at", "file_name", "file_id")
-    numbered = with_position(files, "file_no", [], files.columns).select("file_id", "file_no")
-    return join_back(loads.read("rows"), numbered, ["file_id"]).select(
+    numbered = loads.read("files").select("file_id", "file_no")
+    return lookup_join(loads.read("rows"), numbered, ["file_id"], "inner").select(
         (F.shiftleft("file_no", 32) + F.col("line_no")).alias("row_id"),
         *REPORT_COLUMNS,
         F.col("arrived_at").alias("received_at"),

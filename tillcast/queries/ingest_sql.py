@@ -3,8 +3,8 @@
 from tillcast.schemas import COLUMN_TYPES, CSV_HEADERS, FILE_LAYOUTS
 
 _PATTERNS = {
-    "int": r"[+-]?\d+(\.0+)?",
-    "bigint": r"[+-]?\d+(\.0+)?",
+    "int": r"[+-]?\d+(\.0)?",
+    "bigint": r"[+-]?\d+(\.0)?",
     "double": r"[+-]?(\d+\.?\d*|\.\d+)",
     "date": r"\d{4}-\d\d-\d\d",
 }

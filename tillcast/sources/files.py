@@ -2,11 +2,16 @@
 
 import hashlib
 import json
+import os
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Stores that have no atomic rename, but show an object only once it is complete.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def digest(content: Any) -> str:
     """A file name that stands for this JSON content."""
@@ -66,14 +71,35 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a file that readers see whole or not at all. An existing one is never replaced."""
+        """Create a file that readers see whole or not at all. Of rival writers, one succeeds."""
+        if not self._create_exclusively(self._locate(name), json.dumps(content, indent=1).encode()):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def _create_exclusively(self, target: Any, content: bytes) -> bool:
+        """Use the one operation of each kind of file system that refuses an existing name."""
+        scheme = self._system.getUri().getScheme()
         draft = self._locate(f".{uuid.uuid4().hex}.tmp")
-        stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            if scheme in OBJECT_STORES:
+                self._write(target, content)
+                return True
+            self._write(draft, content)
+            if scheme != "file":
+                return self._system.rename(draft, target)
+            os.link(*(path.toUri().getPath() for path in (draft, target)))
+            return True
+        except (FileExistsError, Py4JJavaError):
+            if self._system.exists(target):
+                return False
+            raise
         finally:
-            stream.close()
-        target = self._locate(name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
             self._system.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def _write(self, path: Any, content: bytes) -> None:
+        """S3A needs the option to refuse an existing object when the upload ends, not only now."""
+        builder = self._system.createFile(path).recursive().overwrite(False)
+        stream = builder.opt("fs.option.create.conditional.overwrite", "true").build()
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
