@@ -12,10 +12,14 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_table, run_sql, values
 from tests.options import SMALL_MODEL
 from tests.sample_data import as_arrow, day, frame, report
+from tests.test_scoring import OPEN_DAY, csv_body
 from tillcast.plans.scoring import score_requested_uploads
 from tillcast.queries import inputs, scoring, streams, streams_sql
-from tillcast.schemas import STORE_DAYS, UPLOAD_ROWS, UPLOADS
+from tillcast.schemas import MODEL_INPUTS, STORE_DAYS, UPLOAD_ROWS, UPLOADS
 from tillcast.sources.commits import CommitLog
+from tillcast.sources.deliveries import arriving_files
+from tillcast.sources.files import Folder
+from tillcast.sources.scratch import shared_folder
 from tillcast.sources.tables import read_table, stream_files, table_path
 from tillcast.streaming.history import (
     CleanHistory,
@@ -24,7 +28,7 @@ from tillcast.streaming.history import (
     NextDayInputs,
     open_cleaned_reports,
 )
-from tillcast.streaming.scoring import UploadPredictions
+from tillcast.streaming.scoring import FilePredictions, UploadPredictions
 
 
 class Inbox:
@@ -135,3 +139,32 @@ def test_streamed_files_are_scored_as_in_one_batch(spark, data_dir):
     at_once = scoring.score_csv_files(spark, data_dir, SMALL_MODEL)
     assert not at_once.isEmpty()
     assert_same_table(streams.score_arriving_files(spark, data_dir, SMALL_MODEL), at_once)
+
+
+@pytest.mark.parametrize("restart", [False, True], ids=["with the next batch", "at a restart"])
+def test_rows_that_precede_their_request_are_scored_once(spark, run, messy_dir, tmp_path, restart):
+    inbox = Inbox(spark, messy_dir, UPLOAD_ROWS, tmp_path)
+    output = UploadPredictions(spark, f"{tmp_path}/predictions")
+    uploads = read_table(spark, messy_dir, UPLOADS)
+    incomplete = [uploads.where("upload_id > 0")] * (1 if restart else 2)
+    read_uploads = partial(next, iter(incomplete), uploads)
+
+    def catch_up(*parts):
+        inbox.deliver(*parts)
+        output.follow(inbox.stream, read_uploads, run.model).awaitTermination()
+        return [rows.where("upload_id = 0").count() for rows in (output.waiting(), output.read())]
+
+    assert catch_up(0) == [25, 0]
+    assert catch_up(*([] if restart else [1])) == catch_up() == [0, 25]
+
+
+def test_an_arriving_file_is_read_in_splits_and_leaves_no_scratch(spark, run, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "week [1].csv").write_text(csv_body(MODEL_INPUTS, *[OPEN_DAY] * 40))
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    output = FilePredictions(spark, f"{tmp_path}/predictions")
+    output.follow(arriving_files(spark, f"{tmp_path}/inbox"), run.model).awaitTermination()
+    assert values(output.read(), "line_no") == list(zip(range(1, 41)))
+    assert scratch.names() == before

@@ -5,6 +5,8 @@ lines: ``file_id``, ``file_name``, ``arrived_at``, ``line_no`` and ``line``, alo
 header bound to a layout. Line 0 stands for the header, and data lines count from 1.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ LINES_PER_CHUNK = 256
 MIN_BYTES_PER_TASK = 200_000
 
 _BINDING = ("_field_count", "_positions")
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def lines_of_bodies(files: DataFrame, layout: Layout) -> DataFrame:
@@ -34,7 +37,7 @@ def lines_of_bodies(files: DataFrame, layout: Layout) -> DataFrame:
     return lines.repartition(tasks, "file_id", chunk)
 
 
-def lines_of_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def lines_of_folder(spark: SparkSession, path: str | list[str], layout: Layout) -> DataFrame:
     """The lines of the files at ``path``. Large files are read in splits, by many tasks."""
     text = (
         spark.read.text(path, lineSep="\n")
@@ -65,9 +68,20 @@ def lines_of_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame
 
 
 def arriving_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text files that arrive at ``path`` as a stream of rows, each with its whole ``body``."""
-    texts = file_stream(spark).text(path, wholetext=True)
-    return texts.select(*_file_identity(), F.col("value").alias("body"))
+    """The files that arrive at ``path``, as a stream of their paths. None is opened yet."""
+    listing = file_stream(spark).format("binaryFile").schema(_LISTING_SCHEMA).load(path)
+    return listing.select("path")
+
+
+def lines_of_arrivals(files: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of a micro-batch of files, given either with their bodies or as paths.
+
+    The stream bounds the paths of a batch, and the files behind them are read in splits.
+    """
+    if "body" in files.columns:
+        return lines_of_bodies(files, layout)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.collect()]
+    return lines_of_folder(files.sparkSession, literal_paths, layout)
 
 
 def _file_identity() -> list[Column]:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.models.forecaster import Forecaster
+from tillcast.operators.joins import lookup_join
 from tillcast.plans.scoring import FILE_PREDICTIONS_SCHEMA, score_files, score_requested_uploads
-from tillcast.schemas import SCORING_FILE
+from tillcast.schemas import SCORING_FILE, UPLOAD_ROWS
 from tillcast.sources.appended import AppendedTables
 from tillcast.sources.commits import CommitLog
-from tillcast.sources.deliveries import lines_of_bodies
+from tillcast.sources.deliveries import lines_of_arrivals
 from tillcast.sources.tables import read_folders
 from tillcast.streaming.sinks import is_applied, start
 
 _SCHEMAS = {
     "predictions": "upload_id bigint, row_no int, requested string, "
-    "root_prediction double, prediction double"
+    "root_prediction double, prediction double",
+    "waiting": UPLOAD_ROWS.schema,
 }
 
 
@@ -36,17 +38,26 @@ class UploadPredictions:
         """Score a stream of uploaded rows.
 
         The table of requests keeps growing while the stream runs, so ``read_uploads`` is called
-        for each micro-batch. A request has to be recorded before its rows arrive.
+        for each micro-batch. Rows that arrive before their request wait. They are scored with the
+        first micro-batch after it is recorded, or when the stream is next started.
         """
 
         def score_batch(rows: DataFrame, number: int) -> None:
             output = self._output()
             if not is_applied(output.last_batch, number):
-                scored = score_requested_uploads(model, rows, read_uploads())
-                output.append({"predictions": scored}, number)
+                _settle(output, rows.unionByName(_waiting(output)), read_uploads(), model, number)
 
+        output = self._output()
+        if output.version:
+            waiting, uploads = _waiting(output), read_uploads()
+            if not waiting.join(uploads, "upload_id", "left_semi").isEmpty():
+                _settle(output, waiting, uploads, model, output.last_batch)
         return start(upload_rows, score_batch, self._root, every)
 
+    def waiting(self) -> DataFrame:
+        """The uploaded rows for which no request has been seen yet."""
+        return _waiting(self._output())
+
     def read(self) -> DataFrame:
         return self._output().read("predictions")
 
@@ -54,6 +65,22 @@ class UploadPredictions:
         return AppendedTables(self._spark, f"{self._root}/output", _SCHEMAS)
 
 
+def _waiting(output: AppendedTables) -> DataFrame:
+    """Every batch carries all the rows that still wait forward, so only the newest one counts."""
+    return output.read("waiting", after_version=output.version - 1)
+
+
+def _settle(
+    output: AppendedTables, rows: DataFrame, uploads: DataFrame, model: Forecaster, number: int
+) -> None:
+    """In one step, publish the predictions that are asked for and the rows that have no request."""
+    parts = {
+        "predictions": score_requested_uploads(model, rows, uploads),
+        "waiting": lookup_join(rows, uploads.select("upload_id"), ["upload_id"], "left_anti"),
+    }
+    output.append(parts, number)
+
+
 class FilePredictions:
     """The scoring job's output for each micro-batch of CSV files, published under ``root``."""
 
@@ -64,13 +91,13 @@ class FilePredictions:
     def follow(
         self, files: DataFrame, model: Forecaster, every: str | None = None
     ) -> StreamingQuery:
-        """Score a stream of files with their bodies. A refused file does not stop the others."""
+        """Score a stream of files, as paths or with bodies. A refused file stops no other."""
 
         def score_batch(arrived: DataFrame, number: int) -> None:
             newest = next(self._batches.newest_first(), None)
             if not is_applied(newest.details["batch"] if newest else None, number):
                 draft = self._batches.draft()
-                score_files(model, lines_of_bodies(arrived, SCORING_FILE), draft)
+                score_files(model, lines_of_arrivals(arrived, SCORING_FILE), draft)
                 self._batches.publish(draft, {"batch": number})
 
         return start(files, score_batch, self._root, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.sources.files import Folder
+from tillcast.sources.scratch import scratch_scope
 from tillcast.sources.versioned import VersionedTable
 
 
@@ -15,13 +16,18 @@ def start(
     """Hand each micro-batch to ``add_batch``, resuming from the checkpoint under ``root``.
 
     The stream polls ``every`` interval, such as '30 seconds'. Without one, it takes what has
-    arrived and stops.
+    arrived and stops. A batch's scratch tables are removed when it ends.
     """
+
+    def add_and_release(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            add_batch(rows, number)
+
     entries = Folder(stream.sparkSession, root).names()
     if entries and "checkpoint" not in entries:
         raise ValueError(f"{root} has content but no checkpoint, so rows would be added twice")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(add_and_release).trigger(**trigger)
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
