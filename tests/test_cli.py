@@ -131,6 +131,7 @@ def test_experiments_run_with_the_given_settings(tillcast, messy_dir, tmp_path,
 
 def test_merged_history_can_be_used_as_an_input(spark, tillcast, tmp_path):
     merge = "merge --table ~/history --updates @/day_updates.parquet --features ~/features"
+    merge += " --span 100"
     assert tillcast(merge) == 1
     assert tillcast(f"{merge} --history @/store_days.parquet") == tillcast(merge) == 0
     rebuilt = corrections.lag_features(open_history(spark, f"{tmp_path}/history"))
@@ -142,9 +143,9 @@ def test_streams_catch_up_and_stop(spark, tillcast, run, tmp_path):
     uploads = "--arriving @/upload_rows.parquet --uploads @/uploads.parquet"
     for command in (
         f"stream-clean {reports} --stores @/stores.parquet --table ~/CleanHistory",
-        f"stream-totals {reports} --table ~/DailyTotals",
-        f"stream-latest {reports} --table ~/LatestReports",
-        f"stream-next-day {reports} --table ~/NextDayInputs",
+        f"stream-totals {reports} --table ~/DailyTotals --span 100",
+        f"stream-latest {reports} --table ~/LatestReports --span 100",
+        f"stream-next-day {reports} --table ~/NextDayInputs --span 100",
         f"stream-uploads {uploads} --runs {run.root} --table ~/UploadPredictions",
     ):
         assert tillcast(command) == 0, command

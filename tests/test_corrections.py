@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql, values
-from tests.sample_data import frame, moment, report
+from tests.sample_data import day, frame, moment, report
 from tillcast.plans import corrections
 from tillcast.queries import inputs
 from tillcast.queries.corrections_sql import MERGE_DAY_UPDATES_SQL
@@ -12,7 +12,7 @@ from tillcast.sources.tables import read_table
 
 @pytest.fixture
 def history(spark, messy_dir, tmp_path):
-    table = corrections.open_history(spark, f"{tmp_path}/history")
+    table = corrections.open_history(spark, f"{tmp_path}/history", span=30)
     table.replace(corrections.as_originals(inputs.history(spark, messy_dir)))
     return table
 
@@ -33,24 +33,25 @@ def test_merging_in_batches_equals_merging_at_once_and_can_be_repeated(history,
     assert history.version == version
 
 
-def test_a_report_that_moves_leaves_its_month_and_no_other_is_rewritten(spark, tmp_path):
+def test_a_report_that_moves_leaves_its_day_and_no_other_is_rewritten(spark, tmp_path):
     reports = [report(1, 1, 1, 500), report(2, 1, 40, 600), report(3, 1, 70, 700)]
     table = corrections.open_history(spark, str(tmp_path))
     table.replace(corrections.as_originals(frame(spark, STORE_DAYS, reports)))
-    january = table.read({"201501"}).inputFiles()
+    january = table.read({str(day(40))}).inputFiles()
     move = {**report(1, 1, 71, None), "update_id": 9, "updated_at": moment(1)}
     corrections.merge_updates(table, frame(spark, DAY_UPDATES, [move]))
-    assert values(table.read({"201412", "201502"}), "row_id", "sales", "origin") == [
+    touched = table.read({str(day(number)) for number in (1, 70, 71)})
+    assert values(touched, "row_id", "sales", "origin") == [
         (1, None, "updated"),
         (3, 700, "original"),
     ]
-    assert table.read({"201501"}).inputFiles() == january
+    assert table.read({str(day(40))}).inputFiles() == january
 
 
 def test_refreshed_features_equal_a_rebuild_even_after_missed_merges(
     spark, history, batches, tmp_path
 ):
-    features = corrections.open_features(spark, f"{tmp_path}/features")
+    features = corrections.open_features(spark, f"{tmp_path}/features", span=30)
     corrections.follow_history(features, history)
     for batch in batches:
         corrections.merge_updates(history, batch)
@@ -60,3 +61,25 @@ def test_refreshed_features_equal_a_rebuild_even_after_missed_merges(
     version = features.version
     assert corrections.refresh_features(features, history.read()).isEmpty()
     assert features.version == version
+
+
+def test_an_early_edit_recomputes_and_rewrites_only_its_neighbours(spark, tmp_path, monkeypatch):
+    reports = [report(100 * store + at, store, at, 500 + at) for store in (1, 2) for at in range(30)]
+    features = corrections.open_features(spark, str(tmp_path))
+    features.replace(corrections.lag_features(frame(spark, STORE_DAYS, reports)))
+    before = set(features.read().inputFiles())
+    reports[10] = report(110, 1, 10, 9000)
+    rebuilt = corrections.lag_features(frame(spark, STORE_DAYS, reports))
+
+    recomputed, add_lags = [], corrections.with_lag_inputs
+
+    def recording(rows, settings):
+        recomputed.extend(values(rows, "row_id"))
+        return add_lags(rows, settings)
+
+    monkeypatch.setattr(corrections, "with_lag_inputs", recording)
+    corrections.refresh_features(features, frame(spark, STORE_DAYS, [reports[10]]))
+    assert recomputed == list(zip(range(103, 118)))
+    replaced = before - set(features.read().inputFiles())
+    assert {file.split("/")[-2][-10:] for file in replaced} == {str(day(n)) for n in range(10, 18)}
+    assert_same_table(features.read(), rebuilt)

@@ -14,7 +14,7 @@ from tillcast.sources.appended import AppendedTables
 from tillcast.sources.files import Folder
 from tillcast.sources.scratch import new_folder, scratch_scope, shared_folder, stage
 from tillcast.sources.tables import read_checked, small_table, write_table
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.versioned import VersionedTable, by_day
 
 SCHEMA = "sale_date date, sales int"
 DECEMBER, JANUARY, FEBRUARY = day(1), day(40), day(70)
@@ -27,7 +27,7 @@ def failing(rows):
 @pytest.fixture
 def open_table(spark, tmp_path):
     def reopen():
-        return VersionedTable(spark, str(tmp_path), SCHEMA, month_of="sale_date")
+        return VersionedTable(spark, str(tmp_path), SCHEMA, by_day())
 
     reopen().replace(small_table(spark, [(DECEMBER, 1), (JANUARY, 2), (FEBRUARY, 3)], SCHEMA))
     return reopen
@@ -35,10 +35,10 @@ def open_table(spark, tmp_path):
 
 def test_a_change_rewrites_only_its_partitions(spark, open_table):
     earlier = open_table()
-    open_table().replace(small_table(spark, [(JANUARY, 20)], SCHEMA), {"201501", "201502"})
+    open_table().replace(small_table(spark, [(JANUARY, 20)], SCHEMA), {str(JANUARY), str(FEBRUARY)})
     later = open_table()
     assert values(later.read()) == [(DECEMBER, 1), (JANUARY, 20)]
-    assert later.read({"201412"}).inputFiles() == earlier.read({"201412"}).inputFiles()
+    assert later.read({str(DECEMBER)}).inputFiles() == earlier.read({str(DECEMBER)}).inputFiles()
     assert values(later.written_since(earlier.version)) == [(JANUARY, 20)]
     assert earlier.read().count() == 3
 
@@ -60,7 +60,7 @@ def test_a_change_based_on_an_outdated_version_is_refused(open_table):
 
 def test_rows_outside_the_named_partitions_are_refused(spark, open_table):
     with pytest.raises(ValueError, match="cannot replace"):
-        open_table().replace(small_table(spark, [(DECEMBER, 9)], SCHEMA), {"201501"})
+        open_table().replace(small_table(spark, [(DECEMBER, 9)], SCHEMA), {str(JANUARY)})
 
 
 def test_appended_tables_grow_together_or_not_at_all(spark, tmp_path):

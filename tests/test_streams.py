@@ -72,7 +72,8 @@ def crash_after_first_commit(monkeypatch):
     ids=["daily totals", "latest reports", "next-day inputs"],
 )
 def test_no_report_is_lost_or_counted_twice(spark, messy_dir, tmp_path, monkeypatch, kind, sql):
-    inbox, table = Inbox(spark, messy_dir, STORE_DAYS, tmp_path), kind(spark, f"{tmp_path}/table")
+    inbox = Inbox(spark, messy_dir, STORE_DAYS, tmp_path)
+    table = kind(spark, f"{tmp_path}/table", span=30)
     inbox.deliver(0)
     table.follow(inbox.stream).awaitTermination()
     inbox.deliver(1, 2)
@@ -83,6 +84,15 @@ def test_no_report_is_lost_or_counted_twice(spark, messy_dir, tmp_path, monkeypa
     assert_same_table(table.read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("kind", [LatestReports, NextDayInputs])
+def test_one_late_report_rewrites_one_partition(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path))
+    table.add_batch(frame(spark, STORE_DAYS, (report(at, at, at, 500) for at in range(8))), 0)
+    before = set(table.read().inputFiles())
+    table.add_batch(frame(spark, STORE_DAYS, [report(9, 3, 3, 600)]), 1)
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (8, 7)
+
+
 def test_cleaned_and_dropped_reports_are_each_written_once(spark, messy_dir, tmp_path, monkeypatch):
     inbox = Inbox(spark, messy_dir, STORE_DAYS, tmp_path)
     history = CleanHistory(spark, f"{tmp_path}/tables", inputs.stores(spark, messy_dir))

@@ -126,9 +126,15 @@ def _add_upkeep_jobs(job: AddJob) -> None:
     merge.add_argument("--history", metavar="PATH", help="what the table starts from, if it is new")
     merge.add_argument("--features", metavar="PATH", help="also keep lag features in this folder")
     job(commands.stream_clean, "arriving", "stores", "table")
-    job(commands.stream_totals, "arriving", "table")
-    job(commands.stream_latest, "arriving", "table")
-    job(commands.stream_next_day, "arriving", "table")
+    for partitioned in (
+        merge,
+        job(commands.stream_totals, "arriving", "table"),
+        job(commands.stream_latest, "arriving", "table"),
+        job(commands.stream_next_day, "arriving", "table"),
+    ):
+        partitioned.add_argument(
+            "--span", type=int, default=1, help="days or store buckets per partition of a new table"
+        )
     job(commands.stream_uploads, "runs", "arriving", "uploads", "table", name_help=RUN_NAME)
     job(commands.stream_files, "runs", "arriving", "table", name_help=RUN_NAME)
 

@@ -215,14 +215,15 @@ def forecast(spark: SparkSession, settings: Settings, options: Namespace) -> Non
 
 def merge(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Upsert corrections into the stored history, and refresh its stored lag features."""
-    history = corrections.open_history(spark, options.table)
+    history = corrections.open_history(spark, options.table, options.span)
     if not history.version:
         if not options.history:
             raise ValueError(f"{options.table} holds no history yet; name one with --history")
-        history.replace(corrections.as_originals(open_history(spark, options.history)))
+        originals = corrections.as_originals(open_history(spark, options.history))
+        history.replace(history.gathered(originals))
     corrections.merge_updates(history, read_checked(spark, options.updates, DAY_UPDATES))
     if options.features:
-        features = corrections.open_features(spark, options.features)
+        features = corrections.open_features(spark, options.features, options.span)
         corrections.follow_history(features, history, settings.cleaning)
 
 
@@ -234,17 +235,17 @@ def stream_clean(spark: SparkSession, settings: Settings, options: Namespace) ->
 
 def stream_totals(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep the chain's totals per trading day current."""
-    _follow(spark, DailyTotals(spark, options.table), options)
+    _follow(spark, DailyTotals(spark, options.table, options.span), options)
 
 
 def stream_latest(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep one current report per store and day."""
-    _follow(spark, LatestReports(spark, options.table), options)
+    _follow(spark, LatestReports(spark, options.table, options.span), options)
 
 
 def stream_next_day(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep each store's lag inputs for its next forecast current."""
-    _follow(spark, NextDayInputs(spark, options.table, settings.cleaning), options)
+    _follow(spark, NextDayInputs(spark, options.table, settings.cleaning, options.span), options)
 
 
 def stream_uploads(spark: SparkSession, settings: Settings, options: Namespace) -> None:

@@ -18,11 +18,6 @@ def iso_weekday(day: Column) -> Column:
     return F.weekday(day) + 1
 
 
-def month_number(day: Column) -> Column:
-    """The calendar month as an integer such as 201407."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def strictly_between(day: Column, after: date, before: date) -> Column:
     """Whether ``day`` lies inside the period, both ends excluded."""
     return (day > F.lit(after)) & (day < F.lit(before))

@@ -102,6 +102,41 @@ def tails_with_lead_in(series: DataFrame, dates: DataFrame, depth: int) -> DataF
     return stage(marked.where("in_tail").unionByName(lead_in.drop("_age")), "series-tails")
 
 
+def days_around_edits(series: DataFrame, edits: DataFrame, depth: int) -> DataFrame:
+    """The store days that are needed to bring lags of ``depth`` rows in line with some edits.
+
+    ``edits`` gives the store and date at which rows were added, changed or removed. Those days
+    and the ones that hold the next ``depth`` rows are ``affected``; the days that hold the
+    ``depth`` rows before only lead in.
+    """
+    day = ["store", "sale_date"]
+    own = lookup_join(series.select(*day), edits.select("store").distinct(), ["store"], "left_semi")
+    marked = own.withColumn("is_edit", F.lit(False)).unionByName(
+        edits.select(*day, F.lit(True).alias("is_edit"))
+    )
+    days = marked.groupBy(*day).agg(
+        F.count_if(~F.col("is_edit")).alias("rows"), F.bool_or("is_edit").alias("edited")
+    )
+
+    def is_near(direction: Column) -> Column:
+        """Whether fewer than ``depth`` rows lie between a day and the last edit in this order."""
+        so_far = Window.partitionBy("store").orderBy(direction)
+        last_edit = F.last(F.when(F.col("edited"), F.col("extent")), True).over(so_far)
+        extent = F.col("extent")
+        between = F.greatest(extent["start"] - last_edit["end"], last_edit["start"] - extent["end"])
+        return F.coalesce(between < depth, F.lit(False))
+
+    end = F.sum("rows").over(Window.partitionBy("store").orderBy("sale_date"))
+    start = end - F.col("rows")
+    placed = days.withColumn("extent", F.struct(start.alias("start"), end.alias("end")))
+    reached = placed.select(
+        *day,
+        is_near(F.asc("sale_date")).alias("affected"),
+        is_near(F.desc("sale_date")).alias("leads_in"),
+    )
+    return reached.where("affected OR leads_in").drop("leads_in")
+
+
 def union_history_future(history: DataFrame, future: DataFrame) -> DataFrame:
     """Both tables' rows by column name, flagged by ``is_future``; absent columns are null."""
     return history.withColumn("is_future", F.lit(False)).unionByName(

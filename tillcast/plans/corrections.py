@@ -1,6 +1,7 @@
 """Applying corrections and late additions to the stored history and its lag features.
 
-Both tables are partitioned by month, and a change rewrites only the months that it touches.
+Both tables are partitioned by day, and a change rewrites only the partitions that it touches. A
+small table can be created with a ``span`` of several days per partition.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.lags import lookback
 from tillcast.operators.cleaning import clean
-from tillcast.operators.features import tails_with_lead_in, with_lag_inputs
+from tillcast.operators.features import days_around_edits, with_lag_inputs
+from tillcast.operators.joins import join_back
 from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import REPORT_COLUMNS, ddl
 from tillcast.settings import SAME_DAY_DIFFERENCES, CleaningRules
-from tillcast.sources.scratch import stage
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.scratch import scratch_scope, stage
+from tillcast.sources.versioned import VersionedTable, by_day
 
 SERIES_COLUMNS = ("store", "sale_date", "sales")
 FEATURE_VALUES = (*SERIES_COLUMNS, "lag1", "lag7", "rolling_3", "rolling_7")
@@ -23,14 +25,14 @@ _HISTORY_SCHEMA = (
 )
 
 
-def open_history(spark: SparkSession, root: str) -> VersionedTable:
+def open_history(spark: SparkSession, root: str, span: int = 1) -> VersionedTable:
     """The stored history: the current version of each report, and where that came from."""
-    return VersionedTable(spark, root, _HISTORY_SCHEMA, month_of="sale_date")
+    return VersionedTable(spark, root, _HISTORY_SCHEMA, by_day(span))
 
 
-def open_features(spark: SparkSession, root: str) -> VersionedTable:
+def open_features(spark: SparkSession, root: str, span: int = 1) -> VersionedTable:
     """The stored lag features of the reports that survive cleaning."""
-    return VersionedTable(spark, root, ddl(["row_id", *FEATURE_VALUES]), month_of="sale_date")
+    return VersionedTable(spark, root, ddl(["row_id", *FEATURE_VALUES]), by_day(span))
 
 
 def as_originals(reports: DataFrame) -> DataFrame:
@@ -74,8 +76,9 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_updates(history: VersionedTable, updates: DataFrame) -> None:
     """Upsert the updates. Their order, grouping and repeats make no difference to the result."""
-    winners = stage(winning_updates(history.read(), updates), "winning-updates")
-    _apply(history, winners, winners)
+    with scratch_scope():
+        winners = stage(winning_updates(history.read(), updates), "winning-updates")
+        _apply(history, winners, winners)
 
 
 def _apply(
@@ -83,11 +86,11 @@ def _apply(
 ) -> None:
     """Takes out the rows that ``changes`` names and puts ``new_rows`` in, as one new version."""
     dates = changes.select(F.explode(F.array("sale_date", "stored_date")).alias("sale_date"))
-    months = table.partitions_of(dates.dropna())
-    if months:
-        unchanged = table.read(months).join(changes.select("row_id"), "row_id", "left_anti")
+    touched = table.partitions_of(dates.dropna())
+    if touched:
+        unchanged = table.read(touched).join(changes.select("row_id"), "row_id", "left_anti")
         added = table.gathered(new_rows.select(*unchanged.columns))
-        table.replace(unchanged.unionByName(added), months, batch)
+        table.replace(unchanged.unionByName(added), touched, batch)
 
 
 def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -104,7 +107,8 @@ def follow_history(
     Only changed reports are cleaned again, so other ``rules`` call for a new feature table.
     """
     if features.last_batch is None:
-        features.replace(lag_features(history.read(), rules), batch=history.version)
+        built = features.gathered(lag_features(history.read(), rules))
+        features.replace(built, batch=history.version)
     elif features.last_batch < history.version:
         merged = history.written_since(features.last_batch, among=F.col("update_id").isNotNull())
         refresh_features(features, stage(merged, "changed-reports"), rules, history.version)
@@ -121,7 +125,8 @@ def refresh_features(
     Returns the rows that were ``added``, ``changed`` or ``removed``, with their new values.
     Reports that are already reflected change nothing, so a rerun is harmless.
     """
-    changes = stage(_feature_changes(features.read(), reports, rules), "feature-changes")
+    with scratch_scope() as stage_result:
+        changes = stage_result(_feature_changes(features.read(), reports, rules), "feature-changes")
     _apply(features, changes, changes.where(F.col("change_kind") != "removed"), history_version)
     return changes.drop("stored_date")
 
@@ -135,10 +140,11 @@ def _feature_changes(stored: DataFrame, reports: DataFrame, rules: CleaningRules
     places = edits.select("store", "sale_date").union(
         edits.select("before.store", "before.sale_date")
     )
-    affected = tails_with_lead_in(series, places.dropna(), lookback(diff_shift=0))
+    days = days_around_edits(series, places.dropna(), lookback(diff_shift=0))
+    nearby = stage(join_back(series, days, ["store", "sale_date"]), "rows-around-edits")
     differing = (
-        with_lag_inputs(affected, SAME_DAY_DIFFERENCES)
-        .where(F.col("in_tail") & ~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
+        with_lag_inputs(nearby, SAME_DAY_DIFFERENCES)
+        .where(F.col("affected") & ~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
         .withColumn("change_kind", F.when(before.isNull(), "added").otherwise("changed"))
     )
     removed = edits.where(~F.col("is_kept") & before.isNotNull()).select(

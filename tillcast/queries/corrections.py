@@ -7,12 +7,14 @@ from tillcast.queries.inputs import DEFAULTS, history
 from tillcast.schemas import DAY_UPDATES
 from tillcast.sources.scratch import new_folder, stage
 from tillcast.sources.tables import read_table
+from tillcast.sources.versioned import span_for
 
 
 def merge_day_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a table and upsert the corrections and late additions into it."""
-    table = corrections.open_history(spark, new_folder(spark, "history"))
-    table.replace(corrections.as_originals(history(spark, data_dir)))
+    originals = corrections.as_originals(history(spark, data_dir))
+    table = corrections.open_history(spark, new_folder(spark, "history"), span_for(originals))
+    table.replace(table.gathered(originals))
     corrections.merge_updates(table, read_table(spark, data_dir, DAY_UPDATES))
     return table.read().drop("version_at")
 
@@ -20,7 +22,7 @@ def merge_day_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's lag features, apply the updates to them and list what changed."""
     originals = corrections.as_originals(history(spark, data_dir))
-    table = corrections.open_features(spark, new_folder(spark, "lag-features"))
-    table.replace(corrections.lag_features(originals, DEFAULTS.cleaning))
+    table = corrections.open_features(spark, new_folder(spark, "lag-features"), span_for(originals))
+    table.replace(table.gathered(corrections.lag_features(originals, DEFAULTS.cleaning)))
     winners = corrections.winning_updates(originals, read_table(spark, data_dir, DAY_UPDATES))
     return corrections.refresh_features(table, stage(winners, "winning-updates"), DEFAULTS.cleaning)

@@ -10,6 +10,7 @@ from tillcast.schemas import CSV_FILES, STORE_DAYS, UPLOAD_ROWS, UPLOADS, Layout
 from tillcast.settings import Settings
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, stream_files, table_path
+from tillcast.sources.versioned import span_for
 from tillcast.streaming.history import (
     CleanHistory,
     DailyTotals,
@@ -24,6 +25,10 @@ def _arriving(spark: SparkSession, data_dir: str, layout: Layout = STORE_DAYS) -
     return stream_files(spark, table_path(data_dir, layout), layout)
 
 
+def _span(spark: SparkSession, data_dir: str) -> int:
+    return span_for(read_table(spark, data_dir, STORE_DAYS))
+
+
 def stream_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports as they arrive and append them to the history, setting dropped ones aside."""
     root = new_folder(spark, "clean-history")
@@ -45,21 +50,22 @@ def stream_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the chain's totals per trading day current as reports arrive, late ones included."""
-    table = DailyTotals(spark, new_folder(spark, "daily-totals"))
+    table = DailyTotals(spark, new_folder(spark, "daily-totals"), _span(spark, data_dir))
     table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read()
 
 
 def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly one current report per store and day while reports are sent again."""
-    table = LatestReports(spark, new_folder(spark, "latest-reports"))
+    table = LatestReports(spark, new_folder(spark, "latest-reports"), _span(spark, data_dir))
     table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read().drop("received_at")
 
 
 def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's lag inputs for its next forecast current, in any order of arrival."""
-    table = NextDayInputs(spark, new_folder(spark, "next-day-inputs"), DEFAULTS.cleaning)
+    root = new_folder(spark, "next-day-inputs")
+    table = NextDayInputs(spark, root, DEFAULTS.cleaning, _span(spark, data_dir))
     table.follow(_arriving(spark, data_dir)).awaitTermination()
     return table.read().drop("recent")
 

@@ -6,13 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.calendar import month_number
+from tillcast.execution import source_bytes
 from tillcast.sources.commits import CommitLog
 from tillcast.sources.files import Folder
 from tillcast.sources.tables import read_folders
 
-_MONTH = "month"
-_WHOLE_TABLE = "all"
+MIN_PARTITION_BYTES = 16 << 20
+# About how many partitions a table has at its finest: its buckets, or three years of days.
+FINEST_PARTITIONS = 1024
+MAX_SPAN = 128
+WHOLE_TABLE = "'all'"
+
+_PARTITION = "partition"
+
+
+def by_day(span: int = 1) -> str:
+    """A partition for every ``span`` trading days, named by the first of them."""
+    return f"date_sub(sale_date, pmod(unix_date(sale_date), {span}))"
+
+
+def by_store(span: int = 1) -> str:
+    """A partition for every ``span`` of the hash buckets of the stores."""
+    return f"pmod(hash(store), {FINEST_PARTITIONS}) div {span}"
+
+
+def span_for(rows: DataFrame) -> int:
+    """The span for a table of these rows: 1, unless that would give nothing but tiny files."""
+    pooled = MIN_PARTITION_BYTES * FINEST_PARTITIONS // (source_bytes(rows) + 1)
+    return min(max(pooled, 1), MAX_SPAN)
 
 
 class VersionedTable:
@@ -20,22 +41,23 @@ class VersionedTable:
 
     Each version lists the folder of every partition. A change writes new folders for the
     partitions it touches and keeps the others, so the earlier version stays readable until the
-    new one is published. With ``month_of`` there is one partition per calendar month of that date
-    column; without it the table is a single partition. An instance stays on the version that it
-    opened or last wrote, and its write fails if another job got in between.
+    new one is published. ``partitioning`` is an SQL expression, such as ``by_day()``; a table keeps
+    the one that it was first written with. An instance stays on the version that it opened or
+    last wrote, and its write fails if another job got in between.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, month_of: str | None = None
+        self, spark: SparkSession, root: str, schema: str, partitioning: str = WHOLE_TABLE
     ) -> None:
         self._spark = spark
         self._schema = schema
-        self._month_of = month_of
         self._log = CommitLog(spark, root, "table version")
         newest = next(self._log.newest_first(), None)
         self.version = newest.number if newest else 0
         self.last_batch: int | None = newest.details["last_batch"] if newest else None
         self._folders: Mapping[str, str] = newest.details["folders"] if newest else {}
+        self._partitioning = newest.details["partitioning"] if newest else partitioning
+        self._partition = F.expr(self._partitioning).cast("string")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions only."""
@@ -60,24 +82,17 @@ class VersionedTable:
         return read_folders(self._spark, paths, self._schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong: at most one per calendar month."""
-        if self._month_of is None:
-            return {_WHOLE_TABLE}
-        months = rows.select(month_number(F.col(self._month_of))).distinct()
-        return {str(month) for (month,) in months.collect()}
+        """The partitions in which these rows belong. The calendar or the buckets bound them."""
+        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
 
     def belongs_to(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs in one of these partitions."""
-        if self._month_of is None:
-            return F.lit(_WHOLE_TABLE in partitions)
-        return month_number(F.col(self._month_of)).isin([int(month) for month in partitions])
+        return self._partition.isin(list(partitions))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` shuffled so that a small month gets one file, and a large one many tasks."""
-        if self._month_of is None:
-            return rows
-        by_month = rows.withColumn(_MONTH, month_number(F.col(self._month_of)))
-        return by_month.hint("rebalance", _MONTH).drop(_MONTH)
+        """``rows`` shuffled so that a small partition gets one file, and a large one many tasks."""
+        named = rows.withColumn(_PARTITION, self._partition)
+        return named.hint("rebalance", _PARTITION).drop(_PARTITION)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
@@ -96,19 +111,15 @@ class VersionedTable:
             raise ValueError(f"rows of {sorted(written)} cannot replace only {sorted(partitions)}")
         folders = {**kept, **written}
         last_batch = self.last_batch if batch is None else batch
-        details = {"folders": folders, "last_batch": last_batch}
+        details = {"folders": folders, "last_batch": last_batch, "partitioning": self._partitioning}
         self.version = self._log.publish(draft, details, after=self.version).number
         self._folders, self.last_batch = folders, last_batch
 
     def _write(self, rows: DataFrame, draft: str) -> dict[str, str]:
         folder = draft.rsplit("/", 1)[-1]
-        if self._month_of is None:
-            rows.write.parquet(draft)
-            return {_WHOLE_TABLE: folder}
-        by_month = rows.withColumn(_MONTH, month_number(F.col(self._month_of)))
-        by_month.write.partitionBy(_MONTH).parquet(draft)
+        rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(draft)
         return {
-            name.removeprefix(f"{_MONTH}="): f"{folder}/{name}"
+            name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
             for name in Folder(self._spark, draft).names()
-            if name.startswith(f"{_MONTH}=")
+            if name.startswith(f"{_PARTITION}=")
         }

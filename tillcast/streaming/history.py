@@ -17,7 +17,7 @@ from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import LAG_INPUTS, STORE_ATTRIBUTES, STORE_DAYS, ddl
 from tillcast.settings import CleaningRules
 from tillcast.sources.appended import AppendedTables
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.versioned import WHOLE_TABLE, VersionedTable, by_day, by_store
 from tillcast.streaming.sinks import fold_batch, is_applied, start
 
 
@@ -73,16 +73,26 @@ def open_cleaned_reports(spark: SparkSession, root: str) -> AppendedTables:
 
 
 class FoldedTable(ReportSink):
-    """A table of ``SCHEMA`` into which each micro-batch is merged."""
+    """A table of ``SCHEMA`` into which each micro-batch is merged.
+
+    A batch rewrites only the days or store buckets that it touches. A small table can be created
+    with a ``span`` of several of them per partition.
+    """
 
     SCHEMA: str
-    MONTH_OF: str | None = None
+
+    def __init__(self, spark: SparkSession, root: str, span: int = 1) -> None:
+        super().__init__(spark, root)
+        self._span = span
 
     def read(self) -> DataFrame:
         return self._table().read()
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._root}/table", self.SCHEMA, self.MONTH_OF)
+        return VersionedTable(self._spark, f"{self._root}/table", self.SCHEMA, self._partitioning())
+
+    def _partitioning(self) -> str:
+        return by_day(self._span)
 
 
 class LatestReports(FoldedTable):
@@ -90,7 +100,6 @@ class LatestReports(FoldedTable):
 
     COLUMNS = ("store", "sale_date", "row_id", "sales", "customers", "is_open", "received_at")
     SCHEMA = f"{ddl(COLUMNS)}, report_count bigint"
-    MONTH_OF = "sale_date"
 
     def add_batch(self, reports: DataFrame, number: int) -> None:
         rows = reports.select(*self.COLUMNS, F.lit(1).alias("report_count"))
@@ -132,17 +141,21 @@ class DailyTotals(FoldedTable):
             F.count_if(arrived_late(F.col("received_at"), F.col("sale_date"))).alias("late_rows"),
         )
         ranges = VersionedTable(
-            self._spark, f"{self._root}/store_ranges", self._RANGES_SCHEMA, "sale_date"
+            self._spark, f"{self._root}/store_ranges", self._RANGES_SCHEMA, by_day(self._span)
         )
-        months = fold_batch(ranges, arrived, number, self._merge_ranges)
+        touched = fold_batch(ranges, arrived, number, self._merge_ranges)
         recounted = (
-            ranges.read(months)
+            ranges.read(touched)
             .groupBy("sale_date")
             .agg(F.sum(F.bit_count("stores")).alias("reporting_stores"), *self._sums())
         )
-        other_days = totals.read().where(~ranges.belongs_to(months))
+        other_days = totals.read().where(~ranges.belongs_to(touched))
         totals.replace(other_days.unionByName(recounted), batch=number)
 
+    def _partitioning(self) -> str:
+        """The totals have only a row per day."""
+        return WHOLE_TABLE
+
     def _merge_ranges(self, rows: DataFrame) -> DataFrame:
         stores = F.bit_or("stores").alias("stores")
         return rows.groupBy("sale_date", "store_range").agg(stores, *self._sums())
@@ -166,9 +179,9 @@ class NextDayInputs(FoldedTable):
     _DIFF_SHIFT = 1
 
     def __init__(
-        self, spark: SparkSession, root: str, rules: CleaningRules = CleaningRules()
+        self, spark: SparkSession, root: str, rules: CleaningRules = CleaningRules(), span: int = 1
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, span)
         self._rules = rules
 
     def add_batch(self, reports: DataFrame, number: int) -> None:
@@ -182,6 +195,9 @@ class NextDayInputs(FoldedTable):
         )
         fold_batch(self._table(), arrived, number, self._merge_stores)
 
+    def _partitioning(self) -> str:
+        return by_store(self._span)
+
     def _merge_stores(self, rows: DataFrame) -> DataFrame:
         reports = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
         merged = rows.groupBy("store").agg(
