@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.execution import source_bytes
 from tillcast.functions.literals import literal_array
 
 SortKey = Mapping[str, Any]
@@ -29,6 +30,9 @@ MAX_BLOCKS = 50_000
 BLOCKS_PER_CORE = 2
 SAMPLES_PER_BLOCK = 60
 MIN_SAMPLES = 2_000
+TYPICAL_ROW_BYTES = 10
+# A sample that is this many times too small or too large is drawn again.
+SAMPLE_TOLERANCE = 3
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,16 @@ class Blocks:
 
     @classmethod
     def plan(cls, rows: DataFrame, order: Sequence[str], lookback: int = 0) -> "Blocks":
-        """Choose blocks for ``rows`` from a sample of at most about three million sort keys.
+        """Choose blocks for ``rows`` from a sample of at most nine million sort keys.
 
         The columns may be numbers other than NaN, dates or text. A lead-in begins ``lookback``
         sampled rows before its block, so it holds at least that many real rows, provided that
         sort keys are unique and ``rows`` gives the same rows each time it is computed.
         """
         keys = rows.select(*order)
-        row_count = keys.count()
-        wanted = _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism)
+        wanted, sample = _draw_sample(keys)
         starts, lead_ins = [], []
         if wanted > 1:
-            sample = _sorted_sample(keys, max(wanted * SAMPLES_PER_BLOCK, MIN_SAMPLES) / row_count)
             step = max(math.ceil(len(sample) / wanted), lookback, 1)
             cuts = np.arange(step, len(sample), step)
             starts = sample.take(cuts).to_pylist()
@@ -105,9 +107,34 @@ def _block_count(row_count: int, cores: int) -> int:
     return max(1, min(enough, row_count // MIN_BLOCK_ROWS, MAX_BLOCKS))
 
 
-def _sorted_sample(keys: DataFrame, share: float) -> pa.Table:
-    """Distinct sampled keys in Spark's order: nulls first, and text by its UTF-8 bytes."""
-    sample = keys.sample(min(share, 1.0), seed=0).toArrow()
-    distinct = sample.group_by(keys.columns).aggregate([])
-    ascending = [(name, "ascending") for name in keys.columns]
+def _sample_size(block_count: int) -> int:
+    return max(block_count * SAMPLES_PER_BLOCK, MIN_SAMPLES)
+
+
+def _draw_sample(keys: DataFrame) -> tuple[int, pa.Table]:
+    """How many blocks the keys need, and a sample to cut them by.
+
+    The sampling rate comes from the size of the files, and the sample tells the number of rows,
+    so this is a single pass. Only if that size was misleading are the rows counted.
+    """
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+
+    def draw(row_count: int) -> tuple[pa.Table, float, int]:
+        size = _sample_size(_block_count(row_count, cores))
+        share, most = min(size / max(row_count, 1), 1.0), SAMPLE_TOLERANCE * size
+        return keys.sample(share, seed=0).limit(most).toArrow(), share, most
+
+    sample, share, most = draw(source_bytes(keys) // TYPICAL_ROW_BYTES)
+    wanted = _block_count(round((len(sample) + 1) / share), cores)
+    too_thin = wanted > 1 and share < 1 and len(sample) * SAMPLE_TOLERANCE < _sample_size(wanted)
+    if too_thin or len(sample) == most:
+        row_count = keys.count()
+        wanted, sample = _block_count(row_count, cores), draw(row_count)[0]
+    return wanted, _sorted(sample)
+
+
+def _sorted(sample: pa.Table) -> pa.Table:
+    """The distinct keys in Spark's order: nulls first, and text by its UTF-8 bytes."""
+    distinct = sample.group_by(sample.column_names).aggregate([])
+    ascending = [(name, "ascending") for name in sample.column_names]
     return distinct.sort_by(ascending, null_placement="at_start")

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.measures import finite
-from tillcast.operators.blocks import Blocks
 from tillcast.operators.joins import join_back
 from tillcast.operators.sequences import with_running_sums
+from tillcast.sources.scratch import stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -26,19 +26,16 @@ def describe(
     """
     values = rows.select(*group, finite(F.col("value")).alias("value"))
     counts = values.groupBy(*group, "value").agg(F.count("value").alias("weight"))
-    return describe_counts(counts, group, quantiles, Blocks.plan(values, [*group, "value"]))
+    return describe_counts(stage(counts, "value-counts"), group, quantiles)
 
 
 def describe_counts(
-    counts: DataFrame,
-    group: Sequence[str],
-    quantiles: Mapping[str, float],
-    blocks: Blocks | None = None,
+    counts: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """:func:`describe` for one row per distinct ``value``, which occurs ``weight`` times."""
+    """:func:`describe` for a staged row per distinct ``value``, which occurs ``weight`` times."""
     value, weight = F.col("value"), F.col("weight")
     amounts = {"weight": weight, "mass": weight * value}
-    ranked = with_running_sums(counts, amounts, group, ["value"], blocks)
+    ranked = with_running_sums(counts, amounts, group, ["value"])
     mean = F.try_divide("mass_total", "weight_total")
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(
         F.sum(weight * (value - mean) * (value - mean))

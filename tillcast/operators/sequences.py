@@ -40,18 +40,13 @@ def with_earlier_values(
 
 
 def with_running_sums(
-    rows: DataFrame,
-    amounts: Mapping[str, Column],
-    group: Sequence[str],
-    order: Sequence[str],
-    blocks: Blocks | None = None,
+    rows: DataFrame, amounts: Mapping[str, Column], group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add, for each named amount, ``<name>_so_far`` (this row included) and ``<name>_total``.
 
-    Each block sums its own rows and adds what the group has in other blocks. Pass ``blocks`` on
-    the same columns if they can be planned on something cheaper than ``rows``.
+    Each block sums its own rows and adds what the group has in other blocks.
     """
-    blocks = blocks or Blocks.plan(rows, [*group, *order])
+    blocks = Blocks.plan(rows, [*group, *order])
     assigned = blocks.assign(rows)
     block = Window.partitionBy(*group, BLOCK).orderBy(*order)
     frames = {

@@ -3,22 +3,26 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.execution import shuffle_width
 
 PER_MILLES = (1, 10, 250, 500, 750, 990, 999)
 
-# Ranks are off by at most one in this many rows.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is off by about one rank in 10,000.
+QUANTILE_SKETCH_SIZE = 32_768
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 
-def _in_few_tasks(history: DataFrame) -> DataFrame:
-    """Every task's sketch is merged in one place, so their number must not grow with the files."""
-    return history.coalesce(shuffle_width(history.sparkSession))
+def _by_task_group(history: DataFrame, *keys: Column) -> GroupedData:
+    """The first of two levels of merging, so that no task receives a sketch from every other.
+
+    A task is in the same group when it is run again, and any grouping gives the same bounds.
+    """
+    group = F.spark_partition_id() % shuffle_width(history.sparkSession)
+    return history.withColumn("_task_group", group).groupBy("_task_group", *keys)
 
 
 def measure_quantiles(history: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
@@ -29,16 +33,20 @@ def measure_quantiles(history: DataFrame, per_milles: Sequence[int] = PER_MILLES
         "ratio": F.when(F.col("customers") > 0, F.col("sales") / F.col("customers")),
     }
     shares = [per_mille / 1000 for per_mille in per_milles]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("estimates"),
+    partial = _by_task_group(history).agg(
+        *(
+            F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias(name)
+            for name, value in measures.items()
         )
-        for name, value in measures.items()
-    ]
-    merged = _in_few_tasks(history).agg(F.array(*sketches).alias("measures"))
-    per_measure = merged.select(F.inline("measures"))
+    )
+    merged = (
+        partial.unpivot([], list(measures), "measure", "sketch")
+        .groupBy("measure")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(shares))
+    per_measure = merged.withColumn("estimates", F.when(F.col("value_count") > 0, estimates))
     return per_measure.select("*", F.posexplode("estimates").alias("at", "estimate")).select(
         "measure",
         F.get(F.lit(list(per_milles)), "at").alias("per_mille"),
@@ -53,7 +61,7 @@ def reporting_counts(history: DataFrame) -> DataFrame:
     Only the months are sketched from rows; years and the total merge the months' sketches.
     """
     store_day = F.xxhash64("store", "sale_date")
-    by_month = _in_few_tasks(history).groupBy(F.trunc("sale_date", "month").alias("month"))
+    by_month = _by_task_group(history, F.trunc("sale_date", "month").alias("month"))
     months = by_month.agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg("store", DISTINCT_SKETCH_BITS).alias("stores"),
@@ -79,15 +87,20 @@ def frequent_values(
     The sketch tracks 20 / share values, which keeps its counts within a fifth of ``share``.
     """
     listed, tracked = F.lit(round(2 / share)), F.lit(round(20 / share))
-    rows = _in_few_tasks(history)
-    sketches = [
-        rows.where(F.col(name).isNotNull()).agg(
-            F.lit(name).alias("measure"),
-            F.count("*").alias("value_count"),
-            F.call_function("approx_top_k", F.col(name), listed, tracked).alias("leaders"),
+
+    def leaders_of(name: str) -> DataFrame:
+        partial = _by_task_group(history.where(F.col(name).isNotNull())).agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
+        )
+        merged = partial.groupBy(F.lit(name).alias("measure")).agg(
+            F.sum("rows").alias("value_count"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         )
-        for name in measures
-    ]
+        estimate = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
+        return merged.withColumn("leaders", estimate)
+
+    sketches = map(leaders_of, measures)
     leaders = reduce(DataFrame.unionByName, sketches).select("*", F.inline("leaders"))
     return leaders.where(F.col("count") >= 0.75 * share * F.col("value_count")).select(
         "measure",
