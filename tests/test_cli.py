@@ -70,6 +70,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
         "backtest --runs ~/runs --stores ~/stores",
         "explain --runs ~/runs --name weekly --out ~/reasons",
         "score --runs ~/runs --files ~/inbox --out ~/scored",
+        "preview --runs ~/runs --files ~/inbox",
         "stream-files --runs ~/runs --arriving ~/inbox --table ~/streamed",
         f"forecast --runs ~/runs --future ~/days {tables} --out ~/forecast",
     ):
@@ -94,6 +95,7 @@ def test_preparation_jobs_write_their_tables(tillcast, data_dir, tmp_path):
     for command in (
         f"check {tables} --out ~/quality",
         f"store-history {tables} --store 2 --out ~/store",
+        f"missingness {tables} --out ~/matrix",
         "clean --history @/store_days.parquet --out ~/cleaned",
         f"prepare {tables} --out ~/features",
         f"prepare {tables} --future @/future_days.parquet --out ~/horizon",
@@ -105,6 +107,7 @@ def test_preparation_jobs_write_their_tables(tillcast, data_dir, tmp_path):
     kept = row_count(tmp_path / "cleaned")
     assert row_count(tmp_path / "features") == row_count(tmp_path / "encoded/rows") == kept
     assert row_count(tmp_path / "horizon") == row_count(f"{data_dir}/future_days.parquet")
+    assert pq.read_table(tmp_path / "matrix").column_names[:2] == ["store", "2013-01-01"]
     assert row_count(tmp_path / "busiest") == 20
     assert row_count(tmp_path / "quality/failures") == 8
     audit = pq.read_table(tmp_path / "quality/cleaning_audit").to_pandas()

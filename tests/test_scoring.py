@@ -102,6 +102,20 @@ def test_every_upload_that_asks_for_a_preview_gets_one(spark, data_dir):
     ]
 
 
+def test_a_file_preview_is_the_start_of_its_download_or_its_refusal(spark, data_dir):
+    scored = queries.score_csv_files(spark, data_dir, SMALL_MODEL)
+    totals = dict(scored.groupBy("file_id").count().collect())
+    previews = queries.preview_csv_files(spark, data_dir, SMALL_MODEL).collect()
+    assert sorted((row[0], *row[3:]) for row in previews if not row.refusal) == [
+        (file, totals[file], line_no, f"{prediction:.1f}")
+        for file, line_no, prediction in values(scored, "file_id", "line_no", "prediction")
+        if line_no <= 20
+    ]
+    files = read_table(spark, data_dir, CSV_FILES).where("kind = 'scoring'")
+    refused = [row[3:] for row in previews if row.refusal]
+    assert refused == [(0, None, None)] * (files.count() - len(totals))
+
+
 def test_predictions_for_uploads_are_plausible(spark, data_dir):
     rows = read_table(spark, data_dir, UPLOAD_ROWS)
     both = queries.predict_with_saved_model(spark, data_dir, TWO_TREES)

@@ -84,6 +84,7 @@ def _add_data_jobs(job: AddJob) -> None:
     store = job(commands.store_history, "history", "stores")
     store.add_argument("--store", type=int, help="this store, not the most suspect ones")
     store.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
+    job(commands.missingness, "history", "stores", "out")
     job(commands.clean, "history", "out")
     prepare = job(commands.prepare, "history", "stores", "out")
     prepare.add_argument("--future", metavar="PATH", help="prepare these days, not the history")
@@ -115,6 +116,7 @@ def _add_model_jobs(job: AddJob) -> None:
     job(commands.backtest, "runs", "stores", name_help=RUN_NAME)
     job(commands.explain, "runs", "out", name_help=RUN_NAME)
     job(commands.score, "runs", "files", "out", name_help=RUN_NAME)
+    job(commands.preview, "runs", "files", name_help=RUN_NAME)
     forecast = job(
         commands.forecast, "runs", "future", "history", "stores", "out", name_help=RUN_NAME
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.locations import open_future, open_history, open_stores
 from tillcast.models.learners import Parameters
 from tillcast.operators import cleaning
+from tillcast.operators.splits import Period
 from tillcast.plans import (
     corrections,
     encoding,
@@ -106,6 +107,12 @@ def store_history(spark: SparkSession, settings: Settings, options: Namespace) -
     return write_table(rows, options.out) if options.out else rows
 
 
+def missingness(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Write the heat map of missing sales: a row per store and a column per date."""
+    reports = exploration.listed_reports(*_tables(spark, options))
+    write_table(exploration.missingness_matrix(reports, Period.of(reports).dates), options.out)
+
+
 def clean(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Write the history with the cleaning rules applied."""
     history = open_history(spark, options.history)
@@ -206,6 +213,12 @@ def score(spark: SparkSession, settings: Settings, options: Namespace) -> DataFr
     return scoring.score_files(model, lines, options.out).orderBy("file_id", "line_no")
 
 
+def preview(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Show the first predictions and their total for CSV files of ready-made inputs."""
+    lines = deliveries.lines_of_folder(spark, options.files, SCORING_FILE)
+    return scoring.preview_files(_run(spark, options).model, lines).orderBy("file_name", "line_no")
+
+
 def forecast(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Forecast future days with a saved model and the settings that it was trained with."""
     method = forecasting.recursive_forecast if options.recursive else forecasting.direct_forecast

@@ -39,6 +39,14 @@ def score_csv_files(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return scoring.score_files(model, lines, new_folder(spark, "scored-files"))
 
 
+def preview_csv_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Return the first 20 predictions and the total count of each file sent for scoring."""
+    model = inputs.saved_run(spark, data_dir, settings).model
+    return scoring.preview_files(model, inputs.delivered_lines(spark, data_dir, "scoring"))
+
+
 def preview_upload_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
