@@ -74,11 +74,9 @@ def test_fitting_settles_on_sparse_panels_with_zeros_and_outliers(seed):
     amounts = [900, 1000, 1100] if seed < 6 else [0, 0, 1, 500, 4000, 2**31]
     cells = present * rng.choice(amounts, present.shape).astype(float)
 
-    def store_factor_sums(factors):
-        return safe_ratio(cells.sum(axis=1), present @ factors) @ present
+    def store_factor_sums(factors, shifts=1):
+        per_unit = safe_ratio(cells.sum(axis=1), (present @ factors) ** 2)
+        return per_unit * (present @ (factors * shifts)) @ present
 
-    def overlaps(factors):
-        return (present.T * safe_ratio(cells.sum(axis=1), (present @ factors) ** 2)) @ present
-
-    factors = fit_date_factors(cells.sum(axis=0), store_factor_sums, overlaps, tolerance=1e-7)
+    factors = fit_date_factors(cells.sum(axis=0), store_factor_sums, tolerance=1e-7)
     np.testing.assert_allclose(factors * store_factor_sums(factors), cells.sum(axis=0), rtol=1e-6)

@@ -3,18 +3,16 @@
 A store's sales on a date are modelled as a store factor times a date factor, fitted so that the
 reported days reproduce every store's and every date's total (iterative proportional fitting).
 Store factors follow from the date factors row by row, so each iteration is one pass over the
-stores, and what leaves the cluster is sized by the calendar alone.
+stores, and all that a pass sends out or brings back is one number per date.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import task_function
 from tillcast.functions.literals import literal_array
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
@@ -23,8 +21,10 @@ MAX_ITERATIONS = 1000
 PLAIN_ITERATIONS = 4
 NEWTON_DAMPING = 0.01
 MAX_LOG_STEP = 2.0
+# A Newton step is good enough once it leaves this share of the shortfall unexplained.
+STEP_TOLERANCE = 0.01
 
-Measurement = Callable[[np.ndarray], np.ndarray]
+StoreSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def estimate_unreported_sales(history: DataFrame, tolerance: float = 1e-8) -> DataFrame:
@@ -38,7 +38,7 @@ def estimate_unreported_sales(history: DataFrame, tolerance: float = 1e-8) -> Da
     )
     patterns = ReportingPatterns.of(reports.join(F.broadcast(calendar), "sale_date"))
     targets = np.array([sales for _, sales in totals], dtype=float)
-    factors = fit_date_factors(targets, patterns.store_factor_sums, patterns.overlaps, tolerance)
+    factors = fit_date_factors(targets, patterns.store_factor_sums, tolerance)
     date_factor = F.get(literal_array(factors.tolist(), "double"), "day")
     return (
         calendar.join(F.broadcast(patterns.absences(factors)), "day", "left")
@@ -64,55 +64,40 @@ class ReportingPatterns:
         )
         return cls(stage(pooled, "reporting-patterns"))
 
-    def store_factor_sums(self, date_factors: np.ndarray) -> np.ndarray:
-        """For each day, the summed factors of the stores that reported on it."""
-        per_day = self._per_day(F.col("days"), date_factors).select("day", "factor")
+    def store_factor_sums(self, date_factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """For each day, the summed factors of the stores that reported on it.
+
+        Each store's factor is multiplied by its mean of ``shifts``, weighted by the date factors.
+        """
+        mean_shift = F.try_divide(_over_days(date_factors * shifts), F.col("strength"))
+        per_day = self._per_day(F.col("days"), date_factors, mean_shift).select("day", "factor")
         return np.array([factor for _, factor in sorted(per_day.collect())])
 
     def absences(self, date_factors: np.ndarray) -> DataFrame:
         """For each day, the stores that reported before and after but not on it."""
         skipped = F.array_except(F.sequence(F.array_min("days"), F.array_max("days")), "days")
-        return self._per_day(skipped, date_factors).toDF("day", "absent_stores", "absent_factor")
+        absent = self._per_day(skipped, date_factors, F.lit(1))
+        return absent.toDF("day", "absent_stores", "absent_factor")
 
-    def _per_day(self, days: Column, date_factors: np.ndarray) -> DataFrame:
-        factors = literal_array(date_factors.tolist(), "double")
-        strength = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(factors, day))
+    def _per_day(self, days: Column, date_factors: np.ndarray, multiple: Column) -> DataFrame:
+        factor = F.coalesce(F.try_divide("sales", "strength") * multiple, F.lit(0.0))
         return (
-            self.rows.withColumn("factor", F.coalesce(F.try_divide("sales", strength), F.lit(0.0)))
+            self.rows.withColumn("strength", _over_days(date_factors))
+            .withColumn("factor", factor)
             .select("stores", "factor", F.explode(days).alias("day"))
             .groupBy("day")
             .agg(F.sum("stores").alias("stores"), F.sum("factor").alias("factor"))
         )
 
-    def overlaps(self, date_factors: np.ndarray) -> np.ndarray:
-        """A days-by-days matrix of how strongly the stores that reported on both tie two days."""
-        summed = (
-            self.rows.where(F.col("sales") > 0)
-            .mapInArrow(task_function(_overlaps, factors=date_factors), "cell bigint, tie double")
-            .groupBy("cell")
-            .agg(F.sum("tie").alias("tie"))
-            .toArrow()
-        )
-        matrix = np.zeros((len(date_factors), len(date_factors)))
-        matrix.flat[summed["cell"].to_numpy()] = summed["tie"].to_numpy()
-        return matrix
-
 
-def _overlaps(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of the overlaps, as a matrix product."""
-    matrix = np.zeros((len(factors), len(factors)))
-    for batch in batches:
-        reported = np.zeros((len(batch), len(factors)))
-        rows = np.repeat(np.arange(len(batch)), batch["days"].value_lengths().to_numpy())
-        reported[rows, batch["days"].flatten().to_numpy()] = 1.0
-        weights = batch["sales"].to_numpy() / (reported @ factors) ** 2
-        matrix += (reported.T * weights) @ reported
-    cells = np.flatnonzero(matrix)
-    yield pa.record_batch([cells, matrix.flat[cells]], names=["cell", "tie"])
+def _over_days(per_date: np.ndarray) -> Column:
+    """The sum of these values over a row's ``days``."""
+    values = literal_array(per_date.tolist(), "double")
+    return F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(values, day))
 
 
 def fit_date_factors(
-    targets: np.ndarray, store_factor_sums: Measurement, overlaps: Measurement, tolerance: float
+    targets: np.ndarray, store_factor_sums: StoreSums, tolerance: float
 ) -> np.ndarray:
     """Date factors that meet every date's target within a relative ``tolerance``.
 
@@ -121,26 +106,48 @@ def fit_date_factors(
     """
     active = targets > 0
     factors, last_error, crawling = targets.copy(), np.inf, False
+
+    def absorbed(log_changes: np.ndarray | float) -> np.ndarray:
+        """How much of a change to the dates the store factors take back from each date's total."""
+        shifts = np.zeros(len(factors))
+        shifts[active] = log_changes
+        return (factors * store_factor_sums(factors, shifts))[active]
+
     for iteration in range(MAX_ITERATIONS):
-        fitted = (factors * store_factor_sums(factors))[active]
+        fitted = absorbed(1.0)
         error = np.abs(targets[active] / fitted - 1).max(initial=0.0)
         if error <= tolerance:
             return factors
         crawling = crawling or (iteration >= PLAIN_ITERATIONS and error > last_error / 2)
         last_error = error
         if crawling:
-            ties = (overlaps(factors) * np.outer(factors, factors))[np.ix_(active, active)]
             damping = NEWTON_DAMPING * min(error, 1.0) * targets[active]
-            factors[active] *= np.exp(_newton_step(ties, damping, targets[active] - fitted))
+            step = _newton_step(fitted + damping, absorbed, targets[active] - fitted)
+            factors[active] *= np.exp(step)
         else:
             factors[active] *= targets[active] / fitted
     raise RuntimeError(f"store and date factors did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _newton_step(ties: np.ndarray, damping: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
-    """The change in log factors that would close the shortfall, shortened to a safe length."""
-    between = ties - np.diag(np.diag(ties))
-    curvature = np.diag(between.sum(axis=1) + damping) - between
-    scale = np.diag(curvature) ** -0.5
-    step = scale * np.linalg.solve(curvature * np.outer(scale, scale), scale * shortfall)
+def _newton_step(
+    direct: np.ndarray, absorbed: Callable[[np.ndarray], np.ndarray], shortfall: np.ndarray
+) -> np.ndarray:
+    """The change in log factors that would close the shortfall, shortened to a safe length.
+
+    It solves ``direct * step - absorbed(step) = shortfall`` by conjugate gradients, which take one
+    pass over the stores per direction and never form the matrix.
+    """
+    step, residual = np.zeros(len(shortfall)), shortfall
+    direction = residual / direct
+    good_enough = STEP_TOLERANCE * np.abs(direction).max()
+    for _ in range(2 * len(shortfall)):
+        effect = direct * direction - absorbed(direction)
+        size, curvature = residual @ (residual / direct), direction @ effect
+        if curvature <= 0:
+            break
+        step = step + size / curvature * direction
+        residual = residual - size / curvature * effect
+        if np.abs(residual / direct).max() <= good_enough:
+            break
+        direction = residual / direct + residual @ (residual / direct) / size * direction
     return step / max(1.0, np.ptp(step) / MAX_LOG_STEP)
