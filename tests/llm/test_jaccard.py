@@ -85,10 +85,11 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
     monkeypatch.setattr(jaccard, "_verified", counting)
     rows = [(number, f"{prose(80, 'hot')} edit{number % 500}") for number in range(1000)]
-    docs = documents(spark, [*rows, (1000, prose(80, "other"))])
+    narrow_misses = [(n, f"{prose(80, 'hot')} {prose(26, n)}") for n in range(1000, 1300)]
+    docs = documents(spark, rows + narrow_misses)
     kept = drop_near_copies(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
-    assert bag(kept, "doc_id", "key") == {(0, "key"): 1, (1000, "key"): 1}
+    assert bag(kept, "doc_id", "key") == {(n, "key"): 1 for n in (0, *range(1000, 1300))}
     assert sum(verified) < 1000
 
 

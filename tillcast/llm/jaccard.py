@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
@@ -31,6 +31,7 @@ from tillcast.sources.scratch import stage
 MAX_MATCHES = 8
 # Verifying this many shingles costs about as much as joining one posting.
 SHINGLES_PER_POSTING = 10
+BROADCAST_PAIRS = 500_000
 
 _SETS = "key long, size long, digest binary, shared array<long>, prefix_length int, matches int"
 
@@ -77,9 +78,9 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         copies = prefixes.where("key != original").selectExpr("key", "original AS other")
         originals = prefixes.where("key = original")
 
-        near_leaders = _leader_candidates(_postings(originals, similarity))
+        near_leaders = _leader_candidates(originals, similarity)
         labels = connected_components(copies.union(_verified(near_leaders, sets, similarity)))
-        apart = _remaining_candidates(_postings(_labelled(originals, labels), similarity))
+        apart = _remaining_candidates(originals, labels, similarity)
         bridges = _verified(apart, sets, similarity)
         labels = connected_components(labels.toDF("key", "other").union(bridges))
         return stage_result(_labelled(sets.select("key", "size"), labels), "near-copy-groups")
@@ -158,67 +159,75 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return join_back(prefixes, originals, ["digest"]).drop("digest")
 
 
-def _postings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per prefix shingle. Its ``reach`` is the size of the largest possible partner.
+def _postings(prefixes: DataFrame, similarity: Similarity, match: str) -> DataFrame:
+    """The prefix shingles that can be a pair's ``match``-th common one, an SQL expression.
 
-    The later the first matches of a pair come, the fewer shingles are left to make up an overlap.
+    The later a match comes, the fewer shingles are left to make up an overlap. So each posting
+    has a ``reach``: the size of the largest partner that is still possible.
     """
     part, whole = similarity.ratio
-    most_overlap = "bigint(least(n_shared, n_shared - place + matches - 1))"
+    most_overlap = f"bigint(least(n_shared, n_shared - place + {match} - 1))"
     exploded = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
     reach = F.expr(f"{most_overlap} * {part + whole} div {part} - size")
-    return exploded.withColumn("reach", reach).drop("prefix", "n_shared", "place", "original")
+    useful = exploded.where(f"{most_overlap} * {whole} >= size * {part}")
+    return useful.withColumn("reach", reach).drop("prefix", "n_shared", "place", "original")
 
 
-def _posting() -> Column:
-    return F.struct("key", "size", "reach", "matches")
-
-
-def _leader_candidates(postings: DataFrame) -> DataFrame:
+def _leader_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Candidates among the leaders: for each shingle, the document that it leaves most room."""
-    by_room = F.struct((F.col("size") - F.col("reach")).alias("need"), _posting().alias("posting"))
-    lists = postings.groupBy("shingle").agg(
-        F.min(by_room)["posting"].alias("partner"), F.count("*").alias("length")
+    postings = _postings(prefixes, similarity, "matches")
+    by_room = F.expr("struct(size - reach AS need, key, size, reach, matches)")
+    lists = postings.groupBy("shingle").agg(F.min(by_room).alias("leader"), F.count("*").alias("n"))
+    meetings = join_back(postings, lists.where("n > 1").drop("n"), ["shingle"]).where(
+        "key != leader.key AND leader.size <= reach AND size <= leader.reach"
     )
-    leaders = lists.where("length > 1").drop("length")
-    return _candidates(join_back(postings, leaders, ["shingle"]).where("key != partner.key"))
+    pairs = meetings.groupBy("key", F.col("leader.key").alias("other")).agg(
+        (F.count("*") >= F.min(F.least("matches", "leader.matches"))).alias("enough")
+    )
+    return stage(pairs.where("enough").drop("enough"), "candidates")
 
 
-def _remaining_candidates(postings: DataFrame) -> DataFrame:
+def _remaining_candidates(
+    prefixes: DataFrame, labels: DataFrame, similarity: Similarity
+) -> DataFrame:
     """All candidates whose documents lie in different components.
 
-    A posting meets one summary of each other component in its list, and that component's own
-    postings only if the summary is within reach. Pairs inside a component are never formed.
+    A pair is found at its first common shingle, which must leave the smaller document room for a
+    partner of its own size at least. A posting meets one summary of such postings per component,
+    and the postings themselves only if that is within reach. So pairs inside a component, and
+    among the many documents that narrowly miss one, are never formed.
     """
-    spread = postings.groupBy("shingle").agg(
-        (F.min("component") < F.max("component")).alias("contested")
+    postings = _postings(_labelled(prefixes, labels), similarity, "1").drop("matches")
+    roomy = postings.where("size <= reach").selectExpr(
+        "shingle", "component AS side", "key AS other", "size AS other_size", "reach AS other_reach"
     )
-    contested = spread.where("contested").select("shingle")
-    postings = stage(join_back(postings, contested, ["shingle"], "left_semi"), "postings")
-    sides = postings.groupBy("shingle", F.col("component").alias("side")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    sides = roomy.groupBy("shingle", "side").agg(
+        F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
     )
     approaching = postings.join(stage(sides, "sides"), "shingle").where(
-        "component < side AND least_size <= reach AND size <= most_reach"
+        "component != side AND least_size <= least(size, reach) AND size <= most_reach"
     )
-    partners = postings.select(
-        "shingle", F.col("component").alias("side"), _posting().alias("partner")
+    meetings = approaching.join(roomy, ["shingle", "side"]).where(
+        "other_size <= least(size, reach) AND size <= other_reach"
     )
-    return _candidates(approaching.join(partners, ["shingle", "side"]))
-
-
-def _candidates(meetings: DataFrame) -> DataFrame:
-    """The pairs whose prefixes match often enough, from one row per pair and common shingle."""
-    in_reach = meetings.where("partner.size <= reach AND size <= partner.reach")
-    pairs = in_reach.groupBy("key", F.col("partner.key").alias("other")).agg(
-        (F.count("*") >= F.min(F.least("matches", "partner.matches"))).alias("enough")
-    )
-    return stage(pairs.where("enough").drop("enough"), "candidates")
+    pairs = meetings.selectExpr("greatest(key, other) AS key", "least(key, other) AS other")
+    own = prefixes.select("key", "prefix", "matches")
+    theirs = own.toDF("other", "other_prefix", "other_matches")
+    matching = pairs.distinct().join(own, "key").join(theirs, "other")
+    enough = "size(array_intersect(prefix, other_prefix)) >= least(matches, other_matches)"
+    return stage(matching.where(enough).select("key", "other"), "candidates")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The linked pairs. Up to ``BROADCAST_PAIRS``, sets that no pair needs are not shuffled."""
     part, whole = similarity.ratio
     own = sets.where(F.col("digest").isNotNull()).select("key", "size", "shared")
+    n_pairs = pairs.count()
+    if not n_pairs:
+        return pairs
+    if n_pairs <= BROADCAST_PAIRS:
+        needed = pairs.select(F.explode(F.array("key", "other")).alias("key"))
+        own = own.join(F.broadcast(needed), "key", "left_semi")
     theirs = own.toDF("other", "other_size", "other_shared")
     half = lookup_join(pairs, own, ["key"], "inner")
     both = lookup_join(half, theirs, ["other"], "inner", keys_like=pairs)
