@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from tests.comparison import physical_plan
 from tests.llm.texts import bag, documents, in_order, odd_documents
-from tillcast.llm.secret_scan import DEFAULT_RULES, Rule, scan_secrets
+from tillcast.llm.secret_scan import DEFAULT_RULES, Rule, scan_secrets, trigram_index
 from tillcast.llm.trigram_queries import EVERYTHING, All, AnyOf, trigram_query
+from tillcast.sources.scratch import stage
 
 # All credentials here are made up for the test.
 FRAGMENTS = (
@@ -62,6 +63,15 @@ def test_own_rules_and_negative_ids(spark, pattern):
     assert bag(scan_secrets(documents(spark, rows), rules)) == Counter(brute_force(rows, rules))
 
 
+def test_a_saved_index_decides_which_texts_its_rules_are_run_on(spark):
+    rows = list(enumerate(FRAGMENTS))
+    docs = documents(spark, rows)
+    index = stage(trigram_index(docs), "index")
+    assert bag(scan_secrets(docs, index=index)) == Counter(brute_force(rows, DEFAULT_RULES))
+    unindexed = [rule for rule in DEFAULT_RULES if rule.kind == "hex"]
+    assert bag(scan_secrets(docs, index=index.limit(0))) == Counter(brute_force(rows, unindexed))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
 

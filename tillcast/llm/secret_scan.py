@@ -5,7 +5,7 @@ postings, and the pattern is then run on the candidates alone. A rule whose patt
 trigram is run on every text.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,12 +52,17 @@ DEFAULT_RULES = (
 _BLOCK_BITS = 6
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per document: ``doc_id`` and its ``spans``, ordered by start and then by rule.
 
     A span is the ``kind``, ``start`` and ``end`` of a whole match, in code points from 0 with the
     end excluded. Spans of different kinds may overlap. Null and empty texts have none, and a
     repeated row has them again; ``tillcast.llm.corpus`` has the rules for other odd rows.
+
+    ``index`` is a saved ``trigram_index`` of the same documents. Without one, only the posting
+    lists that the rules ask for are built.
     """
     if not rules:
         raise ValueError("a scan needs at least one rule")
@@ -65,7 +70,10 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     queries = [trigram_query(rule.pattern) for rule in rules]
     texts = corpus.texts
     if trigrams := set().union(*map(trigrams_in, queries)):
-        candidates = _candidates(trigram_index(texts, trigrams), queries)
+        if index is None:
+            held = (F.when(F.col("folded").contains(one), one) for one in sorted(trigrams))
+            index = _posting_lists(texts, F.array(*held))
+        candidates = _candidates(index.where(F.col("trigram").isin(*sorted(trigrams))), queries)
         texts = texts.withColumn("block", _block()).join(candidates, "block", "left")
     found = []
     for number, (rule, query) in enumerate(zip(rules, queries)):
@@ -76,15 +84,20 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     return corpus.with_ids(_spans(lengths, rules)).select("doc_id", "spans")
 
 
-def trigram_index(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """The posting lists of these trigrams in the lower-cased texts.
+def trigram_index(docs: DataFrame) -> DataFrame:
+    """The posting lists of all ASCII trigrams of the lower-cased texts, for any later rules.
 
-    A list is cut into blocks of 64 keys, each a row of ``trigram``, ``block`` and the bitmap
+    A list is cut into blocks of 64 documents, each a row of ``trigram``, ``block`` and the bitmap
     ``documents``. So the list of a trigram that every text holds is spread like any other.
     """
-    held = [F.when(F.col("folded").contains(trigram), trigram) for trigram in sorted(trigrams)]
+    overlapping = F.regexp_extract_all("folded", F.lit(r"(?=(\p{ASCII}{3}))"), 1)
+    return _posting_lists(Corpus.of(docs).texts, F.array_distinct(overlapping))
+
+
+def _posting_lists(texts: DataFrame, trigrams: Column) -> DataFrame:
+    """``trigrams`` lists those of a text, which it finds lower-cased in the column ``folded``."""
     postings = texts.select("key", F.lower("text").alias("folded")).select(
-        "key", F.explode(F.array(*held)).alias("trigram")
+        "key", F.explode(trigrams).alias("trigram")
     )
     lists = postings.where(F.isnotnull("trigram")).groupBy("trigram", _block().alias("block"))
     return lists.agg(F.bit_or(_bit()).alias("documents"))
