@@ -46,7 +46,8 @@ def test_sequences_hold_all_documents_without_gaps(spark, byte_tokenizer):
     draw = random.Random(1)
     rows = [(n, prose(draw.randrange(90), n)) for n in range(300)] + odd_documents()
     rows += [(300, " a" * (capacity - 1)), (301, " a" * capacity)]
-    packing = pack_documents(documents(spark, rows), Encoding.load(spark, byte_tokenizer, 0), capacity)
+    encoding = Encoding.load(spark, byte_tokenizer, end_id=0)
+    packing = pack_documents(documents(spark, rows), encoding, capacity)
     sequences = {row["sequence_id"]: row for row in packing.sequences().collect()}
     placed = packing.pieces.join(packing.places, ["key", "piece"]).orderBy("key", "piece").collect()
 

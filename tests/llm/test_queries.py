@@ -1,4 +1,4 @@
-"""The ready-made queries on the shared tables, against SQL or the brute force of the other tests."""
+"""The ready-made queries on the shared tables, against SQL or brute force."""
 
 import hashlib
 import os

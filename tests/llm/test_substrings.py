@@ -22,7 +22,8 @@ def brute_force(rows, width):
             if content[start : start + width] in seen:
                 removed[start : start + width] = [True] * width
             seen.add(content[start : start + width])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         yield doc_id, len(content), kept, tuple((run[0], run[-1] + 1) for run in runs)
 

@@ -31,7 +31,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets as ``kind:start:end``, and counts and a digest of the base kinds."""
+    """Per document, its secrets as ``kind:start:end``, and the base kinds' counts and digest."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
