@@ -64,7 +64,7 @@ def test_refreshed_features_equal_a_rebuild_even_after_missed_merges(
 
 
 def test_an_early_edit_recomputes_and_rewrites_only_its_neighbours(spark, tmp_path, monkeypatch):
-    reports = [report(100 * store + at, store, at, 500 + at) for store in (1, 2) for at in range(30)]
+    reports = [report(100 * store + n, store, n, 500 + n) for store in (1, 2) for n in range(30)]
     features = corrections.open_features(spark, str(tmp_path))
     features.replace(corrections.lag_features(frame(spark, STORE_DAYS, reports)))
     before = set(features.read().inputFiles())

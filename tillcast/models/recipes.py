@@ -115,7 +115,7 @@ class Encoder:
         return coded.select(*rows.columns, numbers.alias(output))
 
     def sparse(self, encoded: Column) -> Column:
-        """An encoded row spread over its slots, as a struct of ``size``, ``indices`` and ``values``.
+        """An encoded row over its slots, as a struct of ``size``, ``indices`` and ``values``.
 
         A one-hot input has a single entry: 1 in its category's slot, or 0 if it has no category.
         """
