@@ -75,15 +75,20 @@ def test_equals_brute_force_where_all_shingles_are_frequent(spark):
     assert bag(found) == brute_force(rows, percent=58, width=1)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    verified = []
-    verify = jaccard._verified
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each verification of the test was given."""
+    counts, verify = [], jaccard._verified
 
     def counting(pairs, *others):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, verified):
     rows = [(number, f"{prose(80, 'hot')} edit{number % 500}") for number in range(1000)]
     narrow_misses = [(n, f"{prose(80, 'hot')} {prose(26, n)}") for n in range(1000, 1300)]
     docs = documents(spark, rows + narrow_misses)
@@ -93,6 +98,14 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(verified) < 1000
 
 
+def test_a_long_text_that_quotes_a_group_does_not_become_its_leader(spark, verified):
+    rows = [(n, f"{prose(80, n < 100)} edit{n}") for n in range(300)]
+    rows.append((-1, f"{prose(80, True)} {prose(80, False)}"))
+    kept = drop_near_copies(documents(spark, rows))
+    assert set(bag(kept, "doc_id")) == {(-1,), (0,), (100,)}
+    assert sum(verified) < 600
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
 

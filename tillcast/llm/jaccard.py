@@ -170,14 +170,14 @@ def _postings(prefixes: DataFrame, similarity: Similarity, match: str) -> DataFr
     exploded = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
     reach = F.expr(f"{most_overlap} * {part + whole} div {part} - size")
     useful = exploded.where(f"{most_overlap} * {whole} >= size * {part}")
-    return useful.withColumn("reach", reach).drop("prefix", "n_shared", "place", "original")
+    return useful.withColumn("reach", reach).drop("prefix")
 
 
 def _leader_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates among the leaders: for each shingle, the document that it leaves most room."""
+    """Candidates among the leaders: for each shingle, the document in which it comes earliest."""
     postings = _postings(prefixes, similarity, "matches")
-    by_room = F.expr("struct(size - reach AS need, key, size, reach, matches)")
-    lists = postings.groupBy("shingle").agg(F.min(by_room).alias("leader"), F.count("*").alias("n"))
+    leader = F.expr("min(struct(size - n_shared + place AS position, size, key, reach, matches))")
+    lists = postings.groupBy("shingle").agg(leader.alias("leader"), F.count("*").alias("n"))
     meetings = join_back(postings, lists.where("n > 1").drop("n"), ["shingle"]).where(
         "key != leader.key AND leader.size <= reach AND size <= leader.reach"
     )
@@ -197,7 +197,7 @@ def _remaining_candidates(
     and the postings themselves only if that is within reach. So pairs inside a component, and
     among the many documents that narrowly miss one, are never formed.
     """
-    postings = _postings(_labelled(prefixes, labels), similarity, "1").drop("matches")
+    postings = _postings(_labelled(prefixes, labels), similarity, "1")
     roomy = postings.where("size <= reach").selectExpr(
         "shingle", "component AS side", "key AS other", "size AS other_size", "reach AS other_reach"
     )
