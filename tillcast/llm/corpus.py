@@ -22,6 +22,7 @@ from tillcast.operators.joins import lookup_join
 from tillcast.sources.scratch import scratch_scope, stage
 
 SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_NUMBERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,9 @@ class Corpus:
         return lookup_join(result, ids, [key])
 
     def without(self, dropped: DataFrame) -> DataFrame:
-        """The input rows, unchanged, whose ``key`` is not in ``dropped``."""
-        return self.rows.join(dropped.select("key"), "key", "left_anti").select("document.*")
+        """The input rows, unchanged, whose ``key`` is not in the staged table ``dropped``."""
+        keys = broadcast_if_small(dropped.select("key"))
+        return self.rows.join(keys, "key", "left_anti").select("document.*")
 
 
 def wrapped(docs: DataFrame) -> DataFrame:
@@ -74,6 +76,15 @@ def wrapped(docs: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_if_small(staged: DataFrame, numbers_per_row: Column | int = 1) -> DataFrame:
+    """Have a table broadcast if it is counted to hold at most ``BROADCAST_NUMBERS`` numbers.
+
+    That spares shuffling the texts to meet it. A larger table is joined by a shuffle.
+    """
+    n_numbers = staged.agg(F.sum(F.lit(numbers_per_row))).first()[0] or 0
+    return F.broadcast(staged) if n_numbers <= BROADCAST_NUMBERS else staged
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A ``scratch_scope`` in which each step also frees its shuffle files once it is staged.

@@ -12,7 +12,7 @@ first are therefore also matched with each other, by their extensions rather tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.corpus import Corpus, let, working_space
+from tillcast.llm.corpus import Corpus, broadcast_if_small, let, working_space
 from tillcast.operators.joins import join_back
 from tillcast.sources.scratch import stage
 
@@ -54,6 +54,7 @@ def _edited(docs: DataFrame, min_lines: int) -> DataFrame:
         lines = _repeated_runs(positions, min_lines).select("key", F.explode(numbers).alias("line"))
         removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
         removed = stage_result(removed, "repeated-lines")
+    removed = broadcast_if_small(removed, 1 + F.size("removed"))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
