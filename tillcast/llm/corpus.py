@@ -12,7 +12,7 @@ otherwise, these rules hold:
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 from tillcast.operators.joins import lookup_join
 from tillcast.sources.scratch import scratch_scope, stage
 
-SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WORKING_OPTIONS = {
+    # A job of several steps then needs the disk of its largest step, not of all of them together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches are otherwise sized for short rows, and long texts make each tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 BROADCAST_NUMBERS = 1_000_000
 
 
@@ -87,17 +92,12 @@ def broadcast_if_small(staged: DataFrame, numbers_per_row: Column | int = 1) ->
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A ``scratch_scope`` in which each step also frees its shuffle files once it is staged.
-
-    A job of several steps then needs the disk of its largest step, not of all of them together.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP_OPTION)
-    spark.conf.set(SHUFFLE_CLEANUP_OPTION, "true")
-    try:
-        with scratch_scope() as stage_result:
-            yield stage_result
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_OPTION, before)
+    """A ``scratch_scope`` in which the session has the ``WORKING_OPTIONS``."""
+    with ExitStack() as restore, scratch_scope() as stage_result:
+        for name, value in WORKING_OPTIONS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield stage_result
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

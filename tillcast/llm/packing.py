@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.execution import task_function
-from tillcast.llm.corpus import Corpus
+from tillcast.llm.corpus import Corpus, working_space
 from tillcast.llm.offsets import with_numbers
 from tillcast.llm.patterns import Pattern, plan_patterns
 from tillcast.llm.ragged import Ragged, ranges
 from tillcast.llm.tokens import Encoding
-from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
 _PIECES = "key long, doc_id long, piece int, start long, length long, ids binary"
@@ -65,7 +64,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = 2048) ->
         raise ValueError("a sequence must hold at least one token")
     cut = task_function(_cut_pieces, encoding=encoding, capacity=capacity)
     texts = Corpus.of(docs).rows.select("key", "doc_id", "text")
-    pieces = stage(texts.mapInArrow(cut, _PIECES), "pieces")
+    with working_space(docs.sparkSession) as stage_result:
+        pieces = stage_result(texts.mapInArrow(cut, _PIECES), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count

@@ -12,7 +12,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillcast.execution import task_function
@@ -57,21 +57,9 @@ class QualityClassifier:
         and ids with both labels are ignored. The sample is drawn by hash, and holds equal texts
         once. Without any example every score is 0.5; with one class, scores lean towards it.
         """
-        known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-        agreed = known.agg(F.avg("quality").alias("label")).where(F.col("label").isin(0, 1))
-        present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        examples = wrapped(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
-        fitting = examples.where(F.octet_length("text") <= max_bytes // FOLDS).distinct()
-        with scratch_scope():
-            staged = stage(fitting.withColumn("draw", F.xxhash64("text", "label")), "examples")
-            sizes = staged.select("draw", F.octet_length("text").alias("size"))
-            so_far = F.sum("size").over(Window.orderBy("draw"))
-            first = sizes.orderBy("draw").limit(max_examples).withColumn("so_far", so_far)
-            last = first.where(F.col("so_far") <= max_bytes).agg(F.max("draw")).first()[0]
-            sample = staged.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
-        texts = sample["text"].cast(pa.large_binary()).to_pylist()
-        return cls.from_examples(texts, sample["label"].to_numpy())
+        sample = _draw_examples(docs, labels, max_examples, max_bytes)
+        texts = [bytes(example["text"]) for example in sample]
+        return cls.from_examples(texts, np.array([example["label"] for example in sample]))
 
     @classmethod
     def from_examples(cls, texts: Sequence[bytes], labels: np.ndarray) -> "QualityClassifier":
@@ -106,6 +94,29 @@ class QualityClassifier:
         return self.score(docs).where(F.col("score") >= threshold).select("document.*")
 
 
+def _draw_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> list[Row]:
+    """The distinct labelled texts with the least hashes, as many as both bounds allow."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    agreed = known.agg(F.avg("quality").alias("label")).where(F.col("label").isin(0, 1))
+    present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = wrapped(docs).join(F.broadcast(chosen), "doc_id")
+    examples = labelled.select(
+        F.xxhash64("text", "label").alias("draw"),
+        F.octet_length("text").alias("size"),
+        F.col("text").cast("binary").alias("text"),
+        "label",
+    )
+    with scratch_scope():
+        examples = stage(examples.where(F.col("size") <= max_bytes // FOLDS).distinct(), "examples")
+        first = examples.select("draw", "size").orderBy("draw").limit(max_examples)
+        summed = first.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
+        last = summed.where(F.col("so_far") <= max_bytes).agg(F.max("draw")).first()[0]
+        return sorted(examples.where(F.col("draw") <= F.lit(last)).collect())
+
+
 def _scores(texts: pa.Array, dictionaries: Sequence[Pair], weights: Sequence[float]) -> pa.Array:
     evidence = _evidence(list(Ragged.of_column(texts).rows()), dictionaries)
     return pa.array(_logistic(evidence @ weights))
