@@ -64,6 +64,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder, monkeypatch):
     assert (edited["text"], edited["key"]) == (paragraphs(6, "own"), "key")
     assert edited["n_chars"] == len(edited["text"])
     assert set(bag(packed, "doc_id")) == {(doc_id,) for doc_id in ids[-1]}
+    assert packed.where("octet_length(ids) != 4 * length").isEmpty()
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):

@@ -78,5 +78,13 @@ def test_short_windows_over_a_tiny_alphabet(spark):
     assert bag(found) == Counter(brute_force(rows, 19))
 
 
+def test_the_result_is_the_same_after_all_shuffle_output_is_lost(spark):
+    found = remove_repeated_substrings(documents(spark, patchwork(40, seed=3)))
+    before = sorted(found.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(found.collect()) == before
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0

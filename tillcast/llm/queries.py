@@ -129,19 +129,19 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per piece of these documents, its place in sequences of 2,048 byte-pair tokens."""
+    """Per piece of these documents, its ``ids`` and its place in sequences of 2,048 tokens."""
     packing = pack_documents(docs, _encoding(docs, tokenizer_dir, "byte_bpe_50k.json", end_id=0))
     digests = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
     return digests.join(packing.places, ["key", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The ``packing_report`` of all documents."""
-    return packing_report(table(spark, data_dir, "documents"), tokenizer_dir)
+    """The ``packing_report`` of all documents, with only the digests of the ids."""
+    return packing_report(table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def stored_token_ids(
