@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null or empty text is one end id."""
+    """Give every piece its ids and its place in a sequence. A null or empty text is one end id."""
     return queries.packing_report(docs)
 
 
@@ -57,8 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each written as Parquet and read by the next."""
     docs = queries.table(spark, sf_dir, "documents")
-    with scratch_scope() as stage_result:
-        for name, function in STAGES:
-            with scratch_scope() as stage_output:
-                docs = stage_output(function(spark, docs, sf_dir), name)
-        return stage_result(docs, "packed-corpus")
+    for name, function in STAGES:
+        with scratch_scope() as stage_result:
+            docs = stage_result(function(spark, docs, sf_dir), name)
+    return docs
