@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import bag, documents, odd_documents, prose, words
-from tillcast.llm.quality import QualityClassifier
+from tillcast.llm.quality import QualityClassifier, _evidence
 from tillcast.sources.tables import small_table
 
 
@@ -45,6 +45,13 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(spark, classi
     assert all(0 <= row["score"] <= 1 for row in scored)
     texts = [row["document"]["text"] or "" for row in scored]
     assert len({(text, row["score"]) for text, row in zip(texts, scored)}) == len(set(texts))
+    assert {row["score"] for text, row in zip(texts, scored) if not text} == {0}
+
+
+def test_a_text_is_not_taken_for_repetitive_because_it_is_short():
+    texts = [text.encode() for text in (prose(1, 0), prose(100, 0), junk(2))]
+    short, long, repetitive = _evidence(texts, [(b"", b"")])[:, -1]
+    assert short < long < repetitive
 
 
 def test_keeping_leaves_the_columns_as_they_are(spark, classifier):

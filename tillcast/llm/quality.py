@@ -27,7 +27,8 @@ DICTIONARY_BYTES = 110 << 10
 
 _SAMPLE_BYTES = 1024
 _LEAST_DICTIONARY_BYTES = 4096
-# Added to each length, so that a byte more or less says little about a very short text.
+# Each text is measured as if it went on for this many neutral bytes that compress to half, so that
+# a byte more or less says little about a very short one.
 _PRIOR_BYTES = 64
 # Beyond this saving per byte, more of it is weighed only by its logarithm.
 _CLEAR_SAVING = 0.01
@@ -55,7 +56,7 @@ class QualityClassifier:
 
         ``labels`` has ``doc_id`` and ``quality``: 1 for good, 0 for bad. Other values, null ids
         and ids with both labels are ignored. The sample is drawn by hash, and holds equal texts
-        once. Without any example every score is 0.5; with one class, scores lean towards it.
+        once. Without any example a text scores 0.5; with one class, scores lean towards it.
         """
         sample = _draw_examples(docs, labels, max_examples, max_bytes)
         texts = [bytes(example["text"]) for example in sample]
@@ -83,7 +84,7 @@ class QualityClassifier:
         """One row per input row: ``doc_id``, its ``score`` and the row itself as ``document``.
 
         The score is the probability that the text is good. It depends on the whole text and on
-        nothing else. Null counts as the empty text, which is scored like any other.
+        nothing else. Null and empty texts score 0.
         """
         scores = task_function(_scores, dictionaries=self.dictionaries, weights=self.weights)
         score = F.arrow_udf(scores, "double")
@@ -118,8 +119,9 @@ def _draw_examples(
 
 
 def _scores(texts: pa.Array, dictionaries: Sequence[Pair], weights: Sequence[float]) -> pa.Array:
-    evidence = _evidence(list(Ragged.of_column(texts).rows()), dictionaries)
-    return pa.array(_logistic(evidence @ weights))
+    contents = Ragged.of_column(texts)
+    scores = _logistic(_evidence(list(contents.rows()), dictionaries) @ weights)
+    return pa.array(np.where(contents.lengths > 0, scores, 0.0))
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
@@ -151,7 +153,7 @@ def _evidence(texts: Sequence[bytes], dictionaries: Sequence[Pair]) -> np.ndarra
         _compressed_sizes(texts, bad) - _compressed_sizes(texts, good) for bad, good in dictionaries
     ]
     saving = np.arcsinh(np.mean(savings, axis=0) / lengths / _CLEAR_SAVING)
-    redundancy = np.log(lengths / _compressed_sizes(texts, b""))
+    redundancy = np.log(lengths / (_compressed_sizes(texts, b"") + _PRIOR_BYTES / 2))
     return np.column_stack([np.ones(len(texts)), saving, redundancy])
 
 
