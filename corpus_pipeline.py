@@ -15,7 +15,7 @@ from tillcast.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's classifier rejects. It scores a null text as the empty one."""
+    """Drop what the folder's classifier rejects, which includes null and empty texts."""
     return queries.quality_classifier(spark, sf_dir).keep(docs)
 
 
