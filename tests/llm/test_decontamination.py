@@ -12,6 +12,7 @@ from tillcast.llm.decontamination import (
     find_contamination,
     signature_bits,
 )
+from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
 
@@ -58,6 +59,32 @@ def test_equals_brute_force_with_short_signatures_and_no_broadcast(spark, monkey
     assert bag(found) == Counter(brute_force(rows, items))
 
 
+def test_a_template_does_not_pair_every_item_with_every_document_that_uses_it(spark, monkeypatch):
+    n_staged = {}
+
+    def counting_stage(rows, purpose):
+        staged = stage(rows, purpose)
+        n_staged[purpose] = staged.count()
+        return staged
+
+    monkeypatch.setattr(decontamination, "stage", counting_stage)
+    template = " ".join(words(14, "template"))
+    items = [(n, f"{template} {' '.join(words(10, ('item', n)))}") for n in range(100)]
+    rows = [(n, f"{prose(40, n)} {template}") for n in range(200)]
+    rows += [(200 + n, f"{prose(500, n)} {text}") for n, text in items[:5]]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found) == Counter(brute_force(rows, items))
+    assert 5 <= n_staged["candidates"] < 20
+
+
+def test_items_that_are_mostly_template_are_still_found(spark):
+    template = " ".join(words(24, "template"))
+    items = [(n, " ".join([template, *words(n % 10, ("item", n))])) for n in range(40)]
+    rows = [*leaking_documents(items, 60), (60, template)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found) == Counter(brute_force(rows, items))
+
+
 def test_a_document_exactly_on_the_threshold_is_dropped(spark):
     item = words(12, "item")
     docs = documents(spark, [(1, " ".join(item[:10])), (2, " ".join(item[:9])), (3, None)])

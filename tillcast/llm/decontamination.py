@@ -5,23 +5,32 @@ detects. So documents are partitioned by size, in powers of two, and each partit
 MinHash values as its upper bound calls for. The values come from one permutation: the hash range
 is cut into bins, and a signature is the least shingle hash of each bin. An item and a document
 that agree in enough bins are then compared exactly, on the shingles themselves.
+
+Test items are often written to a template, whose phrases would pair every item with every
+document that uses them. So items are searched for by their other shingles, wherever a document
+that contains the item is bound to have one of those.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import Corpus, let, working_space
+from tillcast.operators.joins import lookup_join
 from tillcast.sources.scratch import stage
 
 BROADCAST_BYTES = 4 << 20
+# A shingle that more items than this share is taken for a phrase of their template.
+TEMPLATE_ITEMS = 8
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _HASH_BITS = 64
 _N_PARTITIONS = 32
+# Keeps a product such as 0.55 * 100, which comes out just above 55, from being rounded up to 56.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -64,10 +73,9 @@ def drop_contaminated(
     return corpus.without(_contained(corpus, items, rule))
 
 
-def signature_bits(largest_document: int, smallest_item: int, rule: Containment) -> int:
-    """The binary logarithm of the fewest bins in which such a pair agrees at least once."""
-    overlap = math.ceil(rule.threshold * smallest_item)
-    union = largest_document + smallest_item - overlap
+def signature_bits(largest_document: int, overlap: int, rule: Containment) -> int:
+    """The binary logarithm of the fewest bins in which one of ``overlap`` common shingles shows."""
+    union = largest_document / rule.threshold
     for bits in range(1, _HASH_BITS):
         crowd = union / 2**bits
         displaced = 1 + math.expm1(-crowd) / crowd
@@ -88,12 +96,12 @@ def _contained(corpus: Corpus, items: DataFrame, rule: Containment) -> DataFrame
             F.sort_array(_shingles(rule, F.xxhash64)).alias("hashes"),
         )
         items = stage(shingled, "items").where(F.size("wanted") > 0)
-        smallest, n_bytes = items.agg(F.min(F.size("wanted")), F.sum("n_bytes")).first()
-        near = F.broadcast if (n_bytes or 0) <= BROADCAST_BYTES else lambda table: table
+        n_bytes = items.agg(F.sum("n_bytes")).first()[0] or 0
+        near = F.broadcast if n_bytes <= BROADCAST_BYTES else lambda table: table
 
-        agreements = _signatures(corpus.texts, smallest or 1, rule).join(
-            near(_item_index(items)), "value"
-        )
+        index = stage(_item_index(items, rule), "item-index")
+        least_overlap = index.agg(F.min("overlap")).first()[0] or 1
+        agreements = _signatures(corpus.texts, least_overlap, rule).join(near(index), "value")
         candidates = stage(_candidates(agreements, rule), "candidates")
         suspects = corpus.texts.join(candidates, "key", "left_semi").select(
             "key", _shingles(rule, lambda words: F.array_join(words, " ")).alias("held")
@@ -130,9 +138,9 @@ def _with_previous(rows: DataFrame, *carried: str | Column) -> DataFrame:
     return values.select(*carried, "value", F.get("hashes", F.col("place") - 1).alias("previous"))
 
 
-def _signatures(texts: DataFrame, smallest_item: int, rule: Containment) -> DataFrame:
+def _signatures(texts: DataFrame, least_overlap: int, rule: Containment) -> DataFrame:
     """A row for each MinHash ``value`` of each document, at the resolution of its partition."""
-    bits = [signature_bits(2**power, smallest_item, rule) for power in range(_N_PARTITIONS)]
+    bits = [signature_bits(2**power, least_overlap, rule) for power in range(_N_PARTITIONS)]
     hashed = texts.select("key", F.sort_array(_shingles(rule, F.xxhash64)).alias("hashes"))
     sized = hashed.withColumn("size", F.size("hashes"))
     partitioned = sized.withColumn("bits", F.get(F.lit(bits), F.ceil(F.log2("size")).cast("int")))
@@ -140,18 +148,33 @@ def _signatures(texts: DataFrame, smallest_item: int, rule: Containment) -> Data
     return values.where(_opens_bin(*map(F.col, ("value", "previous", "bits")))).drop("previous")
 
 
-def _item_index(items: DataFrame) -> DataFrame:
-    """The items' signatures for all partitions at once: ``previous`` tells where a value counts."""
+def _item_index(items: DataFrame, rule: Containment) -> DataFrame:
+    """The items' signatures for all partitions at once: ``previous`` tells where a value counts.
+
+    Template phrases are left out, the commonest first. ``overlap`` is how many of the remaining
+    shingles a document must have to contain the item, and is never allowed to fall below one.
+    """
     texts = items.select("item", "hashes").distinct()
-    return _with_previous(texts, "item", F.size("hashes").alias("item_size"))
+    values = _with_previous(texts, "item", F.size("hashes").alias("item_size"))
+    shared = values.groupBy("value").agg(F.count("*").alias("n_items"))
+    phrases = stage(shared.where(F.col("n_items") > TEMPLATE_ITEMS), "template-phrases")
+
+    of_item = Window.partitionBy("item")
+    needed = F.ceil(rule.threshold * F.col("item_size") * (1 - _ROUNDING))
+    n_left_out = F.least(F.count("n_items").over(of_item), needed - 1)
+    rank = F.row_number().over(of_item.orderBy(F.desc_nulls_last("n_items"), "value"))
+    judged = lookup_join(values, phrases, ["value"], "left").select(
+        *values.columns, (needed - n_left_out).alias("overlap"), (rank > n_left_out).alias("stays")
+    )
+    return judged.where("stays").drop("stays")
 
 
 def _candidates(agreements: DataFrame, rule: Containment) -> DataFrame:
     """The pairs that agree in as many bins as, by Chernoff's bound, a contained item would."""
     in_both = agreements.where(_opens_bin(*map(F.col, ("value", "previous", "bits"))))
-    pairs = in_both.groupBy("key", "size", "bits", "item", "item_size").count()
-    overlap = rule.threshold * F.col("item_size")
-    crowd = (F.col("size") + F.col("item_size") - overlap) / F.pow(F.lit(2), "bits")
-    expected = overlap * -F.expm1(-crowd) / crowd
+    pairs = in_both.groupBy("key", "size", "bits", "item", "item_size", "overlap").count()
+    union = F.col("size") + (1 - rule.threshold) * F.col("item_size")
+    crowd = union / F.pow(F.lit(2), "bits")
+    expected = F.col("overlap") * -F.expm1(-crowd) / crowd
     least = expected - F.sqrt(-2 * math.log(rule.miss_rate) * expected)
     return pairs.where(F.col("count") >= least).select("key", "item")
