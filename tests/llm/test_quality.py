@@ -54,6 +54,18 @@ def test_a_text_is_not_taken_for_repetitive_because_it_is_short():
     assert short < long < repetitive
 
 
+def test_a_text_is_not_taken_for_repetitive_because_it_is_long():
+    texts = [prose(n_words, 0).encode() for n_words in (2_000, 100_000)]
+    medium, long = _evidence(texts, [(b"", b"")])[:, -1]
+    assert long == pytest.approx(medium, abs=0.03)
+
+
+def test_a_long_text_is_judged_by_all_of_it(spark, classifier):
+    mostly_junk = " ".join([prose(500, "start"), *map(junk, range(3000, 3300))])
+    docs = documents(spark, [(1, prose(100_000, "long")), (2, mostly_junk)])
+    assert bag(classifier.keep(docs), "doc_id") == {(1,): 1}
+
+
 def test_keeping_leaves_the_columns_as_they_are(spark, classifier):
     docs = documents(spark, [(1, prose(100, "new")), (2, junk(2001))])
     assert bag(classifier.keep(docs)) == bag(docs.where("doc_id = 1"))

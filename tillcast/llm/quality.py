@@ -3,6 +3,9 @@
 The labelled examples are dealt into folds. For each fold, one dictionary is built from the good
 and one from the bad examples of the other folds. Differences in compressed size are calibrated on
 examples that the dictionaries have not seen, and averaged over all pairs when a text is scored.
+
+A text is compressed block by block, to its end. In one piece, a long text would soon serve as its
+own dictionary: the two sizes would draw level, and it would look repetitive by its length alone.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillcast.execution import task_function
-from tillcast.llm.corpus import wrapped
+from tillcast.llm.corpus import parts_for, wrapped
 from tillcast.llm.ragged import Ragged
 from tillcast.sources.scratch import scratch_scope, stage
 
@@ -24,8 +27,8 @@ THRESHOLD = 0.7
 LEVEL = 3
 FOLDS = 3
 DICTIONARY_BYTES = 110 << 10
+BLOCK_BYTES = 1024
 
-_SAMPLE_BYTES = 1024
 _LEAST_DICTIONARY_BYTES = 4096
 # Each text is measured as if it went on for this many neutral bytes that compress to half, so that
 # a byte more or less says little about a very short one.
@@ -124,22 +127,24 @@ def _scores(texts: pa.Array, dictionaries: Sequence[Pair], weights: Sequence[flo
     return pa.array(np.where(contents.lengths > 0, scores, 0.0))
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    """All of a text, in the fewest blocks of nearly equal size that fit ``BLOCK_BYTES``."""
+    size = parts_for(len(text), parts_for(len(text), BLOCK_BYTES))
+    return [text[start : start + size] for start in range(0, len(text), size)]
+
+
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary or, where there is too little text to train on, the text itself."""
-    samples = [
-        text[start : start + _SAMPLE_BYTES]
-        for text in texts
-        for start in range(0, len(text), _SAMPLE_BYTES)
-    ]
     if size < _LEAST_DICTIONARY_BYTES:
         return b"".join(texts)[: 4 * size]
+    samples = [block for text in texts for block in _blocks(text)]
     return zstandard.train_dictionary(size, samples, k=200, d=8, level=LEVEL).as_bytes()
 
 
-def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(blocked: Sequence[list[bytes]], dictionary: bytes) -> np.ndarray:
     loaded = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=loaded, write_dict_id=False)
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    return np.array([sum(map(len, map(compressor.compress, own))) for own in blocked], float)
 
 
 def _evidence(texts: Sequence[bytes], dictionaries: Sequence[Pair]) -> np.ndarray:
@@ -149,11 +154,13 @@ def _evidence(texts: Sequence[bytes], dictionaries: Sequence[Pair]) -> np.ndarra
     says little. Its size without a dictionary lets the calibration tell that case apart.
     """
     lengths = np.array([len(text) for text in texts], float) + _PRIOR_BYTES
+    blocked = [_blocks(text) for text in texts]
     savings = [
-        _compressed_sizes(texts, bad) - _compressed_sizes(texts, good) for bad, good in dictionaries
+        _compressed_sizes(blocked, bad) - _compressed_sizes(blocked, good)
+        for bad, good in dictionaries
     ]
     saving = np.arcsinh(np.mean(savings, axis=0) / lengths / _CLEAR_SAVING)
-    redundancy = np.log(lengths / (_compressed_sizes(texts, b"") + _PRIOR_BYTES / 2))
+    redundancy = np.log(lengths / (_compressed_sizes(blocked, b"") + _PRIOR_BYTES / 2))
     return np.column_stack([np.ones(len(texts)), saving, redundancy])
 
 
