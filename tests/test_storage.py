@@ -11,6 +11,7 @@ from tests.comparison import values
 from tests.sample_data import day, frame
 from tillcast.schemas import STORES
 from tillcast.sources.appended import AppendedTables
+from tillcast.sources.commits import CommitLog
 from tillcast.sources.files import Folder
 from tillcast.sources.scratch import new_folder, scratch_scope, shared_folder, stage
 from tillcast.sources.tables import read_checked, small_table, write_table
@@ -126,3 +127,15 @@ def test_scratch_folders_and_checkpoints_go_where_the_cluster_says():
 def test_a_cluster_has_to_name_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_a_range_of_commits_is_found_without_opening_its_entries_one_by_one(
+    spark, tmp_path, monkeypatch
+):
+    log = CommitLog(spark, str(tmp_path))
+    assert log.paths() == []
+    published = [log.publish(log.draft(), {"batch": number}).path for number in range(12)]
+    monkeypatch.delattr(Folder, "read_json")
+    assert log.paths() == sorted(published)
+    assert log.paths(after=8, up_to=11) == sorted(published[8:11])
+    assert log.paths(after=12) == []

@@ -1,7 +1,6 @@
 """Tables that grow together, one all-or-nothing batch at a time."""
 
 from collections.abc import Mapping
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +39,5 @@ class AppendedTables:
 
     def read(self, table: str, after_version: int = 0) -> DataFrame:
         """A table's rows, or only those appended after a given version."""
-        newer = takewhile(lambda commit: commit.number > after_version, self._log.newest_first())
-        paths = [f"{commit.path}/{table}" for commit in newer if commit.number <= self.version]
+        paths = [f"{batch}/{table}" for batch in self._log.paths(after_version, self.version)]
         return read_folders(self._spark, paths, self._schemas[table])

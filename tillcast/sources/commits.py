@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources.files import Folder
 
@@ -54,7 +55,7 @@ class CommitLog:
         while True:
             number = (max(self._numbers(), default=0) if after is None else after) + 1
             try:
-                self._entries.write_json(f"{number:010d}.json", entry)
+                self._entries.write_json(_entry_name(number), entry)
                 return Commit(number, entry["name"], draft, details)
             except FileExistsError:
                 if after is not None or number not in self._numbers():
@@ -62,10 +63,20 @@ class CommitLog:
 
     def newest_first(self) -> Iterator[Commit]:
         for number in sorted(self._numbers(), reverse=True):
-            entry = self._entries.read_json(f"{number:010d}.json")
+            entry = self._entries.read_json(_entry_name(number))
             path = f"{self.root.path}/{entry['folder']}"
             yield Commit(number, entry["name"], path, entry["details"])
 
+    def paths(self, after: int = 0, up_to: int | None = None) -> list[str]:
+        """The folders of a range of commits. Their entries are read in parallel, by a Spark job."""
+        last = max(self._numbers(), default=0) if up_to is None else up_to
+        if last <= max(after, 0):
+            return []
+        reader = self.root.spark.read.options(multiLine=True, mode="FAILFAST")
+        entries = reader.json(self._entries.path, "folder string")
+        in_range = F.col("_metadata.file_name").between(_entry_name(after + 1), _entry_name(last))
+        return sorted(f"{self.root.path}/{one.folder}" for one in entries.where(in_range).collect())
+
     def find(self, name: str | None = None) -> Commit:
         """The newest commit, or the newest one of this name; ``FileNotFoundError`` if none."""
         others = []
@@ -80,3 +91,7 @@ class CommitLog:
     def _numbers(self) -> list[int]:
         names = self._entries.names()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

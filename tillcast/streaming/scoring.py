@@ -103,5 +103,5 @@ class FilePredictions:
         return start(files, score_batch, self._root, every)
 
     def read(self) -> DataFrame:
-        tables = [f"{batch.path}/table" for batch in self._batches.newest_first()]
+        tables = [f"{batch}/table" for batch in self._batches.paths()]
         return read_folders(self._spark, tables, FILE_PREDICTIONS_SCHEMA)
