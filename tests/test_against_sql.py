@@ -36,8 +36,10 @@ EMPTY_INPUT_CASES = [
     "join_coverage",
     "load_store_files",
     "missingness_grid",
+    "missingness_matrix",
     "refresh_features",
     "suspect_store_history",
+    "upload_input_drift",
 ]
 
 

@@ -23,7 +23,7 @@ from tillcast.operators.sampling import sample_per_group
 from tillcast.operators.sequences import with_running_sums
 from tillcast.operators.splits import Period
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import small_table, write_table
 
 # Chain sales fell between these two dates, both excluded.
 DECLINE = (date(2014, 7, 1), date(2015, 1, 1))
@@ -172,6 +172,23 @@ def missingness_matrix(reports: DataFrame, dates: Sequence[date]) -> DataFrame:
     return cells.groupBy("store").pivot("sale_date", list(dates)).agg(F.max("all_null"))
 
 
+def write_missingness_matrix(reports: DataFrame, path: str) -> DataFrame:
+    """Write the matrix of all reported dates, and return each store's row of it as text.
+
+    ``cells`` has a character per date from ``first_date`` to ``last_date``: the code, or a dot
+    where the store has no report.
+    """
+    dates = Period.of(reports).dates
+    matrix = write_table(missingness_matrix(reports, dates), path)
+    codes = F.array(*map(str, dates)).cast("array<string>")
+    return matrix.select(
+        "store",
+        F.lit(min(dates, default=None)).cast("date").alias("first_date"),
+        F.lit(max(dates, default=None)).cast("date").alias("last_date"),
+        F.array_join(codes, "", null_replacement=".").alias("cells"),
+    )
+
+
 def _all_sales_null() -> Column:
     return (F.count("sales") == 0).cast("int").alias("all_null")
 

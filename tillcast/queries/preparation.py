@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.models.recipes import Encoder
 from tillcast.operators import features
 from tillcast.operators.splits import Period
-from tillcast.plans import encoding, holdout, preparation
+from tillcast.plans import drift, encoding, holdout, preparation
 from tillcast.queries import inputs
 from tillcast.queries.inputs import DEFAULTS
 from tillcast.schemas import FUTURE_DAYS, REPORT_COLUMNS, UPLOAD_ROWS
@@ -90,6 +90,15 @@ def unseen_upload_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.unseen_categories(read_table(spark, data_dir, UPLOAD_ROWS), training_rows)
 
 
+def upload_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each numeric input of the uploads lies from that of the training rows."""
+    training, _ = inputs.sides(spark, data_dir)
+    # Lags only look back, so the holdout can be left out before they are computed.
+    known, stores = training.select(inputs.history(spark, data_dir)), inputs.stores(spark, data_dir)
+    rows = preparation.training_features(known, stores, DEFAULTS.cleaning, DEFAULTS.features)
+    return drift.input_drift(rows, read_table(spark, data_dir, UPLOAD_ROWS))
+
+
 def _encode(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
     rows, path = stage(_described_history(spark, data_dir), "features"), new_folder(spark, "recipe")
     training, _ = Period.of(rows).split(DEFAULTS.holdout_share)

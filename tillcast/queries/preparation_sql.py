@@ -1,7 +1,14 @@
 """SQL statements of cleaning, features, splits and encodings."""
 
 from tillcast.queries.common_sql import DATES, FEATURES, IN_STORE, KEPT, LAGS, STORE_INPUTS
-from tillcast.schemas import FILLED_INPUTS, LAG_INPUTS, ONE_HOT_INPUTS, ORDINAL_INPUTS, TEXT_INPUTS
+from tillcast.schemas import (
+    FILLED_INPUTS,
+    LAG_INPUTS,
+    NUMERIC_INPUTS,
+    ONE_HOT_INPUTS,
+    ORDINAL_INPUTS,
+    TEXT_INPUTS,
+)
 
 CLEAN_HISTORY_SQL = f"WITH {KEPT} SELECT * FROM kept"
 
@@ -173,3 +180,39 @@ ENCODE_STATISTICAL_RECIPE_SQL = _encoded_rows(
     {name: _median(name) for name in FILLED_INPUTS}
     | {name: _mode(name) for name in (*TEXT_INPUTS, *LAG_INPUTS)}
 )
+
+_INPUT_VALUES = " UNION ALL ".join(
+    f"SELECT is_upload, '{name}' AS input_name, "
+    f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS amount FROM both_sides"
+    for name in NUMERIC_INPUTS
+)
+
+UPLOAD_INPUT_DRIFT_SQL = f"""
+WITH {KEPT}, {FEATURES}, {DATES},
+both_sides AS MATERIALIZED (
+    SELECT false AS is_upload, * REPLACE (
+        lag(diff1) OVER in_store AS diff1, lag(diff7) OVER in_store AS diff7)
+    FROM features JOIN dates USING (sale_date) WHERE is_train {IN_STORE}
+    UNION ALL BY NAME
+    SELECT true AS is_upload, * FROM upload_rows
+),
+placed AS (
+    SELECT *,
+        min(amount) FILTER (NOT is_upload) OVER whole AS low,
+        max(amount) FILTER (NOT is_upload) OVER whole AS high,
+        count(amount) FILTER (NOT is_upload) OVER up_to
+            / nullif(count(amount) FILTER (NOT is_upload) OVER whole, 0) AS train_share,
+        count(amount) FILTER (is_upload) OVER up_to
+            / nullif(count(amount) FILTER (is_upload) OVER whole, 0) AS upload_share
+    FROM ({_INPUT_VALUES})
+    WINDOW whole AS (PARTITION BY input_name), up_to AS (PARTITION BY input_name ORDER BY amount)
+)
+SELECT input_name,
+    avg((amount IS NULL)::INT) FILTER (NOT is_upload) AS train_missing_share,
+    avg((amount IS NULL)::INT) FILTER (is_upload) AS upload_missing_share,
+    min(low) AS train_min, max(high) AS train_max,
+    count(*) FILTER (is_upload AND amount NOT BETWEEN low AND high) AS outside_rows,
+    max(abs(train_share - upload_share)) AS ks_distance
+FROM (SELECT unnest({list(NUMERIC_INPUTS)}) AS input_name) LEFT JOIN placed USING (input_name)
+GROUP BY input_name
+"""

@@ -79,6 +79,12 @@ def missingness_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.missingness_grid(reports(spark, data_dir))
 
 
+def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store-by-date matrix of missing sales, and show each store's row as text."""
+    folder = new_folder(spark, "missingness-matrix")
+    return exploration.write_missingness_matrix(reports(spark, data_dir), folder)
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average sales by week of the year, per store type and mix of promotions."""
     return exploration.seasonal_profile(reports(spark, data_dir))

@@ -179,6 +179,12 @@ SELECT store, sale_date, count(row_id) AS row_count,
 FROM grid LEFT JOIN reports USING (store, sale_date) GROUP BY store, sale_date
 """
 
+MISSINGNESS_MATRIX_SQL = f"""
+SELECT store, min(sale_date) AS first_date, max(sale_date) AS last_date,
+    string_agg(coalesce(sales_missing::VARCHAR, '.'), '' ORDER BY sale_date) AS cells
+FROM ({MISSINGNESS_GRID_SQL}) GROUP BY store
+"""
+
 SEASONAL_PROFILE_SQL = f"""
 WITH {REPORTS}
 SELECT store_type, promo, promo2, week(sale_date)::INT AS week_of_year, count(*) AS row_count,

@@ -141,6 +141,7 @@ MODEL_INPUTS = (
     "promo_open",
     *LAG_INPUTS,
 )
+NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in TEXT_INPUTS)
 PASSTHROUGH_INPUTS = tuple(
     name for name in MODEL_INPUTS if name not in (*FILLED_INPUTS, *TEXT_INPUTS, *LAG_INPUTS)
 )
