@@ -74,6 +74,13 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def corrected_history(reports: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_updates` would leave, for a job that keeps no history table."""
+    originals = as_originals(reports)
+    winners = stage(winning_updates(originals, updates).drop("stored_date"), "winning-updates")
+    return originals.join(winners.select("row_id"), "row_id", "left_anti").unionByName(winners)
+
+
 def merge_updates(history: VersionedTable, updates: DataFrame) -> None:
     """Upsert the updates. Their order, grouping and repeats make no difference to the result."""
     with scratch_scope():

@@ -50,7 +50,7 @@ class CommitLog:
         A job whose output builds on commit number ``after`` says so, and gets ``FileExistsError``
         if another job has published since. Any other output simply takes the next free number.
         """
-        folder = draft.rsplit("/", 1)[-1]
+        folder = draft.removeprefix(f"{self.root.path}/")
         entry = {"name": name or folder, "folder": folder, "details": details}
         while True:
             number = (max(self._numbers(), default=0) if after is None else after) + 1
