@@ -102,18 +102,23 @@ def test_every_upload_that_asks_for_a_preview_gets_one(spark, data_dir):
     ]
 
 
-def test_a_file_preview_is_the_start_of_its_download_or_its_refusal(spark, data_dir):
+def test_a_file_preview_is_the_start_of_its_download_or_its_refusal(spark, data_dir, tmp_path):
     scored = queries.score_csv_files(spark, data_dir, SMALL_MODEL)
     totals = dict(scored.groupBy("file_id").count().collect())
-    previews = queries.preview_csv_files(spark, data_dir, SMALL_MODEL).collect()
-    assert sorted((row[0], *row[3:]) for row in previews if not row.refusal) == [
-        (file, totals[file], line_no, f"{prediction:.1f}")
-        for file, line_no, prediction in values(scored, "file_id", "line_no", "prediction")
+    previews = queries.preview_csv_files(spark, data_dir, SMALL_MODEL, str(tmp_path))
+    assert previews.schema.simpleString() == (
+        "struct<file_id:bigint,line_no:int,total_predictions:bigint,root_prediction:double,"
+        "prediction_text:string>"
+    )
+    assert values(previews) == [
+        (file, line_no, totals[file], root, f"{prediction:.1f}")
+        for file, line_no, root, prediction in values(scored)
         if line_no <= 20
     ]
     files = read_table(spark, data_dir, CSV_FILES).where("kind = 'scoring'")
-    refused = [row[3:] for row in previews if row.refusal]
-    assert refused == [(0, None, None)] * (files.count() - len(totals))
+    refused = spark.read.parquet(f"{tmp_path}/refused").where("refusal <> ''")
+    unscored = [(file,) for (file,) in values(files, "file_id") if file not in totals]
+    assert values(refused, "file_id") == unscored
 
 
 def test_predictions_for_uploads_are_plausible(spark, data_dir):

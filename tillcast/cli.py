@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import commands
+from tillcast.plans.daily import DELIVERED_KINDS
 from tillcast.schemas import FILE_LAYOUTS
 from tillcast.session import build_session, local_options
 from tillcast.settings import Settings
@@ -30,6 +31,8 @@ PATHS = {
     "future": "the days to forecast: Parquet, CSV, or a table kept by 'load'",
     "updates": "corrections and late additions, as Parquet",
     "uploads": "the scoring requests, as Parquet",
+    "rows": "the uploaded lines of ready-made inputs, as Parquet",
+    "inbox": "delivered CSV files, in the subfolders history, stores and future",
     "files": "a CSV file, or a folder of them",
     "arriving": "the folder in which new files arrive",
     "table": "the folder of the table that this job keeps",
@@ -56,7 +59,7 @@ def build_parser() -> ArgumentParser:
     query = job(commands.query, "data")
     query.add_argument("name", help="the README lists the queries")
     query.add_argument("--out", metavar="PATH", help="write the result here as Parquet")
-    query.add_argument("--folder", metavar="PATH", help="where a search saves and resumes its work")
+    query.add_argument("--folder", metavar="PATH", help="where a query saves and resumes its work")
     return parser
 
 
@@ -97,6 +100,7 @@ def _add_training_jobs(job: AddJob) -> None:
     size = train.add_mutually_exclusive_group()
     size.add_argument("--trial", action="store_true", help="search few and small models")
     size.add_argument("--parameters", type=json.loads, metavar="JSON", help="fit these; no search")
+    job(commands.retrain, "history", "updates", "stores", "runs")
     job(commands.runs, "runs")
     job(commands.search_scores, "runs", name_help=RUN_NAME)
     job(commands.demo_forest, "splits", name_help=SPLIT_NAME)
@@ -116,7 +120,9 @@ def _add_model_jobs(job: AddJob) -> None:
     job(commands.backtest, "runs", "stores", name_help=RUN_NAME)
     job(commands.explain, "runs", "out", name_help=RUN_NAME)
     job(commands.score, "runs", "files", "out", name_help=RUN_NAME)
-    job(commands.preview, "runs", "files", name_help=RUN_NAME)
+    preview = job(commands.preview, "runs", "files", name_help=RUN_NAME)
+    preview.add_argument("--out", metavar="PATH", help="write all previews and refusals here")
+    job(commands.drift, "runs", "rows", name_help=RUN_NAME)
     forecast = job(
         commands.forecast, "runs", "future", "history", "stores", "out", name_help=RUN_NAME
     )
@@ -124,6 +130,10 @@ def _add_model_jobs(job: AddJob) -> None:
 
 
 def _add_upkeep_jobs(job: AddJob) -> None:
+    daily = job(commands.daily, "runs", "inbox", "table", name_help=RUN_NAME)
+    daily.add_argument("--updates", metavar="PATH", help=PATHS["updates"])
+    for kind in DELIVERED_KINDS:
+        daily.add_argument(f"--{kind}", metavar="PATH", help=f"on the first run, {PATHS[kind]}")
     merge = job(commands.merge, "table", "updates")
     merge.add_argument("--history", metavar="PATH", help="what the table starts from, if it is new")
     merge.add_argument("--features", metavar="PATH", help="also keep lag features in this folder")

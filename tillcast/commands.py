@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillcast.locations import open_future, open_history, open_stores
 from tillcast.models.learners import Parameters
 from tillcast.operators import cleaning
-from tillcast.operators.splits import Period
 from tillcast.plans import (
     corrections,
     encoding,
@@ -24,10 +23,13 @@ from tillcast.plans import (
     holdout,
     ingest,
     preparation,
+    promotion,
     quality,
     scoring,
     training,
 )
+from tillcast.plans.daily import DELIVERED_KINDS, DailyTables, run_day
+from tillcast.plans.drift import input_drift
 from tillcast.plans.profile_report import write_profile_report
 from tillcast.queries.catalog import find_query
 from tillcast.schemas import (
@@ -40,6 +42,7 @@ from tillcast.schemas import (
 )
 from tillcast.settings import Settings
 from tillcast.sources import deliveries, tables
+from tillcast.sources.files import Folder
 from tillcast.sources.tables import read_checked, small_table, write_table
 from tillcast.streaming.history import (
     CleanHistory,
@@ -107,10 +110,10 @@ def store_history(spark: SparkSession, settings: Settings, options: Namespace) -
     return write_table(rows, options.out) if options.out else rows
 
 
-def missingness(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+def missingness(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Write the heat map of missing sales: a row per store and a column per date."""
     reports = exploration.listed_reports(*_tables(spark, options))
-    write_table(exploration.missingness_matrix(reports, Period.of(reports).dates), options.out)
+    return exploration.write_missingness_matrix(reports, options.out)
 
 
 def clean(spark: SparkSession, settings: Settings, options: Namespace) -> None:
@@ -152,6 +155,13 @@ def train(spark: SparkSession, settings: Settings, options: Namespace) -> DataFr
     return _listed(spark, [run])
 
 
+def retrain(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Retrain on the corrected history; put the new model in service only if it does better."""
+    history, stores = _tables(spark, options)
+    updates = read_checked(spark, options.updates, DAY_UPDATES)
+    return promotion.retrain_and_promote(history, updates, stores, options.runs, settings)
+
+
 def runs(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """List the finished training runs, newest first."""
     return _listed(spark, training.list_runs(spark, options.runs))
@@ -216,7 +226,17 @@ def score(spark: SparkSession, settings: Settings, options: Namespace) -> DataFr
 def preview(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Show the first predictions and their total for CSV files of ready-made inputs."""
     lines = deliveries.lines_of_folder(spark, options.files, SCORING_FILE)
-    return scoring.preview_files(_run(spark, options).model, lines).orderBy("file_name", "line_no")
+    previews = scoring.preview_files(_run(spark, options).model, lines)
+    if options.out:
+        previews = write_table(previews, options.out)
+    return previews.orderBy(F.isnull("refusal"), "file_name", "line_no")
+
+
+def drift(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Compare the numeric inputs of uploads with a saved model's training rows, furthest first."""
+    training_rows = _run(spark, options).split.rows(holdout.TRAIN)
+    compared = input_drift(training_rows, read_checked(spark, options.rows, UPLOAD_ROWS))
+    return compared.orderBy(F.desc("ks_distance"))
 
 
 def forecast(spark: SparkSession, settings: Settings, options: Namespace) -> None:
@@ -226,6 +246,23 @@ def forecast(spark: SparkSession, settings: Settings, options: Namespace) -> Non
     forecasting.export_forecasts(method(run, future, *_tables(spark, options)), options.out)
 
 
+def daily(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Take in delivered files and corrections, then forecast and export every requested day."""
+    run, inbox = _run(spark, options), Folder(spark, options.inbox)
+    if not DELIVERED_KINDS.keys() & set(inbox.names()):
+        raise ValueError(f"{inbox.path} has none of the folders {list(DELIVERED_KINDS)}")
+    openers = {"history": open_history, "stores": open_stores, "future": open_future}
+    paths = {kind: getattr(options, kind) for kind in openers}
+    start = {kind: openers[kind](spark, path) for kind, path in paths.items() if path}
+    lines = {
+        kind: deliveries.lines_of_folder(spark, (inbox / kind).path, layout)
+        for kind, layout in DELIVERED_KINDS.items()
+        if (inbox / kind).names()
+    }
+    updates = read_checked(spark, options.updates, DAY_UPDATES) if options.updates else None
+    return run_day(DailyTables(spark, options.table), run, start, lines, updates)
+
+
 def merge(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Upsert corrections into the stored history, and refresh its stored lag features."""
     history = corrections.open_history(spark, options.table, options.span)

@@ -14,7 +14,8 @@ from tillcast.operators.sequences import earlier, first_rows, with_earlier_value
 from tillcast.settings import FeatureSettings
 from tillcast.sources.scratch import stage
 
-REPORT_ORDER = ("sale_date", "row_id")
+SAME_DAY_ORDER = ("row_id",)
+REPORT_ORDER = ("sale_date", *SAME_DAY_ORDER)
 
 
 def with_store_attributes(
@@ -87,7 +88,9 @@ def _mean_across(measure: str, entity: str, span: int) -> Column:
     return mean_of_present([_same_entity(measure, entity, at + 1, at) for at in range(span)])
 
 
-def tails_with_lead_in(series: DataFrame, dates: DataFrame, depth: int) -> DataFrame:
+def tails_with_lead_in(
+    series: DataFrame, dates: DataFrame, depth: int, order: Sequence[str] = REPORT_ORDER
+) -> DataFrame:
     """The part of each store's series that lags from its earliest date in ``dates`` on depend on.
 
     That is the rows from this date on, marked ``in_tail``, and the ``depth`` rows before. They are
@@ -97,7 +100,7 @@ def tails_with_lead_in(series: DataFrame, dates: DataFrame, depth: int) -> DataF
     marked = join_back(series, starts, ["store"]).select(
         *series.columns, (F.col("sale_date") >= F.col("_start")).alias("in_tail")
     )
-    newest_first = [F.desc(name) for name in REPORT_ORDER]
+    newest_first = [F.desc(name) for name in order]
     lead_in = first_rows(marked.where(~F.col("in_tail")), depth, "_age", ["store"], newest_first)
     return stage(marked.where("in_tail").unionByName(lead_in.drop("_age")), "series-tails")
 
@@ -145,18 +148,23 @@ def union_history_future(history: DataFrame, future: DataFrame) -> DataFrame:
 
 
 def with_horizon_lags(
-    future: DataFrame, history: DataFrame, settings: FeatureSettings = FeatureSettings()
+    future: DataFrame,
+    history: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    ties: Sequence[str] = SAME_DAY_ORDER,
 ) -> DataFrame:
     """Add lag inputs to the days to forecast, from the history that precedes each.
 
     Future rows take their place in the series with unknown sales, so the inputs thin out along
-    the horizon. On a shared date the history comes first.
+    the horizon. On a shared date the history comes first. The columns ``ties``, which include
+    ``row_id``, order a store's reports of one date.
     """
-    known = history.select("row_id", "store", "sale_date", "sales")
+    known = history.select(*ties, "store", "sale_date", "sales")
     if not settings.across_stores:
-        known = tails_with_lead_in(known, future, lookback(settings.diff_shift)).drop("in_tail")
+        depth = lookback(settings.diff_shift)
+        known = tails_with_lead_in(known, future, depth, ("sale_date", *ties)).drop("in_tail")
     series = union_history_future(known, future.withColumnRenamed("future_id", "row_id"))
-    lagged = with_lag_inputs(series, settings, order=("sale_date", "is_future", "row_id"))
+    lagged = with_lag_inputs(series, settings, order=("sale_date", "is_future", *ties))
     horizon = lagged.where("is_future").drop("is_future", "sales")
     return horizon.withColumnRenamed("row_id", "future_id")
 

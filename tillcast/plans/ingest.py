@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.execution import cached
 from tillcast.operators.joins import lookup_join
@@ -11,7 +12,7 @@ from tillcast.schemas import REPORT_COLUMNS, STORES, Layout
 from tillcast.sources.appended import AppendedTables
 from tillcast.sources.deliveries import is_data_line, parse_lines, summarise_files
 from tillcast.sources.scratch import scratch_scope, stage
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.versioned import VersionedTable, by_key, span_for
 
 LOADS = "loads"
 
@@ -85,21 +86,35 @@ def last_delivered(rows: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_stores(lines: DataFrame, root: str) -> DataFrame:
-    """Load store files into the table of current stores kept under ``root``, and return it.
+    """Load store files into the table of current stores kept under ``root``, and return it."""
+    table = open_current(lines.sparkSession, root, STORES, span_for(lines))
+    apply_loads(table, load_lines(lines, STORES, root), STORES)
+    return table.read()
+
+
+def apply_loads(table: VersionedTable, loads: AppendedTables, layout: Layout) -> None:
+    """Upsert the loaded lines that a table has yet to see, rewriting only their keys' partitions.
 
     The table remembers where each row came from, so files may be loaded in any order, and which
     load it has seen last, so a job that stopped after loading catches up the next time.
     """
-    spark = lines.sparkSession
-    loads, table = load_lines(lines, STORES, root), _store_table(spark, root)
-    if loads.version > (table.last_batch or 0):
-        table.replace(current_stores(spark, root), batch=loads.version)
-    return table.read()
+    applied = table.last_batch or 0
+    if loads.version > applied:
+        pending = loads.read("rows", after_version=applied)
+        touched = table.partitions_of(pending)
+        current = last_delivered(table.read(touched).unionByName(pending), layout.keys[0])
+        table.replace(table.gathered(current), touched, batch=loads.version)
+
+
+def as_undelivered(rows: DataFrame) -> DataFrame:
+    """Rows that came from no file, so that any delivered line with their key replaces them."""
+    origin = StructType.fromDDL(_ORIGIN_SCHEMA)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in origin})
 
 
 def current_stores(spark: SparkSession, root: str) -> DataFrame:
     """One row per store loaded under ``root``, including loads that its table has yet to see."""
-    loads, table = open_loads(spark, root, STORES), _store_table(spark, root)
+    loads, table = open_loads(spark, root, STORES), open_current(spark, root, STORES)
     applied = table.last_batch or 0
     if loads.version <= applied:
         return table.read()
@@ -107,5 +122,7 @@ def current_stores(spark: SparkSession, root: str) -> DataFrame:
     return last_delivered(table.read().unionByName(pending), "store")
 
 
-def _store_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/current", f"{STORES.schema}, {_ORIGIN_SCHEMA}")
+def open_current(spark: SparkSession, root: str, layout: Layout, span: int = 1) -> VersionedTable:
+    """The table under ``root`` of the current row, and its origin, for each of a layout's ids."""
+    schema = f"{layout.schema}, {_ORIGIN_SCHEMA}"
+    return VersionedTable(spark, f"{root}/current", schema, by_key(layout.keys[0], span))

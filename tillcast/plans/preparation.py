@@ -1,9 +1,12 @@
 """From raw history and stores to the model's 24 inputs, for past and future days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillcast.operators.cleaning import clean
 from tillcast.operators.features import (
+    SAME_DAY_ORDER,
     with_durations,
     with_horizon_lags,
     with_lag_inputs,
@@ -39,11 +42,12 @@ def horizon_features(
     history: DataFrame,
     stores: DataFrame,
     features: FeatureSettings = FeatureSettings(),
+    ties: Sequence[str] = SAME_DAY_ORDER,
 ) -> DataFrame:
     """One row per day to forecast, with lags from ``history`` as given, cleaned or not."""
-    require_columns(history, ("row_id", "store", "sale_date", "sales"), "the history")
+    require_columns(history, (*ties, "store", "sale_date", "sales"), "the history")
     require_columns(stores, STORES.columns, "the store table")
-    lagged = with_horizon_lags(planned_days(future), history, features)
+    lagged = with_horizon_lags(planned_days(future), history, features, ties)
     rows = with_store_inputs(lagged, stores, keys_like=future)
     return rows.select("future_id", "sale_date", *MODEL_INPUTS)
 

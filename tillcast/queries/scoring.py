@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.plans import forecasting, scoring
+from tillcast.plans import daily, forecasting, scoring
 from tillcast.plans.training import load_run, retrain, train
 from tillcast.queries import inputs
 from tillcast.queries.inputs import DEFAULTS
-from tillcast.schemas import FUTURE_DAYS, UPLOAD_ROWS, UPLOADS
+from tillcast.schemas import DAY_UPDATES, FUTURE_DAYS, UPLOAD_ROWS, UPLOADS
 from tillcast.settings import Settings
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table
@@ -40,11 +40,15 @@ def score_csv_files(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def preview_csv_files(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
-    """Return the first 20 predictions and the total count of each file sent for scoring."""
+    """Return the first 20 predictions and the total count of each scorable file.
+
+    The other files are listed, with the reason, in the table ``refused`` of the new ``folder``.
+    """
     model = inputs.saved_run(spark, data_dir, settings).model
-    return scoring.preview_files(model, inputs.delivered_lines(spark, data_dir, "scoring"))
+    previews = scoring.preview_files(model, inputs.delivered_lines(spark, data_dir, "scoring"))
+    return scoring.write_previews(previews, folder or new_folder(spark, "file-previews"))
 
 
 def preview_upload_predictions(
@@ -78,3 +82,20 @@ def recursive_model_forecast(
     forecasts = forecasting.recursive_forecast(run, *_horizon_tables(spark, data_dir))
     written = forecasting.export_forecasts(forecasts, new_folder(spark, "forecasts"))
     return written.drop("lag7", "rolling_3", "diff1", "diff7")
+
+
+def daily_forecast_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
+) -> DataFrame:
+    """Take delivered files and corrections into the tables, then forecast every requested day.
+
+    The tables are kept in ``folder``; given the same one again, the job takes in only what is new.
+    """
+    future, history, stores = _horizon_tables(spark, data_dir)
+    return daily.run_day(
+        daily.DailyTables(spark, folder or new_folder(spark, "daily")),
+        inputs.saved_run(spark, data_dir, settings),
+        start={"history": history, "stores": stores, "future": future},
+        lines={one: inputs.delivered_lines(spark, data_dir, one) for one in daily.DELIVERED_KINDS},
+        updates=read_table(spark, data_dir, DAY_UPDATES),
+    )

@@ -27,7 +27,12 @@ def by_day(span: int = 1) -> str:
 
 def by_store(span: int = 1) -> str:
     """A partition for every ``span`` of the hash buckets of the stores."""
-    return f"pmod(hash(store), {FINEST_PARTITIONS}) div {span}"
+    return by_key("store", span)
+
+
+def by_key(key: str, span: int = 1) -> str:
+    """A partition for every ``span`` of the hash buckets of a column."""
+    return f"pmod(hash({key}), {FINEST_PARTITIONS}) div {span}"
 
 
 def span_for(rows: DataFrame) -> int:
