@@ -8,6 +8,7 @@ from tests.comparison import assert_same_table, run_sql, values
 from tests.options import SMALL_MODEL
 from tests.sample_data import day, frame, moment, report, write_tables
 from tillcast.cli import main
+from tillcast.locations import open_future, open_stores
 from tillcast.plans import ingest
 from tillcast.plans.daily import DELIVERED_KINDS, DailyTables, run_day
 from tillcast.queries import ingest_sql, inputs
@@ -128,6 +129,7 @@ def test_a_stop_and_a_rerun_lose_nothing_and_load_nothing_twice(spark, run, tmp_
     assert values(tables.loads("history").read("quarantine"), "line", "reason") == [
         ("1,2014-12-01,lots,9", "Sales is not a valid int")
     ]
+    assert values(open_future(spark, f"{tables.root}/future"), "future_id") == [(1,), (2,)]
 
 
 def test_the_command_takes_in_what_is_new_in_its_inbox(spark, run, tmp_path):
@@ -144,3 +146,4 @@ def test_the_command_takes_in_what_is_new_in_its_inbox(spark, run, tmp_path):
         [(850.0,)],
         [(500.0,)],
     ]
+    assert values(open_stores(spark, f"{tmp_path}/daily/stores"), "store_type") == [("a",)]

@@ -36,22 +36,21 @@ def open_history(spark: SparkSession, path: str) -> DataFrame:
 def open_future(spark: SparkSession, path: str) -> DataFrame:
     """The days to forecast at ``path``. An id that was delivered twice counts as last sent."""
     if root := _loads_at(spark, path, FUTURE_DAYS):
-        rows = ingest.open_loads(spark, root, FUTURE_DAYS).read("rows")
-        return ingest.last_delivered(rows, "future_id").select(*FUTURE_DAYS.columns)
+        return ingest.current_rows(spark, root, FUTURE_DAYS).select(*FUTURE_DAYS.columns)
     return read_checked(spark, path, FUTURE_DAYS)
 
 
 def open_stores(spark: SparkSession, path: str) -> DataFrame:
     """The stores at ``path``, one row each."""
     if root := _loads_at(spark, path, STORES):
-        return ingest.current_stores(spark, root).select(*STORES.columns)
+        return ingest.current_rows(spark, root, STORES).select(*STORES.columns)
     return read_checked(spark, path, STORES)
 
 
 def _loads_at(spark: SparkSession, path: str, layout: Layout) -> str | None:
     """The root of the loaded files behind ``path``, if any. CSV files are loaded on the spot."""
     entries = Folder(spark, path).names()
-    if ingest.LOADS in entries:
+    if ingest.LOADS in entries or ingest.CURRENT in entries:
         return path
     if not any(name.endswith(_CSV_ENDINGS) for name in (path, *entries)):
         return None

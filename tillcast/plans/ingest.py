@@ -15,6 +15,7 @@ from tillcast.sources.scratch import scratch_scope, stage
 from tillcast.sources.versioned import VersionedTable, by_key, span_for
 
 LOADS = "loads"
+CURRENT = "current"
 
 _ORIGIN_SCHEMA = "arrived_at timestamp, file_id bigint, line_no int"
 _QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_no int, line string, reason string"
@@ -112,17 +113,17 @@ def as_undelivered(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in origin})
 
 
-def current_stores(spark: SparkSession, root: str) -> DataFrame:
-    """One row per store loaded under ``root``, including loads that its table has yet to see."""
-    loads, table = open_loads(spark, root, STORES), open_current(spark, root, STORES)
+def current_rows(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
+    """One row per id kept under ``root``, including loads that its table has yet to see."""
+    loads, table = open_loads(spark, root, layout), open_current(spark, root, layout)
     applied = table.last_batch or 0
     if loads.version <= applied:
         return table.read()
     pending = loads.read("rows", after_version=applied)
-    return last_delivered(table.read().unionByName(pending), "store")
+    return last_delivered(table.read().unionByName(pending), layout.keys[0])
 
 
 def open_current(spark: SparkSession, root: str, layout: Layout, span: int = 1) -> VersionedTable:
     """The table under ``root`` of the current row, and its origin, for each of a layout's ids."""
     schema = f"{layout.schema}, {_ORIGIN_SCHEMA}"
-    return VersionedTable(spark, f"{root}/current", schema, by_key(layout.keys[0], span))
+    return VersionedTable(spark, f"{root}/{CURRENT}", schema, by_key(layout.keys[0], span))
