@@ -71,6 +71,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
         "explain --runs ~/runs --name weekly --out ~/reasons",
         "score --runs ~/runs --files ~/inbox --out ~/scored",
         "preview --runs ~/runs --files ~/inbox",
+        "preview --runs ~/runs --files ~/inbox/scoring.csv --out ~/previews",
         "stream-files --runs ~/runs --arriving ~/inbox --table ~/streamed",
         f"forecast --runs ~/runs --future ~/days {tables} --out ~/forecast",
     ):
@@ -83,6 +84,7 @@ def test_from_csv_files_to_forecasts(spark, tillcast, data_dir, tmp_path, capsys
     assert "naive_rmse" in capsys.readouterr().out
     assert row_count(tmp_path / "errors/predictions") == run.split.holdout.row_count
     assert row_count(tmp_path / "reasons/attributions") == run.split.holdout.row_count
+    assert row_count(tmp_path / "previews") == 20
     scored = spark.read.parquet(f"{tmp_path}/scored/table")
     assert values(scored, "line_no") == list(zip(range(1, requests + 1)))
     assert_same_table(FilePredictions(spark, f"{tmp_path}/streamed").read(), scored)

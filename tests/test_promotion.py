@@ -1,5 +1,6 @@
 """Retraining and promotion."""
 
+import json
 import math
 from unittest.mock import patch
 
@@ -7,7 +8,8 @@ import pytest
 
 from tests.comparison import run_sql, values
 from tests.options import SMALL_MODEL
-from tests.sample_data import day, frame, moment, report
+from tests.sample_data import day, frame, moment, report, write_tables
+from tillcast.cli import main
 from tillcast.plans import promotion
 from tillcast.plans.training import list_runs, load_run
 from tillcast.queries.common_sql import DATES, IN_STORE, KEPT
@@ -20,16 +22,22 @@ from tillcast.sources.commits import CommitLog
 STUMP = Settings(parameters={"trees": 1, "max_depth": 1})
 
 
-def challenge(spark, root, corrected_sales):
+def tables(corrected_sales):
     """Ten days of sales of 900, corrected to the given sales by day."""
-    history = frame(spark, STORE_DAYS, [report(at, 1, at, 900) for at in range(1, 11)])
-    updates = [
-        {**report(at, 1, at, sales), "update_id": at, "updated_at": moment(99)}
-        for at, sales in corrected_sales.items()
-    ]
-    stores = frame(spark, STORES, [{"store": 1}])
-    changes = frame(spark, DAY_UPDATES, updates)
-    return values(promotion.retrain_and_promote(history, changes, stores, str(root), STUMP))
+    return {
+        "store_days": [report(at, 1, at, 900) for at in range(1, 11)],
+        "day_updates": [
+            {**report(at, 1, at, sales), "update_id": at, "updated_at": moment(99)}
+            for at, sales in corrected_sales.items()
+        ],
+        "stores": [{"store": 1}],
+    }
+
+
+def challenge(spark, root, corrected_sales):
+    rows = tables(corrected_sales)
+    given = [frame(spark, one, rows[one.name]) for one in (STORE_DAYS, DAY_UPDATES, STORES)]
+    return values(promotion.retrain_and_promote(*given, str(root), STUMP))
 
 
 def test_a_better_model_goes_into_service_only_when_the_job_finishes(spark, tmp_path):
@@ -65,6 +73,19 @@ def test_the_current_model_stays_on_a_tie_or_without_unseen_dates(spark, tmp_pat
     assert len(list_runs(spark, f"{tmp_path}/candidates")) == 2
 
 
+def test_the_command_repeats_the_search_of_the_model_in_service(spark, tmp_path):
+    write_tables(tmp_path, tables(dict.fromkeys(range(1, 16), 1600)))
+    search = {"method": "grid", "folds": 1, "space": {"trees": [1], "max_depth": [1]}}
+    (tmp_path / "settings.json").write_text(json.dumps({"search": search}))
+    command = (
+        "--settings ~/settings.json retrain --runs ~/runs --history ~/store_days.parquet "
+        "--updates ~/day_updates.parquet --stores ~/stores.parquet"
+    )
+    assert main(command.replace("~", str(tmp_path)).split()) == 0
+    serving = load_run(spark, f"{tmp_path}/runs")
+    assert (serving.split.training.last, serving.search_scores().count()) == (day(12), 1)
+
+
 def test_both_models_are_judged_on_the_corrected_dates_that_neither_saw(spark, data_dir):
     def one_row(history, statement):
         kept = KEPT.replace("store_days", history)
