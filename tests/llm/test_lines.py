@@ -1,21 +1,24 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from tests.llm.texts import bag, documents, in_order, odd_documents
+from tests.llm.texts import bag, documents, in_order, odd_documents, prose
 from tillcast.llm.lines import drop_repeated_lines, find_repeated_lines
 
 
-def brute_force(rows, width):
+def brute_force(rows, width, min_words=8):
     seen = set()
     for doc_id, text in in_order(rows):
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         removed = set()
-        for start in range(len(filled) - width + 1):
-            numbers = filled[start : start + width]
+        for start, size in product(range(len(filled)), range(1, width + 1)):
+            numbers = filled[start : start + size]
             run = tuple(lines[number].strip() for number in numbers)
+            if len(run) < size or (size < width and len(" ".join(run).split()) < min_words):
+                continue
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -33,6 +36,35 @@ def test_equals_brute_force(spark, width, n_kinds):
     assert bag(found) == Counter(brute_force(rows, width))
 
 
+@pytest.mark.parametrize(("width", "min_words"), [(3, 8), (5, 12), (2, 1)])
+def test_equals_brute_force_on_lines_of_all_lengths(spark, as_if_large, width, min_words):
+    draw = random.Random(width)
+    kinds = [prose(1 + number % 13, number) for number in range(20)] + ["", "a \t b  c\r"]
+    rows = [(n, "\n".join(draw.choices(kinds, k=draw.randrange(12)))) for n in range(150)]
+    found = find_repeated_lines(documents(spark, rows), width, min_words)
+    assert bag(found) == Counter(brute_force(rows, width, min_words))
+
+
+def test_a_long_line_is_deleted_on_its_own_and_a_short_one_stays(spark):
+    long, short = prose(8, "long"), prose(7, "short")
+    rows = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd\n{short}\ne\n {long}")]
+    found = find_repeated_lines(documents(spark, rows))
+    assert bag(found, "doc_id", "removed_lines") == {(1, ()): 1, (2, (1, 5)): 1}
+
+
+def test_a_passage_of_two_lines_counts_the_words_of_both(spark):
+    one, other = prose(5, "one"), prose(3, "other")
+    rows = [(1, f"{one}\n{other}"), (2, f"a\n{one}\n\n{other}\nb"), (3, f"{other}\n{one}")]
+    kept = drop_repeated_lines(documents(spark, rows))
+    assert bag(kept, "doc_id", "text") == Counter([rows[0], (2, "a\nb"), rows[2]])
+
+
+def test_an_exact_copy_of_one_line_is_dropped(spark):
+    rows = [(1, prose(168, "copy")), (2, prose(168, "copy")), (3, "Thanks!"), (4, "Thanks!")]
+    kept = drop_repeated_lines(documents(spark, rows))
+    assert bag(kept, "doc_id", "text") == Counter([rows[0], *rows[2:]])
+
+
 def test_dropping_keeps_other_columns_and_untouched_texts(spark):
     rows = [(1, "a\nb\nc"), (2, "new\na\n\nb\nc\nend"), (3, "a\nb\nc\n"), (4, None), (5, "")]
     docs = documents(spark, rows)

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.test_quality import example, junk
-from tests.llm.texts import CLASHING, bag, odd_documents, paragraphs, prose
+from tests.llm.texts import CLASHING, bag, documents, odd_documents, paragraphs, prose
 from tillcast.sources.scratch import stage
 
 ITEM = prose(30, "item")
@@ -67,6 +67,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder, monkeypatch):
     assert packed.where("octet_length(ids) != 4 * length").isEmpty()
 
 
+def test_the_line_stage_deletes_a_paragraph_that_repeats_alone(spark, folder):
+    paragraph = prose(60, "paragraph")
+    docs = documents(spark, [(1, paragraph), (2, paragraph), (3, f"own\n{paragraph}")])
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, folder)
+    assert bag(kept, "doc_id", "text") == {(1, paragraph): 1, (3, "own"): 1}
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for name, function in corpus_pipeline.STAGES:

@@ -7,6 +7,9 @@ a long run the extensions of successive fingerprints overlap and cover it all.
 
 A frequent line turns up among many different neighbours. Positions that do not fully match the
 first are therefore also matched with each other, by their extensions rather than pair by pair.
+
+A line may be a whole paragraph, so a run of fewer lines counts too if it has ``min_words`` words.
+Each such narrow window is its own fingerprint, and needs no extending.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,41 +20,54 @@ from tillcast.operators.joins import join_back
 from tillcast.sources.scratch import stage
 
 BLANKS = " \t\r\f\v"
+# About a sentence. Anything shorter, such as a heading or a greeting, may well repeat by chance.
+MIN_WORDS = 8
 
 
-def find_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Find each line that lies in a run of ``min_lines`` lines which also starts earlier.
+def find_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Find each line that lies in a long run of lines which also starts earlier.
 
+    A run is long if it has ``min_lines`` lines or ``min_words`` words, which blanks separate.
     Earlier means in an earlier document or earlier in the same one, where the runs may overlap.
     Lines are compared without the blanks around them. Blank lines neither count nor interrupt a
     run, and go with the run that they lie in.
 
     Returns one row per document: ``doc_id``, the remaining ``text``, and ``removed_lines``,
-    numbered from 0. A null text stays null, a text of fewer lines loses nothing, and a repeated
-    row loses all its lines; ``tillcast.llm.corpus`` has the rules for other odd rows.
+    numbered from 0. A null text stays null, a text too short for a long run loses nothing, and any
+    other repeated row loses all its lines; ``tillcast.llm.corpus`` has the rules for odd rows.
     """
-    return _edited(docs, min_lines).select("doc_id", "text", "removed_lines")
+    return _edited(docs, min_lines, min_words).select("doc_id", "text", "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The documents without the lines that ``find_repeated_lines`` finds.
 
     Those that this leaves blank are dropped. All other columns are unchanged.
     """
     has_content = F.btrim("text", F.lit(BLANKS + "\n")) != ""
-    kept = _edited(docs, min_lines).where((F.size("removed_lines") == 0) | has_content)
+    kept = _edited(docs, min_lines, min_words).where((F.size("removed_lines") == 0) | has_content)
     edited = F.col("document").withField("text", F.col("text"))
     return kept.select(edited.alias("document")).select("document.*")
 
 
-def _edited(docs: DataFrame, min_lines: int) -> DataFrame:
-    if min_lines < 1:
-        raise ValueError("a run needs at least one line")
+def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("a run needs at least one line and one word")
     corpus = Corpus.of(docs)
     with working_space(docs.sparkSession) as stage_result:
-        positions = stage(_winnow(corpus.texts, min_lines), "line-fingerprints")
-        numbers = F.sequence(F.get("numbers", "first"), F.get("numbers", "last"))
-        lines = _repeated_runs(positions, min_lines).select("key", F.explode(numbers).alias("line"))
+        described = stage(_described(corpus.texts, min_words), "line-hashes")
+        positions = stage(_winnow(described, min_lines), "line-fingerprints")
+        wide = _repeated_runs(positions, min_lines).select(
+            "key", F.get("numbers", "first").alias("first"), F.get("numbers", "last").alias("last")
+        )
+        windows = stage(_narrow_windows(described, min_lines, min_words), "narrow-windows")
+        narrow = _after_first(windows, "fingerprint", F.col("first")).select(*wide.columns)
+        numbers = F.sequence("first", "last")
+        lines = wide.union(narrow).select("key", F.explode(numbers).alias("line"))
         removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
         removed = stage_result(removed, "repeated-lines")
     removed = broadcast_if_small(removed, 1 + F.size("removed"))
@@ -69,16 +85,52 @@ def _edited(docs: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _winnow(texts: DataFrame, window: int) -> DataFrame:
+def _described(texts: DataFrame, min_words: int) -> DataFrame:
+    """The non-blank ``lines`` of each text: ``hash``, ``number`` and up to ``min_words`` words."""
+
+    def describe(bare: Column, number: Column) -> Column:
+        words = F.size(F.split(bare, f"[{BLANKS}]+", min_words))
+        fields = F.xxhash64(bare).alias("hash"), number.alias("number"), words.alias("words")
+        return F.when(bare != "", F.struct(*fields))
+
+    bare_lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    return texts.select("key", F.array_compact(F.transform(bare_lines, describe)).alias("lines"))
+
+
+def _narrow_windows(described: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """A row per run of under ``min_lines`` lines with enough words, from ``first`` to ``last``.
+
+    A run that has enough both without its first line and without its last is left out, since
+    those two shorter runs repeat whenever it does, and cover it.
+    """
+    lines = F.col("lines")
+
+    def if_needed(run: Column) -> Column:
+        first, last = F.element_at(run, 1), F.element_at(run, -1)
+        spare = F.aggregate(run, F.lit(-min_words), lambda total, line: total + line["words"])
+        window = F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            first["number"].alias("first"),
+            last["number"].alias("last"),
+        )
+        return F.when((spare >= 0) & (spare < F.greatest(first["words"], last["words"])), window)
+
+    def of_width(width: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(lines) - width + 1)
+        runs = F.transform(starts, lambda start: F.slice(lines, start, width))
+        return F.array_compact(F.transform(runs, if_needed))
+
+    widest = F.least(F.size(lines), F.lit(min_lines - 1))
+    windows = F.when(widest > 0, F.flatten(F.transform(F.sequence(F.lit(1), widest), of_width)))
+    return described.select("key", F.inline(windows))
+
+
+def _winnow(described: DataFrame, window: int) -> DataFrame:
     """A row per window minimum, with the ``hashes`` and ``numbers`` of the lines around it.
 
     Both arrays reach ``window - 1`` lines to either side, and are null beyond the document.
     """
 
-    def describe(line: Column, number: Column) -> Column:
-        bare = F.btrim(line, F.lit(BLANKS))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
-
     def surroundings(lines: Column) -> Column:
         def minimum(start: Column) -> Column:
             hashes = F.slice(lines, start, window)["hash"]
@@ -86,15 +138,15 @@ def _winnow(texts: DataFrame, window: int) -> DataFrame:
 
         starts = F.sequence(F.lit(1), F.size(lines) - window + 1)
         places = F.array_distinct(F.transform(starts, minimum))
-        margin = F.array_repeat(F.lit(None).cast("struct<hash: long, number: int>"), window - 1)
+        no_line = F.lit(None).cast("struct<hash: long, number: int, words: int>")
+        margin = F.array_repeat(no_line, window - 1)
         around = let(
             F.concat(margin, lines, margin),
             lambda padded: F.transform(places, lambda at: F.slice(padded, at, 2 * window - 1)),
         )
         return F.when(F.size(lines) >= window, around)
 
-    described = F.array_compact(F.transform(F.split("text", "\n"), describe))
-    return texts.select("key", F.explode(let(described, surroundings)).alias("lines")).select(
+    return described.select("key", F.explode(surroundings(F.col("lines"))).alias("lines")).select(
         "key",
         F.col("lines")[window - 1]["hash"].alias("fingerprint"),
         F.col("lines.hash").alias("hashes"),

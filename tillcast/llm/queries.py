@@ -118,7 +118,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its text without the runs of three lines that start earlier too."""
+    """Per document, its text without the runs of three lines or eight words seen earlier."""
     found = find_repeated_lines(table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
