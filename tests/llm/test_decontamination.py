@@ -20,15 +20,16 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
-def shingles(text):
+def shingles(text, width=5):
     found = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, 1)) if found}
+    starts = range(max(len(found) - width + 1, 1))
+    return {tuple(found[at : at + width]) for at in starts if found}
 
 
 def brute_force(rows, items):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
     for doc_id, text in in_order(rows):
-        held = shingles(text)
+        held = set().union(*(shingles(text, width) for width in range(1, 6)))
         shares = ((item_id, len(held & item) / len(item)) for item_id, item in wanted if item)
         yield from ((doc_id, item_id, share) for item_id, share in shares if share >= 0.75)
 
@@ -59,6 +60,19 @@ def test_equals_brute_force_with_short_signatures_and_no_broadcast(spark, monkey
     assert bag(found) == Counter(brute_force(rows, items))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, as_if_large):
+    items = [(1, "Red"), (2, "red fox"), (None, "Red fox!"), (3, "a red fox"), (4, "a red fox ran")]
+    rows = [
+        (1, f"{prose(50, 1)} A red fox, ran. {prose(50, 2)} red fox"),
+        (2, f"{prose(50, 3)} a fox, red foxes"),
+        (3, "red"),
+        (4, "a bored fox ran far away"),
+    ]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    pairs = [*((1, item_id) for item_id, _ in items), (2, 1), (3, 1)]
+    assert bag(found) == Counter((*pair, 1.0) for pair in pairs)
+
+
 def test_a_template_does_not_pair_every_item_with_every_document_that_uses_it(spark, monkeypatch):
     n_staged = {}
 

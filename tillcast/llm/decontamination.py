@@ -9,17 +9,20 @@ that agree in enough bins are then compared exactly, on the shingles themselves.
 Test items are often written to a template, whose phrases would pair every item with every
 document that uses them. So items are searched for by their other shingles, wherever a document
 that contains the item is bound to have one of those.
+
+An item of fewer words than a shingle has no signature to agree in. It is looked up directly, among
+the documents' shingles of its own width.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import Corpus, let, working_space
-from tillcast.operators.joins import lookup_join
+from tillcast.operators.joins import join_back, lookup_join
 from tillcast.sources.scratch import stage
 
 BROADCAST_BYTES = 4 << 20
@@ -54,9 +57,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id`` and the exact ``containment``.
 
-    ``items`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits. A
-    text with fewer words than a shingle is one shingle, so an item that short matches only a
-    document of just those words. Null and wordless texts match nothing. A repeated item counts
+    ``items`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits. An
+    item with fewer words than a shingle is one shingle, and is contained in every document that
+    has those words in a row. Null and wordless texts match nothing. A repeated item counts
     once and a repeated document again; ``tillcast.llm.corpus`` has the rules for other odd rows.
     """
     corpus = Corpus.of(docs)
@@ -92,12 +95,16 @@ def _contained(corpus: Corpus, items: DataFrame, rule: Containment) -> DataFrame
             "item_id",
             F.xxhash64("text").alias("item"),
             F.octet_length("text").alias("n_bytes"),
+            F.size(_words()).alias("n_words"),
             _shingles(rule, lambda words: F.array_join(words, " ")).alias("wanted"),
             F.sort_array(_shingles(rule, F.xxhash64)).alias("hashes"),
         )
         items = stage(shingled, "items").where(F.size("wanted") > 0)
-        n_bytes = items.agg(F.sum("n_bytes")).first()[0] or 0
-        near = F.broadcast if n_bytes <= BROADCAST_BYTES else lambda table: table
+        is_short = F.col("n_words") < rule.shingle_words
+        short_widths = F.collect_set(F.when(is_short, F.col("n_words")))
+        n_bytes, widths = items.agg(F.sum("n_bytes"), short_widths).first()
+        near = F.broadcast if (n_bytes or 0) <= BROADCAST_BYTES else lambda table: table
+        short_items, items = items.where(is_short), items.where(~is_short)
 
         index = stage(_item_index(items, rule), "item-index")
         least_overlap = index.agg(F.min("overlap")).first()[0] or 1
@@ -109,9 +116,31 @@ def _contained(corpus: Corpus, items: DataFrame, rule: Containment) -> DataFrame
         pairs = candidates.join(near(items.select("item", "item_id", "wanted")), "item")
         share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
         measured = suspects.join(pairs, "key").select("key", "item_id", share.alias("containment"))
+        if widths:
+            measured = measured.union(_quoted(corpus.texts, short_items, widths, rule))
         return stage_result(measured.where(F.col("containment") >= rule.threshold), "contained")
 
 
+def _quoted(texts: DataFrame, items: DataFrame, widths: list[int], rule: Containment) -> DataFrame:
+    """Each document and item in it, for items whose only shingle has one of these ``widths``."""
+    shingles = [
+        _shingles(replace(rule, shingle_words=width), lambda words: F.array_join(words, " "))
+        for width in sorted(widths)
+    ]
+    held = texts.select("key", F.explode(F.array_distinct(F.concat(*shingles))).alias("shingle"))
+    # The struct keeps a null id, which the list would otherwise leave out.
+    wanted = items.groupBy(F.get("wanted", 0).alias("shingle")).agg(
+        F.collect_list(F.struct("item_id")).alias("items")
+    )
+    return join_back(held, wanted, ["shingle"]).select(
+        "key", F.inline("items"), F.lit(1.0).alias("containment")
+    )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
 def _shingles(rule: Containment, represent: Callable[[Column], Column]) -> Column:
     """The distinct shingles of ``text``, each made from its array of words; null without words."""
 
@@ -123,7 +152,7 @@ def _shingles(rule: Containment, represent: Callable[[Column], Column]) -> Colum
         )
         return F.when(F.size(words) > 0, shingles)
 
-    return F.array_distinct(let(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), of_words))
+    return F.array_distinct(let(_words(), of_words))
 
 
 def _opens_bin(value: Column, previous: Column, bits: Column) -> Column:

@@ -36,7 +36,7 @@ WITH texts AS (
         PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
     ) AS shingle
     FROM placed
-    QUALIFY place <= greatest(n_words - 4, 1)
+    QUALIFY place <= n_words - 4
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles
@@ -47,4 +47,10 @@ FROM shingles JOIN items USING (shingle)
 WHERE NOT is_item
 GROUP BY id, item_id, size
 HAVING containment >= 0.75
+UNION ALL
+SELECT doc.id, item.id, 1.0::DOUBLE
+FROM (SELECT id, words FROM worded WHERE NOT is_item) AS doc
+JOIN (SELECT DISTINCT id, words FROM worded WHERE is_item AND len(words) BETWEEN 1 AND 4) AS item
+  ON contains(' ' || array_to_string(doc.words, ' ') || ' ',
+              ' ' || array_to_string(item.words, ' ') || ' ')
 """
