@@ -126,6 +126,21 @@ def test_components_of_a_graph_that_no_task_holds(spark, monkeypatch):
     assert bag(found) == Counter(smallest_reachable(nodes, links).items())
 
 
+def test_no_task_gets_the_whole_of_a_small_graph(spark, monkeypatch):
+    resolve = components._resolve
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 200:
+            raise ValueError("one task got most of the links")
+        return resolve(batches)
+
+    monkeypatch.setattr(components, "_resolve", bounded)
+    links = [(leaf, 200) for leaf in range(400)]
+    found = connected_components(small_table(spark, links, "key long, other long"))
+    assert bag(found) == {(node, 0): 1 for node in range(400)}
+
+
 def test_a_threshold_must_be_a_share():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=75)

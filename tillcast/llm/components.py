@@ -1,35 +1,46 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.execution import task_function
+from tillcast.execution import shuffle_width, task_function
+from tillcast.llm.corpus import parts_for
 from tillcast.operators.joins import join_back, lookup_join
 from tillcast.sources.scratch import stage
 
 TASK_LINKS = 1_000_000
+# Merging into the smallest key settles a group of copies at once, but barely shortens a chain.
+ORDERED_MERGES = 3
 
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """``key`` and ``component``, its smallest reachable key, for both ends of all ``links``.
 
-    ``links`` has the columns ``key`` and ``other``. Each node merges into the neighbour, or
-    itself, with the least hash, which shrinks any graph by a constant factor on average. That is
-    repeated until at most ``TASK_LINKS`` links are left, which a task resolves.
+    ``links`` has the columns ``key`` and ``other``. They are dealt by hash over several tasks, up
+    to about ``TASK_LINKS`` each, which link every node to the smallest that they see it reach.
+    Each node then merges into the least of its neighbours and itself, and all that is repeated
+    until no link is left. After ``ORDERED_MERGES`` the least is chosen by hash rather than by key,
+    which shrinks any graph by a constant factor on average.
     """
     links = stage(links.select("key", "other"), "links")
-    if links.count() <= TASK_LINKS:
-        resolve = task_function(_resolve)
-        return stage(links.groupBy().applyInArrow(resolve, "key long, component long"), "labels")
+    n_links = links.count()
+    if not n_links:
+        return links.toDF("key", "component")
+    n_tasks = max(shuffle_width(links.sparkSession), parts_for(n_links, TASK_LINKS))
+    dealt = links.repartition(n_tasks, "key", "other")
+    links = stage(dealt.mapInArrow(task_function(_resolve), "key long, other long"), "part-labels")
+    by_key = depth < ORDERED_MERGES
     ends = links.select(F.explode(F.array("key", "other")).alias("end"), "key", "other")
     hashed = [
         F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("node"))
         for end in ("key", "other")
     ]
-    chosen = ends.groupBy("end").agg(F.min(F.least(*hashed))["node"].alias("hub"))
-    hubs = stage(chosen.toDF("key", "hub"), "hubs")
+    hub = F.min("other") if by_key else F.min(F.least(*hashed))["node"]
+    hubs = stage(ends.groupBy("end").agg(hub).toDF("key", "hub"), "hubs")
     half = lookup_join(links, hubs, ["key"])
     both = lookup_join(half, hubs.toDF("other", "other_hub"), ["other"], keys_like=links)
     between = both.where(F.col("hub") != F.col("other_hub")).select(
@@ -40,12 +51,17 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
         "key", F.coalesce("root", "hub").alias("root")
     )
     rooted = stage(rooted, "roots")
+    if by_key:
+        return rooted.toDF("key", "component")
     smallest = rooted.groupBy("root").agg(F.min("key").alias("component"))
     return stage(join_back(rooted, smallest, ["root"]).select("key", "component"), "labels")
 
 
-def _resolve(links: pa.Table) -> pa.Table:
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook the larger root of each link under the smaller until no link joins two trees."""
+    if not (received := list(batches)):
+        return
+    links = pa.Table.from_batches(received)
     ends = np.stack([links["key"].to_numpy(), links["other"].to_numpy()])
     keys, roots = np.unique(ends, return_inverse=True)
     roots = roots.reshape(ends.shape)
@@ -55,4 +71,4 @@ def _resolve(links: pa.Table) -> pa.Table:
         while (parents[parents] != parents).any():
             parents = parents[parents]
         roots = parents[roots]
-    return pa.table({"key": keys, "component": keys[parents]})
+    yield pa.record_batch({"key": keys, "other": keys[parents]})
