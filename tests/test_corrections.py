@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,25 @@ def test_a_report_that_moves_leaves_its_day_and_no_other_is_rewritten(spark, tmp
     assert table.read({str(day(40))}).inputFiles() == january
 
 
+def test_a_merge_writes_its_changed_rows_and_a_stopped_one_passes_on_no_values(spark, tmp_path):
+    def correction(row_id):
+        update = {**report(row_id, 1, row_id, 900), "update_id": row_id, "updated_at": moment(9)}
+        return frame(spark, DAY_UPDATES, [update])
+
+    table = corrections.open_history(spark, str(tmp_path))
+    reports = [report(n, 1, n, 500) for n in (1, 2, 3)]
+    table.replace(corrections.as_originals(frame(spark, STORE_DAYS, reports)))
+    corrections.merge_updates(table, correction(1))
+    written = spark.read.parquet(f"{tmp_path}/changed-reports", recursiveFileLookup=True)
+    assert values(written, "row_id", "sales") == [(1, 900)]
+
+    with patch.object(table, "replace", side_effect=OSError), pytest.raises(OSError):
+        corrections.merge_updates(table, correction(2))
+    corrections.merge_updates(table, correction(3))
+    assert values(corrections.changed_reports(table, 2), "row_id", "sales") == [(2, 500), (3, 900)]
+    assert values(corrections.changed_reports(table, 0), "row_id", "sales") == [(1, 900), (3, 900)]
+
+
 def test_refreshed_features_equal_a_rebuild_even_after_missed_merges(
     spark, history, batches, tmp_path
 ):

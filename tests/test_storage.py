@@ -40,7 +40,8 @@ def test_a_change_rewrites_only_its_partitions(spark, open_table):
     later = open_table()
     assert values(later.read()) == [(DECEMBER, 1), (JANUARY, 20)]
     assert later.read({str(DECEMBER)}).inputFiles() == earlier.read({str(DECEMBER)}).inputFiles()
-    assert values(later.written_since(earlier.version)) == [(JANUARY, 20)]
+    written = set(later.read().inputFiles()) - set(earlier.read().inputFiles())
+    assert values(spark.read.parquet(*written)) == [(JANUARY, 20)]
     assert earlier.read().count() == 3
 
 

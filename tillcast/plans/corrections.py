@@ -4,6 +4,8 @@ Both tables are partitioned by day, and a change rewrites only the partitions th
 small table can be created with a ``span`` of several days per partition.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import REPORT_COLUMNS, ddl
 from tillcast.settings import SAME_DAY_DIFFERENCES, CleaningRules
 from tillcast.sources.scratch import scratch_scope, stage
+from tillcast.sources.tables import read_folders
 from tillcast.sources.versioned import VersionedTable, by_day
 
 SERIES_COLUMNS = ("store", "sale_date", "sales")
@@ -23,6 +26,7 @@ FEATURE_VALUES = (*SERIES_COLUMNS, "lag1", "lag7", "rolling_3", "rolling_7")
 _HISTORY_SCHEMA = (
     f"{ddl(['row_id', *REPORT_COLUMNS])}, origin string, update_id bigint, version_at timestamp"
 )
+_CHANGES = "changed-reports"
 
 
 def open_history(spark: SparkSession, root: str, span: int = 1) -> VersionedTable:
@@ -85,9 +89,30 @@ def merge_updates(history: VersionedTable, updates: DataFrame) -> None:
     """Upsert the updates. Their order, grouping and repeats make no difference to the result."""
     with scratch_scope():
         winners = stage(winning_updates(history.read(), updates), "winning-updates")
+        if winners.isEmpty():
+            return
+        # Written before the version is published, so that no merge is visible without them.
+        changes = history.root / _CHANGES / str(history.version + 1) / uuid.uuid4().hex
+        winners.drop("stored_date").write.parquet(changes.path)
         _apply(history, winners, winners)
 
 
+def changed_reports(history: VersionedTable, after: int) -> DataFrame:
+    """The current rows of the reports that merges have changed since version ``after``.
+
+    Unchanged reports may be among them: those that a stopped merge had named, or, if some version
+    came without its changed rows, all that were ever corrected.
+    """
+    changes = history.root / _CHANGES
+    versions = [str(number) for number in range(after + 1, history.version + 1)]
+    if not set(versions) <= set(changes.names()):
+        return history.read().where(F.col("update_id").isNotNull())
+    paths = [(changes / version).path for version in versions]
+    changed = read_folders(changes.spark, paths, _HISTORY_SCHEMA)
+    current = history.read(history.partitions_of(changed))
+    return current.join(changed.select("row_id"), "row_id", "left_semi")
+
+
 def _apply(
     table: VersionedTable, changes: DataFrame, new_rows: DataFrame, batch: int | None = None
 ) -> None:
@@ -117,7 +142,7 @@ def follow_history(
         built = features.gathered(lag_features(history.read(), rules))
         features.replace(built, batch=history.version)
     elif features.last_batch < history.version:
-        merged = history.written_since(features.last_batch, among=F.col("update_id").isNotNull())
+        merged = changed_reports(history, after=features.last_batch)
         refresh_features(features, stage(merged, "changed-reports"), rules, history.version)
 
 

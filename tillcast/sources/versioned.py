@@ -1,6 +1,6 @@
 """A Parquet table whose partitions can be replaced safely while others read it."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,7 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._log = CommitLog(spark, root, "table version")
+        self.root = self._log.root
         newest = next(self._log.newest_first(), None)
         self.version = newest.number if newest else 0
         self.last_batch: int | None = newest.details["last_batch"] if newest else None
@@ -66,24 +67,11 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions only."""
-        return self._read_folders(
-            folder
+        paths = sorted(
+            f"{self.root.path}/{folder}"
             for partition, folder in self._folders.items()
             if partitions is None or partition in partitions
         )
-
-    def written_since(self, version: int, among: Column | str = "true") -> DataFrame:
-        """The rows that are new or different since an earlier version.
-
-        Only rows of changed partitions that meet the condition ``among`` are compared.
-        """
-        earlier = next(commit for commit in self._log.newest_first() if commit.number == version)
-        before, now = set(earlier.details["folders"].values()), set(self._folders.values())
-        new, old = self._read_folders(now - before), self._read_folders(before - now)
-        return new.where(among).exceptAll(old.where(among))
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._log.root.path}/{folder}" for folder in sorted(folders)]
         return read_folders(self._spark, paths, self._schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
