@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.bitsets import word_number, word_of
 from tillcast.functions.calendar import strictly_between
 from tillcast.functions.literals import literal_array
 from tillcast.functions.measures import finite, log_sales, sales_per_customer, total
@@ -167,9 +168,25 @@ def missingness_grid(reports: DataFrame) -> DataFrame:
 
 
 def missingness_matrix(reports: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The codes of :func:`missingness_grid` for a heat map: a row per store, a column per date."""
-    cells = reports.groupBy("store", "sale_date").agg(_all_sales_null())
-    return cells.groupBy("store").pivot("sale_date", list(dates)).agg(F.max("all_null"))
+    """The codes of :func:`missingness_grid` for a heat map: a row per store, a column per date.
+
+    A store's dates are gathered as bits, where a pivot would hold a number per store and date.
+    """
+    calendar = small_table(reports.sparkSession, enumerate(dates), "day int, sale_date date")
+    day = F.col("day")
+    kinds = {"reported": day, "sold": F.when(F.col("sales").isNotNull(), day)}
+    words = [
+        word_of(F.when(word_number(day) == word, days)).alias(f"{kind}_{word}")
+        for word in range(len(dates) // 64 + 1)
+        for kind, days in kinds.items()
+    ]
+    codes = [
+        f"CASE WHEN bit_get(sold_{at // 64}, {at % 64}) = 1 THEN 0 "
+        f"WHEN bit_get(reported_{at // 64}, {at % 64}) = 1 THEN 1 END AS `{sale_date}`"
+        for at, sale_date in enumerate(dates)
+    ]
+    placed = reports.join(F.broadcast(calendar), "sale_date", "left")
+    return placed.groupBy("store").agg(*words).selectExpr("store", *codes)
 
 
 def write_missingness_matrix(reports: DataFrame, path: str) -> DataFrame:
