@@ -15,7 +15,7 @@ from tillcast.functions.calendar import strictly_between
 from tillcast.functions.literals import literal_array
 from tillcast.functions.measures import finite, log_sales, sales_per_customer, total
 from tillcast.operators.correlation import correlation_matrix
-from tillcast.operators.distributions import QUARTILES, describe, histogram
+from tillcast.operators.distributions import QUARTILES, describe, describe_measures, histogram
 from tillcast.operators.features import REPORT_ORDER, with_calendar
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.profiling import numeric_columns, top_rows, value_counts
@@ -74,7 +74,7 @@ def store_histograms(reports: DataFrame) -> DataFrame:
 def store_summaries(reports: DataFrame) -> DataFrame:
     """Exact summary statistics of sales, customers and their ratio for every store."""
     measures = {"sales": F.col("sales"), "customers": F.col("customers"), "ratio": ratio()}
-    return describe(stack(reports, measures, "measure", keep=["store"]), ["store", "measure"])
+    return describe_measures(reports, ["store"], "row_id", measures)
 
 
 def store_type_distribution(reports: DataFrame) -> DataFrame:
