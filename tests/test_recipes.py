@@ -1,9 +1,10 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import values
+from tests.comparison import physical_plan, values
 from tests.sample_data import day, frame
 from tillcast.models.forecaster import ENCODED, MISSING, Forecaster, training_set, tree_inputs
 from tillcast.models.learners import BOOSTED_TREES
@@ -82,6 +83,13 @@ def test_trees_see_only_finite_numbers(spark, rows):
     assert seen["lag7"] == encoder.fills["lag7"]
 
 
+def test_only_one_input_is_encoded_under_the_interpreted_lambda(rows):
+    (encoder,) = fit_encoders(rows, RECIPES["default"], [Period.of(rows)])
+    plan = physical_plan(encoder.encode(rows.repartition(2), "encoded"))
+    (interpreted,) = re.findall(r"transform\((.*?)lambdafunction", plan)
+    assert set(re.findall(r"(\w+)#", interpreted)) == {ENCODED_ORDER[-1]}
+
+
 def test_twenty_thousand_categories_are_all_encoded_and_can_be_trained_on(
     spark, tmp_path, as_if_large
 ):
