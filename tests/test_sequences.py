@@ -69,3 +69,9 @@ def test_latest_values_are_cut_before_the_shuffle(spark):
     latest = sequences.latest_values(rows, "id", 3, "last", ["side"], ["id"])
     assert values(latest) == [(0, [98, 96, 94]), (1, [99, 97, 95])]
     assert "row_number(), 3, Partial" in physical_plan(latest)
+
+
+def test_a_large_table_gets_more_blocks_instead_of_larger_ones(spark):
+    rows = spark.range(20_000_000)
+    sizes = Blocks.plan(rows, ["id"]).assign(rows).groupBy(BLOCK).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1_000_000
