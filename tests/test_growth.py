@@ -11,6 +11,7 @@ from tillcast.models import forecaster, growth
 from tillcast.models.binning import Bins
 from tillcast.models.forecaster import ENCODED, Forecaster, training_set, tree_inputs
 from tillcast.models.learners import BOOSTED_TREES, RANDOM_FOREST, ROOT_PREDICTION
+from tillcast.models.nodes import Node
 from tillcast.models.recipes import RECIPES, fit_encoders
 from tillcast.models.trees import as_matrix, read_ensemble
 from tillcast.operators.splits import Period
@@ -113,3 +114,27 @@ def test_bins_are_even_and_a_frequent_value_costs_none():
     even, zeros_first = np.arange(100.0), np.maximum(np.arange(100.0) - 59, 0)
     bins = Bins.learn(np.column_stack([even, zeros_first, even % 2]), [None] * 3, count=4)
     assert [edges.tolist() for edges in bins.edges] == [[24.5, 49.5, 74.5], [0.5, 1.5, 15.5], [0.5]]
+
+
+@pytest.mark.parametrize(("splits", "is_walked"), [(0, False), (127, False), (400, True)])
+def test_rows_reach_their_leaves_and_are_walked_only_through_large_trees(spark, splits, is_walked):
+    random = np.random.default_rng(splits)
+    bins = Bins([np.arange(40.0), np.arange(40.0), np.arange(5) - 0.5], [False, False, True])
+    binned = np.array([random.integers(size, size=500) for size in bins.sizes], bins.dtype)
+    tree, tests = [Node(depth=0)], {}
+    for _ in range(splits):
+        at = random.choice([number for number, node in enumerate(tree) if node.left < 0])
+        tested = random.integers(3)
+        tests[at] = tested, random.integers(1, bins.sizes[tested] - 1)
+        tree[at].left, tree[at].cell = len(tree), bins.starts[tested] + tests[at][1]
+        tree += [Node(tree[at].depth + 1), Node(tree[at].depth + 1)]
+
+    def leaf(row, at=0):
+        while at in tests:
+            tested, own = tests[at]
+            at = tree[at].left + (row[tested] == own if bins.one_hot[tested] else row[tested] > own)
+        return at
+
+    routes = growth._Grower(BOOSTED_TREES.estimator({}, seed=0), bins).routes(tree)
+    assert routes.leaves(binned).tolist() == list(map(leaf, binned.T))
+    assert (routes.steps > 0) == is_walked
