@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, values
 from tests.sample_data import day, frame
-from tillcast.models import forecaster, growth
+from tillcast.models import forecaster, growth, histograms
 from tillcast.models.binning import Bins
 from tillcast.models.forecaster import ENCODED, Forecaster, training_set, tree_inputs
 from tillcast.models.learners import BOOSTED_TREES, RANDOM_FOREST, ROOT_PREDICTION
@@ -138,3 +138,11 @@ def test_rows_reach_their_leaves_and_are_walked_only_through_large_trees(spark,
     routes = growth._Grower(BOOSTED_TREES.estimator({}, seed=0), bins).routes(tree)
     assert routes.leaves(binned).tolist() == list(map(leaf, binned.T))
     assert (routes.steps > 0) == is_walked
+
+
+def test_inputs_with_few_bins_are_summed_as_one_and_give_the_same_forest(data, monkeypatch):
+    assert histograms.input_groups([3, 64, 300, 5, 12, 4], most=256) == [[2], [1, 5], [4, 3, 0]]
+    chosen = {"trees": 4, "max_depth": 3}
+    together = outputs(fit_as_if_large(data, RANDOM_FOREST, chosen), data[0])
+    monkeypatch.setattr(histograms, "JOINT_CELLS", 0)
+    assert outputs(fit_as_if_large(data, RANDOM_FOREST, chosen), data[0]) == together
