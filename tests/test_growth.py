@@ -146,3 +146,10 @@ def test_inputs_with_few_bins_are_summed_as_one_and_give_the_same_forest(data, m
     together = outputs(fit_as_if_large(data, RANDOM_FOREST, chosen), data[0])
     monkeypatch.setattr(histograms, "JOINT_CELLS", 0)
     assert outputs(fit_as_if_large(data, RANDOM_FOREST, chosen), data[0]) == together
+
+
+def test_a_pass_over_more_rows_has_more_tasks_instead_of_larger_ones(spark):
+    blocks, bins = spark.range(1000, numPartitions=1000), Bins([np.arange(3.0)], [False])
+    for row_count in (10**7, 10**8, 10**9):
+        tasks = histograms.Targets(blocks, bins, row_count).in_tasks().rdd.getNumPartitions()
+        assert row_count / histograms.ROWS_PER_TASK <= tasks < 1000
