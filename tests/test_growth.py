@@ -14,6 +14,7 @@ from tillcast.models.learners import BOOSTED_TREES, RANDOM_FOREST, ROOT_PREDICTI
 from tillcast.models.nodes import Node
 from tillcast.models.recipes import RECIPES, fit_encoders
 from tillcast.models.trees import as_matrix, read_ensemble
+from tillcast.operators.metrics import r_squared
 from tillcast.operators.splits import Period
 from tillcast.schemas import MODEL_INPUTS, Layout
 
@@ -153,3 +154,17 @@ def test_a_pass_over_more_rows_has_more_tasks_instead_of_larger_ones(spark):
     for row_count in (10**7, 10**8, 10**9):
         tasks = histograms.Targets(blocks, bins, row_count).in_tasks().rdd.getNumPartitions()
         assert row_count / histograms.ROWS_PER_TASK <= tasks < 1000
+
+
+def test_validation_rows_are_packed_once_and_score_as_the_models_predict(spark, data, monkeypatch):
+    later = labelled(spark, ["unseen", "a", None, "b"])[0].withColumn("lag1", F.col("lag1") * 1.5)
+    packed, pack = [], forecaster.pack
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(forecaster, "pack", lambda *given: packed.append(given) or pack(*given))
+    chosen = {"trees": 2, "max_depth": 3}
+    with training_set(*data, later) as fitting:
+        for learner in (BOOSTED_TREES, RANDOM_FOREST):
+            predicted = fitting.fit(learner, chosen, 3).predict(later)
+            expected = predicted.agg(r_squared(F.col("label"), F.col(ROOT_PREDICTION))).first()[0]
+            assert fitting.validation_score(learner, chosen, 3) == pytest.approx(expected, abs=1e-8)
+    assert len(packed) == 2
