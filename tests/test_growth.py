@@ -1,5 +1,7 @@
 """Trees grown from packed rows, as they are for large training sets."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
@@ -13,10 +15,13 @@ from tillcast.models.forecaster import ENCODED, Forecaster, training_set, tree_i
 from tillcast.models.learners import BOOSTED_TREES, RANDOM_FOREST, ROOT_PREDICTION
 from tillcast.models.nodes import Node
 from tillcast.models.recipes import RECIPES, fit_encoders
+from tillcast.models.search import run_search
 from tillcast.models.trees import as_matrix, read_ensemble
 from tillcast.operators.metrics import r_squared
 from tillcast.operators.splits import Period
+from tillcast.plans.holdout import TRAIN
 from tillcast.schemas import MODEL_INPUTS, Layout
+from tillcast.settings import SearchSettings, Settings
 
 LABELLED = Layout("labelled", ("row_id", "sale_date", "label", *MODEL_INPUTS))
 ROWS = 2000
@@ -168,3 +173,29 @@ def test_validation_rows_are_packed_once_and_score_as_the_models_predict(spark,
             expected = predicted.agg(r_squared(F.col("label"), F.col(ROOT_PREDICTION))).first()[0]
             assert fitting.validation_score(learner, chosen, 3) == pytest.approx(expected, abs=1e-8)
     assert len(packed) == 2
+
+
+@pytest.fixture
+def held_at_once(run, monkeypatch):
+    """Packs training sets of any size, and notes how many tables are kept whenever one is added."""
+    counts, held, cached = [], [], forecaster.cached
+
+    @contextmanager
+    def counted(rows):
+        held.append(rows)
+        counts.append(len(held))
+        with cached(rows):
+            yield rows
+        held.pop()
+
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(forecaster, "cached", counted)
+    return counts
+
+
+def test_a_large_search_keeps_the_rows_of_one_fold_at_a_time(run, held_at_once, tmp_path):
+    search = SearchSettings(method="grid", space={"trees": [1], "max_depth": [0, 1]})
+    rows, training = run.split.rows(TRAIN), run.split.training
+    result = run_search(rows, training, Settings(search=search), str(tmp_path))
+    assert held_at_once == [1, 2] * 3
+    assert max(result.scores[0]) <= 0 < min(result.scores[1])
