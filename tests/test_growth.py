@@ -19,6 +19,7 @@ from tillcast.models.search import run_search
 from tillcast.models.trees import as_matrix, read_ensemble
 from tillcast.operators.metrics import r_squared
 from tillcast.operators.splits import Period
+from tillcast.plans import experiments
 from tillcast.plans.holdout import TRAIN
 from tillcast.schemas import MODEL_INPUTS, Layout
 from tillcast.settings import SearchSettings, Settings
@@ -199,3 +200,10 @@ def test_a_large_search_keeps_the_rows_of_one_fold_at_a_time(run, held_at_once,
     result = run_search(rows, training, Settings(search=search), str(tmp_path))
     assert held_at_once == [1, 2] * 3
     assert max(result.scores[0]) <= 0 < min(result.scores[1])
+
+
+def test_a_large_blend_keeps_one_training_set_at_a_time(run, held_at_once):
+    stump = {"trees": 1, "max_depth": 1}
+    blended = experiments.blended_forecast(run.split, stump, stump)
+    assert held_at_once == [1, 1]
+    assert blended.dropna().count() == run.split.holdout.row_count
