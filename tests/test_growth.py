@@ -207,3 +207,14 @@ def test_a_large_blend_keeps_one_training_set_at_a_time(run, held_at_once):
     blended = experiments.blended_forecast(run.split, stump, stump)
     assert held_at_once == [1, 1]
     assert blended.dropna().count() == run.split.holdout.row_count
+
+
+def test_a_large_boosting_curve_grows_no_tree_beyond_its_stop(run, monkeypatch):
+    grown, grow = [], growth._Grower.grow
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(growth._Grower, "grow", lambda *given: grown.append(given) or grow(*given))
+    curve = values(experiments.boosting_curve(run.split, {"max_depth": 1}, min_improvement=0.2))
+    assert len(grown) == len(curve) == 2
+    monkeypatch.setattr(experiments, "is_large", lambda row_count: False)
+    predicted = values(experiments.boosting_curve(run.split, {"max_depth": 1}, max_rounds=2))
+    np.testing.assert_allclose(curve, predicted)
