@@ -104,3 +104,27 @@ def test_an_early_edit_recomputes_and_rewrites_only_its_neighbours(spark, tmp_pa
     replaced = before - set(features.read().inputFiles())
     assert {file.split("/")[-2][-10:] for file in replaced} == {str(day(n)) for n in range(10, 18)}
     assert_same_table(features.read(), rebuilt)
+
+
+def test_a_refresh_without_broadcast_joins_shuffles_less_than_the_table(
+    spark, tmp_path, set_option
+):
+    def rows_shuffled():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = store.stageList(None, False, False, no_quantiles, None).take(200)
+        newest = (stages.apply(at) for at in range(stages.size()))
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in newest}
+
+    reports = [report(1000 * shop + n, shop, n, 500 + n) for shop in range(20) for n in range(300)]
+    features = corrections.open_features(spark, str(tmp_path), span=128)
+    features.replace(corrections.lag_features(frame(spark, STORE_DAYS, reports)))
+    reports[::300] = [{**one, "sale_date": day(150), "sales": 9000} for one in reports[::300]]
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    last_before = max(rows_shuffled())
+    corrections.refresh_features(features, frame(spark, STORE_DAYS, reports[::300]))
+    shuffled = sum(rows for stage, rows in rows_shuffled().items() if stage > last_before)
+    assert shuffled < len(reports)
+    assert_same_table(features.read(), corrections.lag_features(frame(spark, STORE_DAYS, reports)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.lags import lookback
 from tillcast.operators.cleaning import clean
 from tillcast.operators.features import days_around_edits, with_lag_inputs
-from tillcast.operators.joins import join_back
+from tillcast.operators.joins import lookup_join
+from tillcast.operators.membership import KeySet
 from tillcast.operators.versions import latest_per_key
 from tillcast.schemas import REPORT_COLUMNS, ddl
 from tillcast.settings import SAME_DAY_DIFFERENCES, CleaningRules
@@ -63,7 +64,8 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     version = F.struct("version_at", "update_id")
     # Narrowing the history to the named reports first spares shuffling the rest of it.
-    rivals = stored.join(offered.select("row_id"), "row_id", "left_semi").select(
+    named = KeySet(updates.select("row_id"))
+    rivals = named.inside(stored).select(
         "row_id",
         version.alias("stored_version"),
         F.col("origin").alias("stored_origin"),
@@ -120,9 +122,11 @@ def _apply(
     dates = changes.select(F.explode(F.array("sale_date", "stored_date")).alias("sale_date"))
     touched = table.partitions_of(dates.dropna())
     if touched:
-        unchanged = table.read(touched).join(changes.select("row_id"), "row_id", "left_anti")
-        added = table.gathered(new_rows.select(*unchanged.columns))
-        table.replace(unchanged.unionByName(added), touched, batch)
+        with scratch_scope():
+            named = KeySet(changes.select("row_id"))
+            in_place, shuffled = named.outside_in_parts(table.read(touched))
+            moved = table.gathered(shuffled.unionByName(new_rows.select(*in_place.columns)))
+            table.replace(in_place.unionByName(moved), touched, batch)
 
 
 def lag_features(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -166,31 +170,35 @@ def refresh_features(
 def _feature_changes(stored: DataFrame, reports: DataFrame, rules: CleaningRules) -> DataFrame:
     before = F.col("before")
     known = stored.select("row_id", *SERIES_COLUMNS, F.struct(*FEATURE_VALUES).alias("before"))
-    edits = stage(_edits(known, reports, rules), "feature-edits")
-    untouched = known.join(edits.select("row_id"), "row_id", "left_anti")
-    series = untouched.unionByName(edits.where("is_kept").select(*known.columns))
+    named = KeySet(reports.select("row_id"))
+    edits = stage(_edits(named.inside(known), reports, rules), "feature-edits")
+    series = named.outside(known).unionByName(edits.where("is_kept").select(*known.columns))
     places = edits.select("store", "sale_date").union(
         edits.select("before.store", "before.sale_date")
     )
-    days = days_around_edits(series, places.dropna(), lookback(diff_shift=0))
-    nearby = stage(join_back(series, days, ["store", "sale_date"]), "rows-around-edits")
-    differing = (
+    days = stage(days_around_edits(series, places.dropna(), lookback(diff_shift=0)), "edited-days")
+    # Further rows do no harm: those on affected days have all their predecessors among these.
+    nearby = stage(KeySet(days.drop("affected")).candidates(series), "rows-around-edits")
+    stored_date = before["sale_date"].alias("stored_date")
+    recomputed = (
         with_lag_inputs(nearby, SAME_DAY_DIFFERENCES)
-        .where(F.col("affected") & ~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
+        .where(~before.eqNullSafe(F.struct(*FEATURE_VALUES)))
         .withColumn("change_kind", F.when(before.isNull(), "added").otherwise("changed"))
+        .select("row_id", "change_kind", *FEATURE_VALUES, stored_date)
     )
+    affected = days.where("affected").drop("affected")
+    likely = KeySet(affected).candidates(recomputed)
+    differing = lookup_join(likely, affected, affected.columns, "left_semi", keys_like=nearby)
     removed = edits.where(~F.col("is_kept") & before.isNotNull()).select(
-        "row_id", before, F.lit("removed").alias("change_kind")
-    )
-    return differing.unionByName(removed, allowMissingColumns=True).select(
-        "row_id", "change_kind", *FEATURE_VALUES, before["sale_date"].alias("stored_date")
+        "row_id", stored_date, F.lit("removed").alias("change_kind")
     )
+    return differing.unionByName(removed, allowMissingColumns=True).select(*recomputed.columns)
 
 
 def _edits(known: DataFrame, reports: DataFrame, rules: CleaningRules) -> DataFrame:
     """Each report with its cleaned values if it is kept, and its stored features if it has any."""
     named = reports.select("row_id")
     kept = clean(reports, rules).select("row_id", *SERIES_COLUMNS)
-    stored = known.join(named, "row_id", "left_semi").select("row_id", "before")
+    stored = known.select("row_id", "before")
     edits = named.join(kept, "row_id", "left").join(stored, "row_id", "left")
     return edits.withColumn("is_kept", F.col("store").isNotNull())
