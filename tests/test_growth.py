@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, values
 from tests.sample_data import day, frame
 from tillcast.models import forecaster, growth, histograms
-from tillcast.models.binning import Bins
+from tillcast.models.binning import Bins, as_block
 from tillcast.models.forecaster import ENCODED, Forecaster, training_set, tree_inputs
 from tillcast.models.learners import BOOSTED_TREES, RANDOM_FOREST, ROOT_PREDICTION
 from tillcast.models.nodes import Node
@@ -218,3 +218,34 @@ def test_a_large_boosting_curve_grows_no_tree_beyond_its_stop(run, monkeypatch):
     monkeypatch.setattr(experiments, "is_large", lambda row_count: False)
     predicted = values(experiments.boosting_curve(run.split, {"max_depth": 1}, max_rounds=2))
     np.testing.assert_allclose(curve, predicted)
+
+
+def test_a_pass_sums_exactly_and_takes_residuals_only_of_the_rows_it_sums(spark, monkeypatch):
+    bins = Bins([np.arange(3.0), np.arange(2.0)], [False, False])
+    binned = np.array([np.arange(60) % 4, np.arange(60) % 3], bins.dtype)
+    labels, keys = np.arange(60.0), np.arange(60, dtype=np.uint32)
+    grower = growth._Grower(BOOSTED_TREES.estimator({}, seed=0), bins)
+    stump = grower.routes([Node(0, left=1), Node(1, 1.0, 5.0), Node(1, 1.0, 9.0)])
+    twice = histograms.Draw(np.full(2**16, 2, np.uint8), np.uint32(1))
+    seen, residuals = [], histograms._residuals
+    monkeypatch.setattr(
+        histograms, "_residuals", lambda *given: seen.append(len(given[1])) or residuals(*given)
+    )
+    blocks = [as_block(binned, labels, keys)]
+    (part,) = histograms._count(blocks, bins, [stump], 2.0, [(stump, twice, [1])])
+    rows, totals = np.frombuffer(part["sums"][0].as_py()).reshape(2, -1).tolist()
+    assert rows == [30, 0, 0, 0, 10, 10, 10]
+    assert totals == [1380, 0, 0, 0, 380, 460, 540]
+    assert seen == [15]
+
+
+def test_a_forest_without_any_draw_sums_its_rows_for_one_tree(data, monkeypatch):
+    asked, summed = [], histograms.Targets.histograms
+    monkeypatch.setattr(
+        histograms.Targets, "histograms", lambda *given: asked.append(given[1]) or summed(*given)
+    )
+    chosen = {"trees": 5, "max_depth": 2, "bootstrap": False}
+    assert len(fit_as_if_large(data, RANDOM_FOREST, chosen).trees.trees) == 5
+    assert list(map(len, asked)) == [1, 1]
+    fit_as_if_large(data, RANDOM_FOREST, chosen | {"inputs_per_split": "0.8"})
+    assert len(asked[2]) == 5
