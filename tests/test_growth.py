@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table, values
+from tests.comparison import assert_same_table, physical_plan, values
 from tests.sample_data import day, frame
 from tillcast.models import forecaster, growth, histograms
 from tillcast.models.binning import Bins, as_block
@@ -249,3 +249,18 @@ def test_a_forest_without_any_draw_sums_its_rows_for_one_tree(data, monkeypatch)
     assert list(map(len, asked)) == [1, 1]
     fit_as_if_large(data, RANDOM_FOREST, chosen | {"inputs_per_split": "0.8"})
     assert len(asked[2]) == 5
+
+
+@pytest.mark.parametrize("bin_count", [8, 300])
+def test_rows_are_packed_from_plain_columns_as_they_are_encoded(data, monkeypatch, bin_count):
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    odd = F.get(F.lit([np.nan, np.inf, -np.inf, None, 0.5]), F.col("row_id") % 7)
+    rows = data[0].withColumns({"lag1": odd, "competition_open": F.coalesce(odd, "label")})
+    with training_set(rows, data[1]) as fitting:
+        packed = fitting._packed(bin_count)
+        assert "lambdafunction" not in physical_plan(packed.blocks)
+        ((binned, labels, _),) = packed.bins.unpack(packed.blocks.toArrow().to_batches())
+    encoded = tree_inputs(rows, data[1]).toArrow()
+    expected = map(np.searchsorted, packed.bins.edges, as_matrix(encoded[ENCODED]).T)
+    np.testing.assert_array_equal(binned, list(expected))
+    np.testing.assert_array_equal(labels, encoded["label"])
