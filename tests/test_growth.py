@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, physical_plan, values
@@ -264,3 +265,13 @@ def test_rows_are_packed_from_plain_columns_as_they_are_encoded(data, monkeypatc
     expected = map(np.searchsorted, packed.bins.edges, as_matrix(encoded[ENCODED]).T)
     np.testing.assert_array_equal(binned, list(expected))
     np.testing.assert_array_equal(labels, encoded["label"])
+
+
+def test_few_sums_need_no_shuffle_and_give_the_same_trees(data, monkeypatch):
+    chosen = {"trees": 2, "max_depth": 2}
+    monkeypatch.setattr(histograms, "SUMS_PER_PART", 50)
+    with monkeypatch.context() as patched:
+        patched.setattr(GroupedData, "applyInArrow", None)
+        unshuffled = outputs(fit_as_if_large(data, BOOSTED_TREES, chosen), data[0])
+    monkeypatch.setattr(histograms, "UNSHUFFLED_SUMS", 0)
+    assert outputs(fit_as_if_large(data, BOOSTED_TREES, chosen), data[0]) == unshuffled
