@@ -1,11 +1,15 @@
 """What saved runs do differently when they have many rows."""
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, physical_plan, values
 from tillcast.models import forecaster
 from tillcast.operators.splits import validation_fold
-from tillcast.plans.holdout import TRAIN
+from tillcast.plans.holdout import HOLDOUT, TRAIN
+from tillcast.plans.training import load_run
 from tillcast.queries import inputs
 
 
@@ -16,3 +20,22 @@ def test_a_large_split_stores_the_rows_of_a_fold_together(spark, data_dir, run,
     fold = F.coalesce(validation_fold(split.training.expanding_folds(3)), F.lit(0))
     stored = split.rows(TRAIN).select("_metadata.file_path", fold.alias("fold")).toPandas()
     assert stored.groupby("file_path")["fold"].is_monotonic_increasing.all()
+
+
+def test_a_large_run_predicts_without_vectors_what_mllib_does(spark, run, monkeypatch):
+    def sometimes(name, odd, every):
+        return F.when(F.col("row_id") % every >= len(odd), F.col(name)).otherwise(
+            F.get(F.lit(odd), F.col("row_id") % every)
+        )
+
+    gaps = [None, math.nan, math.inf, -math.inf]
+    changed = {name: sometimes(name, gaps, 11) for name in ("rolling_7", "lag1", "promo_open")}
+    changed |= {name: sometimes(name, [None, "new"], 7) for name in ("state_holiday", "store_type")}
+    changed["is_open"] = sometimes("is_open", [None], 13)
+    rows = run.split.rows(HOLDOUT).withColumns(changed)
+    expected = run.model.predict(rows, "root")
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    found = load_run(spark, run.root, run.name).model.predict(rows, "root")
+    assert "UDF" not in physical_plan(found)
+    assert found.dtypes == expected.dtypes
+    np.testing.assert_allclose(*(values(one, "row_id", "root") for one in (found, expected)), 1e-11)
