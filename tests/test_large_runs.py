@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, physical_plan, values
 from tillcast.models import forecaster
 from tillcast.operators.splits import validation_fold
+from tillcast.plans import forecasting
 from tillcast.plans.holdout import HOLDOUT, TRAIN
 from tillcast.plans.training import load_run
 from tillcast.queries import inputs
@@ -39,3 +40,21 @@ def test_a_large_run_predicts_without_vectors_what_mllib_does(spark, run, monkey
     assert "UDF" not in physical_plan(found)
     assert found.dtypes == expected.dtypes
     np.testing.assert_allclose(*(values(one, "row_id", "root") for one in (found, expected)), 1e-11)
+
+
+def test_a_backtest_picks_the_last_reports_once_for_both_methods(spark, data_dir, run, monkeypatch):
+    stores, longest = inputs.stores(spark, data_dir), []
+
+    def checked(method):
+        def forecast(run, future, known, stores):
+            longest.append(known.groupBy("store").count().agg(F.max("count")).first()[0])
+            found = method(run, future, known, stores)
+            assert_same_table(found, method(run, future, run.split.rows(TRAIN), stores))
+            return found
+
+        return forecast
+
+    for name in ("direct_forecast", "recursive_forecast"):
+        monkeypatch.setattr(forecasting, name, checked(getattr(forecasting, name)))
+    forecasting.horizon_backtest(run, stores)
+    assert longest == [8, 8]
