@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, physical_plan, values
-from tillcast.models import forecaster
+from tillcast.models import forecaster, recursion
 from tillcast.operators.splits import validation_fold
 from tillcast.plans import forecasting
 from tillcast.plans.holdout import HOLDOUT, TRAIN
@@ -58,3 +58,8 @@ def test_a_backtest_picks_the_last_reports_once_for_both_methods(spark, data_dir
         monkeypatch.setattr(forecasting, name, checked(getattr(forecasting, name)))
     forecasting.horizon_backtest(run, stores)
     assert longest == [8, 8]
+
+
+def test_walks_widen_up_to_a_bound_once_all_cores_are_busy():
+    counts = [recursion.walk_count(rows, cores=8) for rows in (0, 10**5, 5 * 10**6, 10**9)]
+    assert counts == [1, 11, 65, 10_001]
