@@ -75,3 +75,15 @@ def test_a_large_table_gets_more_blocks_instead_of_larger_ones(spark):
     rows = spark.range(20_000_000)
     sizes = Blocks.plan(rows, ["id"]).assign(rows).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 1_000_000
+
+
+def test_the_first_column_decides_a_block_unless_it_is_null_or_equal_to_a_start(spark):
+    keys = [(store, day) for store in (None, 1, 2, 3, 4) for day in (None, 1, 2)]
+    cuts = [2, 6, 8, 13]
+    starts = [dict(zip(("store", "day"), keys[at], strict=True)) for at in cuts]
+    blocks = Blocks(("store", "day"), "struct<store:int,day:int>", starts, starts)
+    assigned = blocks.assign(small_table(spark, keys, "store int, day int").repartition(2))
+    assert values(assigned) == [
+        (*key, sum(cut <= at for cut in cuts)) for at, key in enumerate(keys)
+    ]
+    assert "< store#" in physical_plan(assigned)
