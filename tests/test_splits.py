@@ -1,5 +1,6 @@
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import physical_plan, values
@@ -70,3 +71,12 @@ def test_a_missing_split_is_reported(spark, tmp_path):
 def test_an_empty_side_is_refused(tables, tmp_path):
     with pytest.raises(ValueError, match="leaves a side empty"):
         save_split(*tables, str(tmp_path), Settings(holdout_share=0.95))
+
+
+def test_a_split_builds_dictionaries_for_categories_but_not_for_amounts(tables, tmp_path):
+    Split.write(*tables, str(tmp_path), Settings())
+    (path,) = tmp_path.glob(f"rows/split_name={TRAIN}/*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    coded = {one["path_in_schema"] for one in columns if "DICTIONARY" in str(one["encodings"])}
+    assert "state_holiday" in coded
+    assert not coded & {"row_id", "sales", "label", "lag1", "rolling_7", "diff1"}
