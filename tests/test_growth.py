@@ -275,3 +275,21 @@ def test_few_sums_need_no_shuffle_and_give_the_same_trees(data, monkeypatch):
         unshuffled = outputs(fit_as_if_large(data, BOOSTED_TREES, chosen), data[0])
     monkeypatch.setattr(histograms, "UNSHUFFLED_SUMS", 0)
     assert outputs(fit_as_if_large(data, BOOSTED_TREES, chosen), data[0]) == unshuffled
+
+
+def test_a_pass_reads_each_cached_partition_as_it_is(data, monkeypatch):
+    rows, encoder = data
+    plans, map_in_arrow = [], type(rows).mapInArrow
+
+    def noted(blocks, *given):
+        plans.append(physical_plan(blocks).partition("InMemoryRelation")[0])
+        return map_in_arrow(blocks, *given)
+
+    monkeypatch.setattr(forecaster, "MLLIB_ROWS", 0)
+    with training_set(rows.repartition(40), encoder, rows) as fitting:
+        packed, _ = fitting._both_packed(64)
+        assert packed.blocks.rdd.getNumPartitions() == 16
+        monkeypatch.setattr(type(rows), "mapInArrow", noted)
+        assert fitting.validation_score(BOOSTED_TREES, {"trees": 1, "max_depth": 1}, 3) > 0
+    assert len(plans) == 2
+    assert all("InMemoryTableScan" in plan and "Coalesce" not in plan for plan in plans)
