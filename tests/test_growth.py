@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import GroupedData
@@ -293,3 +294,31 @@ def test_a_pass_reads_each_cached_partition_as_it_is(data, monkeypatch):
         assert fitting.validation_score(BOOSTED_TREES, {"trees": 1, "max_depth": 1}, 3) > 0
     assert len(plans) == 2
     assert all("InMemoryTableScan" in plan and "Coalesce" not in plan for plan in plans)
+
+
+def test_boosting_combines_bins_only_for_the_rows_it_sums_and_draws_none(spark, monkeypatch):
+    bins = Bins([np.arange(3.0), np.arange(2.0)], [False, False])
+    binned = np.array([np.arange(60) % 4, np.arange(60) % 3], bins.dtype)
+    grower = growth._Grower(BOOSTED_TREES.estimator({}, seed=0), bins)
+    stump = grower.routes([Node(0, left=1), Node(1, 1.0, 5.0), Node(1, 1.0, 9.0)])
+    once = histograms.Draw(np.ones(2**16, np.uint8), np.uint32(1))
+    seen, combine = [], histograms._combination
+    monkeypatch.setattr(
+        histograms, "_combination", lambda *given: seen.append(given[0].shape) or combine(*given)
+    )
+    monkeypatch.delattr(histograms.Draw, "of")
+    blocks = [as_block(binned, np.arange(60.0), np.arange(60, dtype=np.uint32))]
+    (part,) = histograms._count(blocks, bins, [stump], 2.0, [(stump, once, [1])])
+    rows, totals = np.frombuffer(part["sums"][0].as_py()).reshape(2, -1).tolist()
+    assert rows == [15, 0, 0, 0, 5, 5, 5]
+    assert totals == [690, 0, 0, 0, 190, 230, 270]
+    assert seen == [(2, 15)]
+
+
+@pytest.mark.parametrize("binary", [pa.binary(), pa.large_binary()])
+def test_blocks_are_unpacked_from_a_slice_of_either_binary_type(binary):
+    bins = Bins([np.arange(9.0)], [False])
+    parts = [np.arange(9, dtype=dtype) for dtype in (bins.dtype, np.float64, np.uint32)]
+    columns = [pa.array([one.tobytes() for one in np.split(own, [2, 5])], binary) for own in parts]
+    (chunk,) = bins.unpack([pa.record_batch(columns, names=["bins", "labels", "keys"])[1:]])
+    assert [part.ravel().tolist() for part in chunk] == [list(range(2, 9))] * 3
